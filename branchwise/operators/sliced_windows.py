@@ -1,0 +1,168 @@
+"""Ordered window functions for groups too large for one task.
+
+A Spark window sends a whole group to one task, and a window without keys sends everything there.
+Here the rows are first cut into ranges of similar size, whatever groups they belong to. The window
+runs within each slice, and the few groups that cross a cut are then completed from one summary row
+on either side of it.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
+
+from branchwise.operators.joins import join_splittable
+from branchwise.operators.summaries import named
+from branchwise.sources.storage import materialize
+
+_SLICE = "_slice"
+_ENDS_PIECE = "_ends_piece"
+
+
+@dataclass(frozen=True)
+class WindowMeasure:
+    """A window function that can be put together from the pieces of a group, one per slice.
+
+    Attributes:
+        local: The function over a window that spans one piece.
+        summary: What other pieces need to know about this one, as seen from its last row.
+        carry: What a piece receives, from the summaries in a window over the group's pieces.
+        merge: The final value, from the local one and the carry (null if there is none).
+    """
+
+    local: Callable[[WindowSpec], Column]
+    summary: Callable[[WindowSpec], Column]
+    carry: Callable[[Column, WindowSpec], Column]
+    merge: Callable[[Column, Column], Column] = F.coalesce
+
+
+def running_sum(value: Column | str) -> WindowMeasure:
+    """The sum of a non-null value up to and including each row."""
+
+    def so_far(window: WindowSpec) -> Column:
+        return F.sum(value).over(_through(window, Window.currentRow))
+
+    return WindowMeasure(
+        local=so_far,
+        summary=so_far,
+        carry=lambda sums, pieces: F.sum(sums).over(_through(pieces, -1)),
+        merge=lambda local, carry: F.coalesce(local + carry, local),
+    )
+
+
+def row_position() -> WindowMeasure:
+    """Each row's place in its group, from 1."""
+    return running_sum(F.lit(1))
+
+
+def group_sum(value: Column | str) -> WindowMeasure:
+    """The sum over the whole group."""
+
+    def total(column: Column | str, window: WindowSpec) -> Column:
+        return F.sum(column).over(_through(window, Window.unboundedFollowing))
+
+    return WindowMeasure(
+        local=lambda window: total(value, window),
+        summary=lambda window: total(value, window),
+        carry=total,
+        merge=lambda local, carry: F.coalesce(carry, local),
+    )
+
+
+def latest_value(value: Column | str) -> WindowMeasure:
+    """The last non-null value up to and including each row."""
+
+    def so_far(window: WindowSpec) -> Column:
+        return F.last(value, ignorenulls=True).over(_through(window, Window.currentRow))
+
+    return WindowMeasure(
+        local=so_far,
+        summary=so_far,
+        carry=lambda lasts, pieces: F.last(lasts, ignorenulls=True).over(_through(pieces, -1)),
+    )
+
+
+def previous_value(value: Column | str) -> WindowMeasure:
+    """The row before's value, which must not be null."""
+    return WindowMeasure(
+        local=lambda window: F.lag(value).over(window),
+        summary=lambda window: F.last(value).over(_through(window, Window.currentRow)),
+        carry=lambda lasts, pieces: F.lag(lasts).over(pieces),
+    )
+
+
+def next_value(value: Column | str) -> WindowMeasure:
+    """The row after's value, which must not be null."""
+    return WindowMeasure(
+        local=lambda window: F.lead(value).over(window),
+        summary=lambda window: F.first(value).over(_through(window, Window.currentRow)),
+        carry=lambda firsts, pieces: F.lead(firsts).over(pieces),
+    )
+
+
+def over_slices(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order_by: Sequence[Column | str],
+    **measures: WindowMeasure,
+) -> DataFrame:
+    """Add ``measures`` over each group of ``keys``, or over all rows if there are no keys.
+
+    ``order_by`` must tell a group's rows apart. The slices are computed when this is called and
+    stored, because their bounds come from a sample and would differ on a second evaluation.
+    """
+    piece = Window.partitionBy(_SLICE, *keys).orderBy(*order_by)
+    sliced = rows.repartitionByRange(*keys, *order_by).withColumn(_SLICE, F.spark_partition_id())
+    pieces = materialize(
+        sliced.select(
+            "*",
+            F.lead(F.lit(False), default=True).over(piece).alias(_ENDS_PIECE),
+            *(measure.local(piece).alias(name) for name, measure in measures.items()),
+            *(measure.summary(piece).alias(f"_{name}") for name, measure in measures.items()),
+        )
+    )
+    # At most two rows per slice, however large the data is.
+    carries = F.broadcast(_carries(pieces, keys, measures))
+    merged = {
+        name: measure.merge(F.col(name), F.col(f"_carry_{name}")).cast(pieces.schema[name].dataType)
+        for name, measure in measures.items()
+    }
+    completed = join_splittable(pieces, carries, [_SLICE, *keys], "left")
+    return completed.select(*rows.columns, *named(merged))
+
+
+def over_small_groups(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order_by: Sequence[Column | str],
+    **measures: WindowMeasure,
+) -> DataFrame:
+    """:func:`over_slices` as one plain window, for groups whose size has a known bound."""
+    group = Window.partitionBy(*keys).orderBy(*order_by)
+    return rows.withColumns({name: measure.local(group) for name, measure in measures.items()})
+
+
+def _carries(
+    pieces: DataFrame, keys: Sequence[str], measures: Mapping[str, WindowMeasure]
+) -> DataFrame:
+    """What the first and last piece of each slice receive; no other piece can cross a cut."""
+    summary = F.struct(*keys, *(f"_{name}" for name in measures))
+    outer = (
+        pieces.where(_ENDS_PIECE)
+        .groupBy(_SLICE)
+        .agg(F.array_distinct(F.array(F.min(summary), F.max(summary))).alias("outer"))
+        .select(_SLICE, F.inline("outer"))
+    )
+    group = Window.partitionBy(*keys).orderBy(_SLICE)
+    carried = {
+        f"_carry_{name}": measure.carry(F.col(f"_{name}"), group)
+        for name, measure in measures.items()
+    }
+    return outer.select(_SLICE, *keys, *named(carried))
+
+
+def _through(window: WindowSpec, last_row: int) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, last_row)

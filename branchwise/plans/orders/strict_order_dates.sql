@@ -1,0 +1,3 @@
+SELECT order_no, line_no, order_date
+FROM $dated_orders
+WHERE order_date IS NOT NULL OR coalesce(date_text, '') = ''

@@ -1,0 +1,113 @@
+"""Folders on whatever file system the cluster shares: HDFS, an object store or a local disk."""
+
+from __future__ import annotations
+
+import json
+import tempfile
+import uuid
+from typing import Any
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+
+class Folder:
+    """A folder, reached with the session's Hadoop configuration."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.spark = spark
+        self.path = str(path).rstrip("/")
+        self._path_class = spark._jvm.org.apache.hadoop.fs.Path
+        self._location = self._path_class(self.path)
+        self._files = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def __truediv__(self, name: str) -> str:
+        return f"{self.path}/{name}"
+
+    def names(self) -> list[str]:
+        """What the folder holds; nothing if it does not exist."""
+        if not self._files.exists(self._location):
+            return []
+        return [status.getPath().getName() for status in self._files.listStatus(self._location)]
+
+    def holds(self, name: str) -> bool:
+        return self._files.exists(self._path_class(self / name))
+
+    def read_text(self, name: str) -> str:
+        stream = self._files.open(self._path_class(self / name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def add_text(self, name: str, text: str) -> None:
+        """Add a small file that appears whole or not at all."""
+        draft = self._path_class(self / f".{uuid.uuid4().hex}")
+        stream = self._files.create(draft, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        if self.holds(name) or not self._files.rename(draft, self._path_class(self / name)):
+            raise FileExistsError(f"{self / name} was written by another run")
+
+    def create_until_exit(self) -> None:
+        """Make the folder, which must be new, and have it removed when the application ends."""
+        if self._files.exists(self._location):
+            raise FileExistsError(self.path)
+        self._files.mkdirs(self._location)
+        self._files.deleteOnExit(self._location)
+
+
+class Journal:
+    """Numbered notes in ``<folder>/_journal``; the latest says what readers of the folder get.
+
+    Data is written first and its note last, so a run that dies in between changes nothing.
+    """
+
+    NAME = "_journal"
+
+    def __init__(self, folder: Folder) -> None:
+        self._notes = Folder(folder.spark, folder / self.NAME)
+        numbers = (int(name[:-5]) for name in self._notes.names() if name.endswith(".json"))
+        self._number = max(numbers, default=0)
+        self.latest: dict[str, Any] = (
+            json.loads(self._notes.read_text(f"{self._number}.json")) if self._number else {}
+        )
+
+    def record(self, note: dict[str, Any]) -> None:
+        """Add a note. Fails if another run has added one since the journal was opened."""
+        self._notes.add_text(f"{self._number + 1}.json", json.dumps(note))
+        self._number += 1
+        self.latest = note
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """A new folder under ``spark.checkpoint.dir`` that lasts as long as the application."""
+    folder = Folder(spark, f"{_checkpoint_root(spark)}/branchwise-{uuid.uuid4().hex}")
+    folder.create_until_exit()
+    return folder.path
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into shared storage, so that no lost executor can change them."""
+    spark = rows.sparkSession
+    path = f"{scratch_folder(spark)}/rows"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A table without rows, which the optimizer knows to be empty and drops from joins."""
+    return spark.range(0).select().limit(0).to(schema.toNullable())
+
+
+def _checkpoint_root(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if root:
+        return root.rstrip("/")
+    if context.master.split("[")[0] != "local":
+        raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="branchwise-"))
+    return context.getCheckpointDir()
