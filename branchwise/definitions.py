@@ -17,6 +17,11 @@ def _files() -> dict[str, Path]:
     return {path.stem: path for path in Path(__file__).parent.rglob("*.sql")}
 
 
+def defined_names() -> set[str]:
+    """The names that have a definition. Estimates and models have no single right answer."""
+    return set(_files())
+
+
 def sql_definition(name: str) -> str:
     """The SQL in ``<name>.sql``, with every ``$other`` replaced by that file as a subquery."""
     template = Template(_files()[name].read_text(encoding="utf-8"))

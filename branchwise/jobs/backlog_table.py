@@ -10,8 +10,8 @@ from branchwise.plans.orders.versions import (
     LINE_KEYS,
     VERSION_COLUMNS,
     current_versions,
+    is_open,
     precedence,
-    still_open,
 )
 from branchwise.settings import DEFAULT_SETTINGS, Settings
 from branchwise.sources.extracts import Extracts
@@ -32,7 +32,7 @@ class BacklogTable:
 
     def read(self) -> DataFrame:
         """The open lines."""
-        return still_open(self._table.read())
+        return self._table.read().where(is_open())
 
     def merge(self, edits: DataFrame, step: int | None = None) -> DataFrame:
         """Store the ``edits`` that are new or outrank the stored version, and return just those.

@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from branchwise.functions.amounts import exact_sum
 from branchwise.operators.stacking import stack
 from branchwise.operators.summaries import aggregate
 from branchwise.plans.addresses import branch_codes

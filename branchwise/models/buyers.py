@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from branchwise.functions.dates import wall_clock
 from branchwise.operators.joins import join_splittable, lookup
 from branchwise.operators.ordering import top_per_group
-from branchwise.operators.sliced_windows import over_slices, row_position
 from branchwise.operators.summaries import aggregate
+from branchwise.operators.windows import over_slices, row_position
 from branchwise.plans.quotes.report import read_quotes
 from branchwise.plans.stock.inventory import non_stocked
 from branchwise.settings import DEFAULT_SETTINGS, Settings
@@ -22,9 +22,9 @@ from branchwise.sources.extracts import Extracts
 from branchwise.sources.storage import materialize
 
 # A family's history is padded with this many requests, shared out by customers' overall activity.
-_PRIOR_REQUESTS = 50
-_VOTES = 2
-_PLACES_PER_TASK = 10_000
+PRIOR_REQUESTS = 50
+ELECTIONS = 2
+PLACES_PER_TASK = 10_000
 
 
 def request_history(lines: DataFrame) -> DataFrame:
@@ -46,7 +46,7 @@ def item_families(history: DataFrame) -> DataFrame:
     draw = (F.pmod(F.xxhash64("customer_id"), F.lit(1 << 20)) + 1) * F.col("customer_pairs")
     founder = F.min(F.struct(draw, "customer_id"))["customer_id"]
     items = aggregate(history, ["item_id"], family=founder)
-    for _ in range(_VOTES):
+    for _ in range(ELECTIONS):
         ballots = join_splittable(history, items, ["item_id"])
         customers = _elect(ballots, "customer_id", 1 / F.sqrt("item_pairs"))
         ballots = join_splittable(history, customers, ["customer_id"])
@@ -75,7 +75,7 @@ def suggest_buyers(history: DataFrame, offered: DataFrame, count: int) -> DataFr
 def offer_buyer_suggestions(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS, count: int = 10
 ) -> DataFrame:
-    """Likely new buyers for each non-stocked item at a sellable site, from earlier years' quotes."""
+    """Likely new buyers for each non-stocked item at a sellable site, from past years' quotes."""
     extracts = Extracts(spark, data_dir)
     past = read_quotes(extracts).where(F.col("order_date") < wall_clock(settings.training_cutoff))
     sites = extracts["address_book"].where("sellable").selectExpr("address_id AS location_id")
@@ -99,7 +99,7 @@ def _in_both_rankings(rows: DataFrame) -> DataFrame:
 
 def _rank_customers(history: DataFrame) -> DataFrame:
     """Each family's customers, and all customers overall, with their ``score`` and ``place``."""
-    prior = F.max("customer_pairs") * (_PRIOR_REQUESTS / max(history.count(), 1))
+    prior = F.max("customer_pairs") * (PRIOR_REQUESTS / max(history.count(), 1))
     scores = aggregate(
         _in_both_rankings(history), ["family", "customer_id"], score=F.count("family") + prior
     )
@@ -108,7 +108,7 @@ def _rank_customers(history: DataFrame) -> DataFrame:
 
 def _places_up_to(rows: DataFrame, last: Column) -> DataFrame:
     """Each row once per ``place`` from 1 to ``last``, with long runs shared among tasks."""
-    starts = F.explode(F.sequence(F.lit(1), last, F.lit(_PLACES_PER_TASK)))
+    starts = F.explode(F.sequence(F.lit(1), last, F.lit(PLACES_PER_TASK)))
     runs = rows.withColumn("start", starts).repartition("item_id", "start")
-    end = F.least(last, F.col("start") + (_PLACES_PER_TASK - 1))
+    end = F.least(last, F.col("start") + (PLACES_PER_TASK - 1))
     return runs.withColumn("place", F.explode(F.sequence("start", end)))

@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import FeatureHasher, VectorAssembler
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from branchwise.functions.amounts import exact_sum, rounded_sum
 from branchwise.functions.dates import wall_clock
 from branchwise.functions.flags import is_set
 from branchwise.operators.joins import join_splittable
 from branchwise.operators.summaries import aggregate, summarize
-from branchwise.plans.quotes.report import read_quotes
+from branchwise.plans.quotes.report import read_branch_quotes, read_quotes
 from branchwise.settings import DEFAULT_SETTINGS, Settings
 from branchwise.sources.extracts import Extracts
 from branchwise.sources.storage import materialize
@@ -50,9 +50,8 @@ def predict_wins(past: DataFrame, current: DataFrame) -> DataFrame:
 
     surprise = F.col("outcome") - win_rate
     records = summarize(past, ["customer_id"], surprise=F.sum(surprise), decided=F.count("*"))
-    hasher = FeatureHasher(
-        inputCols=[*_NUMBERS, *_CATEGORIES], outputCol="features", numFeatures=4096
-    )
+    hasher = FeatureHasher(inputCols=list(_CATEGORIES), outputCol="categories", numFeatures=256)
+    assembler = VectorAssembler(inputCols=[*_NUMBERS, "categories"], outputCol="features")
 
     def features(quotes: DataFrame, in_records: bool) -> DataFrame:
         # A training quote's own outcome is taken out of its customer's record.
@@ -60,12 +59,20 @@ def predict_wins(past: DataFrame, current: DataFrame) -> DataFrame:
         lean = total / (F.col("decided") - int(in_records) + _PRIOR_QUOTES)
         known = join_splittable(quotes, records, ["customer_id"], "left")
         defaults = {"customer_lean": 0.0, "markup": usual_markup or 0.0}
-        return hasher.transform(known.withColumn("customer_lean", lean).fillna(defaults))
+        complete = known.withColumn("customer_lean", lean).fillna(defaults)
+        return assembler.transform(hasher.transform(complete))
 
-    learner = LogisticRegression(labelCol="outcome", regParam=0.003, maxIter=30, tol=1e-4)
-    scored = learner.fit(features(past, in_records=True)).transform(features(current, False))
-    chance = vector_to_array(F.col("probability"))[1]
-    return scored.select(*current.columns, chance.alias("win_probability"))
+    # With this few features, reweighted least squares settles in a handful of passes.
+    learner = GeneralizedLinearRegression(
+        family="binomial",
+        labelCol="outcome",
+        predictionCol="win_probability",
+        regParam=0.02,
+        tol=0.05,
+    )
+    model = learner.fit(materialize(features(past, in_records=True).select("outcome", "features")))
+    scored = model.transform(features(current, in_records=False))
+    return scored.select(*current.columns, "win_probability")
 
 
 def score_current_quotes(lines: DataFrame, settings: Settings) -> DataFrame:
@@ -82,3 +89,22 @@ def quote_win_model(
     """This year's quotes with their chance of being won, next to the outcome where it is known."""
     scored = score_current_quotes(read_quotes(Extracts(spark, data_dir)), settings)
     return scored.select("order_no", "outcome", "win_probability")
+
+
+def weighted_quote_backlog(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """Each branch's undecided quotes of this year, and how much of their value it can expect."""
+    extracts = Extracts(spark, data_dir)
+    scored = score_current_quotes(read_quotes(extracts), settings)
+    chances = scored.where(F.col("outcome").isNull()).select("order_no", "win_probability")
+    values = aggregate(
+        read_branch_quotes(extracts), ["branch_code", "order_no"], value=exact_sum("open_value")
+    )
+    return aggregate(
+        values.join(chances, "order_no"),
+        ["branch_code"],
+        quote_count=F.count("*"),
+        open_value=rounded_sum("value"),
+        expected_value=rounded_sum(F.col("value") * F.col("win_probability")),
+    )

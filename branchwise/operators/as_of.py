@@ -8,9 +8,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from branchwise.operators.joins import join_splittable
-from branchwise.operators.sliced_windows import latest_value, over_slices
-from branchwise.operators.summaries import summarize
+from branchwise.operators.windows import Groups, latest_value
 
 
 def join_as_of(
@@ -31,23 +29,18 @@ def join_as_of(
     along it, so the work grows with rows plus events and not with their product.
     """
     details = [column for column in events.columns if column not in keys]
-    asked = rows.select(*keys, row_time, F.lit(True).alias("asked"))
-    offered = events.select(
-        *keys,
-        F.col(event_time).alias(row_time),
-        F.struct(*details).alias("event"),
-        F.struct(*tie_break).alias("preference"),
-    )
-    timeline = summarize(
-        asked.unionByName(offered, allowMissingColumns=True),
-        [*keys, row_time],
-        asked=F.max("asked"),
-        event=F.min_by("event", "preference"),
+    offered = events.dropna(subset=[*keys, event_time]).withColumn(row_time, F.col(event_time))
+    timeline = rows.unionByName(offered, allowMissingColumns=True)
+    is_row = F.col(event_time).isNull()
+    # At one moment the best event comes last and the rows after it. Rows that are alike in key and
+    # time may come in any order, and their origin lets even those be cut into slices.
+    order = [row_time, is_row, *map(F.desc_nulls_last, tie_break), "_origin"]
+    carried = Groups(timeline, keys).over(
+        timeline.withColumn("_origin", F.spark_partition_id()),
+        order,
+        latest=latest_value(F.when(~is_row, F.struct(*details))),
     )
+
     earliest = F.col(row_time) - F.expr(f"INTERVAL {within // timedelta.resolution} MICROSECONDS")
-    matches = (
-        over_slices(timeline, keys, [row_time], latest=latest_value("event"))
-        .where(F.col("asked") & (F.col("latest")[event_time] >= earliest))
-        .select(*keys, row_time, "latest.*")
-    )
-    return join_splittable(rows, matches, [*keys, row_time], "left")
+    match = F.when(F.col("latest")[event_time] >= earliest, F.col("latest"))
+    return carried.where(is_row).withColumn("latest", match).select(*rows.columns, "latest.*")

@@ -59,7 +59,7 @@ def _add_sat_out(
     for side in "ab":
         own_list = lists.toDF(f"item_{side}", f"sat_out_{side}")
         pairs = join_splittable(pairs, own_list, [f"item_{side}"], "left")
-    uncounted = F.array_union(F.coalesce("sat_out_a", F.array()), F.coalesce("sat_out_b", F.array()))
+    uncounted = F.array_union(*(F.coalesce(f"sat_out_{side}", F.array()) for side in "ab"))
     probes = pairs.where(F.col("counted") + F.size(uncounted) >= min_baskets).select(
         "item_a", "item_b", "counted", F.explode_outer(uncounted).alias("basket")
     )

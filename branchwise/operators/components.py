@@ -96,5 +96,7 @@ def _merge_within_tasks(links: DataFrame, seed: int) -> DataFrame:
     )
     # A node's links meet in one task, unless there are so many that the hint splits them.
     gathered = links.select(F.inline(both_ways)).hint("rebalance", "node")
+    # Sorted, so that a task that is run again merges the same chunks and makes the same claims.
+    gathered = gathered.sortWithinPartitions("node", "other")
     ranks = [F.xxhash64(end, F.lit(seed)).alias(f"{end}_rank") for end in ("node", "other")]
     return gathered.select("node", "other", *ranks).mapInArrow(merge, "node long, claimed long")

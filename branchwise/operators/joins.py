@@ -25,9 +25,9 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> Da
 
 
 def join_splittable(
-    rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join ``rows`` to a table with one row per key, in a form whose hot keys Spark can split.
+    """Join ``rows`` to figures per key, or another table, in a form whose hot keys Spark can split.
 
     Adaptive execution splits a skewed partition only if both sides come straight from a shuffle
     and nothing after the join relies on its partitioning. A plain join next to a ``groupBy`` on the
@@ -38,4 +38,16 @@ def join_splittable(
     """
     aliases = {key: f"_joined_{key}" for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
-    return rows.join(per_key.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
+    return rows.join(other.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
+
+
+def join_all_matches(rows: DataFrame, matches: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A left join for when one row may have very many matches. Null keys match nothing.
+
+    Spark cannot split the right side of a left join, but it can split either side of an inner one.
+    The rows without a match are therefore found separately, from the same shuffle.
+    """
+    matches = matches.dropna(subset=list(keys))
+    found = matches.select(*keys).distinct().withColumn("_found", F.lit(True))
+    unmatched = join_splittable(rows, found, keys, "left").where("_found IS NULL").drop("_found")
+    return join_splittable(rows, matches, keys).unionByName(unmatched, allowMissingColumns=True)

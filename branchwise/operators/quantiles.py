@@ -8,13 +8,8 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from branchwise.operators.sliced_windows import (
-    group_sum,
-    over_slices,
-    over_small_groups,
-    running_sum,
-)
 from branchwise.operators.summaries import aggregate
+from branchwise.operators.windows import Groups, group_sum, over_small_groups, running_sum
 
 MEDIAN = Fraction(1, 2)
 
@@ -24,13 +19,13 @@ def distribution(
 ) -> DataFrame:
     """Each group's distinct values, with ``rows_at`` and ``rows_up_to`` them, and ``group_rows``.
 
-    Pass ``few_values`` if the number of distinct values has a bound, which saves slicing them.
+    Pass ``few_values`` if the number of distinct values has a bound, so no group is crowded.
     """
     counts = aggregate(rows, [*keys, value], rows_at=F.count("*"))
-    over = over_small_groups if few_values else over_slices
-    return over(
-        counts, keys, [value], rows_up_to=running_sum("rows_at"), group_rows=group_sum("rows_at")
-    )
+    ranks = {"rows_up_to": running_sum("rows_at"), "group_rows": group_sum("rows_at")}
+    if few_values:
+        return over_small_groups(counts, keys, [value], **ranks)
+    return Groups(rows, keys).over(counts, [value], **ranks)
 
 
 def quantile(value: str, share: Fraction) -> Column:

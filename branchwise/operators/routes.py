@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from branchwise.operators.summaries import aggregate
@@ -12,18 +12,17 @@ from branchwise.sources.storage import materialize
 def cheapest_routes(lanes: DataFrame, origin: str, destination: str, cost: str) -> DataFrame:
     """Per connected pair of different points, the least total ``cost`` and its fewest ``legs``.
 
-    ``lanes`` has one row per directed pair of different points, with a cost of at least 0.
+    ``lanes`` has one row per directed pair of different points, with a cost of at least 0. It is
+    read several times, so it should be stored.
 
     Every part of a best route is a best route itself. So once all best routes of up to n legs are
     known, those of up to 2n legs begin with one of exactly n, and only those few are extended. The
     number of passes is the logarithm of the longest route.
     """
-    routes, longest = _store(lanes.select(origin, destination, cost, F.lit(1).alias("legs")))
+    routes = lanes.select(origin, destination, cost, F.lit(1).alias("legs"))
     reach = 1
-    while longest >= reach:
-        starts = routes.where(F.col("legs") == reach).select(
-            origin, F.col(destination).alias("via"), F.col(cost).alias("cost_to_via")
-        )
+    while not (longest := routes.where(F.col("legs") == reach)).isEmpty():
+        starts = longest.select(origin, destination, cost).toDF(origin, "via", "cost_to_via")
         extended = (
             starts.join(routes.withColumnRenamed(origin, "via"), "via")
             .where(F.col(origin) != F.col(destination))
@@ -33,13 +32,6 @@ def cheapest_routes(lanes: DataFrame, origin: str, destination: str, cost: str)
         best = aggregate(
             routes.unionByName(extended), [origin, destination], best=F.min(F.struct(cost, "legs"))
         )
-        routes, longest = _store(best.select(origin, destination, "best.*"))
+        routes = materialize(best.select(origin, destination, "best.*"))
         reach *= 2
     return routes
-
-
-def _store(routes: DataFrame) -> tuple[DataFrame, int]:
-    """The stored routes and the most legs that any of them has."""
-    seen = Observation()
-    stored = materialize(routes.observe(seen, F.max("legs").alias("longest")))
-    return stored, seen.get["longest"] or 0

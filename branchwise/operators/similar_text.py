@@ -3,19 +3,23 @@
 Cut the shorter of two such texts into segments. Two edits spoil at most two segments, and all the
 others reappear in the longer text, moved by the characters gained or lost before them. So texts are
 joined on what is left of them after cutting out each choice of two segments, and the edit distance
-is computed only for those that agree. Every text has the same small number of such remainders.
+is computed only for those that agree. Any number of segments finds every pair; more of them cost
+more choices but leave fewer false candidates, so their number grows with the size of the block.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from branchwise.operators.joins import join_splittable
+from branchwise.operators.summaries import aggregate
+
 MAX_EDITS = 2
-SEGMENTS = 8
+# A block gets one more segment each time its number of texts grows by this factor.
+TEXTS_PER_SEGMENT = 8.0
 
 # Characters that the longer text can gain in the first and in the second spoiled segment.
 _GAINS = ((0, 0), (1, -1), (-1, 1), (1, 0), (0, 1), (1, 1), (2, 0), (0, 2))
@@ -27,34 +31,35 @@ def similar_texts(rows: DataFrame, block: str, text: str) -> DataFrame:
     Each distinct text also pairs with itself. An edit inserts, deletes or replaces one code point.
     """
     texts = rows.select(block, F.col(text).alias("text")).dropna().distinct()
-    shorter = _remainders(texts, block, _GAINS[:1]).withColumnRenamed("text", "shorter")
-    longer = _remainders(texts, block, _GAINS).withColumnRenamed("text", "longer")
-    candidates = (
-        shorter.join(longer, [block, "remainder"])
-        .select(
-            block,
-            F.least("shorter", "longer").alias("text_a"),
-            F.greatest("shorter", "longer").alias("text_b"),
-        )
-        .distinct()
+    sizes = aggregate(texts, [block], size=F.count("*")).where(F.col("size") > 1)
+    segments = F.greatest(F.ceil(F.log(TEXTS_PER_SEGMENT, "size")).cast("int"), F.lit(MAX_EDITS))
+    choices = (
+        join_splittable(texts, sizes.select(block, segments.alias("segments")), [block])
+        .repartition(block, "text")
+        .withColumn("second", F.explode(F.sequence(F.lit(1), F.col("segments") - 1)))
+        .withColumn("first", F.explode(F.sequence(F.lit(0), F.col("second") - 1)))
+    )
+    shorter = _remainders(choices, block, _GAINS[:1]).withColumnRenamed("text", "shorter")
+    longer = _remainders(choices, block, _GAINS).withColumnRenamed("text", "longer")
+    measured = shorter.join(longer, ["remainder", block]).select(
+        block,
+        F.least("shorter", "longer").alias("text_a"),
+        F.greatest("shorter", "longer").alias("text_b"),
+        F.levenshtein("shorter", "longer", MAX_EDITS).alias("distance"),
     )
-    measured = candidates.withColumn("distance", F.levenshtein("text_a", "text_b", MAX_EDITS))
-    return measured.where(F.col("distance") >= 0)
+    itself = texts.select(block, "text", "text", F.lit(0))
+    return measured.where(F.col("distance") > 0).distinct().union(itself)
 
 
-def _remainders(texts: DataFrame, block: str, gains: Sequence[tuple[int, int]]) -> DataFrame:
-    """A hash of what is left of each text, per choice of two segments and of their gains."""
-    choices = ", ".join(
-        f"struct({first}, {second}, {first_gain}, {first_gain + second_gain})"
-        for first, second in combinations(range(SEGMENTS), 2)
-        for first_gain, second_gain in gains
-    )
-    cut = texts.selectExpr("*", f"inline(array({choices})) AS (first, second, shift, gain)")
+def _remainders(choices: DataFrame, block: str, gains: Sequence[tuple[int, int]]) -> DataFrame:
+    """A hash of what is left of a text without segments ``first`` and ``second``, per gain."""
+    shifts = ", ".join(f"struct({early}, {early + late})" for early, late in gains)
+    cut = choices.selectExpr("*", f"inline(array({shifts})) AS (shift, gain)")
     first, second, shift, gain = (F.col(name) for name in ("first", "second", "shift", "gain"))
     length = F.length("text") - gain
 
     def start(segment: Column) -> Column:
-        return (segment * length / SEGMENTS).cast("int")
+        return (segment * length / F.col("segments")).cast("int")
 
     def between(begin: Column, end: Column, moved: Column) -> Column:
         return F.col("text").substr(begin + moved + 1, end - begin)

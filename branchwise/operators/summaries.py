@@ -31,7 +31,7 @@ def summarize(rows: DataFrame, keys: Sequence[str], /, **measures: Column) -> Da
 def crosstab(
     rows: DataFrame, index: str, across: str, values: Sequence | None, /, **measures: Column
 ) -> DataFrame:
-    """Spread the ``values`` of ``across`` into ``<measure>_<value>`` columns, with 0 in empty cells.
+    """Spread the ``values`` of ``across`` into ``<measure>_<value>`` columns; empty cells are 0.
 
     Columns are ordered by measure and then by value. Without ``values``, an extra pass over that
     column finds them.

@@ -14,7 +14,7 @@ class UnreadableDateError(ValueError):
 
 
 def read_dates(rows: DataFrame, column: str, strict: bool = False) -> DataFrame:
-    """``rows`` with ``column`` as a timestamp. Unreadable text is null, or an error if ``strict``."""
+    """Turn ``column`` into a timestamp. Unreadable text is null, or an error if ``strict``."""
     if not _is_text(rows, column):
         return rows
     parse = parse_strict if strict else parse_lenient

@@ -1,9 +1,8 @@
-"""Ordered window functions for groups too large for one task.
+"""Ordered window functions that also work for groups too large for one task.
 
 A Spark window sends a whole group to one task, and a window without keys sends everything there.
-Here the rows are first cut into ranges of similar size, whatever groups they belong to. The window
-runs within each slice, and the few groups that cross a cut are then completed from one summary row
-on either side of it.
+Such rows are instead cut into ranges of similar size, called slices. The window runs within each
+slice, and a group that crosses a cut is then completed from one summary row on either side of it.
 """
 
 from __future__ import annotations
@@ -15,11 +14,15 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from branchwise.operators.joins import join_splittable
-from branchwise.operators.summaries import named
+from branchwise.operators.summaries import aggregate, named
 from branchwise.sources.storage import materialize
 
+CROWDED_ROWS = 100_000
+SAMPLE_SHARE = 0.001
+
 _SLICE = "_slice"
 _ENDS_PIECE = "_ends_piece"
+_WHOLE = "_whole"
 
 
 @dataclass(frozen=True)
@@ -103,19 +106,56 @@ def next_value(value: Column | str) -> WindowMeasure:
     )
 
 
+class Groups:
+    """The groups of ``keys`` in a table, of which the crowded ones are sliced and the rest are not.
+
+    A sample of ``source`` tells them apart; it decides only where rows are processed and never
+    changes a result. Windows may run over ``source`` or over any reduction of it.
+    """
+
+    def __init__(self, source: DataFrame, keys: Sequence[str]) -> None:
+        self._keys = keys
+        self._fingerprint = F.xxhash64(*keys)
+        sample = source.select(*keys).sample(fraction=SAMPLE_SHARE, seed=0)
+        sizes = aggregate(sample, [self._fingerprint], size=F.count("*") / SAMPLE_SHARE)
+        crowded = sizes.where(F.col("size") > CROWDED_ROWS).orderBy(F.desc("size"))
+        # A group outside the largest n holds less than one n-th of the rows: a task's fair share.
+        self._crowded = [group[0] for group in crowded.take(_shuffle_tasks(source))]
+
+    def over(
+        self, rows: DataFrame, order_by: Sequence[Column | str], **measures: WindowMeasure
+    ) -> DataFrame:
+        """Add ``measures`` over each group of ``rows``."""
+        if not self._crowded:
+            return over_small_groups(rows, self._keys, order_by, **measures)
+        is_crowded = self._fingerprint.isin(self._crowded)
+        small = over_small_groups(rows.where(~is_crowded), self._keys, order_by, **measures)
+        large = over_slices(rows.where(is_crowded), self._keys, order_by, **measures)
+        return small.unionByName(large)
+
+
 def over_slices(
     rows: DataFrame,
     keys: Sequence[str],
     order_by: Sequence[Column | str],
     **measures: WindowMeasure,
 ) -> DataFrame:
-    """Add ``measures`` over each group of ``keys``, or over all rows if there are no keys.
+    """Add ``measures`` over each group of ``keys``, or over all rows, slice by slice.
 
-    ``order_by`` must tell a group's rows apart. The slices are computed when this is called and
-    stored, because their bounds come from a sample and would differ on a second evaluation.
+    Rows that tie in ``order_by`` stay in one slice, in no fixed order. The slices are computed when
+    this is called and stored, because their bounds come from a sample and would differ next time.
     """
+    if not keys:
+        # Under a constant key, the window over the summary rows raises no single-partition warning.
+        whole = rows.withColumn(_WHOLE, F.lit(True))
+        return over_slices(whole, [_WHOLE], order_by, **measures).drop(_WHOLE)
     piece = Window.partitionBy(_SLICE, *keys).orderBy(*order_by)
-    sliced = rows.repartitionByRange(*keys, *order_by).withColumn(_SLICE, F.spark_partition_id())
+    sliced = (
+        rows.repartitionByRange(*keys, *order_by)
+        .withColumn(_SLICE, F.spark_partition_id())
+        # Left to the window, slices would be hashed to tasks and several would share one.
+        .repartitionById(_shuffle_tasks(rows), _SLICE)
+    )
     pieces = materialize(
         sliced.select(
             "*",
@@ -164,5 +204,9 @@ def _carries(
     return outer.select(_SLICE, *keys, *named(carried))
 
 
+def _shuffle_tasks(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _through(window: WindowSpec, last_row: int) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, last_row)

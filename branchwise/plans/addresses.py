@@ -41,7 +41,7 @@ def for_every_branch(addresses: DataFrame, figures: DataFrame) -> DataFrame:
 def with_names(
     rows: DataFrame, addresses: DataFrame, how: str = "left", **id_columns: str
 ) -> DataFrame:
-    """Look up one name per role, as in ``with_names(rows, addresses, to_name="to_location_id")``."""
+    """Look up one name per role, each given like ``to_name="to_location_id"``."""
     for name, id_column in id_columns.items():
         names = addresses.select("address_id", "address_name").toDF(id_column, name)
         rows = lookup(rows.drop(name), names, id_column, how)

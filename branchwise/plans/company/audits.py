@@ -69,10 +69,7 @@ def duplicate_line_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_lines(lines: DataFrame, value: str) -> DataFrame:
     """Per line with several rows: their number, the distinct ones, and the value of the copies."""
     keys = ["order_no", "line_no"]
-    # Rows are compared by a SHA-256 of all their columns, which keeps long notes out of the shuffle.
-    as_text = ", ".join(f"CAST(`{column}` AS string)" for column in lines.columns)
-    content = F.expr(f"unhex(sha2(to_json(array({as_text})), 256))")
-    versions = aggregate(lines, [*keys, value, content], copies=F.count("*"))
+    versions = aggregate(lines, [*keys, value, *_fingerprint(lines)], copies=F.count("*"))
     return aggregate(
         versions,
         keys,
@@ -80,3 +77,10 @@ def repeated_lines(lines: DataFrame, value: str) -> DataFrame:
         version_count=F.count("*"),
         copied_value=exact_sum(F.col(value) * (F.col("copies") - 1)).cast("decimal(28,4)"),
     ).where(F.col("row_count") > 1)
+
+
+def _fingerprint(rows: DataFrame) -> list[Column]:
+    """128 bits that stand for a whole row, so that long notes stay out of the shuffle."""
+    # The hash passes over nulls, so each column is preceded by whether it is one.
+    content = ", ".join(f"isnull(`{column}`), `{column}`" for column in rows.columns)
+    return [F.expr(f"xxhash64({seed}, struct({content}))") for seed in (1, 2)]

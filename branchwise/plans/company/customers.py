@@ -14,6 +14,7 @@ from branchwise.operators.stacking import stack
 from branchwise.operators.summaries import aggregate, summarize
 from branchwise.plans.returns.customer import awaited
 from branchwise.sources.extracts import Extracts
+from branchwise.sources.storage import materialize
 
 # Space, no-break space, comma and period: they do not tell two business names apart.
 _IGNORED_IN_NAMES = " \N{NO-BREAK SPACE},."
@@ -49,12 +50,14 @@ def customer_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_customer_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of accounts that ship to one postal code under names at most two edits apart."""
     name = F.translate("customer_name", ascii_uppercase + _IGNORED_IN_NAMES, ascii_lowercase)
-    accounts = (
-        Extracts(spark, data_dir)["quote_lines"]
+    lines = Extracts(spark, data_dir)["quote_lines"]
+    accounts = materialize(
+        lines.where(F.col("customer_id").isNotNull() & (F.col("ship2_zip") != ""))
+        .select("ship2_zip", "customer_name", "customer_id")
+        .distinct()
         .select("ship2_zip", name.alias("name"), "customer_id")
-        .where(F.col("customer_id").isNotNull() & (F.col("ship2_zip") != "") & (F.col("name") != ""))
         .distinct()
-    )
+    ).where(F.col("name") != "")
     pairs = similar_texts(accounts, "ship2_zip", "name")
     for side in "ab":
         holders = accounts.toDF("ship2_zip", f"text_{side}", f"holder_{side}")

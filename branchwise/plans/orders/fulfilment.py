@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from branchwise.operators.as_of import join_as_of
 from branchwise.operators.joins import join_splittable
-from branchwise.operators.sliced_windows import over_slices, running_sum
 from branchwise.operators.summaries import aggregate, summarize
+from branchwise.operators.windows import Groups, running_sum
 from branchwise.plans.orders.report import read_orders
 from branchwise.plans.quotes.report import read_quotes
 from branchwise.sources.extracts import Extracts
@@ -43,11 +43,9 @@ def order_stock_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share each item's stock at the shipping location among its open orders, oldest first."""
     extracts = Extracts(spark, data_dir)
     shelf = ["item_id", "source_loc_id"]
+    lines = read_orders(extracts).where(F.col("qty_open") > 0)
     demand = summarize(
-        read_orders(extracts).where(F.col("qty_open") > 0),
-        [*shelf, "order_no"],
-        qty_wanted=F.sum("qty_open"),
-        ordered=F.min("order_date"),
+        lines, [*shelf, "order_no"], qty_wanted=F.sum("qty_open"), ordered=F.min("order_date")
     )
     supply = aggregate(
         extracts["item_locations"].where(F.col("qty_on_hand") > 0),
@@ -55,7 +53,7 @@ def order_stock_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
         on_hand=F.sum("qty_on_hand"),
     )
     queue_order = [F.asc_nulls_last("ordered"), "order_no"]
-    queue = over_slices(demand, shelf, queue_order, wanted_so_far=running_sum("qty_wanted"))
+    queue = Groups(lines, shelf).over(demand, queue_order, wanted_so_far=running_sum("qty_wanted"))
 
     quantity = "decimal(28,4)"
     wanted_before = F.col("wanted_so_far").cast(quantity) - F.col("qty_wanted")

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from branchwise.functions.amounts import format_amount, rounded_sum
 from branchwise.functions.dates import run_label
 from branchwise.functions.flags import label_blank
-from branchwise.operators.sliced_windows import over_slices, row_position
 from branchwise.operators.summaries import summarize
 from branchwise.operators.text_dates import read_dates
+from branchwise.operators.windows import over_slices, row_position
 from branchwise.plans.addresses import in_report_branches
 from branchwise.plans.aging import AGING_KEYS, aging_order, summarize_aging
 from branchwise.settings import DEFAULT_SETTINGS, Settings

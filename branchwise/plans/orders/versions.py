@@ -7,13 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from branchwise.operators.sliced_windows import (
-    next_value,
-    over_slices,
-    previous_value,
-    row_position,
-)
-from branchwise.operators.summaries import aggregate
+from branchwise.functions.amounts import exact_sum
+from branchwise.functions.dates import report_day_on_or_before
+from branchwise.operators.summaries import aggregate, summarize
+from branchwise.operators.windows import Groups, next_value, previous_value, row_position
 from branchwise.sources.extracts import Extracts
 
 LINE_KEYS = ("order_no", "line_no")
@@ -44,9 +41,9 @@ def current_versions(lines: DataFrame, keys: Sequence[str] = LINE_KEYS) -> DataF
     )
 
 
-def still_open(versions: DataFrame) -> DataFrame:
-    """The lines that are not closed. Only a quantity of exactly 0 closes one."""
-    return versions.where(~F.col("qty_open").eqNullSafe(0))
+def is_open() -> Column:
+    """Whether a version leaves its line open. Only a quantity of exactly 0 closes it."""
+    return ~F.col("qty_open").eqNullSafe(0)
 
 
 def order_line_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,15 +55,30 @@ def order_line_history(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("date_last_modified").alias("valid_from"),
         F.struct("qty_open", "open_value").alias("state"),
     )
-    compared = over_slices(edits, LINE_KEYS, ["valid_from"], before=previous_value("state"))
+    per_line = Groups(dated, LINE_KEYS)
+    compared = per_line.over(edits, ["valid_from"], before=previous_value("state"))
     changes = compared.where(~F.equal_null("state", "before")).drop("before")
-    periods = over_slices(
-        changes,
-        LINE_KEYS,
-        ["valid_from"],
-        version_no=row_position(),
-        valid_to=next_value("valid_from"),
+    periods = per_line.over(
+        changes, ["valid_from"], version_no=row_position(), valid_to=next_value("valid_from")
     )
     return periods.select(
         *LINE_KEYS, F.col("version_no").cast("int"), "valid_from", "valid_to", "state.*"
     )
+
+
+def weekly_backlog_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per report week, the lines that were new, edited and closed, and the net change in value."""
+    states = order_line_history(spark, data_dir)
+    value = F.when(is_open(), F.col("open_value"))
+    kind = F.when(~is_open(), "closed").when(F.col("version_no") == 1, "new").otherwise("edited")
+    # A state adds its value when it begins and takes it away when it ends.
+    begin_and_end = F.stack(F.lit(2), "valid_from", kind, value, "valid_to", F.lit(None), -value)
+    moves = states.select(begin_and_end.alias("at", "kind", "change"))
+    return summarize(
+        moves.withColumn("week_start", report_day_on_or_before(F.col("at").cast("date"))),
+        ["week_start"],
+        new_lines=F.count_if(F.col("kind") == "new"),
+        edited_lines=F.count_if(F.col("kind") == "edited"),
+        closed_lines=F.count_if(F.col("kind") == "closed"),
+        value_change=exact_sum("change"),
+    )

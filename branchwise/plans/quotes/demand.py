@@ -74,13 +74,13 @@ def items_quoted_together(spark: SparkSession, data_dir: str, min_quotes: int =
     for side in "ab":
         counts = common.toDF(f"item_{side}", f"{side}_quotes")
         pairs = join_splittable(pairs, counts, [f"item_{side}"])
-    confidence = F.col("baskets") / F.col("a_quotes")
+    together, first = F.col("baskets").cast("double"), F.col("a_quotes").cast("double")
     return pairs.select(
         "item_a",
         "item_b",
         F.col("baskets").alias("pair_quotes"),
         "a_quotes",
         "b_quotes",
-        confidence.alias("confidence"),
-        (confidence * quote_count / F.col("b_quotes")).alias("lift"),
+        (together / first).alias("confidence"),
+        (together * quote_count / (first * F.col("b_quotes"))).alias("lift"),
     )

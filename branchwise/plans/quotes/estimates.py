@@ -60,7 +60,7 @@ def approx_quote_counts(
 def approx_frequent_items(
     spark: SparkSession, data_dir: str, min_share: float = 0.0035
 ) -> DataFrame:
-    """Items estimated to be on at least ``min_share`` of all quote lines, without shuffling items."""
+    """Items estimated to be on at least ``min_share`` of all quote lines."""
     lines = read_quotes(Extracts(spark, data_dir)).where(F.col("item_id").isNotNull())
     counters = Sketch(
         build=F.expr(f"approx_top_k_accumulate(item_id, {_TRACKED_ITEMS})"),

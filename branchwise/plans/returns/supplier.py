@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from branchwise.functions.amounts import exact_sum, rounded_sum
+from branchwise.operators.joins import join_all_matches
 from branchwise.operators.ordering import sort_for_delivery
 from branchwise.operators.summaries import aggregate, crosstab, summarize
 from branchwise.plans.addresses import with_names
@@ -36,7 +37,8 @@ def pending(lines: DataFrame) -> DataFrame:
 
 def with_headers(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """The lines that have a header, with its columns; its status becomes ``header_status_flag``."""
-    return lines.join(headers.withColumnRenamed("row_status_flag", "header_status_flag"), HEADER_KEY)
+    headers = headers.withColumnRenamed("row_status_flag", "header_status_flag")
+    return lines.join(headers, HEADER_KEY)
 
 
 def with_stock_cost(lines: DataFrame, stock: DataFrame, how: str) -> DataFrame:
@@ -54,7 +56,7 @@ def with_unvouched_cost(lines: DataFrame, unvouched: DataFrame) -> DataFrame:
     ledger = unvouched.selectExpr(
         "unvouched_document_no AS document_no", "line_number", "extended_cost_home AS unvouch_cost"
     )
-    return _with_document_no(lines).join(ledger, ["document_no", "line_number"], "left")
+    return join_all_matches(_with_document_no(lines), ledger, ["document_no", "line_number"])
 
 
 def value_at_cost() -> Column:

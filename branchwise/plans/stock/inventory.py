@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from branchwise.functions.dates import wall_clock
 from branchwise.operators.components import assign_groups
 from branchwise.operators.joins import join_splittable, lookup
-from branchwise.operators.sliced_windows import group_sum, over_slices, row_position, running_sum
 from branchwise.operators.summaries import aggregate, summarize
+from branchwise.operators.windows import group_sum, over_slices, row_position, running_sum
 from branchwise.plans.quotes.report import read_quotes
 from branchwise.plans.stock.costs import available_quantity
 from branchwise.settings import DEFAULT_SETTINGS, Settings
@@ -70,7 +70,7 @@ def idle_stock(
 ) -> DataFrame:
     """Non-stocked goods that nobody has on order or has asked about lately: the first to offer."""
     extracts = Extracts(spark, data_dir)
-    ordered = extracts["open_order_lines"].where(F.col("qty_open") > 0).select("item_id", "qty_open")
+    ordered = extracts["open_order_lines"].select("item_id", "qty_open").where("qty_open > 0")
     quoted = read_quotes(extracts).select("item_id", "order_date")
     interest = summarize(
         quoted.unionByName(ordered, allowMissingColumns=True),
@@ -104,6 +104,18 @@ def interchangeable_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return assign_groups(listings, "inv_mast_uid", ["supplier_id", "part_no"])
 
 
+def pooled_stock(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stock of each group of two or more interchangeable items, counted as that of one item."""
+    groups = interchangeable_items(spark, data_dir).where(F.col("group_size") > 1)
+    stock = Extracts(spark, data_dir)["item_locations"].where(available_quantity() > 0)
+    return aggregate(
+        stock.join(groups, "inv_mast_uid"),
+        ["group_id", "group_size"],
+        items_available=F.count_distinct("inv_mast_uid"),
+        qty_available=F.sum(available_quantity()).cast("decimal(28,4)"),
+    )
+
+
 def stock_rebalance_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transfers that cover an item's shortages from its spare stock, largest amounts first.
 

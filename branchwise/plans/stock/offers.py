@@ -100,7 +100,7 @@ def stock_offer_list(
 def margin_gate(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
-    """All priced stock, marking with ``no`` the rows off the offer list whose margin is too thin."""
+    """All priced stock, with ``no`` on rows off the offer list whose margin is too thin."""
     # Rounding absorbs floating-point noise, so that a margin exactly at the minimum passes.
     too_thin = F.round("margin", 8) < settings.minimum_margin
     final_check = F.when((F.col("eligible") != "Y") & too_thin, "no").otherwise("yes")

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from branchwise.functions.amounts import exact_sum
 from branchwise.operators.components import assign_groups
 from branchwise.operators.joins import join_splittable
 from branchwise.operators.summaries import aggregate
@@ -21,19 +20,20 @@ def orders_held_by_transfers(
     transfers, links, lines = Extracts(spark, data_dir).read(
         "transfers", "order_po_links", "open_order_lines"
     )
-    links = links.selectExpr(
-        "po_no AS transfer_no", "order_number AS order_no", "line_number AS line_no"
-    ).distinct()
-    values = aggregate(lines, ["order_no", "line_no", "customer_id"], value=F.sum("open_value"))
     held = stuck(transfers, settings).select("transfer_no", "days_since_created")
-    waiting = links.join(held, "transfer_no", "left_semi").join(values, ["order_no", "line_no"])
-    return aggregate(
-        held.join(waiting, "transfer_no", "left"),
-        ["transfer_no", "days_since_created"],
-        order_count=F.count_distinct("order_no"),
-        customer_count=F.count_distinct("customer_id"),
-        waiting_value=exact_sum("value").cast("decimal(28,4)"),
+    held_lines = (
+        links.select("po_no", "order_number", "line_number")
+        .toDF("transfer_no", "order_no", "line_no")
+        .distinct()
+        .join(held.select("transfer_no"), "transfer_no")
     )
+    figures = {
+        "order_count": F.count_distinct("order_no"),
+        "customer_count": F.count_distinct("customer_id"),
+        "waiting_value": F.sum("open_value"),
+    }
+    waiting = aggregate(held_lines.join(lines, ["order_no", "line_no"]), ["transfer_no"], **figures)
+    return held.join(waiting, "transfer_no", "left").fillna(0, list(figures))
 
 
 def linked_order_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from branchwise.functions.flags import is_set, yes_no
+from branchwise.operators.joins import join_all_matches
 from branchwise.operators.ordering import sort_for_delivery
 from branchwise.operators.summaries import summarize
 from branchwise.plans.transfers import report
@@ -65,8 +66,9 @@ def shipping_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
 def transfer_order_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order line linked to each unfinished transfer, or nulls if there is none."""
     transfers, links = Extracts(spark, data_dir).read("transfers", "order_po_links")
+    listed = report.unfinished(transfers).select("transfer_no")
     links = links.selectExpr("po_no AS transfer_no", "order_number", "line_number")
-    return report.unfinished(transfers).select("transfer_no").join(links, "transfer_no", "left")
+    return join_all_matches(listed, links, ["transfer_no"])
 
 
 def shown_order_links(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from branchwise.functions.aging import calendar_age
 from branchwise.functions.flags import is_cleared, is_set, label_blank, yes_no
 from branchwise.operators.ordering import sort_for_delivery
-from branchwise.operators.sliced_windows import over_slices, row_position
 from branchwise.operators.summaries import summarize
+from branchwise.operators.windows import over_slices, row_position
 from branchwise.plans.addresses import with_names
 from branchwise.settings import DEFAULT_SETTINGS, Settings
 from branchwise.sources.extracts import Extracts

@@ -2,17 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from branchwise.functions.dates import elapsed_hours, report_day_on_or_after, report_day_on_or_before
+from branchwise.functions.dates import (
+    elapsed_hours,
+    report_day_on_or_after,
+    report_day_on_or_before,
+    wall_clock,
+)
 from branchwise.functions.flags import is_cleared
+from branchwise.operators.joins import join_splittable
 from branchwise.operators.quantiles import MEDIAN, distribution, quantile
 from branchwise.operators.routes import cheapest_routes
 from branchwise.operators.summaries import aggregate
-from branchwise.plans.transfers.report import without_times
+from branchwise.plans.transfers.report import unfinished, without_times
 from branchwise.settings import DEFAULT_SETTINGS, Settings
 from branchwise.sources.extracts import Extracts
 from branchwise.sources.storage import materialize
@@ -29,13 +36,17 @@ def shipments(transfers: DataFrame) -> DataFrame:
     return shipped.withColumn("hours", hours)
 
 
+def transit_times(transfers: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The distribution of transit ``hours`` for each combination of non-null ``keys``."""
+    timed = shipments(transfers).select(*keys, "hours").dropna()
+    # However busy a lane is, it has at most one distinct time per hour of history.
+    return distribution(timed, keys, "hours", few_values=True)
+
+
 def transfer_lane_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact median, 90th percentile and longest transit time per lane and carrier."""
-    timed = shipments(Extracts(spark, data_dir)["transfers"]).select(*CARRIER_LANE, "hours").dropna()
-    # However busy a lane is, it has at most one distinct time per hour of history.
-    times = distribution(timed, CARRIER_LANE, "hours", few_values=True)
     return aggregate(
-        times,
+        transit_times(Extracts(spark, data_dir)["transfers"], CARRIER_LANE),
         CARRIER_LANE,
         transfer_count=F.sum("rows_at"),
         median_hours=quantile("hours", MEDIAN),
@@ -45,6 +56,25 @@ def transfer_lane_times(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def late_transfers(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS, min_history: int = 5
+) -> DataFrame:
+    """Unreceived transfers on the road for longer than nine in ten took with that lane and carrier.
+
+    Unlike the fixed age of the weekly report, this spares slow lanes and catches fast ones early.
+    A lane and carrier need ``min_history`` received transfers to set a standard.
+    """
+    underway = shipments(unfinished(Extracts(spark, data_dir)["transfers"])).where(
+        F.col("received_date").isNull()
+    )
+    standards = transfer_lane_times(spark, data_dir).where(F.col("transfer_count") >= min_history)
+    hours = elapsed_hours(F.col("shipping_date"), wall_clock(settings.as_of))
+    late = join_splittable(underway, standards, CARRIER_LANE).where(hours > F.col("p90_hours"))
+    return late.select(
+        "transfer_no", *CARRIER_LANE, hours.alias("hours_underway"), "median_hours", "p90_hours"
+    )
+
+
 def fastest_transfer_routes(
     spark: SparkSession, data_dir: str, min_transfers: int = 3
 ) -> DataFrame:
@@ -52,10 +82,9 @@ def fastest_transfer_routes(
 
     A lane takes its median time, and counts once ``min_transfers`` have travelled it.
     """
-    timed = shipments(Extracts(spark, data_dir)["transfers"]).select(*LANE, "hours").dropna()
-    moved = timed.where(F.col("from_location_id") != F.col("to_location_id"))
-    times = distribution(moved, LANE, "hours", few_values=True)
-    used = times.where(F.col("group_rows") >= min_transfers)
+    transfers = Extracts(spark, data_dir)["transfers"]
+    moved = transfers.where(F.col("from_location_id") != F.col("to_location_id"))
+    used = transit_times(moved, LANE).where(F.col("group_rows") >= min_transfers)
     lanes = materialize(aggregate(used, LANE, route_hours=quantile("hours", MEDIAN)))
     direct = lanes.withColumnRenamed("route_hours", "direct_hours")
     return cheapest_routes(lanes, *LANE, cost="route_hours").join(direct, list(LANE), "left")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from branchwise.sources.schemas import SCHEMAS, check_schema
+from branchwise.sources.storage import Folder
 
 # Spark skips files a week older than the newest one it has seen; a late extract must still count.
 _ANY_FILE_AGE = "36500d"
@@ -38,7 +39,10 @@ class Extracts:
         self.read(*tables)
 
     def stream(self, table: str, files_per_batch: int) -> DataFrame:
-        """The table's present and future files as a stream with the declared schema."""
+        """The table's present and future files as a stream with exactly the declared schema."""
+        present = Folder(self._spark, f"{self._folder}/{table}.parquet").names()
+        if any(not name.startswith(("_", ".")) for name in present):
+            self.check(table)
         reader = self._spark.readStream.schema(SCHEMAS[table]).options(
             maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_FILE_AGE
         )

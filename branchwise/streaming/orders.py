@@ -57,7 +57,11 @@ def stream_order_aging(
     aging = aging_table(spark, folder)
 
     def publish(changed: DataFrame, batch: int) -> None:
-        aging.replace(batch, changed)
+        if batch == aging.last_step:
+            # A replayed batch is already published, but only computing it saves the stream's state.
+            changed.write.format("noop").mode("append").save()
+        else:
+            aging.replace(batch, changed)
 
     run_stream(totals.writeStream.outputMode("update").foreachBatch(publish), folder, pace)
     return aging.read()

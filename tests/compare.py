@@ -23,16 +23,24 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return database.sql(sql).to_arrow_table()
 
 
+def sql_rows(sql: str, data_dir: str) -> list[tuple]:
+    """The rows that ``sql`` gives, in the order of :func:`rows_of`."""
+    return _sorted_rows(run_sql(sql, data_dir))
+
+
 def rows_of(result: DataFrame) -> list[tuple]:
     """The result as tuples in a fixed order, nulls first."""
     return _sorted_rows(result.toArrow())
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
+def assert_matches_sql(
+    result: DataFrame, sql: str, data_dir: str, may_be_empty: bool = False
+) -> None:
     """Same column names, types and rows, in any row order. Only doubles get any tolerance."""
     actual, expected = result.toArrow(), run_sql(sql, data_dir)
     assert _columns(actual) == _columns(expected)
     assert actual.num_rows == expected.num_rows
+    assert actual.num_rows or may_be_empty, "the data does not exercise this query"
     for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
         assert all(map(_same, got, wanted)), f"got {got}, expected {wanted}"
 
