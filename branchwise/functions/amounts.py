@@ -4,6 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
+
+# The type of a sum of amounts. Sums of sums are cast back to it, since Spark widens them again.
+TOTAL = DecimalType(28, 4)
 
 
 def exact_sum(amount: Column | str) -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
+from branchwise.functions.amounts import TOTAL
 from branchwise.operators.stacking import stack
 from branchwise.operators.summaries import aggregate
 from branchwise.plans.addresses import branch_codes
@@ -32,7 +33,7 @@ def branch_figures(report: Report, addresses: DataFrame, **tables: str) -> DataF
     for prefix, table in tables.items():
         rows = report.read(table)
         is_rounded = isinstance(rows.schema["open_value"].dataType, LongType)
-        value = F.sum("open_value").cast("long" if is_rounded else "decimal(28,4)")
+        value = F.sum("open_value").cast("long" if is_rounded else TOTAL)
         figures = {f"{prefix}_rows": F.count("*"), f"{prefix}_value": value}
         listed = listed.join(aggregate(rows, ["branch_code"], **figures), "branch_code", "left")
     return listed.fillna(0)

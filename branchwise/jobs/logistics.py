@@ -7,7 +7,7 @@ from contextlib import AbstractContextManager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from branchwise.functions.amounts import exact_sum
+from branchwise.functions.amounts import TOTAL, exact_sum
 from branchwise.functions.dates import run_label
 from branchwise.jobs.figures import table_figures
 from branchwise.plans.returns import customer, supplier
@@ -16,6 +16,7 @@ from branchwise.settings import DEFAULT_SETTINGS, Settings
 from branchwise.sources.extracts import Extracts
 from branchwise.sources.reports import Report, ReportDraft, Table, publish_report
 
+# The name that recipients know this report by; each run adds its date.
 TITLE = "Wednesday_report"
 INPUTS = ("transfers", "order_po_links", "rma_lines", *supplier.DETAIL_TABLES)
 
@@ -91,6 +92,6 @@ def control_totals(report: Report) -> DataFrame:
 
     def control_total(name: str, rows: DataFrame) -> dict[str, Column]:
         sums = [exact_sum(c) for c in rows.columns if c.startswith(_CONTROL_COLUMNS[name])]
-        return {"control_total": sum(sums, F.lit(0)).cast("decimal(28,4)")}
+        return {"control_total": sum(sums, F.lit(0)).cast(TOTAL)}
 
     return table_figures(report, control_total)

@@ -23,6 +23,7 @@ from branchwise.sources.reports import Report, Table, publish_report
 
 log = logging.getLogger(__name__)
 
+# The name that recipients know this report by; each run adds its date.
 TITLE = "Wednesday_OrdersnQuotes_report"
 
 
@@ -93,8 +94,7 @@ def publish_sales(
     with publish_report(spark, output_dir, label, settings.file_format) as report:
         report.write(*details)
         report.write(*(table for half in backlogs for table in _summaries(half, report, settings)))
-    for half in backlogs:
-        _log_empty_branches(half, report, extracts["address_book"])
+    _log_empty_branches(backlogs, report, extracts["address_book"])
     return report
 
 
@@ -147,7 +147,8 @@ def _summaries(backlog: Backlog, report: Report, settings: Settings) -> list[Tab
     ]
 
 
-def _log_empty_branches(backlog: Backlog, report: Report, addresses: DataFrame) -> None:
-    is_published = F.col("branch_code").isin(report.branches(backlog.detail_table))
-    for branch in branch_codes(addresses).where(~is_published).collect():
-        log.warning("branch %s has no %s", branch.branch_code, backlog.section)
+def _log_empty_branches(backlogs: Sequence[Backlog], report: Report, addresses: DataFrame) -> None:
+    listed = {branch.branch_code for branch in branch_codes(addresses).collect()}
+    for half in backlogs:
+        for code in sorted(listed.difference(report.branches(half.detail_table))):
+            log.warning("branch %s has no %s", code, half.section)

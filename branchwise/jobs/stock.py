@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from branchwise.functions.amounts import exact_sum
+from branchwise.functions.amounts import TOTAL, exact_sum
 from branchwise.functions.dates import run_label
 from branchwise.jobs.figures import table_figures
 from branchwise.plans.stock.costs import BASIS_TABLES, REPORT_ORDER, read_cost_basis
@@ -14,6 +14,7 @@ from branchwise.settings import DEFAULT_SETTINGS, Settings
 from branchwise.sources.extracts import Extracts
 from branchwise.sources.reports import Report, Table, publish_report
 
+# The name that recipients know this report by; each run adds its date.
 TITLE = "Stock_reports"
 
 
@@ -46,6 +47,6 @@ def stock_pricing_job(
 def _stage_figures(name: str, rows: DataFrame) -> dict[str, Column]:
     return {
         "item_count": F.count_distinct("item_id"),
-        "qty_total": exact_sum("qty_available").cast("decimal(28,4)"),
+        "qty_total": exact_sum("qty_available").cast(TOTAL),
         "price_total": exact_sum("offer_price") if "offer_price" in rows.columns else F.lit(0.0),
     }

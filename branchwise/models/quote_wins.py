@@ -67,7 +67,7 @@ def predict_wins(past: DataFrame, current: DataFrame) -> DataFrame:
         family="binomial",
         labelCol="outcome",
         predictionCol="win_probability",
-        regParam=0.02,
+        regParam=0.001,
         tol=0.05,
     )
     model = learner.fit(materialize(features(past, in_records=True).select("outcome", "features")))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,9 +13,12 @@ from branchwise.operators.summaries import summarize
 from branchwise.plans.quotes.report import read_quotes
 from branchwise.settings import DEFAULT_SETTINGS, Settings
 from branchwise.sources.extracts import Extracts
+from branchwise.sources.parallel import side_by_side
 from branchwise.sources.storage import materialize
 
 _TRAITS = ("quote_count", "quoted_value", "days_since_quote")
+# An unlucky start leaves k-means in a poor optimum, so the best of a few is kept.
+_ATTEMPTS = 3
 
 
 def assign_segments(customers: DataFrame, segments: int) -> DataFrame:
@@ -27,8 +30,14 @@ def assign_segments(customers: DataFrame, segments: int) -> DataFrame:
     # Distances do not depend on where the mean lies, so the traits need no centring.
     point = array_to_vector(F.array(*(t / spread for t, spread in zip(traits, spreads) if spread)))
     points = customers.withColumn("features", point)
-    learner = KMeans(k=segments, predictionCol="segment", seed=7, maxIter=50, tol=0.01)
-    return learner.fit(points).transform(points).drop("features")
+
+    def fit(seed: int) -> KMeansModel:
+        learner = KMeans(k=segments, predictionCol="segment", seed=seed, maxIter=50, tol=0.01)
+        return learner.fit(points)
+
+    models = side_by_side(customers.sparkSession, fit, range(_ATTEMPTS))
+    tightest = min(models, key=lambda model: model.summary.trainingCost)
+    return tightest.transform(points).drop("features")
 
 
 def customer_segments(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, IntegralType, StructField, TimestampNTZType
 
@@ -15,23 +15,19 @@ def column_widths(rows: DataFrame, key: str) -> DataFrame:
 
     Nulls and zeros show as blank cells and take no room. All columns are measured in one pass.
     """
-    fields = [field for field in rows.schema if field.name != key]
-    widths = [F.greatest(_longest(field), F.lit(len(field.name))) + PADDING for field in fields]
-    by_name = F.map_from_arrays(F.lit([field.name for field in fields]), F.array(*widths))
-    measured = rows.groupBy(key).agg(by_name.alias("widths"))
-    return measured.select(key, F.explode("widths").alias("column_name", "width"))
+    lengths = [f"{_longest(field)} AS `{field.name}`" for field in rows.schema if field.name != key]
+    measured = rows.groupBy(key).agg(*map(F.expr, lengths))
+    width = F.greatest("longest", F.length("column_name")) + PADDING
+    listed = measured.unpivot(key, None, "column_name", "longest")
+    return listed.select(key, "column_name", width.alias("width"))
 
 
-def _longest(field: StructField) -> Column:
-    value = F.col(f"`{field.name}`")
+def _longest(field: StructField) -> str:
+    value = f"`{field.name}`"
     if isinstance(field.dataType, TimestampNTZType):
-        return F.when(F.count(value) > 0, _TIMESTAMP_LENGTH)
+        return f"if(count({value}) > 0, {_TIMESTAMP_LENGTH}, NULL)"
     if isinstance(field.dataType, (IntegralType, DecimalType)):
         # The longest number is the lowest or the highest, so only those two are rendered.
-        shown = F.when(value != 0, value)
-        return F.greatest(_length(F.min(shown)), _length(F.max(shown)))
-    return F.max(_length(value))
-
-
-def _length(value: Column) -> Column:
-    return F.length(value.cast("string"))
+        ends = (f"length(string({end}(nullif({value}, 0))))" for end in ("min", "max"))
+        return f"greatest({', '.join(ends)})"
+    return f"max(length(string({value})))"

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from branchwise.functions.amounts import exact_sum
+from branchwise.functions.amounts import TOTAL, exact_sum
 from branchwise.operators.stacking import stack
 from branchwise.operators.summaries import aggregate
 from branchwise.plans.returns.supplier import HEADER_KEY, with_headers
@@ -75,7 +75,7 @@ def repeated_lines(lines: DataFrame, value: str) -> DataFrame:
         keys,
         row_count=F.sum("copies"),
         version_count=F.count("*"),
-        copied_value=exact_sum(F.col(value) * (F.col("copies") - 1)).cast("decimal(28,4)"),
+        copied_value=exact_sum(F.col(value) * (F.col("copies") - 1)).cast(TOTAL),
     ).where(F.col("row_count") > 1)
 
 

@@ -7,7 +7,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from branchwise.functions.amounts import exact_sum
+from branchwise.functions.amounts import TOTAL, exact_sum
 from branchwise.functions.flags import is_set
 from branchwise.operators.similar_text import similar_texts
 from branchwise.operators.stacking import stack
@@ -37,7 +37,7 @@ def customer_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     for kind in sources:
         is_kind = F.col("kind") == kind
         figures[f"{kind}_count"] = F.count_if(is_kind)
-        figures[f"{kind}_value"] = exact_sum(F.when(is_kind, F.col("value"))).cast("decimal(28,4)")
+        figures[f"{kind}_value"] = exact_sum(F.when(is_kind, F.col("value"))).cast(TOTAL)
     documents = summarize(lines, ["customer_id", "kind", "order_no"], value=F.sum("open_value"))
     totals = aggregate(documents, ["customer_id"], **figures)
 

@@ -7,8 +7,8 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from branchwise.functions.amounts import TOTAL
 from branchwise.operators.as_of import join_as_of
-from branchwise.operators.joins import join_splittable
 from branchwise.operators.summaries import aggregate, summarize
 from branchwise.operators.windows import Groups, running_sum
 from branchwise.plans.orders.report import read_orders
@@ -40,7 +40,11 @@ def order_source_quote(
 
 
 def order_stock_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Share each item's stock at the shipping location among its open orders, oldest first."""
+    """Share each item's stock at the shipping location among its open orders, oldest first.
+
+    The stock heads the queue as a negative demand, so the running total at any order is how much
+    is lacking by the time that order has been served.
+    """
     extracts = Extracts(spark, data_dir)
     shelf = ["item_id", "source_loc_id"]
     lines = read_orders(extracts).where(F.col("qty_open") > 0)
@@ -50,19 +54,19 @@ def order_stock_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
     supply = aggregate(
         extracts["item_locations"].where(F.col("qty_on_hand") > 0),
         ["item_id", F.col("location_id").alias("source_loc_id")],
-        on_hand=F.sum("qty_on_hand"),
+        qty_wanted=-F.sum("qty_on_hand"),
     )
-    queue_order = [F.asc_nulls_last("ordered"), "order_no"]
-    queue = Groups(lines, shelf).over(demand, queue_order, wanted_so_far=running_sum("qty_wanted"))
-
-    quantity = "decimal(28,4)"
-    wanted_before = F.col("wanted_so_far").cast(quantity) - F.col("qty_wanted")
-    left_over = F.greatest(F.col("on_hand") - wanted_before, F.lit(0))
-    filled = F.least("qty_wanted", left_over)
-    return join_splittable(queue, supply, shelf, "left").select(
+    is_order = F.col("order_no").isNotNull()
+    queue = Groups(lines, shelf).over(
+        demand.unionByName(supply, allowMissingColumns=True),
+        [is_order, F.asc_nulls_last("ordered"), "order_no"],
+        lacking=running_sum("qty_wanted"),
+    )
+    short = F.least("qty_wanted", F.greatest("lacking", F.lit(0))).cast(TOTAL)
+    return queue.where(is_order).select(
         *shelf,
         "order_no",
         "qty_wanted",
-        filled.cast(quantity).alias("qty_filled"),
-        (F.col("qty_wanted") - filled).cast(quantity).alias("qty_short"),
+        (F.col("qty_wanted") - short).cast(TOTAL).alias("qty_filled"),
+        short.alias("qty_short"),
     )

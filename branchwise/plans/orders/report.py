@@ -27,6 +27,7 @@ CUSTOMER_KEYS = (
     "job_name",
     "order_date",
 )
+# The name that recipients know the weekly message by; each run adds its date.
 DIGEST_TITLE = "Weekly_OrdersnQuotes_report"
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from branchwise.functions.amounts import TOTAL
 from branchwise.operators.baskets import frequent_pairs
 from branchwise.operators.joins import join_splittable
 from branchwise.operators.summaries import aggregate, summarize
@@ -36,7 +37,7 @@ def item_demand_trend(
     items = aggregate(
         monthly,
         ["item_id"],
-        total_qty=F.sum("qty").cast("decimal(28,4)"),
+        total_qty=F.sum("qty").cast(TOTAL),
         active_months=F.count("*").cast("int"),
         weighted_qty=F.sum(F.col("qty") * F.col("month")),
     )

@@ -7,7 +7,7 @@ from itertools import chain
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from branchwise.functions.amounts import exact_sum, rounded_sum
+from branchwise.functions.amounts import TOTAL, exact_sum, rounded_sum
 from branchwise.operators.joins import join_all_matches
 from branchwise.operators.ordering import sort_for_delivery
 from branchwise.operators.summaries import aggregate, crosstab, summarize
@@ -150,7 +150,7 @@ def supplier_return_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
         "return_count": F.count_distinct(HEADER_KEY),
         "row_count": F.count("*"),
         "unvalued_rows": F.count_if(F.col("value").isNull()),
-        "open_value": exact_sum("value").cast("decimal(28,4)"),
+        "open_value": exact_sum("value").cast(TOTAL),
         "oldest_created": F.min("date_created"),
     }
     suppliers = summarize(valued, ["supplier_id"], **figures)

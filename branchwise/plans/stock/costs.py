@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from branchwise.functions.amounts import TOTAL
 from branchwise.operators.joins import join_splittable, lookup
 from branchwise.operators.ordering import sort_for_delivery
 from branchwise.operators.summaries import aggregate
@@ -39,7 +40,7 @@ def item_costs(stock: DataFrame) -> DataFrame:
         ["item_id"],
         highest_mac=F.max("moving_average_cost"),
         highest_std_cost=F.max("standard_cost"),
-        total_qty_available=F.sum(available_quantity()).cast("decimal(28,4)"),
+        total_qty_available=F.sum(available_quantity()).cast(TOTAL),
     )
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from branchwise.functions.flags import yes_no
 from branchwise.operators.summaries import aggregate
 from branchwise.plans.stock import costs, offers, rules
 from branchwise.settings import DEFAULT_SETTINGS, Settings
@@ -68,7 +69,7 @@ def stock_class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stock_eligibility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each stock row may go on offer, next to the two facts that decide it."""
-    eligible = offers.eligibility().alias("eligible")
+    eligible = yes_no(offers.is_eligible()).alias("eligible")
     return _stock_at_sites(spark, data_dir).select(*_ROW, "sellable_class", "stockable", eligible)
 
 

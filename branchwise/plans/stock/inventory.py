@@ -8,6 +8,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from branchwise.functions.amounts import TOTAL
 from branchwise.functions.dates import wall_clock
 from branchwise.operators.components import assign_groups
 from branchwise.operators.joins import join_splittable, lookup
@@ -112,7 +113,7 @@ def pooled_stock(spark: SparkSession, data_dir: str) -> DataFrame:
         stock.join(groups, "inv_mast_uid"),
         ["group_id", "group_size"],
         items_available=F.count_distinct("inv_mast_uid"),
-        qty_available=F.sum(available_quantity()).cast("decimal(28,4)"),
+        qty_available=F.sum(available_quantity()).cast(TOTAL),
     )
 
 
@@ -145,6 +146,6 @@ def stock_rebalance_plan(spark: SparkSession, data_dir: str) -> DataFrame:
         "inv_mast_uid",
         giver.alias("from_location_id"),
         taker.alias("to_location_id"),
-        stretch.cast("decimal(28,4)").alias("qty_moved"),
+        stretch.cast(TOTAL).alias("qty_moved"),
     )
     return moves.dropna().where(F.col("qty_moved") > 0)

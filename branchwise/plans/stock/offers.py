@@ -45,9 +45,9 @@ def class_text() -> Column:
     return F.concat("sellable_class", F.lit("-"), F.coalesce("stockable", F.lit(UNKNOWN_FLAG)))
 
 
-def eligibility() -> Column:
-    """``Y`` for goods that a sellable site holds but does not normally stock."""
-    return yes_no((F.col("sellable_class") == SELLABLE) & (F.col("stockable") == "N"))
+def is_eligible() -> Column:
+    """Whether a row is goods that a sellable site holds but does not normally stock."""
+    return (F.col("sellable_class") == SELLABLE) & (F.col("stockable") == "N")
 
 
 def price_stock(
@@ -64,19 +64,14 @@ def price_stock(
         class_text().alias("class_text"),
         margin.alias("margin"),
         class_key().alias("class_key"),
-        eligibility().alias("eligible"),
+        yes_no(is_eligible()).alias("eligible"),
         F.try_divide(margin, "offer_price").alias("margin_ratio"),
     )
 
 
-def eligible(priced: DataFrame) -> DataFrame:
-    """The priced rows that go on offer, whatever their quantity or margin."""
-    return priced.where(F.col("eligible") == "Y")
-
-
 def offer_list(priced: DataFrame) -> DataFrame:
-    """The eligible rows, with only the columns that buyers may see."""
-    return eligible(priced).select(
+    """The eligible rows, whatever their quantity or margin, with the columns buyers may see."""
+    return priced.where(is_eligible()).select(
         "item_id", "item_desc", "qty_available", "supplier_name", "offer_price", "location_name"
     )
 

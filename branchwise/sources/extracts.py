@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from branchwise.sources.parallel import side_by_side
 from branchwise.sources.schemas import SCHEMAS, check_schema
 from branchwise.sources.storage import Folder
 
@@ -32,11 +33,13 @@ class Extracts:
 
     def read(self, *tables: str) -> tuple[DataFrame, ...]:
         """Several checked tables, in the order asked for."""
+        self.check(*tables)
         return tuple(self[table] for table in tables)
 
     def check(self, *tables: str) -> None:
         """Check the tables' columns and types now, before a job writes anything."""
-        self.read(*tables)
+        unopened = [table for table in dict.fromkeys(tables) if table not in self._opened]
+        side_by_side(self._spark, self.__getitem__, unopened)
 
     def stream(self, table: str, files_per_batch: int) -> DataFrame:
         """The table's present and future files as a stream with exactly the declared schema."""

@@ -1,0 +1,27 @@
+"""Running independent Spark actions at the same time."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Collection
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
+
+def side_by_side(
+    spark: SparkSession, action: Callable[[Item], Result], items: Collection[Item]
+) -> list[Result]:
+    """Call ``action`` for all items at once, so that one's last tasks do not idle the cluster.
+
+    Every call ends before a failure is raised, so none is still running when a job is restarted.
+    """
+    if len(items) < 2:
+        return [action(item) for item in items]
+    with ThreadPoolExecutor(len(items)) as pool:
+        calls = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+    return [call.result() for call in calls]

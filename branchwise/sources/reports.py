@@ -3,18 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
 from urllib.parse import unquote
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from branchwise.operators.ordering import sort_for_delivery
+from branchwise.sources.parallel import side_by_side
 from branchwise.sources.spreadsheets import read_csv, write_csv
 from branchwise.sources.storage import Folder, Journal, empty_table, scratch_folder
 
@@ -113,17 +112,8 @@ class ReportDraft(Report):
     """A report that is being written. Its tables can be read as soon as they are stored."""
 
     def write(self, *tables: Table) -> None:
-        """Store the tables side by side, so that one's last tasks do not leave the cluster idle.
-
-        Every write ends before a failure is raised, so none is still running at a restart.
-        """
-        with ThreadPoolExecutor(len(tables)) as pool:
-            writes = [
-                pool.submit(inheritable_thread_target(self.spark)(self._write_table), table)
-                for table in tables
-            ]
-        for write in writes:
-            write.result()
+        """Store the tables, each in place of its earlier content."""
+        side_by_side(self.spark, self._write_table, tables)
 
     def _write_table(self, table: Table) -> None:
         rows = sort_for_delivery(table.rows, table.order_by) if table.order_by else table.rows

@@ -14,9 +14,8 @@ from branchwise.plans.orders.report import order_detail
 from branchwise.plans.orders.versions import VERSION_COLUMNS
 from branchwise.settings import DEFAULT_SETTINGS, Settings
 from branchwise.sources.extracts import Extracts
-from branchwise.sources.storage import scratch_folder
 from branchwise.sources.stored_tables import StoredTable
-from branchwise.streaming.runner import CATCH_UP, Pace, run_stream
+from branchwise.streaming.runner import CATCH_UP, Pace, run_stream, stream_folder
 
 
 def aging_table(spark: SparkSession, output_dir: str) -> StoredTable:
@@ -45,7 +44,7 @@ def stream_order_aging(
     The stream's state is one exact sum per location and bucket, so no watermark is needed, no row
     is ever too late, and rounding happens once, on the way out.
     """
-    folder = output_dir or scratch_folder(spark)
+    folder = stream_folder(spark, output_dir, "order aging", settings.as_of, settings.age_edges)
     extracts = Extracts(spark, data_dir)
     lines = extracts.stream("open_order_lines", pace.files_per_batch)
     totals = aggregate(
@@ -75,7 +74,7 @@ def stream_live_backlog(
     Edits are merged into a stored backlog. Only the orders they change are totalled again, and an
     order whose last line closes leaves the table.
     """
-    folder = output_dir or scratch_folder(spark)
+    folder = stream_folder(spark, output_dir, "live backlog")
     backlog = BacklogTable(spark, f"{folder}/order_lines")
     orders = open_orders_table(spark, folder)
 

@@ -11,9 +11,8 @@ from branchwise.operators.stacking import stack
 from branchwise.operators.summaries import aggregate
 from branchwise.plans.addresses import in_report_branches
 from branchwise.sources.extracts import Extracts
-from branchwise.sources.storage import scratch_folder
 from branchwise.sources.stored_tables import StoredTable
-from branchwise.streaming.runner import CATCH_UP, Pace, cached, run_stream
+from branchwise.streaming.runner import CATCH_UP, Pace, cached, run_stream, stream_folder
 
 WEEK = ("branch_code", "week_start")
 _FIGURES = ("row_count", "quote_count", "quoted_value", "late_rows")
@@ -36,7 +35,7 @@ def stream_quote_intake(
     A line booked after its week ended counts as late, and still corrects that week. Since no week
     ever closes, the quotes already counted are kept in a table and not in executor memory.
     """
-    folder = output_dir or scratch_folder(spark)
+    folder = stream_folder(spark, output_dir, "quote intake")
     weeks = intake_table(spark, folder)
     quote_columns = "branch_code string, week_start date, order_no bigint"
     counted = StoredTable(spark, f"{folder}/counted_quotes", quote_columns, [*WEEK, "order_no"])

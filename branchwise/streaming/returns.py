@@ -11,9 +11,8 @@ from branchwise.operators.stacking import stack
 from branchwise.plans.returns.supplier import HEADER_KEY, pending
 from branchwise.sources.extracts import Extracts
 from branchwise.sources.schemas import columns_of
-from branchwise.sources.storage import scratch_folder
 from branchwise.sources.stored_tables import StoredTable
-from branchwise.streaming.runner import CATCH_UP, Pace, cached, run_stream
+from branchwise.streaming.runner import CATCH_UP, Pace, cached, run_stream, stream_folder
 
 _HEADER = columns_of(
     "return_headers", [HEADER_KEY, "return_number", "location_id", "supplier_id", "date_created"]
@@ -37,7 +36,7 @@ def stream_return_matching(
     The two may be any time apart, so a stream-to-stream join could never drop state and would keep
     all lines of one return in one task. Both sides are kept in tables instead.
     """
-    folder = output_dir or scratch_folder(spark)
+    folder = stream_folder(spark, output_dir, "return matching")
     headers = StoredTable(spark, f"{folder}/headers", _HEADER, _HEADER.names)
     lines = StoredTable(spark, f"{folder}/lines", _LINE, _LINE.names)
     matched = matched_table(spark, folder)

@@ -6,9 +6,11 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from branchwise.sources.storage import Folder, Journal, scratch_folder
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -27,6 +29,21 @@ class Pace:
 CATCH_UP = Pace()
 
 
+def stream_folder(spark: SparkSession, output_dir: str | None, *identity: object) -> str:
+    """The folder for a stream's tables and progress, by default a scratch folder.
+
+    ``identity`` names the stream and the settings that its earlier batches were computed with.
+    Resuming under another one would mix two results in one table, and is refused.
+    """
+    folder = Folder(spark, output_dir or scratch_folder(spark))
+    journal, note = Journal(folder), {"stream": [str(part) for part in identity]}
+    if not journal.latest:
+        journal.record(note)
+    elif journal.latest != note:
+        raise ValueError(f"{folder.path} was started as {journal.latest}, not as {note}")
+    return folder.path
+
+
 def run_stream(writer: DataStreamWriter, output_dir: str, pace: Pace) -> None:
     """Run a stream, keeping its progress beside its output so that the two stay together."""
     trigger = {"processingTime": pace.poll_every} if pace.poll_every else {"availableNow": True}

@@ -6,13 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from branchwise.operators.joins import join_splittable
 from branchwise.plans.stock.costs import cost_basis, on_hand
-from branchwise.plans.stock.offers import eligible, price_stock
+from branchwise.plans.stock.offers import is_eligible, price_stock
 from branchwise.settings import DEFAULT_SETTINGS, Settings
 from branchwise.sources.extracts import Extracts
 from branchwise.sources.schemas import SCHEMAS
-from branchwise.sources.storage import scratch_folder
 from branchwise.sources.stored_tables import StoredTable
-from branchwise.streaming.runner import CATCH_UP, Pace, run_stream
+from branchwise.streaming.runner import CATCH_UP, Pace, run_stream, stream_folder
 
 
 def offer_table(spark: SparkSession, output_dir: str) -> StoredTable:
@@ -36,7 +35,8 @@ def stream_stock_offers(
     A new row can raise its item's highest cost, so each batch replaces all offers of the items it
     touches, and no others.
     """
-    folder = output_dir or scratch_folder(spark)
+    pricing = (settings.excluded_items, settings.withheld_sites, settings.default_cost_share)
+    folder = stream_folder(spark, output_dir, "stock offers", *pricing)
     extracts = Extracts(spark, data_dir)
     listings, addresses, rules = extracts.read("item_suppliers", "address_book", "price_rules")
     schema = SCHEMAS["item_locations"]
@@ -47,7 +47,8 @@ def stream_stock_offers(
         touched = seen.append_new(batch, arrivals).select("item_id").distinct()
         stock = join_splittable(seen.read(), touched, ["item_id"], "left_semi")
         basis = cost_basis(stock, listings, addresses, settings)
-        offers.replace(batch, eligible(price_stock(basis, addresses, rules, settings)), touched)
+        priced = price_stock(basis, addresses, rules, settings)
+        offers.replace(batch, priced.where(is_eligible()), cleared=touched)
 
     arriving = on_hand(extracts.stream("item_locations", pace.files_per_batch))
     run_stream(arriving.writeStream.foreachBatch(reprice), folder, pace)

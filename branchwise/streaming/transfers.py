@@ -9,8 +9,7 @@ from branchwise.functions.flags import label_blank
 from branchwise.plans.transfers.report import stuck, with_route_names
 from branchwise.settings import DEFAULT_SETTINGS, Settings
 from branchwise.sources.extracts import Extracts
-from branchwise.sources.storage import scratch_folder
-from branchwise.streaming.runner import CATCH_UP, Pace, run_stream
+from branchwise.streaming.runner import CATCH_UP, Pace, run_stream, stream_folder
 
 
 def stream_stuck_transfers(
@@ -25,7 +24,7 @@ def stream_stuck_transfers(
     The stream remembers only the numbers it has alerted, and Spark's file sink commits each batch
     once, so neither a record sent again nor a restart repeats an alert.
     """
-    folder = output_dir or scratch_folder(spark)
+    folder = stream_folder(spark, output_dir, "alerts", settings.as_of, settings.stuck_after_days)
     extracts = Extracts(spark, data_dir)
     transfers = stuck(extracts.stream("transfers", pace.files_per_batch), settings)
     alerts = (

@@ -33,14 +33,22 @@ def rows_of(result: DataFrame) -> list[tuple]:
     return _sorted_rows(result.toArrow())
 
 
-def assert_matches_sql(
-    result: DataFrame, sql: str, data_dir: str, may_be_empty: bool = False
-) -> None:
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as it ran if the result was collected, else as it would start."""
+    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
+    """The result has rows, and they are the ones that ``sql`` gives."""
+    actual = result.toArrow()
+    assert_same_table(actual, run_sql(sql, data_dir))
+    assert actual.num_rows, "the data does not exercise this query"
+
+
+def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """Same column names, types and rows, in any row order. Only doubles get any tolerance."""
-    actual, expected = result.toArrow(), run_sql(sql, data_dir)
     assert _columns(actual) == _columns(expected)
     assert actual.num_rows == expected.num_rows
-    assert actual.num_rows or may_be_empty, "the data does not exercise this query"
     for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
         assert all(map(_same, got, wanted)), f"got {got}, expected {wanted}"
 

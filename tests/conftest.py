@@ -2,16 +2,19 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
-from branchwise.operators import windows
 from branchwise.session import build_session
 from tests.builders import write_extracts
+from tests.conditions import like_large_data, options
 from tests.odd_rows import odd_tables
 
+pytest.register_assert_rewrite("tests.compare")
+
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
@@ -32,32 +35,14 @@ def spark() -> SparkSession:
 @pytest.fixture
 def set_conf(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]:
     """Change session options for one test."""
-    before = {}
-
-    def change(options: dict[str, str]) -> None:
-        for key, value in options.items():
-            before.setdefault(key, spark.conf.get(key, None))
-            spark.conf.set(key, value)
-
-    yield change
-    for key, value in before.items():
-        if value is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, value)
+    with ExitStack() as changes:
+        yield lambda values: changes.enter_context(options(spark, values))
 
 
 @pytest.fixture
-def many_tasks(set_conf: Callable[[dict[str, str]], None], monkeypatch: pytest.MonkeyPatch) -> None:
-    """Treat a few rows like large data: several tasks, joins by shuffle and sliced groups."""
-    monkeypatch.setattr(windows, "CROWDED_ROWS", 5)
-    monkeypatch.setattr(windows, "SAMPLE_SHARE", 1.0)
-    set_conf(
-        {
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-        }
-    )
+def many_tasks(spark: SparkSession) -> Iterator[None]:
+    with like_large_data(spark):
+        yield
 
 
 @pytest.fixture(scope="session")

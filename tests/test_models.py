@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from branchwise.models import buyers
-from branchwise.models.quote_wins import quote_win_model
+from branchwise.models.quote_wins import quote_win_model, weighted_quote_backlog
 from branchwise.models.segments import customer_segments
 from branchwise.models.transit_times import transit_time_model
 from branchwise.settings import DEFAULT_SETTINGS
@@ -56,6 +56,18 @@ def test_win_probabilities_rank_and_match_later_outcomes(spark, large_sample_dir
     assert decided.win_probability.mean() == pytest.approx(won.mean(), abs=0.03)
 
 
+def test_the_weighted_backlog_counts_undecided_quotes_by_their_chance(spark, extracts):
+    before = datetime(2024, 5, 1)
+    won = [{"order_no": 1, "order_date": before, "completed": "Y"}]
+    lost = [{"order_no": n, "order_date": before, "cancel_flag": "Y"} for n in (2, 3, 4)]
+    undecided = [{"order_no": 5, "open_value": 300}, {"order_no": 6, "open_value": 100}]
+    ignored = [{"order_no": 7, "completed": "Y"}, {"order_no": 8, "location_id": None}]
+    # Alike in every feature, the quotes can only be given the past win rate of one in four.
+    lines = [{**line, "customer_id": None} for line in won + lost + undecided + ignored]
+    found = weighted_quote_backlog(spark, extracts(quote_lines=lines))
+    assert rows_of(found) == [("BRL", 2, 400, 100)]
+
+
 def test_transit_predictions_beat_the_usual_time_on_later_shipments(spark, large_sample_dir):
     ((usual,),) = sql_rows(
         f"SELECT median(actual_hours) FROM ({SHIPMENTS.format('<')})", large_sample_dir

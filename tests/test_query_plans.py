@@ -5,7 +5,6 @@ from __future__ import annotations
 import re
 
 import pytest
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from branchwise.operators.joins import broadcast_if_small, join_splittable
@@ -14,13 +13,10 @@ from branchwise.plans.orders.report import open_order_detail, order_aging, order
 from branchwise.plans.quotes.drilldown import branch_quote_extract
 from branchwise.plans.quotes.report import quote_aging, quote_detail, quote_summary
 from branchwise.plans.returns.customer import open_rmas
+from branchwise.plans.stock.offers import stock_offer_list
 from branchwise.plans.transfers.report import transfers_in_transit, transfers_partial
 from branchwise.sources.extracts import Extracts
-
-
-def plan_of(result: DataFrame) -> str:
-    """The plan as it ran if the result was collected, else as it would start."""
-    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+from tests.compare import plan_of
 
 
 @pytest.fixture(autouse=True)
@@ -58,6 +54,7 @@ def test_aging_reads_four_of_the_quote_columns(spark, sample_dir):
         (open_rmas, "GreaterThan(qty_open,"),
         (transfers_in_transit, "EqualTo(shipped_flag,Y)"),
         (quote_summary, "IsNotNull(po_no)"),
+        (stock_offer_list, "EqualTo(stockable,N)"),
     ],
 )
 def test_filters_reach_the_scan(spark, sample_dir, query, condition):

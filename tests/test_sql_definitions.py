@@ -2,29 +2,52 @@
 
 from __future__ import annotations
 
+import re
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
+
 import pytest
 
 from branchwise import catalog
 from branchwise.definitions import defined_names, sql_definition
-from tests.compare import assert_matches_sql
+from tests.compare import assert_same_table, plan_of, run_sql
+from tests.conditions import like_large_data
+
+QUERIES = {name: query for name, query in catalog.queries().items() if name in defined_names()}
+UNSCALABLE_STEPS = r"CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython|CollectLimit"
+
+
+@pytest.fixture(scope="module", params=["sample", "odd", "empty"])
+def data(request):
+    return request.param
+
 
-QUERIES = catalog.queries()
-DEFINED = [name for name in QUERIES if name in defined_names()]
-# Without rows there are no years, and SQL cannot state a cross-tab without columns.
-DEFINED_WITHOUT_ROWS = [name for name in DEFINED if name != "rmas_by_every_year"]
+@pytest.fixture(scope="module")
+def folder(request, data):
+    return request.getfixturevalue(f"{data}_dir")
 
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_sample_extracts(spark, sample_dir, name):
-    assert_matches_sql(QUERIES[name](spark, sample_dir), sql_definition(name), sample_dir)
+@pytest.fixture(scope="module")
+def outcomes(request, spark, data, folder):
+    """The rows and plan of each selected query. Planning dominates, so several run at once."""
 
+    def run(name):
+        result = QUERIES[name](spark, folder)
+        return result.toArrow(), plan_of(result)
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_odd_rows_spread_over_many_tasks(spark, odd_dir, many_tasks, name):
-    assert_matches_sql(QUERIES[name](spark, odd_dir), sql_definition(name), odd_dir)
+    cases = [test.callspec.params for test in request.session.items if test.path == request.path]
+    selected = [case["name"] for case in cases if case["data"] == data]
+    with like_large_data(spark) if data == "odd" else nullcontext(), ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(run, name) for name in selected}
 
 
-@pytest.mark.parametrize("name", DEFINED_WITHOUT_ROWS)
-def test_empty_extracts(spark, empty_dir, name):
-    result = QUERIES[name](spark, empty_dir)
-    assert_matches_sql(result, sql_definition(name), empty_dir, may_be_empty=True)
+@pytest.mark.parametrize("name", QUERIES)
+def test_query_equals_its_definition(outcomes, data, folder, name):
+    rows, plan = outcomes[name].result()
+    assert not re.search(UNSCALABLE_STEPS, plan)
+    assert rows.num_rows or data == "empty", "the data does not exercise this query"
+    if (name, data) == ("rmas_by_every_year", "empty"):
+        # Without rows there are no years, and SQL cannot state a cross-tab without columns.
+        assert rows.to_pydict() == {"sales_location_name": []}
+    else:
+        assert_same_table(rows, run_sql(sql_definition(name), folder))

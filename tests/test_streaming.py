@@ -10,6 +10,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from branchwise.definitions import sql_definition
+from branchwise.settings import DEFAULT_SETTINGS
+from branchwise.sources.schemas import SchemaError
 from branchwise.sources.storage import Journal
 from branchwise.streaming.orders import stream_live_backlog, stream_order_aging
 from branchwise.streaming.quotes import stream_quote_intake
@@ -17,7 +19,7 @@ from branchwise.streaming.returns import stream_return_matching
 from branchwise.streaming.runner import Pace
 from branchwise.streaming.stock import stream_stock_offers
 from branchwise.streaming.transfers import stream_stuck_transfers
-from tests.builders import CLOSED_DEPOT, days_ago, deliver
+from tests.builders import CLOSED_DEPOT, as_table, days_ago, deliver
 from tests.compare import assert_matches_sql, rows_of
 from tests.odd_rows import odd_tables
 
@@ -96,3 +98,17 @@ def test_a_file_with_an_old_date_counts_and_amounts_are_rounded_once(spark, extr
     stream_order_aging(spark, folder, str(tmp_path))
     os.utime(deliver(folder, "open_order_lines", [{"open_value": "0.4"}]), (1e9, 1e9))
     assert rows_of(stream_order_aging(spark, folder, str(tmp_path))) == [("North", "0-30", 2, 1)]
+
+
+def test_a_stream_does_not_resume_under_another_as_of_time(spark, extracts, tmp_path):
+    folder = extracts(open_order_lines=[{}])
+    stream_order_aging(spark, folder, str(tmp_path))
+    with pytest.raises(ValueError, match="was started as"):
+        stream_order_aging(spark, folder, str(tmp_path), DEFAULT_SETTINGS.last_week())
+
+
+def test_a_stream_may_start_before_its_first_file_but_not_on_a_wrong_one(spark, tmp_path):
+    assert stream_live_backlog(spark, str(tmp_path)).isEmpty()
+    deliver(tmp_path, "open_order_lines", as_table("open_order_lines", [{}]).drop("qty_open"))
+    with pytest.raises(SchemaError, match="qty_open is missing"):
+        stream_live_backlog(spark, str(tmp_path))
