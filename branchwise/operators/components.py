@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from branchwise.operators.joins import join_splittable
-from branchwise.operators.summaries import aggregate, summarize
+from branchwise.operators.summaries import aggregate
 from branchwise.sources.storage import materialize
 
 # Bounds a task's memory: five million links at Arrow's default batch size.
@@ -30,10 +30,10 @@ def assign_groups(rows: DataFrame, member: str, shared: Sequence[str]) -> DataFr
     Members are whole numbers. Two are linked if they have rows that agree in all ``shared``
     columns; a row with a null there links nothing.
     """
+    sharing = rows.select(member, *shared).dropna().distinct()
     # Linking each member to one anchor per shared value connects them without listing their pairs.
-    anchors = summarize(rows, shared, anchor=F.min(member), highest=F.max(member))
-    anchors = anchors.where(F.col("anchor") < F.col("highest"))
-    links = join_splittable(rows.dropna(subset=list(shared)), anchors, shared)
+    anchors = aggregate(sharing, shared, anchor=F.min(member), members=F.count("*"))
+    links = join_splittable(sharing, anchors.where(F.col("members") > 1), shared)
     roots = _roots(links.select(F.col(member).alias("node"), F.col("anchor").alias("other")))
 
     members = rows.select(F.col(member).alias("node")).distinct()

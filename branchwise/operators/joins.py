@@ -7,38 +7,57 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_LIMIT_BYTES = 16 * 1024 * 1024
+from branchwise.operators.hot_keys import hot_key_test, shuffle_tasks
 
+SMALL_TABLE_BYTES = 16 * 1024 * 1024
 
-def broadcast_if_small(table: DataFrame, limit: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
-    """Mark ``table`` for broadcast if Spark knows it to be within ``limit`` bytes.
+_SALT = "_salt"
 
-    A larger table, or one of unknown size, comes back as it is and is joined by a shuffle.
-    """
+
+def is_small(table: DataFrame) -> bool:
+    """Whether Spark knows ``table`` to be small enough to broadcast. An unknown size is not."""
     size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return F.broadcast(table) if int(str(size)) <= limit else table
+    return int(str(size)) <= SMALL_TABLE_BYTES
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
-    """Add the columns of a settings table, without shuffling ``rows`` while that table is small."""
-    return rows.join(broadcast_if_small(table), key, how)
+    """Join a settings table: by broadcast while it is small, and by a shuffle beyond that."""
+    return rows.join(F.broadcast(table) if is_small(table) else table, key, how)
+
+
+def salt_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Prepare an extract that may repeat one row very often for :func:`join_splittable`.
+
+    Spark tells a skewed partition by its compressed size, and copies compress to almost nothing.
+    So if a combination of ``keys`` is hot, a salt column is added that keeps those rows spread over
+    tasks in all later joins. ``keys`` are the columns of ``rows`` that those joins use.
+    """
+    is_hot = None if is_small(rows) else hot_key_test(rows, keys)
+    if is_hot is None:
+        return rows
+    salt = F.when(is_hot, F.spark_partition_id() % shuffle_tasks(rows) + 1).otherwise(0)
+    return rows.withColumn("_".join([_SALT, *keys]), salt)
 
 
 def join_splittable(
     rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join ``rows`` to figures per key, or another table, in a form whose hot keys Spark can split.
+    """Join on ``keys`` in a form whose hot keys are split over tasks. A null matches a null.
 
     Adaptive execution splits a skewed partition only if both sides come straight from a shuffle
     and nothing after the join relies on its partitioning. A plain join next to a ``groupBy`` on the
     same keys fails both tests and leaves a hot key in one task. Null-safe keys hash differently, so
-    this join gets shuffles of its own, at the price of moving the smaller side once more.
+    this join gets shuffles of its own, at the price of moving an aggregated side once more.
 
-    A null key matches a null key.
+    ``rows`` may carry salt from :func:`salt_copies`, and keep it for their next join. In an inner
+    join ``other`` may be salted too.
     """
-    aliases = {key: f"_joined_{key}" for key in keys}
-    matches = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
-    return rows.join(other.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
+    own_salts, other_salts = _salts(rows), _salts(other)
+    if other_salts and how != "inner":
+        raise ValueError(f"the right side of a {how} join cannot be salted")
+    left = _repeat_for_salts(rows, other, other_salts, keys)
+    right = _repeat_for_salts(other, rows, own_salts, keys)
+    return _join_null_safe(left, right, [*keys, *own_salts, *other_salts], how).drop(*other_salts)
 
 
 def join_all_matches(rows: DataFrame, matches: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -50,4 +69,27 @@ def join_all_matches(rows: DataFrame, matches: DataFrame, keys: Sequence[str]) -
     matches = matches.dropna(subset=list(keys))
     found = matches.select(*keys).distinct().withColumn("_found", F.lit(True))
     unmatched = join_splittable(rows, found, keys, "left").where("_found IS NULL").drop("_found")
-    return join_splittable(rows, matches, keys).unionByName(unmatched, allowMissingColumns=True)
+    matched = join_splittable(rows, salt_copies(matches, keys), keys)
+    return matched.unionByName(unmatched, allowMissingColumns=True)
+
+
+def _salts(rows: DataFrame) -> list[str]:
+    return [column for column in rows.columns if column.startswith(_SALT)]
+
+
+def _repeat_for_salts(
+    rows: DataFrame, salted: DataFrame, salts: Sequence[str], keys: Sequence[str]
+) -> DataFrame:
+    """Give ``rows`` the salt 0, and every other value too where a hot row has their key."""
+    for salt in salts:
+        hot = salted.where(F.col(salt) > 0).select(*keys, F.lit(True).alias("_hot")).distinct()
+        highest = F.when(F.col("_hot"), shuffle_tasks(rows)).otherwise(0)
+        marked = _join_null_safe(rows, hot, keys, "left")
+        rows = marked.withColumn(salt, F.explode(F.sequence(F.lit(0), highest))).drop("_hot")
+    return rows
+
+
+def _join_null_safe(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    aliases = {key: f"_joined_{key}" for key in keys}
+    same_keys = F.expr(" AND ".join(f"`{key}` <=> `{alias}`" for key, alias in aliases.items()))
+    return rows.join(other.withColumnsRenamed(aliases), same_keys, how).drop(*aliases.values())

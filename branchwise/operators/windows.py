@@ -13,13 +13,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from branchwise.operators.hot_keys import hot_key_test, shuffle_tasks
 from branchwise.operators.joins import join_splittable
-from branchwise.operators.summaries import aggregate, named
+from branchwise.operators.summaries import named
 from branchwise.sources.storage import materialize
 
-CROWDED_ROWS = 100_000
-SAMPLE_SHARE = 0.001
-
 _SLICE = "_slice"
 _ENDS_PIECE = "_ends_piece"
 _WHOLE = "_whole"
@@ -107,30 +105,23 @@ def next_value(value: Column | str) -> WindowMeasure:
 
 
 class Groups:
-    """The groups of ``keys`` in a table, of which the crowded ones are sliced and the rest are not.
+    """The groups of ``keys`` in a table, of which the hot ones are sliced and the rest are not.
 
-    A sample of ``source`` tells them apart; it decides only where rows are processed and never
-    changes a result. Windows may run over ``source`` or over any reduction of it.
+    Windows may run over ``source`` or over any reduction of it.
     """
 
     def __init__(self, source: DataFrame, keys: Sequence[str]) -> None:
         self._keys = keys
-        self._fingerprint = F.xxhash64(*keys)
-        sample = source.select(*keys).sample(fraction=SAMPLE_SHARE, seed=0)
-        sizes = aggregate(sample, [self._fingerprint], size=F.count("*") / SAMPLE_SHARE)
-        crowded = sizes.where(F.col("size") > CROWDED_ROWS).orderBy(F.desc("size"))
-        # A group outside the largest n holds less than one n-th of the rows: a task's fair share.
-        self._crowded = [group[0] for group in crowded.take(_shuffle_tasks(source))]
+        self._is_hot = hot_key_test(source, keys)
 
     def over(
         self, rows: DataFrame, order_by: Sequence[Column | str], **measures: WindowMeasure
     ) -> DataFrame:
         """Add ``measures`` over each group of ``rows``."""
-        if not self._crowded:
+        if self._is_hot is None:
             return over_small_groups(rows, self._keys, order_by, **measures)
-        is_crowded = self._fingerprint.isin(self._crowded)
-        small = over_small_groups(rows.where(~is_crowded), self._keys, order_by, **measures)
-        large = over_slices(rows.where(is_crowded), self._keys, order_by, **measures)
+        small = over_small_groups(rows.where(~self._is_hot), self._keys, order_by, **measures)
+        large = over_slices(rows.where(self._is_hot), self._keys, order_by, **measures)
         return small.unionByName(large)
 
 
@@ -154,7 +145,7 @@ def over_slices(
         rows.repartitionByRange(*keys, *order_by)
         .withColumn(_SLICE, F.spark_partition_id())
         # Left to the window, slices would be hashed to tasks and several would share one.
-        .repartitionById(_shuffle_tasks(rows), _SLICE)
+        .repartitionById(shuffle_tasks(rows), _SLICE)
     )
     pieces = materialize(
         sliced.select(
@@ -204,9 +195,5 @@ def _carries(
     return outer.select(_SLICE, *keys, *named(carried))
 
 
-def _shuffle_tasks(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def _through(window: WindowSpec, last_row: int) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, last_row)

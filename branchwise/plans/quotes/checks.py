@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from branchwise.functions.amounts import exact_sum
-from branchwise.operators.joins import join_splittable
+from branchwise.operators.joins import join_splittable, salt_copies
 from branchwise.operators.quantiles import MEDIAN, distribution, quantile
 from branchwise.operators.summaries import aggregate
 from branchwise.plans.quotes.report import read_quotes
@@ -50,5 +50,7 @@ def quote_price_outliers(
     )
     price, median = F.col("unit_price"), F.col("median_price")
     direction = F.when(price > median * factor, "high").when(price * factor < median, "low")
-    compared = join_splittable(priced, usual, ["item_id"]).withColumn("direction", direction)
-    return compared.where(F.col("direction").isNotNull())
+    compared = join_splittable(salt_copies(priced, ["item_id"]), usual, ["item_id"])
+    return compared.where(direction.isNotNull()).select(
+        *priced.columns, "median_price", "priced_rows", direction.alias("direction")
+    )

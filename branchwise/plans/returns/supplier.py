@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from branchwise.functions.amounts import TOTAL, exact_sum, rounded_sum
-from branchwise.operators.joins import join_all_matches
+from branchwise.operators.joins import join_all_matches, join_splittable, salt_copies
 from branchwise.operators.ordering import sort_for_delivery
 from branchwise.operators.summaries import aggregate, crosstab, summarize
 from branchwise.plans.addresses import with_names
@@ -38,13 +38,14 @@ def pending(lines: DataFrame) -> DataFrame:
 def with_headers(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """The lines that have a header, with its columns; its status becomes ``header_status_flag``."""
     headers = headers.withColumnRenamed("row_status_flag", "header_status_flag")
-    return lines.join(headers, HEADER_KEY)
+    lines = salt_copies(lines, [HEADER_KEY, "line_number", "inv_mast_uid"])
+    return join_splittable(lines, headers, [HEADER_KEY])
 
 
 def with_stock_cost(lines: DataFrame, stock: DataFrame, how: str) -> DataFrame:
     """Add the item's moving-average cost at the location that returns it."""
     keys = ["inv_mast_uid", "location_id"]
-    return lines.join(stock.select(*keys, "moving_average_cost"), keys, how)
+    return join_splittable(lines, stock.select(*keys, "moving_average_cost"), keys, how)
 
 
 def with_unvouched_cost(lines: DataFrame, unvouched: DataFrame) -> DataFrame:

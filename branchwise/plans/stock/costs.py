@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from branchwise.functions.amounts import TOTAL
-from branchwise.operators.joins import join_splittable, lookup
+from branchwise.operators.joins import join_splittable, lookup, salt_copies
 from branchwise.operators.ordering import sort_for_delivery
 from branchwise.operators.summaries import aggregate
 from branchwise.plans.addresses import with_names
@@ -52,10 +52,11 @@ def with_item_costs(rows: DataFrame, stock: DataFrame) -> DataFrame:
 
 def with_part_numbers(rows: DataFrame, listings: DataFrame) -> DataFrame:
     """One row per stock row and number under which its primary supplier lists the item."""
+    keys = ["inv_mast_uid", "primary_supplier_id"]
     numbers = listings.selectExpr(
         "inv_mast_uid", "supplier_id AS primary_supplier_id", "supplier_part_no"
     )
-    return rows.join(numbers, ["inv_mast_uid", "primary_supplier_id"])
+    return join_splittable(rows, salt_copies(numbers, keys), keys)
 
 
 def priceable(stock: DataFrame, addresses: DataFrame, settings: Settings) -> DataFrame:
@@ -71,8 +72,8 @@ def cost_basis(
     stock: DataFrame, listings: DataFrame, addresses: DataFrame, settings: Settings
 ) -> DataFrame:
     """The rows to price. Excluded stock still counts towards its item's highest costs."""
-    rows = with_part_numbers(priceable(stock, addresses, settings), listings)
-    return with_item_costs(rows, stock).select(
+    costed = with_item_costs(priceable(stock, addresses, settings), stock)
+    return with_part_numbers(costed, listings).select(
         "item_id",
         "location_id",
         available_quantity().alias("qty_available"),

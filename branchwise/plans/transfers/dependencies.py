@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from branchwise.operators.components import assign_groups
-from branchwise.operators.joins import join_splittable
+from branchwise.operators.joins import join_splittable, salt_copies
 from branchwise.operators.summaries import aggregate
+from branchwise.plans.orders.versions import LINE_KEYS
 from branchwise.plans.transfers.report import highest_linked_orders, stuck, unfinished
 from branchwise.settings import DEFAULT_SETTINGS, Settings
 from branchwise.sources.extracts import Extracts
@@ -23,7 +24,7 @@ def orders_held_by_transfers(
     held = stuck(transfers, settings).select("transfer_no", "days_since_created")
     held_lines = (
         links.select("po_no", "order_number", "line_number")
-        .toDF("transfer_no", "order_no", "line_no")
+        .toDF("transfer_no", *LINE_KEYS)
         .distinct()
         .join(held.select("transfer_no"), "transfer_no")
     )
@@ -32,7 +33,8 @@ def orders_held_by_transfers(
         "customer_count": F.count_distinct("customer_id"),
         "waiting_value": F.sum("open_value"),
     }
-    waiting = aggregate(held_lines.join(lines, ["order_no", "line_no"]), ["transfer_no"], **figures)
+    lines = salt_copies(lines.select(*LINE_KEYS, "customer_id", "open_value"), LINE_KEYS)
+    waiting = aggregate(join_splittable(lines, held_lines, LINE_KEYS), ["transfer_no"], **figures)
     return held.join(waiting, "transfer_no", "left").fillna(0, list(figures))
 
 

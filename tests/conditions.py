@@ -8,7 +8,7 @@ from unittest.mock import patch
 
 from pyspark.sql import SparkSession
 
-from branchwise.operators import windows
+from branchwise.operators import hot_keys, joins
 
 
 @contextmanager
@@ -29,10 +29,14 @@ def options(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
 
 @contextmanager
 def like_large_data(spark: SparkSession) -> Iterator[None]:
-    """Give even a few rows several tasks, joins by shuffle and sliced groups."""
+    """Give even a few rows several tasks, joins by shuffle, salt and sliced groups."""
     no_shortcuts = {
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
     }
-    with options(spark, no_shortcuts), patch.multiple(windows, CROWDED_ROWS=5, SAMPLE_SHARE=1.0):
+    with (
+        options(spark, no_shortcuts),
+        patch.multiple(hot_keys, HOT_ROWS=1, SAMPLE_SHARE=1.0),
+        patch.multiple(joins, SMALL_TABLE_BYTES=0),
+    ):
         yield

@@ -53,7 +53,7 @@ def test_sliced_windows_equal_plain_ones(spark, chance, keys):
     assert rows_of(sliced) == rows_of(plain)
 
 
-def test_a_crowded_group_is_found_and_spread_over_tasks(spark):
+def test_a_hot_group_is_found_and_spread_over_tasks(spark):
     rows = spark.range(9000).selectExpr("if(id % 3 = 0, NULL, id div 3) AS key", "id")
     numbered = windows.Groups(rows, ["key"]).over(rows, ["id"], place=windows.row_position())
     assert len(numbered.inputFiles()) == 8

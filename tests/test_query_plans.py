@@ -7,7 +7,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from branchwise.operators.joins import broadcast_if_small, join_splittable
+from branchwise.operators import joins
 from branchwise.plans.company.previews import branch_preview
 from branchwise.plans.orders.report import open_order_detail, order_aging, orders_by_taker
 from branchwise.plans.quotes.drilldown import branch_quote_extract
@@ -15,13 +15,17 @@ from branchwise.plans.quotes.report import quote_aging, quote_detail, quote_summ
 from branchwise.plans.returns.customer import open_rmas
 from branchwise.plans.stock.offers import stock_offer_list
 from branchwise.plans.transfers.report import transfers_in_transit, transfers_partial
-from branchwise.sources.extracts import Extracts
-from tests.compare import plan_of
+from tests.compare import plan_of, rows_of
 
 
 @pytest.fixture(autouse=True)
-def full_plans(set_conf, many_tasks):
-    set_conf({"spark.sql.maxMetadataStringLength": "10000"})
+def full_plans_without_automatic_broadcasts(set_conf):
+    set_conf(
+        {
+            "spark.sql.maxMetadataStringLength": "10000",
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+        }
+    )
 
 
 @pytest.mark.parametrize(
@@ -66,11 +70,22 @@ def test_a_top_list_is_cut_before_the_shuffle(spark, sample_dir):
 
 
 @pytest.mark.parametrize(("limit", "is_broadcast"), [(10**6, True), (10, False)])
-def test_only_a_table_within_the_limit_is_broadcast(spark, sample_dir, limit, is_broadcast):
-    transfers, addresses = Extracts(spark, sample_dir).read("transfers", "address_book")
-    same_id = F.col("carrier_id") == F.col("address_id")
-    joined = transfers.join(broadcast_if_small(addresses, limit), same_id)
-    assert ("BroadcastHashJoin" in plan_of(joined)) == is_broadcast
+def test_only_a_small_table_is_broadcast(spark, sample_dir, monkeypatch, limit, is_broadcast):
+    monkeypatch.setattr(joins, "SMALL_TABLE_BYTES", limit)
+    assert ("BroadcastHashJoin" in plan_of(quote_detail(spark, sample_dir))) == is_broadcast
+
+
+def test_copies_stay_spread_through_a_chain_of_joins(spark, many_tasks):
+    lines = spark.range(0, 9000, 1, 8).selectExpr("if(id % 3 = 0, id, 1) AS header")
+    headers = spark.range(9000).selectExpr("id AS header", "id + 1 AS place")
+    places = spark.range(0, 9000, 2).selectExpr("id AS place", "true AS known")
+    placed = joins.join_splittable(joins.salt_copies(lines, ["header"]), headers, ["header"])
+    rows = joins.join_splittable(placed, places, ["place"], "left")
+
+    plain = lines.join(headers, "header").join(places, "place", "left")
+    assert rows_of(rows.select(*plain.columns)) == rows_of(plain)
+    per_task = rows.groupBy(F.spark_partition_id()).count().collect()
+    assert max(task["count"] for task in per_task) < 4000
 
 
 def test_a_hot_key_is_split_in_a_join_with_its_own_totals(spark, set_conf):
@@ -89,5 +104,5 @@ def test_a_hot_key_is_split_in_a_join_with_its_own_totals(spark, set_conf):
         gaps.collect()
         return "skew=true" in plan_of(gaps)
 
-    assert is_split(join_splittable(rows, totals, ["key"]))
+    assert is_split(joins.join_splittable(rows, totals, ["key"]))
     assert not is_split(rows.join(totals, "key"))
