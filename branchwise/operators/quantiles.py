@@ -19,7 +19,7 @@ def distribution(
 ) -> DataFrame:
     """Each group's distinct values, with ``rows_at`` and ``rows_up_to`` them, and ``group_rows``.
 
-    Pass ``few_values`` if the number of distinct values has a bound, so no group is crowded.
+    Pass ``few_values`` if the number of distinct values has a bound, so no group can be large.
     """
     counts = aggregate(rows, [*keys, value], rows_at=F.count("*"))
     ranks = {"rows_up_to": running_sum("rows_at"), "group_rows": group_sum("rows_at")}

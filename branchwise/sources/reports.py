@@ -152,19 +152,18 @@ def publish_report(
 ) -> Iterator[ReportDraft]:
     """Replace the report in ``path`` with the tables written inside the ``with`` block.
 
-    Readers never get a mix of two runs. By default the tables are replaced in place and the report
-    cannot be opened until the block ends. With ``keep_readable`` runs take turns between two
+    A half-written run can never be opened. By default the tables are replaced in place and the
+    report is unavailable until the block ends. With ``keep_readable`` runs take turns between two
     editions, and readers get the previous one until then. Either way, a run that stopped is simply
     started again. Without a ``path`` the report goes to a scratch folder.
     """
     if file_format not in FILE_FORMATS:
         raise ValueError(f"file format must be one of {FILE_FORMATS}, got '{file_format}'")
     folder = Folder(spark, path or scratch_folder(spark))
-    present = folder.names()
-    if present and Journal.NAME not in present:
+    journal = Journal(folder)
+    if set(folder.names()) - {Journal.NAME} and "report" not in journal.latest:
         raise ReportError(f"{path} holds files that are not a report; choose an empty folder")
 
-    journal = Journal(folder)
     readable = journal.latest.get("report") if keep_readable else None
     journal.record({"report": readable, "started": label})
     edition = _spare_edition(readable) if keep_readable else ""

@@ -31,6 +31,10 @@ FILE_ORDER = {
     "rmas_by_year": ["sales_location_name"],
     "unshipped_returns": ["return_number"],
     "returns_by_year": ["location_name"],
+    "stock_cost_basis": ["item_id", "location_id"],
+    "quote_summary": ["customer_name", "created_by", "last_name", "order_no"],
+    "orders_by_taker": ["created_by", "customer_name", "po_no", "job_name"],
+    "orders_by_customer": ["customer_name", "created_by", "order_no"],
 }
 
 
@@ -54,12 +58,14 @@ def test_a_run_replaces_every_table_with_what_its_definition_gives(
         assert_matches_sql(report.read(name), sql_definition(name), odd_dir)
 
 
-def test_logistics_tables_are_in_order_across_their_files(spark, odd_dir, tmp_path, many_tasks):
-    report = JOBS["logistics"](spark, odd_dir, str(tmp_path), DEFAULT_SETTINGS)
-    for name, order in FILE_ORDER.items():
-        files = sorted(Path(report.path(name)).glob("*.parquet"))
-        rows = [row for file in files for row in pq.read_table(file).to_pylist()]
-        keys = [[(row[column] is not None, row[column]) for column in order] for row in rows]
+@pytest.mark.parametrize("job", JOBS)
+def test_tables_are_in_order_across_their_files(spark, odd_dir, tmp_path, many_tasks, job):
+    report = JOBS[job](spark, odd_dir, str(tmp_path), DEFAULT_SETTINGS)
+    for name in FILE_ORDER.keys() & report.table_names:
+        table = Path(report.path(name))
+        files = sorted([*table.glob("*.parquet"), *table.glob("branch_code=BRL/*.parquet")])
+        rows = [row for file in files for row in pq.ParquetFile(file).read().to_pylist()]
+        keys = [[(row[key] is not None, row[key]) for key in FILE_ORDER[name]] for row in rows]
         assert len(files) > 1
         assert keys == sorted(keys), name
 
