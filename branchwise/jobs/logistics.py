@@ -18,7 +18,7 @@ from branchwise.sources.reports import Report, ReportDraft, Table, publish_repor
 
 # The name that recipients know this report by; each run adds its date.
 TITLE = "Wednesday_report"
-INPUTS = ("transfers", "order_po_links", "rma_lines", *supplier.DETAIL_TABLES)
+INPUTS = (*transfers.DETAIL_TABLES, "rma_lines", *supplier.DETAIL_TABLES)
 
 # The column, or the common start of a cross-tab's columns, whose sum is a table's control total.
 _CONTROL_COLUMNS = {
@@ -62,7 +62,7 @@ def new_edition(
 
 
 def write_details(report: ReportDraft, extracts: Extracts, settings: Settings) -> None:
-    open_transfers = transfers.read_transfer_detail(extracts, settings)
+    open_transfers = transfers.transfer_detail(*extracts.read(*transfers.DETAIL_TABLES), settings)
     open_rmas = customer.rma_detail(extracts["rma_lines"])
     returns = supplier.return_detail(*extracts.read(*supplier.DETAIL_TABLES))
     report.write(

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,18 +40,32 @@ class Backlog:
     section: str
     detail_table: str
     aging_table: str
-    read_detail: Callable[[Extracts], DataFrame]
+    read_detail: Callable[[Extracts, Settings], DataFrame]
     summaries: Mapping[str, tuple[Callable[[DataFrame], DataFrame], Sequence[str]]]
 
+    def detail(self, extracts: Extracts, settings: Settings) -> Table:
+        rows = self.read_detail(extracts, settings)
+        return Table(self.detail_table, rows, section=self.section, per_branch=True)
 
-def _checked_quote_detail(extracts: Extracts) -> DataFrame:
+    def derived(self, report: Report, settings: Settings) -> Iterator[Table]:
+        """The aging and the summaries of the detail that ``report`` holds."""
+        detail = report.read(self.detail_table)
+        yield Table(self.aging_table, summarize_aging(detail, settings), aging_order(settings))
+        for name, (summarize, keys) in self.summaries.items():
+            yield Table(name, summarize(detail), keys, self.section, per_branch=True)
+
+
+def _checked_quote_detail(extracts: Extracts, settings: Settings) -> DataFrame:
     lines, addresses = extracts.read("quote_lines", "address_book")
     require_readable_dates(in_report_branches(lines, addresses), "order_date")
     return quotes.with_order_period(quotes.read_branch_quotes(extracts))
 
 
-def _checked_order_detail(extracts: Extracts) -> DataFrame:
-    return orders.order_detail(*extracts.read("open_order_lines", "address_book"))
+def _checked_order_detail(extracts: Extracts, settings: Settings) -> DataFrame:
+    lines, addresses = extracts.read("open_order_lines", "address_book")
+    if settings.strict_order_dates:
+        require_readable_dates(in_report_branches(lines, addresses), "order_date")
+    return orders.order_detail(lines, addresses)
 
 
 QUOTES = Backlog(
@@ -86,14 +100,11 @@ def publish_sales(
     then computed from the written detail, so they always agree with it.
     """
     extracts = Extracts(spark, data_dir)
-    details = [
-        Table(half.detail_table, half.read_detail(extracts), section=half.section, per_branch=True)
-        for half in backlogs
-    ]
+    details = [half.detail(extracts, settings) for half in backlogs]
     label = run_label(TITLE, settings.as_of)
     with publish_report(spark, output_dir, label, settings.file_format) as report:
         report.write(*details)
-        report.write(*(table for half in backlogs for table in _summaries(half, report, settings)))
+        report.write(*(table for half in backlogs for table in half.derived(report, settings)))
     _log_empty_branches(backlogs, report, extracts["address_book"])
     return report
 
@@ -138,16 +149,8 @@ def sales_backlog_job(
     return stack(aging, "report").withColumn("run_label", F.lit(report.label))
 
 
-def _summaries(backlog: Backlog, report: Report, settings: Settings) -> list[Table]:
-    detail = report.read(backlog.detail_table)
-    aging = Table(backlog.aging_table, summarize_aging(detail, settings), aging_order(settings))
-    return [aging] + [
-        Table(name, summarize(detail), keys, backlog.section, per_branch=True)
-        for name, (summarize, keys) in backlog.summaries.items()
-    ]
-
-
 def _log_empty_branches(backlogs: Sequence[Backlog], report: Report, addresses: DataFrame) -> None:
+    # The branch list is a setting, so its size does not grow with the extracts.
     listed = {branch.branch_code for branch in branch_codes(addresses).collect()}
     for half in backlogs:
         for code in sorted(listed.difference(report.branches(half.detail_table))):

@@ -23,6 +23,7 @@ from branchwise.sources.storage import materialize
 
 # A family's history is padded with this many requests, shared out by customers' overall activity.
 PRIOR_REQUESTS = 50
+# More elections sharpen the families a little, at two joins each.
 ELECTIONS = 2
 PLACES_PER_TASK = 10_000
 
@@ -60,11 +61,12 @@ def suggest_buyers(history: DataFrame, offered: DataFrame, count: int) -> DataFr
     An item with n customers finds its best others within the first n + ``count`` places of its
     family's ranking or of the overall one, so only those places are looked at and none is missed.
     """
-    history = join_splittable(history, item_families(history), ["item_id"])
-    targets = history.select("item_id", "family", "item_pairs").distinct()
-    targets = targets.join(offered.select("item_id").distinct(), "item_id", "left_semi")
+    families = item_families(history)
+    sizes = aggregate(history, ["item_id"], item_pairs=F.count("*"))
+    targets = offered.select("item_id").distinct().join(sizes, "item_id").join(families, "item_id")
     wanted = _places_up_to(_in_both_rankings(targets), F.col("item_pairs") + count)
-    candidates = join_splittable(wanted, _rank_customers(history), ["family", "place"])
+    rankings = _rank_customers(join_splittable(history, families, ["item_id"]), history.count())
+    candidates = join_splittable(wanted, rankings, ["family", "place"])
 
     scored = aggregate(candidates, ["item_id", "customer_id"], score=F.max("score"))
     new = scored.join(history, ["item_id", "customer_id"], "left_anti")
@@ -97,9 +99,9 @@ def _in_both_rankings(rows: DataFrame) -> DataFrame:
     return rows.withColumn("family", F.explode(F.array("family", F.lit(None))))
 
 
-def _rank_customers(history: DataFrame) -> DataFrame:
+def _rank_customers(history: DataFrame, pair_count: int) -> DataFrame:
     """Each family's customers, and all customers overall, with their ``score`` and ``place``."""
-    prior = F.max("customer_pairs") * (PRIOR_REQUESTS / max(history.count(), 1))
+    prior = F.max("customer_pairs") * (PRIOR_REQUESTS / max(pair_count, 1))
     scores = aggregate(
         _in_both_rankings(history), ["family", "customer_id"], score=F.count("family") + prior
     )

@@ -8,7 +8,7 @@ with the logarithm of the group size, even for one long chain.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from itertools import islice
 
 import numpy as np
@@ -68,27 +68,6 @@ def _roots(links: DataFrame) -> DataFrame:
 
 def _merge_within_tasks(links: DataFrame, seed: int) -> DataFrame:
     """For every task that sees a ``node``, the representative it has ``claimed`` for that node."""
-    batches_per_merge = BATCHES_PER_MERGE
-
-    # Defined here so that it travels with the task and executors need not have this package.
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        while chunk := list(islice(batches, batches_per_merge)):
-            table = pa.Table.from_batches(chunk)
-            node, other, *ranks = (column.to_numpy() for column in table.columns)
-            ids, seen_at, ends = np.unique(
-                np.concatenate([node, other]), return_index=True, return_inverse=True
-            )
-            by_rank = np.argsort(np.concatenate(ranks)[seen_at], kind="stable")
-            ids, (left, right) = ids[by_rank], np.split(np.argsort(by_rank)[ends], 2)
-            root = np.arange(len(ids))
-            while left.size:
-                np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
-                while not np.array_equal(jumped := root[root], root):
-                    root = jumped
-                apart = root[left] != root[right]
-                left, right = root[left[apart]], root[right[apart]]
-            yield pa.record_batch([ids, ids[root]], names=["node", "claimed"])
-
     node, other = F.col("node").cast("long"), F.col("other").cast("long")
     both_ways = F.array(
         F.struct(node.alias("node"), other.alias("other")),
@@ -99,4 +78,35 @@ def _merge_within_tasks(links: DataFrame, seed: int) -> DataFrame:
     # Sorted, so that a task that is run again merges the same chunks and makes the same claims.
     gathered = gathered.sortWithinPartitions("node", "other")
     ranks = [F.xxhash64(end, F.lit(seed)).alias(f"{end}_rank") for end in ("node", "other")]
-    return gathered.select("node", "other", *ranks).mapInArrow(merge, "node long, claimed long")
+    ranked = gathered.select("node", "other", *ranks)
+    return ranked.mapInArrow(_merger(BATCHES_PER_MERGE), "node long, claimed long")
+
+
+def _merger(batches_per_merge: int) -> Callable:
+    """The function that tasks run. As a closure it travels whole, so they need not import it."""
+
+    def lowest_connected(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """For each of the numbers below ``count``, the lowest one that the links connect it to."""
+        root = np.arange(count)
+        while left.size:
+            # Hang the higher root of every link under the lower, then flatten the resulting trees.
+            np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
+            while not np.array_equal(grandparent := root[root], root):
+                root = grandparent
+            apart = root[left] != root[right]
+            left, right = root[left[apart]], root[right[apart]]
+        return root
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while chunk := list(islice(batches, batches_per_merge)):
+            links = pa.Table.from_batches(chunk)
+            ends = np.concatenate([links["node"], links["other"]])
+            ranks = np.concatenate([links["node_rank"], links["other_rank"]])
+            nodes, first_end, node_of_end = np.unique(ends, return_index=True, return_inverse=True)
+            # Nodes are numbered by rank, so that the lowest number is the representative.
+            by_rank = np.argsort(ranks[first_end], kind="stable")
+            numbered, number_of_end = nodes[by_rank], np.argsort(by_rank)[node_of_end]
+            root = lowest_connected(len(nodes), *np.split(number_of_end, 2))
+            yield pa.record_batch([numbered, numbered[root]], names=["node", "claimed"])
+
+    return merge

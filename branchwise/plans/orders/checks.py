@@ -18,14 +18,16 @@ from branchwise.settings import DEFAULT_SETTINGS, Settings
 from branchwise.sources.extracts import Extracts
 
 
-def strict_date_check(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+def strict_date_check(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Each branch's good, missing and bad order dates; a branch passes if none is bad.
 
-    With ``strict`` a bad date raises at once, and the error names it.
+    With the setting ``strict_order_dates`` a bad date raises at once, and the error names it.
     """
     lines, addresses = Extracts(spark, data_dir).read("open_order_lines", "address_book")
     lines = in_report_branches(lines, addresses)
-    if strict:
+    if settings.strict_order_dates:
         require_readable_dates(lines, "order_date")
     status = F.col("date_status")
     counts = {f"{kind}_rows": F.count_if(status == kind) for kind in ("good", "missing", "bad")}

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from branchwise.functions.amounts import TOTAL
 from branchwise.operators.components import assign_groups
-from branchwise.operators.joins import join_splittable, salt_copies
+from branchwise.operators.joins import join_splittable
 from branchwise.operators.summaries import aggregate
 from branchwise.plans.orders.versions import LINE_KEYS
 from branchwise.plans.transfers.report import highest_linked_orders, stuck, unfinished
@@ -31,10 +32,10 @@ def orders_held_by_transfers(
     figures = {
         "order_count": F.count_distinct("order_no"),
         "customer_count": F.count_distinct("customer_id"),
-        "waiting_value": F.sum("open_value"),
+        "waiting_value": F.sum("value").cast(TOTAL),
     }
-    lines = salt_copies(lines.select(*LINE_KEYS, "customer_id", "open_value"), LINE_KEYS)
-    waiting = aggregate(join_splittable(lines, held_lines, LINE_KEYS), ["transfer_no"], **figures)
+    values = aggregate(lines, [*LINE_KEYS, "customer_id"], value=F.sum("open_value"))
+    waiting = aggregate(join_splittable(values, held_lines, LINE_KEYS), ["transfer_no"], **figures)
     return held.join(waiting, "transfer_no", "left").fillna(0, list(figures))
 
 

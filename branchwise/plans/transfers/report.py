@@ -14,6 +14,7 @@ from branchwise.plans.addresses import with_names
 from branchwise.settings import DEFAULT_SETTINGS, Settings
 from branchwise.sources.extracts import Extracts
 
+DETAIL_TABLES = ("transfers", "order_po_links", "address_book")
 REPORT_ORDER = ("shipping_date", "received_date", "transfer_no")
 PARTIAL_KEYS = ("transfer_no", "from_name", "to_name")
 IN_TRANSIT_KEYS = (*PARTIAL_KEYS, "shipped_flag", "transfer_tracking_no")
@@ -56,11 +57,18 @@ def highest_linked_orders(links: DataFrame) -> DataFrame:
     return summarize(links, ["po_no"], order_number=F.max("order_number"))
 
 
+def described(transfers: DataFrame, addresses: DataFrame, settings: Settings) -> DataFrame:
+    """The unfinished transfers with plain dates, age, location names and a tracking text."""
+    aged = with_age(without_times(unfinished(transfers)), settings)
+    tracking = label_blank("transfer_tracking_no")
+    return with_route_names(aged, addresses).withColumn("transfer_tracking_no", tracking)
+
+
 def transfer_detail(
     transfers: DataFrame, links: DataFrame, addresses: DataFrame, settings: Settings
 ) -> DataFrame:
     """The unfinished transfers as the report lists them, in no particular order."""
-    rows = with_route_names(with_age(without_times(unfinished(transfers)), settings), addresses)
+    rows = described(transfers, addresses, settings)
     rows = with_names(rows, addresses, carrier_name="carrier_id").fillna({"carrier_name": ""})
     linked = highest_linked_orders(links).withColumnRenamed("po_no", "transfer_no")
     return rows.join(linked, "transfer_no", "left").select(
@@ -78,7 +86,7 @@ def transfer_detail(
         "approved",
         yes_no(is_set("complete_flag")).alias("completed"),
         "complete_flag",
-        label_blank("transfer_tracking_no").alias("transfer_tracking_no"),
+        "transfer_tracking_no",
         "delete_flag",
         "days_since_created",
     )
@@ -97,15 +105,11 @@ def summarize_partial(detail: DataFrame, settings: Settings) -> DataFrame:
     return summarize(received, PARTIAL_KEYS, received_count=F.count("received_date"))
 
 
-def read_transfer_detail(extracts: Extracts, settings: Settings) -> DataFrame:
-    return transfer_detail(*extracts.read("transfers", "order_po_links", "address_book"), settings)
-
-
 def open_transfers(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """Every unfinished transfer with its route, carrier, linked order and age, unshipped first."""
-    detail = read_transfer_detail(Extracts(spark, data_dir), settings)
+    detail = transfer_detail(*Extracts(spark, data_dir).read(*DETAIL_TABLES), settings)
     return sort_for_delivery(detail, REPORT_ORDER)
 
 
@@ -113,14 +117,16 @@ def transfers_in_transit(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """Shipped transfers that are still open after a week or more."""
-    return summarize_in_transit(read_transfer_detail(Extracts(spark, data_dir), settings), settings)
+    transfers, addresses = Extracts(spark, data_dir).read("transfers", "address_book")
+    return summarize_in_transit(described(transfers, addresses, settings), settings)
 
 
 def transfers_partial(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """Stuck transfers that were received in part and never completed."""
-    return summarize_partial(read_transfer_detail(Extracts(spark, data_dir), settings), settings)
+    transfers, addresses = Extracts(spark, data_dir).read("transfers", "address_book")
+    return summarize_partial(described(transfers, addresses, settings), settings)
 
 
 def transfer_report_order(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,6 +27,8 @@ class Settings:
         default_cost_share: Cost as a share of the offer price where no price rule matches.
         minimum_margin: Margin below which stock outside the offer list is too thin to sell.
         idle_after_days: Days without a quote after which stock counts as idle.
+        strict_order_dates: Whether an unreadable order date stops the sales run, as one in a quote
+            always does.
         file_format: What the weekly jobs publish: ``parquet``, or ``csv`` for spreadsheets.
     """
 
@@ -40,6 +42,7 @@ class Settings:
     default_cost_share: float = 0.9
     minimum_margin: float = 10.0
     idle_after_days: int = 180
+    strict_order_dates: bool = False
     file_format: str = "parquet"
 
     def __post_init__(self) -> None:

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from branchwise.sources.parallel import side_by_side
-from branchwise.sources.schemas import SCHEMAS, check_schema
+from branchwise.sources.schemas import ID, INT, SCHEMAS, check_schema
 from branchwise.sources.storage import Folder
 
 # Spark skips files a week older than the newest one it has seen; a late extract must still count.
@@ -26,7 +27,7 @@ class Extracts:
     def __getitem__(self, table: str) -> DataFrame:
         """The table with all its columns, once the required ones have passed the schema check."""
         if table not in self._opened:
-            rows = self._spark.read.parquet(f"{self._folder}/{table}.parquet")
+            rows = _widen_ids(table, self._spark.read.parquet(f"{self._folder}/{table}.parquet"))
             check_schema(table, rows.schema)
             self._opened[table] = rows
         return self._opened[table]
@@ -51,3 +52,10 @@ class Extracts:
         )
         # The braces make the path a pattern, which may match a single file as well as a folder.
         return reader.parquet(f"{self._folder}/{{{table}.parquet}}")
+
+
+def _widen_ids(table: str, rows: DataFrame) -> DataFrame:
+    """Restore ids that name partition folders, whose type Spark can only guess."""
+    ids = {field.name for field in SCHEMAS[table] if field.dataType == ID}
+    narrow = [field.name for field in rows.schema if field.name in ids and field.dataType == INT]
+    return rows.withColumns({name: F.col(name).cast(ID) for name in narrow}) if narrow else rows

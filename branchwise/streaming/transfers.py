@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from branchwise.functions.flags import label_blank
-from branchwise.plans.transfers.report import stuck, with_route_names
+from branchwise.plans.transfers.report import described, is_stuck
 from branchwise.settings import DEFAULT_SETTINGS, Settings
 from branchwise.sources.extracts import Extracts
 from branchwise.streaming.runner import CATCH_UP, Pace, run_stream, stream_folder
@@ -26,17 +25,13 @@ def stream_stuck_transfers(
     """
     folder = stream_folder(spark, output_dir, "alerts", settings.as_of, settings.stuck_after_days)
     extracts = Extracts(spark, data_dir)
-    transfers = stuck(extracts.stream("transfers", pace.files_per_batch), settings)
+    arriving = extracts.stream("transfers", pace.files_per_batch)
+    kind = F.when(F.isnull("received_date"), "in_transit").otherwise("partial")
+    details = ("from_name", "to_name", "transfer_tracking_no", "days_since_created")
     alerts = (
-        with_route_names(transfers, extracts["address_book"])
-        .select(
-            "transfer_no",
-            F.when(F.isnull("received_date"), "in_transit").otherwise("partial").alias("alert"),
-            "from_name",
-            "to_name",
-            label_blank("transfer_tracking_no").alias("transfer_tracking_no"),
-            "days_since_created",
-        )
+        described(arriving, extracts["address_book"], settings)
+        .where(is_stuck(settings))
+        .select("transfer_no", kind.alias("alert"), *details)
         .dropDuplicates(["transfer_no"])
     )
     table = f"{folder}/alerts"

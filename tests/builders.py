@@ -136,9 +136,10 @@ def write_extracts(folder: Path, **tables: Iterable[Mapping] | pa.Table) -> str:
 
 
 def deliver(folder: Path | str, table: str, rows: Iterable[Mapping] | pa.Table) -> Path:
-    """Add one more file to an extract."""
+    """Add one more file to an extract, so that a running stream sees all of it or nothing."""
     files = Path(folder, f"{table}.parquet")
     files.mkdir(exist_ok=True)
     path = files / f"part-{len(list(files.iterdir())):03}.parquet"
-    pq.write_table(rows if isinstance(rows, pa.Table) else as_table(table, rows), path)
-    return path
+    hidden = path.with_name(f".{path.name}")
+    pq.write_table(rows if isinstance(rows, pa.Table) else as_table(table, rows), hidden)
+    return hidden.rename(path)

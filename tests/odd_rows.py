@@ -29,7 +29,9 @@ _DATE_TEXTS = [
     *("", "TBD", "2025", " 2025-06-01", "2025-06-01\n", "2025-6-1", "2025-06-01T10:00:00"),
     *("2025-06-01 10:00:00.5", "0000-01-01"),
 ]
-_TEXTS = ["a", "A", "a ", "", " ", "NULL", "007", 'x,"y"\\', "two\r\nlines", "é", "é", "🔧=1"]
+_TEXTS = ["a", "A", "a ", "", " ", "NULL", "007", 'x,"y"\\', "two\r\nlines"]
+_TEXTS += ["é", "e\N{COMBINING ACUTE ACCENT}", "🔧=1"]
+_NAMES = ["Acme, Inc.", "ACME\N{NO-BREAK SPACE}inc", "acme in", "Äcme Ink", "x", "xyz", ". ,", ""]
 _AMOUNTS = [0, 0, 1, 1, 2, 3, 10, "0.5", "1.5", "2.5", "-0.5", "-4", "0.125", "0.0001", "1234567.5"]
 _FLAGS = ["Y", "Y", "N", "N", "N", "y", ""]
 _LOCATIONS = [1, 1, 1, 2, 2, 3, 4, 5, 6, 7, 8, 99]
@@ -43,7 +45,7 @@ _POOLS = {
     "line_number": range(1, 4),
     "line_count": range(10, 25),
     "customer_id": range(1, 9),
-    "customer_name": ["Acme, Inc.", "ACME inc", "acme in", "Äcme Ink", "x", "xyz", ". ,", ""],
+    "customer_name": _NAMES,
     "ship2_zip": ["1", "01", "1 ", ""],
     "item_id": ["A", "A", "a", "B", "C", "D", "", "🔧", "～"],
     "inv_mast_uid": range(1, 25),

@@ -43,7 +43,7 @@ def test_strict_parsing_accepts_a_missing_date_and_names_a_bad_one(spark):
         evaluate(spark, "string", ["2025-01-01", "TBD"], strict)
 
 
-@settings(max_examples=10, deadline=None, database=None)
+@settings(max_examples=10, deadline=None, derandomize=True)
 @given(as_of=MOMENTS, others=st.lists(MOMENTS, max_size=20))
 def test_ages_agree_with_date_arithmetic(spark, as_of, others):
     tick, day = timedelta.resolution, timedelta(days=1)

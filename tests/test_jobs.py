@@ -85,10 +85,12 @@ def test_a_wrong_type_stops_a_job_before_it_writes(spark, extracts, tmp_path, jo
     assert not list(tmp_path.iterdir())
 
 
-def test_an_unreadable_quote_date_stops_the_run_before_it_writes(spark, extracts, tmp_path):
-    folder = extracts(quote_lines=with_column("quote_lines", "order_date", ["2025-06-01", "TBD"]))
+@pytest.mark.parametrize(("table", "strict"), [("quote_lines", False), ("open_order_lines", True)])
+def test_a_bad_date_stops_a_strict_run_before_it_writes(spark, extracts, tmp_path, table, strict):
+    folder = extracts(**{table: with_column(table, "order_date", ["2025-06-01", "TBD"])})
+    settings = replace(DEFAULT_SETTINGS, strict_order_dates=strict)
     with pytest.raises(UnreadableDateError, match="'TBD'"):
-        publish_sales(spark, folder, str(tmp_path), DEFAULT_SETTINGS)
+        publish_sales(spark, folder, str(tmp_path), settings)
     assert not list(tmp_path.iterdir())
 
 

@@ -15,6 +15,7 @@ from branchwise.plans.quotes.report import quote_aging, quote_detail, quote_summ
 from branchwise.plans.returns.customer import open_rmas
 from branchwise.plans.stock.offers import stock_offer_list
 from branchwise.plans.transfers.report import transfers_in_transit, transfers_partial
+from branchwise.sources.extracts import Extracts
 from tests.compare import plan_of, rows_of
 
 
@@ -65,6 +66,15 @@ def test_filters_reach_the_scan(spark, sample_dir, query, condition):
     assert condition in plan_of(query(spark, sample_dir))
 
 
+def test_an_extract_partitioned_by_location_is_pruned(spark, sample_dir, tmp_path):
+    quotes, addresses = Extracts(spark, sample_dir).read("quote_lines", "address_book")
+    quotes.write.partitionBy("location_id").parquet(str(tmp_path / "quote_lines.parquet"))
+    addresses.write.parquet(str(tmp_path / "address_book.parquet"))
+    one_branch = branch_quote_extract(spark, str(tmp_path))
+    assert re.search(r"PartitionFilters: \[[^]]*location_id", plan_of(one_branch))
+    assert rows_of(one_branch) == rows_of(branch_quote_extract(spark, sample_dir))
+
+
 def test_a_top_list_is_cut_before_the_shuffle(spark, sample_dir):
     assert re.search(r"WindowGroupLimit .*Partial", plan_of(branch_preview(spark, sample_dir)))
 

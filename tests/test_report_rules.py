@@ -57,8 +57,9 @@ def test_aging_follows_the_settings_and_lists_buckets_by_age(spark, extracts):
 
 def test_a_strict_check_names_a_bad_date_of_a_report_branch(spark, extracts):
     lines = [{"order_date": "soon"}, {"order_date": "later", "location_id": made.DEPOT}]
+    strict = replace(DEFAULT_SETTINGS, strict_order_dates=True)
     with pytest.raises(UnreadableDateError, match="'soon'"):
-        checks.strict_date_check(spark, extracts(open_order_lines=lines), strict=True)
+        checks.strict_date_check(spark, extracts(open_order_lines=lines), strict)
 
 
 def test_a_transfer_is_stuck_from_its_seventh_calendar_day(spark, extracts):

@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
+from unittest.mock import Mock
 
 import pyarrow as pa
 import pytest
@@ -15,14 +16,15 @@ from pyspark.sql import functions as F
 from branchwise.sources.extracts import Extracts
 from branchwise.sources.reports import ReportError, Table, open_report, publish_report
 from branchwise.sources.schemas import SchemaError
-from branchwise.sources.storage import Folder, Journal, materialize
+from branchwise.sources.storage import Folder, Journal, materialize, scratch_folder
 from branchwise.sources.stored_tables import StoredTable
 from tests.builders import as_table, deliver
 from tests.compare import rows_of
 
 # Made-up text that CSV readers tend to mangle.
 AWKWARD_TEXTS = [None, "", " ", "NULL", '"', '""', "\\", '\\"', "a,b", "007", "=2+3", "#x", "\t"]
-AWKWARD_TEXTS += ["\n", "\r", "a\r\nb", " a ", "é", "note", "﻿a", "\0", "x" * 50_000]
+AWKWARD_TEXTS += ["\n", "\r", "a\r\nb", " a ", "e\N{COMBINING ACUTE ACCENT}", "note", "\0", '"\0']
+AWKWARD_TEXTS += ["\N{BYTE ORDER MARK}a", "x" * 50_000]
 
 
 def publish_branches(spark, folder, codes, label="week", **options):
@@ -49,6 +51,14 @@ def test_intermediate_results_go_to_the_checkpoint_folder(spark):
     assert rows_of(stored) == [(0,), (1,), (2,)]
 
 
+def test_a_cluster_without_a_checkpoint_folder_is_refused():
+    cluster = Mock()
+    cluster.sparkContext.master = "yarn"
+    cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
+    with pytest.raises(RuntimeError, match="set spark.checkpoint.dir"):
+        scratch_folder(cluster)
+
+
 def test_two_runs_cannot_write_the_same_journal_note(spark, tmp_path):
     first, second = (Journal(Folder(spark, str(tmp_path))) for _ in range(2))
     first.record({"run": 1})
@@ -120,7 +130,7 @@ def test_a_reader_keeps_its_edition_while_the_next_is_published(spark, tmp_path)
     assert len(list(tmp_path.glob("edition-*"))) == 2
 
 
-@settings(max_examples=8, deadline=None, database=None)
+@settings(max_examples=8, deadline=None, derandomize=True)
 @given(texts=st.lists(st.none() | st.text() | st.text(' ",\\\r\n\tN'), min_size=20, max_size=60))
 @example(texts=AWKWARD_TEXTS)
 def test_csv_files_give_back_what_was_written(spark, texts):

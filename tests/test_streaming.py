@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from itertools import count
 
 import pytest
@@ -13,7 +15,7 @@ from branchwise.definitions import sql_definition
 from branchwise.settings import DEFAULT_SETTINGS
 from branchwise.sources.schemas import SchemaError
 from branchwise.sources.storage import Journal
-from branchwise.streaming.orders import stream_live_backlog, stream_order_aging
+from branchwise.streaming.orders import aging_table, stream_live_backlog, stream_order_aging
 from branchwise.streaming.quotes import stream_quote_intake
 from branchwise.streaming.returns import stream_return_matching
 from branchwise.streaming.runner import Pace
@@ -112,3 +114,20 @@ def test_a_stream_may_start_before_its_first_file_but_not_on_a_wrong_one(spark,
     deliver(tmp_path, "open_order_lines", as_table("open_order_lines", [{}]).drop("qty_open"))
     with pytest.raises(SchemaError, match="qty_open is missing"):
         stream_live_backlog(spark, str(tmp_path))
+
+
+def test_a_polling_stream_publishes_while_it_runs(spark, extracts, tmp_path):
+    folder, output = extracts(open_order_lines=[{}]), str(tmp_path)
+    every_second = Pace(poll_every="1 second")
+    with ThreadPoolExecutor(1) as pool:
+        run = pool.submit(stream_order_aging, spark, folder, output, pace=every_second)
+        while not spark.streams.active and not run.done():
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            deliver(folder, "open_order_lines", [{}])
+            query.processAllAvailable()
+            assert rows_of(aging_table(spark, output).read()) == [("North", "0-30", 2, 2)]
+        finally:
+            query.stop()
+    assert run.result().count() == 1
