@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from branchwise.functions.dates import wall_clock
+from branchwise.operators.hot_keys import shuffle_tasks
 from branchwise.operators.joins import join_splittable, lookup
 from branchwise.operators.ordering import top_per_group
 from branchwise.operators.summaries import aggregate
@@ -111,6 +112,6 @@ def _rank_customers(history: DataFrame, pair_count: int) -> DataFrame:
 def _places_up_to(rows: DataFrame, last: Column) -> DataFrame:
     """Each row once per ``place`` from 1 to ``last``, with long runs shared among tasks."""
     starts = F.explode(F.sequence(F.lit(1), last, F.lit(PLACES_PER_TASK)))
-    runs = rows.withColumn("start", starts).repartition("item_id", "start")
+    runs = rows.withColumn("start", starts).repartition(shuffle_tasks(rows), "item_id", "start")
     end = F.least(last, F.col("start") + (PLACES_PER_TASK - 1))
     return runs.withColumn("place", F.explode(F.sequence("start", end)))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from branchwise.operators.hot_keys import shuffle_tasks
 from branchwise.operators.joins import join_splittable
 from branchwise.operators.ordering import top_per_group
 from branchwise.operators.summaries import aggregate
@@ -47,6 +48,10 @@ def _count_pairs(contents: DataFrame, block_size: int) -> DataFrame:
         F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"),
         F.col("item").alias("item_b"),
     )
+    # A fixed number of tasks, because the size of the input says little about that of the pairs.
+    first, second = (
+        side.repartition(shuffle_tasks(contents), "basket", "block") for side in (first, second)
+    )
     pairs = first.join(second, ["basket", "block"]).where(F.col("item_a") < F.col("item_b"))
     return aggregate(pairs, ["item_a", "item_b"], counted=F.count("*"))
 

@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from branchwise.operators.hot_keys import shuffle_tasks
 from branchwise.operators.joins import join_splittable
 from branchwise.operators.summaries import aggregate
 
@@ -35,7 +36,7 @@ def similar_texts(rows: DataFrame, block: str, text: str) -> DataFrame:
     segments = F.greatest(F.ceil(F.log(TEXTS_PER_SEGMENT, "size")).cast("int"), F.lit(MAX_EDITS))
     choices = (
         join_splittable(texts, sizes.select(block, segments.alias("segments")), [block])
-        .repartition(block, "text")
+        .repartition(shuffle_tasks(rows), block, "text")
         .withColumn("second", F.explode(F.sequence(F.lit(1), F.col("segments") - 1)))
         .withColumn("first", F.explode(F.sequence(F.lit(0), F.col("second") - 1)))
     )

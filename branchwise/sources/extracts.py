@@ -42,14 +42,14 @@ class Extracts:
         unopened = [table for table in dict.fromkeys(tables) if table not in self._opened]
         side_by_side(self._spark, self.__getitem__, unopened)
 
-    def stream(self, table: str, files_per_batch: int) -> DataFrame:
+    def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
         """The table's present and future files as a stream with exactly the declared schema."""
         present = Folder(self._spark, f"{self._folder}/{table}.parquet").names()
         if any(not name.startswith(("_", ".")) for name in present):
             self.check(table)
-        reader = self._spark.readStream.schema(SCHEMAS[table]).options(
-            maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_FILE_AGE
-        )
+        reader = self._spark.readStream.schema(SCHEMAS[table]).option("maxFileAge", _ANY_FILE_AGE)
+        if files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # The braces make the path a pattern, which may match a single file as well as a folder.
         return reader.parquet(f"{self._folder}/{{{table}.parquet}}")
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
-from typing import Any
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,12 +14,21 @@ from branchwise.operators.joins import join_splittable
 from branchwise.sources.storage import Folder, Journal, empty_table
 
 
+class _Part(NamedTuple):
+    """A subfolder with the changes of ``steps`` steps; ``replaces`` if it may hide older rows."""
+
+    name: str
+    steps: int
+    replaces: bool
+
+
 class StoredTable:
     """Rows grouped by ``keys`` and changed in numbered steps.
 
     A step writes only the keys it changes, as a new part, and readers take each key from its newest
-    part. Repeating the latest step changes nothing, so a stream can replay a batch safely. After
-    ``max_parts`` steps the parts are folded into one, which keeps reads cheap.
+    part. Repeating the latest step changes nothing, so a stream can replay a batch safely. Every
+    ``fold_at`` parts that cover equally many steps are folded into one, so the parts stay few and a
+    row is rewritten only a logarithmic number of times.
     """
 
     def __init__(
@@ -28,7 +37,7 @@ class StoredTable:
         path: str,
         schema: StructType | str,
         keys: Sequence[str],
-        max_parts: int = 16,
+        fold_at: int = 10,
     ) -> None:
         fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.keys = list(keys)
@@ -36,7 +45,7 @@ class StoredTable:
         self._folder = Folder(spark, path)
         self._journal = Journal(self._folder)
         self._stored = StructType(list(fields)).add("_removed", "boolean").add("_step", "long")
-        self._max_parts = max_parts
+        self._fold_at = fold_at
 
     @property
     def last_step(self) -> int:
@@ -45,14 +54,14 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return self._resolve(self._parts)
+        return _visible(self._newest(self._parts))
 
     def read_previous(self) -> DataFrame:
         """The rows as they were before the latest step."""
-        return self._resolve(self._parts[:-1])
+        return _visible(self._newest(self._parts[:-1]))
 
     def append(self, step: int, rows: DataFrame) -> DataFrame:
-        """Add ``rows`` and return them as stored."""
+        """Add ``rows``, whose keys must be new, and return them as stored."""
         return self._commit(step, rows, replaces=False)
 
     def append_new(self, step: int, rows: DataFrame) -> DataFrame:
@@ -73,45 +82,53 @@ class StoredTable:
 
     def superseded_paths(self) -> list[str]:
         """Parts that the table no longer uses, for a retention policy to clear between runs."""
-        used = {part["name"] for part in self._parts} | {Journal.NAME}
-        return [self._folder / name for name in sorted(set(self._folder.names()) - used)]
+        used = {part.name for part in self._parts}
+        parts = {name for name in self._folder.names() if name.startswith("changes-")}
+        return [self._folder / name for name in sorted(parts - used)]
 
     @property
-    def _parts(self) -> list[dict[str, Any]]:
-        return self._journal.latest.get("parts", [])
-
-    def _resolve(self, parts: list[dict[str, Any]]) -> DataFrame:
-        rows = self._load(parts)
-        replacing = [part for part in parts[1:] if part["replaces"]]
-        if replacing:
-            newest = self._load(replacing).groupBy(*self.keys).agg(F.max("_step").alias("_newest"))
-            rows = (
-                join_splittable(rows, newest, self.keys, "left")
-                .where(F.col("_newest").isNull() | (F.col("_step") >= F.col("_newest")))
-                .drop("_newest")
-            )
-        return _visible(rows)
+    def _parts(self) -> list[_Part]:
+        return [_Part(**part) for part in self._journal.latest.get("parts", [])]
 
     def _commit(self, step: int, rows: DataFrame, replaces: bool) -> DataFrame:
         if step < self.last_step:
             raise ValueError(f"{self._folder.path} is at step {self.last_step}, past step {step}")
         if step > self.last_step:
-            parts = self._parts
-            if len(parts) >= self._max_parts:
-                parts = [self._write_part(self.last_step, self.read(), replaces=False)]
-            parts = [*parts, self._write_part(step, rows, replaces)]
-            self._journal.record({"step": step, "parts": parts})
+            name = self._write(rows.withColumn("_step", F.lit(step)))
+            parts = [*self._fold(self._parts), _Part(name, 1, replaces)]
+            self._journal.record({"step": step, "parts": [part._asdict() for part in parts]})
         return _visible(self._load(self._parts[-1:]))
 
-    def _write_part(self, step: int, rows: DataFrame, replaces: bool) -> dict[str, Any]:
-        name = f"step-{step}-{uuid.uuid4().hex}"
-        rows.withColumn("_step", F.lit(step)).to(self._stored).write.parquet(self._folder / name)
-        return {"name": name, "replaces": replaces}
-
-    def _load(self, parts: list[dict[str, Any]]) -> DataFrame:
+    def _fold(self, parts: list[_Part]) -> list[_Part]:
+        older, recent = parts[: -self._fold_at], parts[-self._fold_at :]
+        if len(recent) < self._fold_at or recent[0].steps != recent[-1].steps:
+            return parts
+        folded = _Part(
+            name=self._write(self._newest(recent)),
+            steps=sum(part.steps for part in recent),
+            replaces=any(part.replaces for part in recent),
+        )
+        return self._fold([*older, folded])
+
+    def _newest(self, parts: list[_Part]) -> DataFrame:
+        """Each key's rows and removal markers from the last of ``parts`` that has the key."""
+        rows = self._load(parts)
+        replacing = [part for part in parts[1:] if part.replaces]
+        if not replacing:
+            return rows
+        latest = self._load(replacing).groupBy(*self.keys).agg(F.max("_step").alias("_latest"))
+        is_current = F.col("_latest").isNull() | (F.col("_step") >= F.col("_latest"))
+        return join_splittable(rows, latest, self.keys, "left").where(is_current).drop("_latest")
+
+    def _write(self, rows: DataFrame) -> str:
+        name = f"changes-{uuid.uuid4().hex}"
+        rows.to(self._stored).write.parquet(self._folder / name)
+        return name
+
+    def _load(self, parts: list[_Part]) -> DataFrame:
         if not parts:
             return empty_table(self._spark, self._stored)
-        paths = [self._folder / part["name"] for part in parts]
+        paths = [self._folder / part.name for part in parts]
         return self._spark.read.schema(self._stored).parquet(*paths)
 
 

@@ -17,12 +17,13 @@ class Pace:
     """How a stream takes its input.
 
     Attributes:
-        files_per_batch: The most files of one extract that a batch reads.
+        files_per_batch: The most files of one extract that a batch reads. By default it reads all
+            that are new, which is the cheapest way through a backlog.
         poll_every: An interval such as ``5 minutes`` keeps the stream running until it is stopped.
             Without one it ends once it has caught up, which suits a scheduler.
     """
 
-    files_per_batch: int = 1000
+    files_per_batch: int | None = None
     poll_every: str | None = None
 
 

@@ -149,7 +149,7 @@ class TestStoredTable:
 
     @pytest.fixture
     def reopen(self, spark, tmp_path):
-        return lambda: StoredTable(spark, str(tmp_path), self.SCHEMA, ["key"], max_parts=3)
+        return lambda: StoredTable(spark, str(tmp_path), self.SCHEMA, ["key"], fold_at=2)
 
     @pytest.fixture
     def rows(self, spark):
@@ -183,13 +183,16 @@ class TestStoredTable:
 
     def test_parts_are_folded_without_changing_the_rows(self, reopen, rows):
         expected = {}
-        for step, key in enumerate("abcabda"):
-            before = sorted(expected.items())
-            reopen().replace(step, rows((key, step)))
-            expected[key] = step
+        # A capital letter removes that key.
+        for step, letter in enumerate("abcdAbCeaBd"):
+            before, key = sorted(expected.items()), letter.lower()
+            new = {key: step} if letter == key else {}
+            reopen().replace(step, rows(*new.items()), cleared=rows((key, 0)))
+            expected.pop(key, None)
+            expected.update(new)
             assert rows_of(reopen().read()) == sorted(expected.items())
             assert rows_of(reopen().read_previous()) == before
         in_use = {Path(file).parent.name for file in reopen().read().inputFiles()}
         superseded = {Path(path).name for path in reopen().superseded_paths()}
-        assert len(in_use) <= 3
+        assert len(in_use) == 3
         assert superseded and not superseded & in_use
