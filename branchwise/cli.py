@@ -89,7 +89,7 @@ def _read_json(path: str) -> dict:
 
 def _parser() -> argparse.ArgumentParser:
     inputs = argparse.ArgumentParser(add_help=False)
-    inputs.add_argument("--input", required=True, help="folder of extracts")
+    inputs.add_argument("--input", required=True, help="folder of extracts, or catalog:NAME")
     inputs.add_argument(
         "--as-of", required=True, type=datetime.fromisoformat, help="such as '2025-06-25 12:00'"
     )

@@ -16,8 +16,8 @@ from branchwise.plans.orders.versions import (
 from branchwise.settings import DEFAULT_SETTINGS, Settings
 from branchwise.sources.extracts import Extracts
 from branchwise.sources.schemas import columns_of
-from branchwise.sources.storage import scratch_folder
 from branchwise.sources.stored_tables import StoredTable
+from branchwise.storage import scratch_folder
 
 
 class BacklogTable:

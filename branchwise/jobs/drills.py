@@ -15,7 +15,7 @@ from branchwise.plans.addresses import in_report_branches
 from branchwise.settings import DEFAULT_SETTINGS, Settings
 from branchwise.sources.extracts import Extracts
 from branchwise.sources.reports import Report, Table, open_report, publish_report
-from branchwise.sources.storage import materialize, scratch_folder
+from branchwise.storage import materialize, scratch_folder
 
 
 class _PlannedStop(Exception):

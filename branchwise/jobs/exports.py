@@ -13,7 +13,7 @@ from branchwise.plans.stock.offers import stock_offer_list
 from branchwise.settings import DEFAULT_SETTINGS, Settings
 from branchwise.sources.extracts import Extracts
 from branchwise.sources.reports import Table, open_report, publish_report
-from branchwise.sources.storage import scratch_folder
+from branchwise.storage import scratch_folder
 
 SPREADSHEET_COLUMNS = (
     "branch_code",

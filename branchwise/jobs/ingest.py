@@ -11,7 +11,7 @@ from branchwise.operators.text_dates import date_status, read_dates
 from branchwise.settings import DEFAULT_SETTINGS, Settings
 from branchwise.sources.extracts import Extracts
 from branchwise.sources.reports import Report, Table, publish_report
-from branchwise.sources.storage import scratch_folder
+from branchwise.storage import scratch_folder
 
 TITLE = "Order_extract"
 

@@ -14,7 +14,7 @@ from branchwise.jobs.sales import publish_sales
 from branchwise.jobs.stock import publish_stock
 from branchwise.operators.stacking import stack
 from branchwise.settings import DEFAULT_SETTINGS, Settings
-from branchwise.sources.storage import empty_table, scratch_folder
+from branchwise.storage import empty_table, scratch_folder
 
 log = logging.getLogger(__name__)
 

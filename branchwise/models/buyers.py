@@ -20,7 +20,7 @@ from branchwise.plans.quotes.report import read_quotes
 from branchwise.plans.stock.inventory import non_stocked
 from branchwise.settings import DEFAULT_SETTINGS, Settings
 from branchwise.sources.extracts import Extracts
-from branchwise.sources.storage import materialize
+from branchwise.storage import materialize
 
 # A family's history is padded with this many requests, shared out by customers' overall activity.
 PRIOR_REQUESTS = 50

@@ -9,13 +9,12 @@ from pyspark.sql import functions as F
 
 from branchwise.functions.amounts import exact_sum, rounded_sum
 from branchwise.functions.dates import wall_clock
-from branchwise.functions.flags import is_set
 from branchwise.operators.joins import join_splittable
 from branchwise.operators.summaries import aggregate, summarize
-from branchwise.plans.quotes.report import read_branch_quotes, read_quotes
+from branchwise.plans.quotes.report import quote_outcome, read_branch_quotes, read_quotes
 from branchwise.settings import DEFAULT_SETTINGS, Settings
 from branchwise.sources.extracts import Extracts
-from branchwise.sources.storage import materialize
+from branchwise.storage import materialize
 
 _CATEGORIES = ("location_id", "order_source", "order_type", "will_call")
 _NUMBERS = ("markup", "log_value", "log_lines", "customer_lean")
@@ -32,7 +31,7 @@ def describe_quotes(lines: DataFrame) -> DataFrame:
         lines,
         ["order_no"],
         quoted_at=F.min("order_date"),
-        outcome=F.max(F.when(is_set("completed"), 1).when(is_set("cancel_flag"), 0)),
+        outcome=quote_outcome(),
         customer_id=F.max("customer_id"),
         markup=F.avg(F.when(markup.between(*_PLAUSIBLE_MARKUP), F.log(markup))),
         log_value=F.log1p(F.greatest(F.sum("extended_price"), F.lit(0))),

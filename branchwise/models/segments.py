@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from branchwise.functions.aging import calendar_age
 from branchwise.functions.amounts import exact_sum
 from branchwise.operators.summaries import summarize
+from branchwise.parallel import side_by_side
 from branchwise.plans.quotes.report import read_quotes
 from branchwise.settings import DEFAULT_SETTINGS, Settings
 from branchwise.sources.extracts import Extracts
-from branchwise.sources.parallel import side_by_side
-from branchwise.sources.storage import materialize
+from branchwise.storage import materialize
 
 _TRAITS = ("quote_count", "quoted_value", "days_since_quote")
 # An unlucky start leaves k-means in a poor optimum, so the best of a few is kept.

@@ -12,7 +12,7 @@ from branchwise.operators.summaries import aggregate
 from branchwise.plans.transfers.transit import LANE, shipments
 from branchwise.settings import DEFAULT_SETTINGS, Settings
 from branchwise.sources.extracts import Extracts
-from branchwise.sources.storage import materialize
+from branchwise.storage import materialize
 
 _FACTORS = ("road", "origin", "destination", "carrier", "weekday")
 # Each factor is pulled towards "no effect" as hard as this many shipments would pull it.

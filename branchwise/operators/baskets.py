@@ -9,7 +9,7 @@ from branchwise.operators.hot_keys import shuffle_tasks
 from branchwise.operators.joins import join_splittable
 from branchwise.operators.ordering import top_per_group
 from branchwise.operators.summaries import aggregate
-from branchwise.sources.storage import materialize
+from branchwise.storage import materialize
 
 LARGE_BASKET = 256
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from branchwise.operators.joins import join_splittable
 from branchwise.operators.summaries import aggregate
-from branchwise.sources.storage import materialize
+from branchwise.storage import materialize
 
 # Bounds a task's memory: five million links at Arrow's default batch size.
 BATCHES_PER_MERGE = 500

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from branchwise.operators.summaries import aggregate
-from branchwise.sources.storage import materialize
+from branchwise.storage import materialize
 
 
 def cheapest_routes(lanes: DataFrame, origin: str, destination: str, cost: str) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from branchwise.operators.hot_keys import hot_key_test, shuffle_tasks
 from branchwise.operators.joins import join_splittable
 from branchwise.operators.summaries import named
-from branchwise.sources.storage import materialize
+from branchwise.storage import materialize
 
 _SLICE = "_slice"
 _ENDS_PIECE = "_ends_piece"

@@ -14,7 +14,7 @@ from branchwise.operators.stacking import stack
 from branchwise.operators.summaries import aggregate, summarize
 from branchwise.plans.returns.customer import awaited
 from branchwise.sources.extracts import Extracts
-from branchwise.sources.storage import materialize
+from branchwise.storage import materialize
 
 # Space, no-break space, comma and period: they do not tell two business names apart.
 _IGNORED_IN_NAMES = " \N{NO-BREAK SPACE},."

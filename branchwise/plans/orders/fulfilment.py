@@ -9,12 +9,18 @@ from pyspark.sql import functions as F
 
 from branchwise.functions.amounts import TOTAL
 from branchwise.operators.as_of import join_as_of
+from branchwise.operators.joins import join_splittable
+from branchwise.operators.ordering import top_per_group
 from branchwise.operators.summaries import aggregate, summarize
 from branchwise.operators.windows import Groups, running_sum
 from branchwise.plans.orders.report import read_orders
 from branchwise.plans.quotes.report import read_quotes
+from branchwise.plans.stock.costs import available_quantity
+from branchwise.plans.stock.interchange import with_relatives
 from branchwise.sources.extracts import Extracts
 
+_SHELF = ("item_id", "source_loc_id")
+
 
 def order_source_quote(
     spark: SparkSession, data_dir: str, quote_life: timedelta = timedelta(days=90)
@@ -39,34 +45,61 @@ def order_source_quote(
     return traced.withColumn("price_change", price_change).drop("order_date", "quote_line")
 
 
-def order_stock_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
+def allocate(orders: DataFrame, stock: DataFrame) -> DataFrame:
     """Share each item's stock at the shipping location among its open orders, oldest first.
 
     The stock heads the queue as a negative demand, so the running total at any order is how much
     is lacking by the time that order has been served.
     """
-    extracts = Extracts(spark, data_dir)
-    shelf = ["item_id", "source_loc_id"]
-    lines = read_orders(extracts).where(F.col("qty_open") > 0)
+    lines = orders.where(F.col("qty_open") > 0)
     demand = summarize(
-        lines, [*shelf, "order_no"], qty_wanted=F.sum("qty_open"), ordered=F.min("order_date")
+        lines, [*_SHELF, "order_no"], qty_wanted=F.sum("qty_open"), ordered=F.min("order_date")
     )
     supply = aggregate(
-        extracts["item_locations"].where(F.col("qty_on_hand") > 0),
+        stock.where(F.col("qty_on_hand") > 0),
         ["item_id", F.col("location_id").alias("source_loc_id")],
         qty_wanted=-F.sum("qty_on_hand"),
     )
     is_order = F.col("order_no").isNotNull()
-    queue = Groups(lines, shelf).over(
+    queue = Groups(lines, _SHELF).over(
         demand.unionByName(supply, allowMissingColumns=True),
         [is_order, F.asc_nulls_last("ordered"), "order_no"],
         lacking=running_sum("qty_wanted"),
     )
     short = F.least("qty_wanted", F.greatest("lacking", F.lit(0))).cast(TOTAL)
     return queue.where(is_order).select(
-        *shelf,
+        *_SHELF,
         "order_no",
         "qty_wanted",
         (F.col("qty_wanted") - short).cast(TOTAL).alias("qty_filled"),
         short.alias("qty_short"),
     )
+
+
+def order_stock_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each open order can ship from the stock on hand, and what it is short of."""
+    extracts = Extracts(spark, data_dir)
+    return allocate(read_orders(extracts), extracts["item_locations"])
+
+
+def order_substitutes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each order left short, the interchangeable item its location can spare most of."""
+    extracts = Extracts(spark, data_dir)
+    stock = with_relatives(*extracts.read("item_locations", "item_suppliers"))
+    spare = aggregate(
+        stock.where(available_quantity() > 0),
+        ["group_id", "location_id", "item_id"],
+        qty=F.sum(available_quantity()).cast(TOTAL),
+    ).toDF("group_id", "source_loc_id", "substitute_id", "substitute_qty")
+
+    # An item cannot stand in for itself, so its best substitute is one of its group's best two.
+    most_first = [F.desc("substitute_qty"), "substitute_id"]
+    leaders = top_per_group(spare, ["group_id", "source_loc_id"], most_first, 2, "place")
+    members = stock.select("item_id", "group_id").distinct()
+    options = join_splittable(members, leaders, ["group_id"]).where("substitute_id <> item_id")
+    best = top_per_group(options, _SHELF, most_first, 1, "choice")
+
+    short = allocate(read_orders(extracts), extracts["item_locations"]).where("qty_short > 0")
+    return join_splittable(short, best, _SHELF).select(
+        "order_no", *_SHELF, "qty_short", "substitute_id", "substitute_qty"
+    )

@@ -1,4 +1,4 @@
-"""What the quote history says about demand for items."""
+"""What the quote history says about demand."""
 
 from __future__ import annotations
 
@@ -6,13 +6,35 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from branchwise.functions.amounts import TOTAL
+from branchwise.functions.amounts import rounded_sum
 from branchwise.operators.baskets import frequent_pairs
 from branchwise.operators.joins import join_splittable
 from branchwise.operators.summaries import aggregate, summarize
-from branchwise.plans.quotes.report import read_quotes
+from branchwise.plans.quotes.report import quote_outcome, read_branch_quotes, read_quotes
 from branchwise.settings import DEFAULT_SETTINGS, Settings
 from branchwise.sources.extracts import Extracts
-from branchwise.sources.storage import materialize
+from branchwise.storage import materialize
+
+
+def quote_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per branch and month quoted, the quotes made, decided and won, and the value won."""
+    quotes = aggregate(
+        read_branch_quotes(Extracts(spark, data_dir)),
+        ["branch_code", "order_no"],
+        month_start=F.trunc(F.min("order_date"), "month"),
+        outcome=quote_outcome(),
+        value=F.sum("extended_price"),
+    )
+    is_won = F.col("outcome") == 1
+    return summarize(
+        quotes,
+        ["branch_code", "month_start"],
+        quote_count=F.count("*"),
+        decided_count=F.count("outcome"),
+        won_count=F.count_if(is_won),
+        win_rate=F.avg("outcome"),
+        won_value=rounded_sum(F.when(is_won, F.col("value"))),
+    )
 
 
 def item_demand_trend(

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from branchwise.functions.amounts import exact_sum
+from branchwise.functions.flags import is_set
 from branchwise.operators.summaries import summarize
 from branchwise.operators.text_dates import read_dates
 from branchwise.operators.widths import column_widths
@@ -40,6 +41,11 @@ def read_branch_quotes(extracts: Extracts) -> DataFrame:
     return in_report_branches(read_quotes(extracts), extracts["address_book"])
 
 
+def quote_outcome() -> Column:
+    """Aggregate a quote's lines to 1 if any was won, else 0 if any was lost, else null."""
+    return F.max(F.when(is_set("completed"), 1).when(is_set("cancel_flag"), 0))
+
+
 def with_order_period(lines: DataFrame) -> DataFrame:
     """Add the month number and the year in which each line was quoted."""
     return lines.withColumns(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from branchwise.functions.amounts import rounded_sum
 from branchwise.operators.ordering import sort_for_delivery
 from branchwise.operators.summaries import crosstab
+from branchwise.plans.aging import summarize_aging
 from branchwise.settings import DEFAULT_SETTINGS, Settings
 from branchwise.sources.extracts import Extracts
 from branchwise.sources.schemas import SCHEMAS
@@ -57,3 +58,12 @@ def rmas_by_year(
 ) -> DataFrame:
     """How many customer returns each selling location has open from each year, and their value."""
     return crosstab_rmas(rma_detail(Extracts(spark, data_dir)["rma_lines"]), settings)
+
+
+def rma_aging(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """The value of open customer returns at each selling location, in the order aging's buckets."""
+    as_order_lines = {"location_name": "sales_location", "open_line_value": "open_value"}
+    lines = awaited(Extracts(spark, data_dir)["rma_lines"]).withColumnsRenamed(as_order_lines)
+    return summarize_aging(lines, settings)

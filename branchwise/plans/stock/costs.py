@@ -91,6 +91,7 @@ def cost_basis(
 
 
 def read_cost_basis(extracts: Extracts, settings: Settings) -> DataFrame:
+    """The cost basis of a folder of extracts, in no particular order."""
     return cost_basis(*extracts.read(*BASIS_TABLES), settings)
 
 

@@ -3,14 +3,12 @@
 from __future__ import annotations
 
 from datetime import datetime, time, timedelta
-from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from branchwise.functions.amounts import TOTAL
 from branchwise.functions.dates import wall_clock
-from branchwise.operators.components import assign_groups
 from branchwise.operators.joins import join_splittable, lookup
 from branchwise.operators.summaries import aggregate, summarize
 from branchwise.operators.windows import group_sum, over_slices, row_position, running_sum
@@ -93,30 +91,6 @@ def idle_stock(
     )
 
 
-def interchangeable_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Items grouped by the supplier part numbers they share, through any chain of successors.
-
-    Outer spaces and the case of a-z do not tell part numbers apart.
-    """
-    number = F.translate(F.trim("supplier_part_no"), ascii_lowercase, ascii_uppercase)
-    listings = Extracts(spark, data_dir)["item_suppliers"].select(
-        "inv_mast_uid", "supplier_id", F.nullif(number, F.lit("")).alias("part_no")
-    )
-    return assign_groups(listings, "inv_mast_uid", ["supplier_id", "part_no"])
-
-
-def pooled_stock(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stock of each group of two or more interchangeable items, counted as that of one item."""
-    groups = interchangeable_items(spark, data_dir).where(F.col("group_size") > 1)
-    stock = Extracts(spark, data_dir)["item_locations"].where(available_quantity() > 0)
-    return aggregate(
-        stock.join(groups, "inv_mast_uid"),
-        ["group_id", "group_size"],
-        items_available=F.count_distinct("inv_mast_uid"),
-        qty_available=F.sum(available_quantity()).cast(TOTAL),
-    )
-
-
 def stock_rebalance_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transfers that cover an item's shortages from its spare stock, largest amounts first.
 

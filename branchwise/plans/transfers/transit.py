@@ -22,7 +22,7 @@ from branchwise.operators.summaries import aggregate
 from branchwise.plans.transfers.report import unfinished, without_times
 from branchwise.settings import DEFAULT_SETTINGS, Settings
 from branchwise.sources.extracts import Extracts
-from branchwise.sources.storage import materialize
+from branchwise.storage import materialize
 
 LANE = ("from_location_id", "to_location_id")
 CARRIER_LANE = (*LANE, "carrier_id")
@@ -43,10 +43,10 @@ def transit_times(transfers: DataFrame, keys: Sequence[str]) -> DataFrame:
     return distribution(timed, keys, "hours", few_values=True)
 
 
-def transfer_lane_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exact median, 90th percentile and longest transit time per lane and carrier."""
+def lane_times(transfers: DataFrame) -> DataFrame:
+    """Per lane and carrier, the received transfers and their usual and worst times."""
     return aggregate(
-        transit_times(Extracts(spark, data_dir)["transfers"], CARRIER_LANE),
+        transit_times(transfers, CARRIER_LANE),
         CARRIER_LANE,
         transfer_count=F.sum("rows_at"),
         median_hours=quantile("hours", MEDIAN),
@@ -56,6 +56,11 @@ def transfer_lane_times(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def transfer_lane_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exact median, 90th percentile and longest transit time per lane and carrier."""
+    return lane_times(Extracts(spark, data_dir)["transfers"])
+
+
 def late_transfers(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS, min_history: int = 5
 ) -> DataFrame:
@@ -64,10 +69,9 @@ def late_transfers(
     Unlike the fixed age of the weekly report, this spares slow lanes and catches fast ones early.
     A lane and carrier need ``min_history`` received transfers to set a standard.
     """
-    underway = shipments(unfinished(Extracts(spark, data_dir)["transfers"])).where(
-        F.col("received_date").isNull()
-    )
-    standards = transfer_lane_times(spark, data_dir).where(F.col("transfer_count") >= min_history)
+    transfers = Extracts(spark, data_dir)["transfers"]
+    underway = shipments(unfinished(transfers)).where(F.col("received_date").isNull())
+    standards = lane_times(transfers).where(F.col("transfer_count") >= min_history)
     hours = elapsed_hours(F.col("shipping_date"), wall_clock(settings.as_of))
     late = join_splittable(underway, standards, CARRIER_LANE).where(hours > F.col("p90_hours"))
     return late.select(

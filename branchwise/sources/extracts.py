@@ -1,33 +1,39 @@
-"""A folder of extracts from the business system."""
+"""The extracts of the business system that a query reads."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from branchwise.sources.parallel import side_by_side
+from branchwise.parallel import side_by_side
 from branchwise.sources.schemas import ID, INT, SCHEMAS, check_schema
-from branchwise.sources.storage import Folder
+from branchwise.storage import Folder
+
+CATALOG = "catalog:"
 
 # Spark skips files a week older than the newest one it has seen; a late extract must still count.
 _ANY_FILE_AGE = "36500d"
 
 
 class Extracts:
-    """The tables in ``folder``, each a Parquet file or a folder of them named ``<table>.parquet``.
+    """The tables at ``location``, checked against their declared schemas.
+
+    The location is a folder with a Parquet file, or a folder of them, named ``<table>.parquet`` for
+    each table. ``catalog:erp`` reads the catalog tables ``erp.<table>`` instead, and ``catalog:``
+    alone reads tables or temporary views by their plain names.
 
-    A table's files are listed once, so everything built on one instance sees the same rows.
+    A table is opened once, so everything built on one instance sees the same files.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, location: str) -> None:
         self._spark = spark
-        self._folder = str(folder).rstrip("/")
+        self._location = str(location).rstrip("/")
         self._opened: dict[str, DataFrame] = {}
 
     def __getitem__(self, table: str) -> DataFrame:
         """The table with all its columns, once the required ones have passed the schema check."""
         if table not in self._opened:
-            rows = _widen_ids(table, self._spark.read.parquet(f"{self._folder}/{table}.parquet"))
+            rows = _widen_ids(table, self._open(table))
             check_schema(table, rows.schema)
             self._opened[table] = rows
         return self._opened[table]
@@ -44,14 +50,22 @@ class Extracts:
 
     def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
         """The table's present and future files as a stream with exactly the declared schema."""
-        present = Folder(self._spark, f"{self._folder}/{table}.parquet").names()
+        if self._location.startswith(CATALOG):
+            raise ValueError("a stream follows a folder of files, not a catalog table")
+        present = Folder(self._spark, f"{self._location}/{table}.parquet").names()
         if any(not name.startswith(("_", ".")) for name in present):
             self.check(table)
         reader = self._spark.readStream.schema(SCHEMAS[table]).option("maxFileAge", _ANY_FILE_AGE)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # The braces make the path a pattern, which may match a single file as well as a folder.
-        return reader.parquet(f"{self._folder}/{{{table}.parquet}}")
+        return reader.parquet(f"{self._location}/{{{table}.parquet}}")
+
+    def _open(self, table: str) -> DataFrame:
+        if not self._location.startswith(CATALOG):
+            return self._spark.read.parquet(f"{self._location}/{table}.parquet")
+        namespace = self._location.removeprefix(CATALOG)
+        return self._spark.table(f"{namespace}.{table}" if namespace else table)
 
 
 def _widen_ids(table: str, rows: DataFrame) -> DataFrame:

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from branchwise.operators.ordering import sort_for_delivery
-from branchwise.sources.parallel import side_by_side
+from branchwise.parallel import side_by_side
 from branchwise.sources.spreadsheets import read_csv, write_csv
-from branchwise.sources.storage import Folder, Journal, empty_table, scratch_folder
+from branchwise.storage import Folder, Journal, empty_table, scratch_folder
 
 BRANCH = "branch_code"
 FILE_FORMATS = ("parquet", "csv")

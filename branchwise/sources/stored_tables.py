@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from branchwise.operators.joins import join_splittable
-from branchwise.sources.storage import Folder, Journal, empty_table
+from branchwise.storage import Folder, Journal, empty_table
 
 
 class _Part(NamedTuple):

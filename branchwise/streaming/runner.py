@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from branchwise.sources.storage import Folder, Journal, scratch_folder
+from branchwise.storage import Folder, Journal, scratch_folder
 
 
 @dataclass(frozen=True)

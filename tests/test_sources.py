@@ -13,11 +13,12 @@ from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from branchwise.plans.returns.customer import open_rmas
 from branchwise.sources.extracts import Extracts
 from branchwise.sources.reports import ReportError, Table, open_report, publish_report
 from branchwise.sources.schemas import SchemaError
-from branchwise.sources.storage import Folder, Journal, materialize, scratch_folder
 from branchwise.sources.stored_tables import StoredTable
+from branchwise.storage import Folder, Journal, materialize, scratch_folder
 from tests.builders import as_table, deliver
 from tests.compare import rows_of
 
@@ -44,6 +45,17 @@ def test_extra_columns_are_kept(spark, tmp_path):
     assert Extracts(spark, str(tmp_path))["transfers"].first().note == "hi"
 
 
+@pytest.mark.parametrize("location", ["catalog:", "catalog:global_temp"])
+def test_queries_run_on_catalog_tables(spark, odd_dir, location):
+    session = spark.newSession()
+    lines = Extracts(session, odd_dir)["rma_lines"]
+    if location == "catalog:":
+        lines.createTempView("rma_lines")
+    else:
+        lines.createOrReplaceGlobalTempView("rma_lines")
+    assert rows_of(open_rmas(session, location)) == rows_of(open_rmas(spark, odd_dir))
+
+
 def test_intermediate_results_go_to_the_checkpoint_folder(spark):
     stored = materialize(spark.range(3))
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()

@@ -14,7 +14,7 @@ from pyspark.errors import StreamingQueryException
 from branchwise.definitions import sql_definition
 from branchwise.settings import DEFAULT_SETTINGS
 from branchwise.sources.schemas import SchemaError
-from branchwise.sources.storage import Journal
+from branchwise.storage import Journal
 from branchwise.streaming.orders import aging_table, stream_live_backlog, stream_order_aging
 from branchwise.streaming.quotes import stream_quote_intake
 from branchwise.streaming.returns import stream_return_matching
