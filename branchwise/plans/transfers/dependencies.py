@@ -15,6 +15,34 @@ from branchwise.settings import DEFAULT_SETTINGS, Settings
 from branchwise.sources.extracts import Extracts
 
 
+def waiting_totals(links: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per ``transfer_no``, the orders, customers and value behind its distinct ``links``.
+
+    Customers travel as bits, 64 ids to a word, so that a line which comes under many customers and
+    is linked to many transfers multiplies by far fewer rows.
+    """
+    packed = aggregate(
+        lines,
+        [*LINE_KEYS, F.shiftright("customer_id", 6).alias("word")],
+        bits=F.expr("bit_or(shiftleft(1L, int(customer_id & 63)))"),
+        value=F.sum("open_value"),
+    )
+    per_order_and_per_word = [["transfer_no", "order_no"], ["transfer_no", "word"]]
+    parts = (
+        join_splittable(packed, links, LINE_KEYS)
+        .groupingSets(per_order_and_per_word, "transfer_no", "order_no", "word")
+        .agg(F.sum("value").alias("value"), F.bit_count(F.bit_or("bits")).alias("customers"))
+    )
+    is_order = F.col("order_no").isNotNull()
+    return aggregate(
+        parts,
+        ["transfer_no"],
+        order_count=F.count_if(is_order),
+        customer_count=F.sum(F.when(~is_order, F.col("customers"))),
+        waiting_value=F.sum(F.when(is_order, F.col("value"))).cast(TOTAL),
+    )
+
+
 def orders_held_by_transfers(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
@@ -23,20 +51,9 @@ def orders_held_by_transfers(
         "transfers", "order_po_links", "open_order_lines"
     )
     held = stuck(transfers, settings).select("transfer_no", "days_since_created")
-    held_lines = (
-        links.select("po_no", "order_number", "line_number")
-        .toDF("transfer_no", *LINE_KEYS)
-        .distinct()
-        .join(held.select("transfer_no"), "transfer_no")
-    )
-    figures = {
-        "order_count": F.count_distinct("order_no"),
-        "customer_count": F.count_distinct("customer_id"),
-        "waiting_value": F.sum("value").cast(TOTAL),
-    }
-    values = aggregate(lines, [*LINE_KEYS, "customer_id"], value=F.sum("open_value"))
-    waiting = aggregate(join_splittable(values, held_lines, LINE_KEYS), ["transfer_no"], **figures)
-    return held.join(waiting, "transfer_no", "left").fillna(0, list(figures))
+    links = links.select("po_no", "order_number", "line_number").toDF("transfer_no", *LINE_KEYS)
+    waiting = waiting_totals(links.distinct().join(held, "transfer_no"), lines)
+    return held.join(waiting, "transfer_no", "left").fillna(0)
 
 
 def linked_order_groups(spark: SparkSession, data_dir: str) -> DataFrame:
