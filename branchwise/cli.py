@@ -74,8 +74,8 @@ def _pull(arguments: argparse.Namespace) -> None:
 
 
 def _list(arguments: argparse.Namespace) -> None:
-    for name, query in catalog.queries().items():
-        print(f"{name:30}{catalog.describe(query)}")
+    lines = (f"{name:30}{catalog.describe(query)}" for name, query in catalog.queries().items())
+    print("\n".join(lines))
 
 
 def _settings(arguments: argparse.Namespace) -> Settings:
