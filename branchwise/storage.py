@@ -24,6 +24,11 @@ class Folder:
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    @property
+    def uri(self) -> str:
+        """The absolute path with its file system, which means the same to every reader."""
+        return self._files.makeQualified(self._location).toString()
+
     def names(self) -> list[str]:
         """What the folder holds; nothing if it does not exist."""
         if not self._files.exists(self._location):
