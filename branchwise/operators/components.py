@@ -34,7 +34,7 @@ def assign_groups(rows: DataFrame, member: str, shared: Sequence[str]) -> DataFr
     # Linking each member to one anchor per shared value connects them without listing their pairs.
     anchors = aggregate(sharing, shared, anchor=F.min(member), members=F.count("*"))
     links = join_splittable(sharing, anchors.where(F.col("members") > 1), shared)
-    roots = _roots(links.select(F.col(member).alias("node"), F.col("anchor").alias("other")))
+    roots = component_roots(links.select(member, "anchor").toDF("node", "other"))
 
     members = rows.select(F.col(member).alias("node")).distinct()
     placed = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
@@ -46,8 +46,8 @@ def assign_groups(rows: DataFrame, member: str, shared: Sequence[str]) -> DataFr
     )
 
 
-def _roots(links: DataFrame) -> DataFrame:
-    """Each linked ``node`` with a ``root`` that its whole component shares."""
+def component_roots(links: DataFrame) -> DataFrame:
+    """Each ``node`` that is linked to an ``other``, with a ``root`` that its component shares."""
     levels: list[DataFrame] = []
     while not levels or not links.isEmpty():
         claims = _merge_within_tasks(links, seed=len(levels))
