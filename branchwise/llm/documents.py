@@ -44,5 +44,6 @@ def with_documents(decisions: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def kept_documents(verdicts: DataFrame, docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose verdict is ``kept``, with all their columns."""
-    return with_documents(verdicts.where("kept").select("key"), docs).select("document.*")
+    """One row of ``docs``, with all its columns, for each ``key`` whose verdict is ``kept``."""
+    kept = verdicts.where("kept").select("key").distinct()
+    return with_documents(kept, docs).select("document.*")

@@ -6,16 +6,26 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from branchwise.llm.digest_index import DigestIndex
-from branchwise.llm.documents import read_table
+from branchwise.llm.documents import in_fold, read_table
+from branchwise.llm.embedding_dedup import group_similar_vectors
+from branchwise.llm.jaccard_join import group_similar_documents
+from branchwise.llm.language_id import fit_languages
+from branchwise.llm.language_model import train_language_model
 from branchwise.llm.mixing import cycling_weights, mix_sources
 from branchwise.llm.packing import pack_documents
-from branchwise.llm.personal_data import KINDS, personal_data_spans
+from branchwise.llm.personal_data import KINDS, personal_data_spans, redactions
+from branchwise.llm.token_counts import TokenCounter
 from branchwise.storage import scratch_folder
 
 SOURCE_WEIGHTS = (5, 2, 1)
 END_OF_DOCUMENT = 1
 
 
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's group of near duplicates within its label, and whether it is kept."""
+    return group_similar_vectors(read_table(spark, data_dir, "embeddings"))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that a mix of the corpus's own size takes from each document."""
     mix = mix_sources(read_table(spark, data_dir), cycling_weights(SOURCE_WEIGHTS))
@@ -51,6 +61,52 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return verdicts.select("doc_id", "keep_id", "group_size", "kept", digest)
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability under a model that learned from six sevenths of the corpus."""
+    docs, held_out = read_table(spark, data_dir), in_fold(2, folds=7)
+    model = train_language_model(docs.where(~held_out))
+    return model.score(docs).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near duplicates by five-word shingles, and its number of links."""
+    return group_similar_documents(read_table(spark, data_dir)).drop("kept", "key")
+
+
+def redacted_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's tokens before and after its personal data is replaced by placeholders."""
+    counter = TokenCounter(spark)
+    indexed = read_table(spark, data_dir).select(
+        "doc_id",
+        "text",
+        counter.tree("text").alias("tree"),
+        redactions(personal_data_spans("text")).alias("edits"),
+    )
+    return indexed.withColumn("redacted", counter.edited("text", "tree", "edits")).select(
+        "doc_id",
+        counter.tokens("tree").alias("n_tokens"),
+        F.size("edits").cast("long").alias("n_edits"),
+        counter.tokens("redacted.tree").alias("n_tokens_redacted"),
+        F.col("redacted.reencoded").alias("reencoded_chars"),
+    )
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, by a classifier that learned from three quarters of the corpus."""
+    docs, held_out = read_table(spark, data_dir), in_fold(2, folds=4)
+    found = fit_languages(docs.where(~held_out)).identify("text")
+    identified = docs.select("doc_id", held_out.alias("held_out"), found.alias("found"))
+    return identified.select("doc_id", "held_out", "found.lang_pred", "found.score", "found.rejected")
+
+
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """The identifiers in each document: counts and a digest of the plain ones, and all spans."""
 
