@@ -24,8 +24,6 @@ from branchwise.storage import materialize
 
 # A family's history is padded with this many requests, shared out by customers' overall activity.
 PRIOR_REQUESTS = 50
-# More elections sharpen the families a little, at two joins each.
-ELECTIONS = 2
 PLACES_PER_TASK = 10_000
 
 
@@ -38,7 +36,7 @@ def request_history(lines: DataFrame) -> DataFrame:
     return materialize(history)
 
 
-def item_families(history: DataFrame) -> DataFrame:
+def item_families(history: DataFrame, elections: int = 2) -> DataFrame:
     """A ``family`` for each item, found by passing labels back and forth between the two sides.
 
     An item starts in the family of one of its customers, preferably one with narrow interests. Then
@@ -48,7 +46,7 @@ def item_families(history: DataFrame) -> DataFrame:
     draw = (F.pmod(F.xxhash64("customer_id"), F.lit(1 << 20)) + 1) * F.col("customer_pairs")
     founder = F.min(F.struct(draw, "customer_id"))["customer_id"]
     items = aggregate(history, ["item_id"], family=founder)
-    for _ in range(ELECTIONS):
+    for _ in range(elections):
         ballots = join_splittable(history, items, ["item_id"])
         customers = _elect(ballots, "customer_id", 1 / F.sqrt("item_pairs"))
         ballots = join_splittable(history, customers, ["customer_id"])
@@ -56,13 +54,15 @@ def item_families(history: DataFrame) -> DataFrame:
     return materialize(items)
 
 
-def suggest_buyers(history: DataFrame, offered: DataFrame, count: int) -> DataFrame:
+def suggest_buyers(
+    history: DataFrame, offered: DataFrame, count: int, elections: int = 2
+) -> DataFrame:
     """For each ``offered`` item in the history, the ``count`` best customers it is not paired with.
 
     An item with n customers finds its best others within the first n + ``count`` places of its
     family's ranking or of the overall one, so only those places are looked at and none is missed.
     """
-    families = item_families(history)
+    families = item_families(history, elections)
     sizes = aggregate(history, ["item_id"], item_pairs=F.count("*"))
     targets = offered.select("item_id").distinct().join(sizes, "item_id").join(families, "item_id")
     wanted = _places_up_to(_in_both_rankings(targets), F.col("item_pairs") + count)
@@ -76,14 +76,21 @@ def suggest_buyers(history: DataFrame, offered: DataFrame, count: int) -> DataFr
 
 
 def offer_buyer_suggestions(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS, count: int = 10
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULT_SETTINGS,
+    count: int = 10,
+    elections: int = 2,
 ) -> DataFrame:
-    """Likely new buyers for each non-stocked item at a sellable site, from past years' quotes."""
+    """Likely new buyers for each non-stocked item at a sellable site, from past years' quotes.
+
+    ``elections`` is how often customers and items choose their family anew. Each costs two joins.
+    """
     extracts = Extracts(spark, data_dir)
     past = read_quotes(extracts).where(F.col("order_date") < wall_clock(settings.training_cutoff))
     sites = extracts["address_book"].where("sellable").selectExpr("address_id AS location_id")
     offered = lookup(non_stocked(extracts["item_locations"]), sites, "location_id", "left_semi")
-    return suggest_buyers(request_history(past), offered, count)
+    return suggest_buyers(request_history(past), offered, count, elections)
 
 
 def _elect(ballots: DataFrame, key: str, weight: Column) -> DataFrame:

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from branchwise.functions.amounts import exact_sum, rounded_sum
 from branchwise.functions.dates import wall_clock
+from branchwise.models.convergence import ITERATION_LIMIT, warn_unless_settled
 from branchwise.operators.joins import join_splittable
 from branchwise.operators.summaries import aggregate, summarize
 from branchwise.plans.quotes.report import quote_outcome, read_branch_quotes, read_quotes
@@ -25,9 +26,9 @@ _PRIOR_QUOTES = 10
 
 
 def describe_quotes(lines: DataFrame) -> DataFrame:
-    """One row per dated quote: its ``outcome`` if decided, and what was known when it was made."""
+    """One row per quote: its ``outcome`` if decided, and what was known when it was made."""
     markup = F.try_divide(F.col("unit_price").cast("double"), "unit_cost")
-    quotes = aggregate(
+    return aggregate(
         lines,
         ["order_no"],
         quoted_at=F.min("order_date"),
@@ -38,18 +39,25 @@ def describe_quotes(lines: DataFrame) -> DataFrame:
         log_lines=F.log(F.count("*")),
         **{name: F.max(name).cast("string") for name in _CATEGORIES},
     )
-    return quotes.where(F.col("quoted_at").isNotNull())
 
 
-def predict_wins(past: DataFrame, current: DataFrame) -> DataFrame:
-    """``current`` with a ``win_probability`` from a logistic regression on the decided ``past``."""
+def predict_wins(
+    past: DataFrame, current: DataFrame, category_slots: int = 512, tolerance: float = 1e-4
+) -> DataFrame:
+    """``current`` with a ``win_probability`` from a logistic regression on the decided ``past``.
+
+    Locations and other categories are hashed to ``category_slots``, at most 4,000, and two that
+    meet in a slot share its weight. The fit ends once no weight moves by more than ``tolerance``.
+    """
     win_rate, usual_markup = past.agg(F.avg("outcome"), F.avg("markup")).first()
     if win_rate in (None, 0.0, 1.0):
         return current.withColumn("win_probability", F.lit(0.5 if win_rate is None else win_rate))
 
     surprise = F.col("outcome") - win_rate
     records = summarize(past, ["customer_id"], surprise=F.sum(surprise), decided=F.count("*"))
-    hasher = FeatureHasher(inputCols=list(_CATEGORIES), outputCol="categories", numFeatures=256)
+    hasher = FeatureHasher(
+        inputCols=list(_CATEGORIES), outputCol="categories", numFeatures=category_slots
+    )
     assembler = VectorAssembler(inputCols=[*_NUMBERS, "categories"], outputCol="features")
 
     def features(quotes: DataFrame, in_records: bool) -> DataFrame:
@@ -67,36 +75,39 @@ def predict_wins(past: DataFrame, current: DataFrame) -> DataFrame:
         labelCol="outcome",
         predictionCol="win_probability",
         regParam=0.001,
-        tol=0.05,
+        tol=tolerance,
+        maxIter=ITERATION_LIMIT,
     )
     model = learner.fit(materialize(features(past, in_records=True).select("outcome", "features")))
+    warn_unless_settled("quote win model", model.summary.numIterations)
     scored = model.transform(features(current, in_records=False))
     return scored.select(*current.columns, "win_probability")
 
 
-def score_current_quotes(lines: DataFrame, settings: Settings) -> DataFrame:
-    """The quotes from the training cutoff on, scored by what happened to those before it."""
+def score_quotes(lines: DataFrame, wanted: Column, settings: Settings) -> DataFrame:
+    """The ``wanted`` quotes, scored by what happened to those before the training cutoff."""
     quotes = materialize(describe_quotes(lines))
     is_past = F.col("quoted_at") < wall_clock(settings.training_cutoff)
     past = quotes.where(is_past & F.col("outcome").isNotNull())
-    return predict_wins(past, quotes.where(~is_past))
+    return predict_wins(past, quotes.where(wanted))
 
 
 def quote_win_model(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """This year's quotes with their chance of being won, next to the outcome where it is known."""
-    scored = score_current_quotes(read_quotes(Extracts(spark, data_dir)), settings)
+    is_recent = F.col("quoted_at") >= wall_clock(settings.training_cutoff)
+    scored = score_quotes(read_quotes(Extracts(spark, data_dir)), is_recent, settings)
     return scored.select("order_no", "outcome", "win_probability")
 
 
 def weighted_quote_backlog(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
-    """Each branch's undecided quotes of this year, and how much of their value it can expect."""
+    """Each branch's undecided quotes, of any date or none, and how much of them it can expect."""
     extracts = Extracts(spark, data_dir)
-    scored = score_current_quotes(read_quotes(extracts), settings)
-    chances = scored.where(F.col("outcome").isNull()).select("order_no", "win_probability")
+    scored = score_quotes(read_quotes(extracts), F.col("outcome").isNull(), settings)
+    chances = scored.select("order_no", "win_probability")
     values = aggregate(
         read_branch_quotes(extracts), ["branch_code", "order_no"], value=exact_sum("open_value")
     )

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from branchwise.functions.aging import calendar_age
 from branchwise.functions.amounts import exact_sum
+from branchwise.models.convergence import ITERATION_LIMIT, warn_unless_settled
 from branchwise.operators.summaries import summarize
 from branchwise.parallel import side_by_side
 from branchwise.plans.quotes.report import read_quotes
@@ -21,8 +22,11 @@ _TRAITS = ("quote_count", "quoted_value", "days_since_quote")
 _ATTEMPTS = 3
 
 
-def assign_segments(customers: DataFrame, segments: int) -> DataFrame:
-    """Add a k-means ``segment`` over the logarithms of the traits, each scaled to unit variance."""
+def assign_segments(customers: DataFrame, segments: int, tolerance: float = 0.01) -> DataFrame:
+    """Add a k-means ``segment`` over the logarithms of the traits, each scaled to unit variance.
+
+    The fit ends once no centre moves by more than ``tolerance`` standard deviations.
+    """
     traits = [F.log1p(F.greatest(name, F.lit(0))) for name in _TRAITS]
     spreads = customers.agg(*(F.stddev_pop(trait) for trait in traits)).first()
     if not any(spreads):
@@ -32,11 +36,12 @@ def assign_segments(customers: DataFrame, segments: int) -> DataFrame:
     points = customers.withColumn("features", point)
 
     def fit(seed: int) -> KMeansModel:
-        learner = KMeans(k=segments, predictionCol="segment", seed=seed, maxIter=50, tol=0.01)
-        return learner.fit(points)
+        learner = KMeans(k=segments, predictionCol="segment", seed=seed, tol=tolerance)
+        return learner.setMaxIter(ITERATION_LIMIT).fit(points)
 
     models = side_by_side(customers.sparkSession, fit, range(_ATTEMPTS))
     tightest = min(models, key=lambda model: model.summary.trainingCost)
+    warn_unless_settled("customer segmentation", tightest.summary.numIter)
     return tightest.transform(points).drop("features")
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from branchwise.functions.dates import wall_clock
+from branchwise.models.convergence import ITERATION_LIMIT, warn_unless_settled
 from branchwise.operators.summaries import aggregate
 from branchwise.plans.transfers.transit import LANE, shipments
 from branchwise.settings import DEFAULT_SETTINGS, Settings
@@ -19,12 +20,13 @@ _FACTORS = ("road", "origin", "destination", "carrier", "weekday")
 _PRIOR_SHIPMENTS = 0.7
 
 
-def predict_transit(past: DataFrame, current: DataFrame) -> DataFrame:
+def predict_transit(past: DataFrame, current: DataFrame, tolerance: float = 1e-3) -> DataFrame:
     """``current`` with ``predicted_hours``, learned from the ``hours`` of the ``past`` shipments.
 
     The road, its two ends, the carrier and the weekday each stretch or shorten the time by a
     factor, which makes this a ridge regression on the logarithm. Something never seen before gets
     a factor of one. Like shipments are averaged first, so the iterations do not touch the history.
+    They end once the error falls by less than the share ``tolerance``.
     """
     cells = materialize(
         aggregate(
@@ -41,10 +43,11 @@ def predict_transit(past: DataFrame, current: DataFrame) -> DataFrame:
         regParam=_PRIOR_SHIPMENTS / count,
         standardization=False,
         solver="l-bfgs",
-        maxIter=30,
-        tol=1e-3,
+        maxIter=ITERATION_LIMIT,
+        tol=tolerance,
     )
     model = learner.fit(hasher.transform(cells))
+    warn_unless_settled("transit time model", model.summary.totalIterations)
     scored = model.transform(hasher.transform(_with_factors(current)))
     within_experience = F.least(F.greatest("prediction", F.lit(lowest)), F.lit(highest))
     return scored.select(*current.columns, F.expm1(within_experience).alias("predicted_hours"))

@@ -8,7 +8,7 @@ from datetime import datetime
 import numpy as np
 import pytest
 
-from branchwise.models import buyers
+from branchwise.models import buyers, convergence, transit_times
 from branchwise.models.quote_wins import quote_win_model, weighted_quote_backlog
 from branchwise.models.segments import customer_segments
 from branchwise.models.transit_times import transit_time_model
@@ -61,20 +61,34 @@ def test_the_weighted_backlog_counts_undecided_quotes_by_their_chance(spark, ext
     won = [{"order_no": 1, "order_date": before, "completed": "Y"}]
     lost = [{"order_no": n, "order_date": before, "cancel_flag": "Y"} for n in (2, 3, 4)]
     undecided = [{"order_no": 5, "open_value": 300}, {"order_no": 6, "open_value": 100}]
+    undecided += [
+        {"order_no": number, "order_date": quoted, "open_value": 200}
+        for number, quoted in ((9, before), (10, None))
+    ]
     ignored = [{"order_no": 7, "completed": "Y"}, {"order_no": 8, "location_id": None}]
     # Alike in every feature, the quotes can only be given the past win rate of one in four.
     lines = [{**line, "customer_id": None} for line in won + lost + undecided + ignored]
     found = weighted_quote_backlog(spark, extracts(quote_lines=lines))
-    assert rows_of(found) == [("BRL", 2, 400, 100)]
+    assert rows_of(found) == [("BRL", 4, 800, 200)]
+
+
+def test_a_fit_that_runs_into_the_safety_limit_says_so(spark, odd_dir, monkeypatch, caplog):
+    for module in (convergence, transit_times):
+        monkeypatch.setattr(module, "ITERATION_LIMIT", 1)
+    transit_time_model(spark, odd_dir)
+    assert "the transit time model had not settled after 1 iterations" in caplog.messages
 
 
-def test_transit_predictions_beat_the_usual_time_on_later_shipments(spark, large_sample_dir):
+def test_transit_predictions_beat_the_usual_time_on_later_shipments(
+    spark, large_sample_dir, caplog
+):
     ((usual,),) = sql_rows(
         f"SELECT median(actual_hours) FROM ({SHIPMENTS.format('<')})", large_sample_dir
     )
     received = transit_time_model(spark, large_sample_dir).dropna(subset="actual_hours").toPandas()
     error = (received.predicted_hours - received.actual_hours).abs().mean()
     assert error < 0.7 * (usual - received.actual_hours).abs().mean()
+    assert "not settled" not in caplog.text
 
 
 @pytest.mark.parametrize("folder", ["sample_dir", "large_sample_dir"])
