@@ -7,8 +7,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_CROSSTAB_VALUES = 1000
-
 
 def named(columns: Mapping[str, Column]) -> list[Column]:
     """Each column under its name in the mapping."""
@@ -34,10 +32,11 @@ def crosstab(
     """Spread the ``values`` of ``across`` into ``<measure>_<value>`` columns; empty cells are 0.
 
     Columns are ordered by measure and then by value. Without ``values``, an extra pass over that
-    column finds them.
+    column finds them, so it should be one with a bounded range, such as a calendar year.
     """
     if values is None:
-        values = _values_present(rows.where(F.col(index).isNotNull()), across)
+        present = rows.dropna(subset=[index, across]).select(across).distinct()
+        values = sorted(value for (value,) in present.collect())
     cells = summarize(rows.where(F.col(across).isin(list(values))), [index, across], **measures)
     spread = {
         f"{name}_{value}": F.sum(F.when(F.col(across) == value, F.col(name)).otherwise(0))
@@ -45,10 +44,3 @@ def crosstab(
         for value in values
     }
     return aggregate(cells, [index], **spread) if spread else cells.select(index)
-
-
-def _values_present(rows: DataFrame, column: str) -> list:
-    found = rows.select(column).dropna().distinct().take(MAX_CROSSTAB_VALUES + 1)
-    if len(found) > MAX_CROSSTAB_VALUES:
-        raise ValueError(f"{column} has over {MAX_CROSSTAB_VALUES} values; list the ones to show")
-    return sorted(row[column] for row in found)

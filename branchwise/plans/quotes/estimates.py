@@ -18,8 +18,10 @@ ALL_YEARS = 0
 _COUNTED = {"quotes": "order_no", "customers": "customer_id", "items": "item_id"}
 # 2^14 registers give a standard error of 0.8%.
 _REGISTER_BITS = 14
-# With this many counters an item's count is off by less than 0.04% of all rows.
-_TRACKED_ITEMS = 10_000
+# An item's count is off by at most this many times the rows per counter.
+_COUNTER_ERROR = 3.5
+# The most counters that Spark allows a sketch.
+_MOST_COUNTERS = 1_000_000
 
 
 def sketch_quote_counts(detail: DataFrame) -> DataFrame:
@@ -60,15 +62,23 @@ def approx_quote_counts(
 def approx_frequent_items(
     spark: SparkSession, data_dir: str, min_share: float = 0.0035
 ) -> DataFrame:
-    """Items estimated to be on at least ``min_share`` of all quote lines."""
+    """Items estimated to be on at least ``min_share`` of all quote lines.
+
+    The sketch is sized to err by a tenth of that share. A share so small that even the largest
+    sketch could err by half of it is refused.
+    """
+    smallest_share = 2 * _COUNTER_ERROR / _MOST_COUNTERS
+    if not smallest_share <= min_share <= 1:
+        raise ValueError(f"min_share must be from {smallest_share} to 1; count rarer items exactly")
+    tracked = min(math.ceil(10 * _COUNTER_ERROR / min_share), _MOST_COUNTERS)
     lines = read_quotes(Extracts(spark, data_dir)).where(F.col("item_id").isNotNull())
     counters = Sketch(
-        build=F.expr(f"approx_top_k_accumulate(item_id, {_TRACKED_ITEMS})"),
-        merge=lambda column: F.expr(f"approx_top_k_combine({column}, {_TRACKED_ITEMS})"),
+        build=F.expr(f"approx_top_k_accumulate(item_id, {tracked})"),
+        merge=lambda column: F.expr(f"approx_top_k_combine({column}, {tracked})"),
     )
     # A constant key, because an empty extract then has no group and no empty sketch to read.
     sketched = sketch_groups(lines.withColumn("whole", F.lit(True)), ["whole"], items=counters)
-    room = min(2 * math.ceil(1 / min_share), _TRACKED_ITEMS)
+    room = min(2 * math.ceil(1 / min_share), tracked)
     top = sketched.selectExpr(
         f"inline(approx_top_k_estimate(items, {room})) AS (item_id, approx_rows)",
         "row_count AS total_rows",

@@ -15,6 +15,7 @@ from branchwise.plans.quotes.estimates import (
     roll_up_quote_counts,
 )
 from branchwise.sources.reports import open_report
+from tests.builders import as_table
 from tests.compare import rows_of, sql_rows
 
 
@@ -78,3 +79,11 @@ def test_a_quantile_keeps_digits_that_a_double_would_lose(spark, extracts):
     amount = Decimal("99999999999999.9999")
     folder = extracts(quote_lines=[{"open_value": amount}])
     assert approx_backlog_quantiles(spark, folder).first().p50 == amount
+
+
+def test_a_small_share_is_served_or_refused(spark, extracts):
+    lines = as_table("quote_lines", [{}]).take([0] * 30_000).drop("item_id")
+    folder = extracts(quote_lines=lines.append_column("item_id", [list(map(str, range(30_000)))]))
+    assert approx_frequent_items(spark, folder, min_share=0.00001).count() == 30_000
+    with pytest.raises(ValueError, match="min_share must be"):
+        approx_frequent_items(spark, folder, min_share=0.000001)
