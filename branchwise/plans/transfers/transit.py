@@ -43,11 +43,11 @@ def transit_times(transfers: DataFrame, keys: Sequence[str]) -> DataFrame:
     return distribution(timed, keys, "hours", few_values=True)
 
 
-def lane_times(transfers: DataFrame) -> DataFrame:
-    """Per lane and carrier, the received transfers and their usual and worst times."""
+def lane_times(transfers: DataFrame, keys: Sequence[str] = CARRIER_LANE) -> DataFrame:
+    """Per lane and carrier, or other ``keys``, the received transfers and their times."""
     return aggregate(
-        transit_times(transfers, CARRIER_LANE),
-        CARRIER_LANE,
+        transit_times(transfers, keys),
+        keys,
         transfer_count=F.sum("rows_at"),
         median_hours=quantile("hours", MEDIAN),
         p90_hours=quantile("hours", Fraction(9, 10)),
@@ -62,20 +62,30 @@ def transfer_lane_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_transfers(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS, min_history: int = 5
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
-    """Unreceived transfers on the road for longer than nine in ten took with that lane and carrier.
+    """Unreceived transfers that have been on the road for longer than nine in ten like them took.
 
     Unlike the fixed age of the weekly report, this spares slow lanes and catches fast ones early.
-    A lane and carrier need ``min_history`` received transfers to set a standard.
+    Every transfer is held to the closest ``standard`` that has any history: its ``carrier`` on that
+    lane, the ``lane``, or all transfers ``overall``. ``history_count`` says how much that rests on.
     """
-    transfers = Extracts(spark, data_dir)["transfers"]
+    transfers = Extracts(spark, data_dir)["transfers"].withColumn("overall", F.lit(True))
     underway = shipments(unfinished(transfers)).where(F.col("received_date").isNull())
-    standards = lane_times(transfers).where(F.col("transfer_count") >= min_history)
+    standards = {"carrier": CARRIER_LANE, "lane": LANE, "overall": ("overall",)}
+    for name, keys in standards.items():
+        history = F.col("transfer_count").alias("history_count")
+        figures = F.struct("median_hours", "p90_hours", F.lit(name).alias("standard"), history)
+        times = lane_times(transfers, keys).select(*keys, figures.alias(f"by_{name}"))
+        if name == "overall":
+            underway = underway.withColumn("by_overall", times.select("by_overall").scalar())
+        else:
+            underway = join_splittable(underway, times, keys, "left")
     hours = elapsed_hours(F.col("shipping_date"), wall_clock(settings.as_of))
-    late = join_splittable(underway, standards, CARRIER_LANE).where(hours > F.col("p90_hours"))
-    return late.select(
-        "transfer_no", *CARRIER_LANE, hours.alias("hours_underway"), "median_hours", "p90_hours"
+    return (
+        underway.withColumn("closest", F.coalesce(*(f"by_{name}" for name in standards)))
+        .select("transfer_no", *CARRIER_LANE, hours.alias("hours_underway"), "closest.*")
+        .where(F.col("hours_underway") > F.col("p90_hours"))
     )
 
 
