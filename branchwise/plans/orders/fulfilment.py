@@ -15,7 +15,6 @@ from branchwise.operators.summaries import aggregate, summarize
 from branchwise.operators.windows import Groups, running_sum
 from branchwise.plans.orders.report import read_orders
 from branchwise.plans.quotes.report import read_quotes
-from branchwise.plans.stock.costs import available_quantity
 from branchwise.plans.stock.interchange import with_relatives
 from branchwise.sources.extracts import Extracts
 
@@ -82,24 +81,35 @@ def order_stock_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
     return allocate(read_orders(extracts), extracts["item_locations"])
 
 
+def left_over(orders: DataFrame, stock: DataFrame) -> DataFrame:
+    """The ``qty_left`` on each shelf that still holds something after :func:`allocate`."""
+    supply = stock.where(F.col("qty_on_hand") > 0).select("item_id", "location_id", "qty_on_hand")
+    demand = orders.where(F.col("qty_open") > 0).select(*_SHELF, -F.col("qty_open"))
+    moves = supply.union(demand).toDF(*_SHELF, "qty")
+    return summarize(moves, _SHELF, qty_left=F.sum("qty")).where(F.col("qty_left") > 0)
+
+
 def order_substitutes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each order left short, the interchangeable item its location can spare most of."""
+    """For each order left short, the interchangeable item its location can spare most of.
+
+    Only what remains once all open orders for an item are served can be spared. The suggestion
+    reserves nothing, so several short orders may be pointed to the same stock.
+    """
     extracts = Extracts(spark, data_dir)
-    stock = with_relatives(*extracts.read("item_locations", "item_suppliers"))
-    spare = aggregate(
-        stock.where(available_quantity() > 0),
-        ["group_id", "location_id", "item_id"],
-        qty=F.sum(available_quantity()).cast(TOTAL),
-    ).toDF("group_id", "source_loc_id", "substitute_id", "substitute_qty")
-
-    # An item cannot stand in for itself, so its best substitute is one of its group's best two.
+    orders, stock = read_orders(extracts), extracts["item_locations"]
+    members = with_relatives(stock, extracts["item_suppliers"])
+    members = members.select("item_id", "group_id").distinct()
+    spare = join_splittable(left_over(orders, stock), members, ["item_id"]).selectExpr(
+        "group_id", "source_loc_id", "item_id AS substitute_id", "qty_left AS substitute_qty"
+    )
+
+    # A short item has nothing left, so it is never its own group's best.
     most_first = [F.desc("substitute_qty"), "substitute_id"]
-    leaders = top_per_group(spare, ["group_id", "source_loc_id"], most_first, 2, "place")
-    members = stock.select("item_id", "group_id").distinct()
-    options = join_splittable(members, leaders, ["group_id"]).where("substitute_id <> item_id")
+    leaders = top_per_group(spare, ["group_id", "source_loc_id"], most_first, 1, "place")
+    options = join_splittable(members, leaders, ["group_id"])
     best = top_per_group(options, _SHELF, most_first, 1, "choice")
 
-    short = allocate(read_orders(extracts), extracts["item_locations"]).where("qty_short > 0")
+    short = allocate(orders, stock).where("qty_short > 0")
     return join_splittable(short, best, _SHELF).select(
         "order_no", *_SHELF, "qty_short", "substitute_id", "substitute_qty"
     )

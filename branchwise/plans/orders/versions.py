@@ -7,9 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from branchwise.functions.amounts import exact_sum
+from branchwise.functions.amounts import TOTAL, exact_sum
 from branchwise.functions.dates import report_day_on_or_before
-from branchwise.operators.summaries import aggregate, summarize
+from branchwise.operators.summaries import aggregate
 from branchwise.operators.windows import Groups, next_value, previous_value, row_position
 from branchwise.sources.extracts import Extracts
 
@@ -41,23 +41,31 @@ def current_versions(lines: DataFrame, keys: Sequence[str] = LINE_KEYS) -> DataF
     )
 
 
-def is_open() -> Column:
+def is_open(quantity: str = "qty_open") -> Column:
     """Whether a version leaves its line open. Only a quantity of exactly 0 closes it."""
-    return ~F.col("qty_open").eqNullSafe(0)
+    return ~F.col(quantity).eqNullSafe(0)
 
 
-def order_line_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each line's successive states, valid from one edit up to the next that changed anything."""
-    lines = Extracts(spark, data_dir)["open_order_lines"]
-    dated = lines.where(F.col("date_last_modified").isNotNull())
-    edits = current_versions(dated, [*LINE_KEYS, "date_last_modified"]).select(
+def line_changes(lines: DataFrame, per_line: Groups) -> DataFrame:
+    """The edits that changed a line, with its ``state`` from ``valid_from`` on and that ``before``.
+
+    An undated version is the oldest.
+    """
+    edits = current_versions(lines, [*LINE_KEYS, "date_last_modified"]).select(
         *LINE_KEYS,
         F.col("date_last_modified").alias("valid_from"),
         F.struct("qty_open", "open_value").alias("state"),
     )
-    per_line = Groups(dated, LINE_KEYS)
     compared = per_line.over(edits, ["valid_from"], before=previous_value("state"))
-    changes = compared.where(~F.equal_null("state", "before")).drop("before")
+    return compared.where(~F.equal_null("state", "before"))
+
+
+def order_line_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each line's successive states, valid from one edit up to the next that changed anything."""
+    lines = Extracts(spark, data_dir)["open_order_lines"]
+    dated = lines.where(F.col("date_last_modified").isNotNull())
+    per_line = Groups(dated, LINE_KEYS)
+    changes = line_changes(dated, per_line).drop("before")
     periods = per_line.over(
         changes, ["valid_from"], version_no=row_position(), valid_to=next_value("valid_from")
     )
@@ -67,18 +75,28 @@ def order_line_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weekly_backlog_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per report week, the lines that were new, edited and closed, and the net change in value."""
-    states = order_line_history(spark, data_dir)
-    value = F.when(is_open(), F.col("open_value"))
-    kind = F.when(~is_open(), "closed").when(F.col("version_no") == 1, "new").otherwise("edited")
-    # A state adds its value when it begins and takes it away when it ends.
-    begin_and_end = F.stack(F.lit(2), "valid_from", kind, value, "valid_to", F.lit(None), -value)
-    moves = states.select(begin_and_end.alias("at", "kind", "change"))
-    return summarize(
-        moves.withColumn("week_start", report_day_on_or_before(F.col("at").cast("date"))),
+    """Per report week, the lines that were new, edited and closed, and the net change in value.
+
+    A line counts at most once a week under each heading. Correcting a closed line is none of the
+    three. Undated versions come under a null week, so the changes add up to today's backlog.
+    """
+    lines = Extracts(spark, data_dir)["open_order_lines"]
+    changes = line_changes(lines, Groups(lines, LINE_KEYS))
+    stays_open, was_open = is_open("state.qty_open"), is_open("before.qty_open")
+    is_first = F.col("before").isNull()
+    week = report_day_on_or_before(F.col("valid_from").cast("date")).alias("week_start")
+    per_line_and_week = aggregate(
+        changes,
+        [*LINE_KEYS, week],
+        new=F.bool_or(stays_open & is_first),
+        edited=F.bool_or(stays_open & ~is_first),
+        closed=F.bool_or(was_open & ~stays_open),
+        added=exact_sum(F.when(stays_open, F.col("state.open_value"))),
+        removed=exact_sum(F.when(was_open, F.col("before.open_value"))),
+    )
+    return aggregate(
+        per_line_and_week,
         ["week_start"],
-        new_lines=F.count_if(F.col("kind") == "new"),
-        edited_lines=F.count_if(F.col("kind") == "edited"),
-        closed_lines=F.count_if(F.col("kind") == "closed"),
-        value_change=exact_sum("change"),
+        **{f"{kind}_lines": F.count_if(kind) for kind in ("new", "edited", "closed")},
+        value_change=F.sum(F.col("added") - F.col("removed")).cast(TOTAL),
     )

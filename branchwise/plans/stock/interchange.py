@@ -7,7 +7,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from branchwise.functions.amounts import TOTAL
+from branchwise.functions.amounts import TOTAL, exact_sum
 from branchwise.operators.components import assign_groups
 from branchwise.operators.summaries import aggregate
 from branchwise.plans.stock.costs import available_quantity
@@ -32,11 +32,16 @@ def interchangeable_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pooled_stock(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stock of each group of two or more interchangeable items, counted as that of one item."""
-    stock = with_relatives(*Extracts(spark, data_dir).read("item_locations", "item_suppliers"))
+    """The stock of each group of two or more interchangeable items, counted as that of one item.
+
+    What is promised beyond the stock in one place counts against the rest, so a total may be
+    negative. A group without any stock has 0.
+    """
+    stock, listings = Extracts(spark, data_dir).read("item_locations", "item_suppliers")
+    items = aggregate(stock, ["inv_mast_uid"], qty=F.sum(available_quantity()))
     return aggregate(
-        stock.where(available_quantity() > 0),
+        item_groups(listings).where(F.col("group_size") > 1).join(items, "inv_mast_uid", "left"),
         ["group_id", "group_size"],
-        items_available=F.count_distinct("inv_mast_uid"),
-        qty_available=F.sum(available_quantity()).cast(TOTAL),
+        items_available=F.count_if(F.col("qty") > 0),
+        qty_available=exact_sum("qty").cast(TOTAL),
     )
