@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from branchwise.operators.hot_keys import hot_key_test, shuffle_tasks
 
 SMALL_TABLE_BYTES = 16 * 1024 * 1024
+BLOCK_ROWS = 256
 
 _SALT = "_salt"
 
@@ -73,6 +74,28 @@ def join_all_matches(rows: DataFrame, matches: DataFrame, keys: Sequence[str]) -
     return matched.unionByName(unmatched, allowMissingColumns=True)
 
 
+def join_in_blocks(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join for keys that may be frequent on both sides. Null keys match nothing.
+
+    Such a key has few bytes going in and very many coming out, which adaptive execution cannot see.
+    So a key's ``rows``, which should be distinct, are dealt to blocks, and each block meets a copy
+    of the key's ``other`` rows in a task of its own.
+    """
+    rows, other = rows.dropna(subset=list(keys)), other.dropna(subset=list(keys))
+    counts = rows.groupBy(*keys).agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("_blocks"))
+    crowded = counts.where(F.col("_blocks") > 1)
+    blocks = F.coalesce("_blocks", F.lit(1))
+    one_block = F.pmod(F.xxhash64(*rows.columns), blocks)
+    every_block = F.explode(F.sequence(F.lit(0), blocks - 1))
+    left, right = (
+        _join_null_safe(side, crowded, keys, "left")
+        .select(*side.columns, block.alias("_block"))
+        .repartition(shuffle_tasks(rows), *keys, "_block")
+        for side, block in ((rows, one_block), (other, every_block))
+    )
+    return left.join(right.hint("merge"), [*keys, "_block"]).drop("_block")
+
+
 def _salts(rows: DataFrame) -> list[str]:
     return [column for column in rows.columns if column.startswith(_SALT)]
 

@@ -5,22 +5,27 @@ others reappear in the longer text, moved by the characters gained or lost befor
 joined on what is left of them after cutting out each choice of two segments, and the edit distance
 is computed only for those that agree. Any number of segments finds every pair; more of them cost
 more choices but leave fewer false candidates, so their number grows with the size of the block.
+
+Texts that differ only in one short stretch all leave the same remainder, however they are cut.
+Such a crowd is joined on what is left after deleting any two characters, which is as exact.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from branchwise.operators.hot_keys import shuffle_tasks
-from branchwise.operators.joins import join_splittable
+from branchwise.operators.joins import join_in_blocks, join_splittable, lookup
 from branchwise.operators.summaries import aggregate
+from branchwise.storage import materialize
 
 MAX_EDITS = 2
 # A block gets one more segment each time its number of texts grows by this factor.
 TEXTS_PER_SEGMENT = 8.0
+# A crowd has more texts than this, and than make comparing them as dear as listing their deletions.
+CROWD = 32
+DELETIONS_PER_COMPARISON = 16.0
 
 # Characters that the longer text can gain in the first and in the second spoiled segment.
 _GAINS = ((0, 0), (1, -1), (-1, 1), (1, 0), (0, 1), (1, 1), (2, 0), (0, 2))
@@ -32,29 +37,83 @@ def similar_texts(rows: DataFrame, block: str, text: str) -> DataFrame:
     Each distinct text also pairs with itself. An edit inserts, deletes or replaces one code point.
     """
     texts = rows.select(block, F.col(text).alias("text")).dropna().distinct()
+    # Tied to a count, the distance is measured once per pair and not each time it is proposed.
+    distance = F.when(F.count("*") > 0, F.levenshtein("text_a", "text_b", MAX_EDITS))
+    proposed = candidate_pairs(texts, block)
+    measured = aggregate(proposed, proposed.columns, distance=distance)
+    itself = texts.select(block, "text", "text", F.lit(0))
+    return measured.where(F.col("distance") > 0).union(itself)
+
+
+def candidate_pairs(texts: DataFrame, block: str) -> DataFrame:
+    """Pairs ``text_a`` < ``text_b``, some repeated, that include all which are similar."""
+    signed = materialize(_segment_signatures(texts, block))
+    deletions = F.pow(F.min(F.length("text")), 2) / 2
+    groups = aggregate(
+        signed,
+        ["signature"],
+        is_useful=F.bool_or("is_shorter") & (F.min(F.xxhash64("text")) < F.max(F.xxhash64("text"))),
+        is_crowd=F.count_if("is_shorter") > CROWD + deletions / DELETIONS_PER_COMPARISON,
+    )
+    shared = materialize(join_splittable(signed, groups.where("is_useful"), ["signature"]))
+    few = shared.where(~F.col("is_crowd"))
+    pairs = _pair_up(few.where("is_shorter"), few, block)
+
+    crowds = shared.where("is_crowd").select(block, "text").distinct()
+    if crowds.isEmpty():
+        return pairs
+    variants = _shared_deletions(crowds, block)
+    return pairs.union(_pair_up(variants, variants, block))
+
+
+def _pair_up(texts: DataFrame, others: DataFrame, block: str) -> DataFrame:
+    keys = ["signature", block]
+    others = others.select(*keys, F.col("text").alias("other"))
+    pairs = join_in_blocks(texts.select(*keys, "text"), others, keys).where("text != other")
+    return pairs.select(
+        block, F.least("text", "other").alias("text_a"), F.greatest("text", "other").alias("text_b")
+    )
+
+
+def _segment_signatures(texts: DataFrame, block: str) -> DataFrame:
     sizes = aggregate(texts, [block], size=F.count("*")).where(F.col("size") > 1)
     segments = F.greatest(F.ceil(F.log(TEXTS_PER_SEGMENT, "size")).cast("int"), F.lit(MAX_EDITS))
     choices = (
         join_splittable(texts, sizes.select(block, segments.alias("segments")), [block])
-        .repartition(shuffle_tasks(rows), block, "text")
+        .repartition(shuffle_tasks(texts), block, "text")
         .withColumn("second", F.explode(F.sequence(F.lit(1), F.col("segments") - 1)))
         .withColumn("first", F.explode(F.sequence(F.lit(0), F.col("second") - 1)))
     )
-    shorter = _remainders(choices, block, _GAINS[:1]).withColumnRenamed("text", "shorter")
-    longer = _remainders(choices, block, _GAINS).withColumnRenamed("text", "longer")
-    measured = shorter.join(longer, ["remainder", block]).select(
-        block,
-        F.least("shorter", "longer").alias("text_a"),
-        F.greatest("shorter", "longer").alias("text_b"),
-        F.levenshtein("shorter", "longer", MAX_EDITS).alias("distance"),
+    return _remainders(choices, block)
+
+
+def _shared_deletions(texts: DataFrame, block: str) -> DataFrame:
+    """A ``signature`` for each result of up to two deletions that several texts can reach."""
+
+    def without(text: Column, place: Column) -> Column:
+        return F.concat(F.left(text, place - 1), F.substr(text, place + 1))
+
+    # Deleting at place 0 deletes nothing.
+    variants = (
+        texts.repartition(shuffle_tasks(texts), block, "text")
+        .withColumn("second", F.explode(F.sequence(F.lit(0), F.length("text"))))
+        .withColumn("shortened", without(F.col("text"), F.col("second")))
+        .withColumn("owner", F.xxhash64("text"))
+        .withColumn("first", F.explode(F.expr("sequence(0, greatest(second - 1, 0))")))
+        .withColumn("signature", F.xxhash64(block, without(F.col("shortened"), F.col("first"))))
     )
-    itself = texts.select(block, "text", "text", F.lit(0))
-    return measured.where(F.col("distance") > 0).distinct().union(itself)
+    owners = aggregate(variants, ["signature"], several=F.min("owner") < F.max("owner"))
+    common = materialize(owners.where("several").select("signature"))
+    wanted = lookup(variants.select(block, "text", "signature"), common, "signature", "left_semi")
+    return materialize(wanted.distinct())
+
 
+def _remainders(choices: DataFrame, block: str) -> DataFrame:
+    """Per gain, a ``signature`` of a text without its segments ``first`` and ``second``.
 
-def _remainders(choices: DataFrame, block: str, gains: Sequence[tuple[int, int]]) -> DataFrame:
-    """A hash of what is left of a text without segments ``first`` and ``second``, per gain."""
-    shifts = ", ".join(f"struct({early}, {early + late})" for early, late in gains)
+    Without any gain the text plays the part of the shorter one.
+    """
+    shifts = ", ".join(f"struct({early}, {early + late})" for early, late in _GAINS)
     cut = choices.selectExpr("*", f"inline(array({shifts})) AS (shift, gain)")
     first, second, shift, gain = (F.col(name) for name in ("first", "second", "shift", "gain"))
     length = F.length("text") - gain
@@ -66,6 +125,7 @@ def _remainders(choices: DataFrame, block: str, gains: Sequence[tuple[int, int]]
         return F.col("text").substr(begin + moved + 1, end - begin)
 
     remainder = F.xxhash64(
+        block,
         length,
         first,
         second,
@@ -73,4 +133,5 @@ def _remainders(choices: DataFrame, block: str, gains: Sequence[tuple[int, int]]
         between(start(first + 1), start(second), shift),
         between(start(second + 1), length, gain),
     )
-    return cut.select(block, "text", remainder.alias("remainder"))
+    is_shorter = ((shift == 0) & (gain == 0)).alias("is_shorter")
+    return cut.select(block, "text", remainder.alias("signature"), is_shorter)

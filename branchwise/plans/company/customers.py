@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from branchwise.functions.amounts import TOTAL, exact_sum
 from branchwise.functions.flags import is_set
+from branchwise.operators.joins import join_in_blocks
 from branchwise.operators.similar_text import similar_texts
 from branchwise.operators.stacking import stack
 from branchwise.operators.summaries import aggregate, summarize
@@ -61,7 +62,7 @@ def duplicate_customer_accounts(spark: SparkSession, data_dir: str) -> DataFrame
     pairs = similar_texts(accounts, "ship2_zip", "name")
     for side in "ab":
         holders = accounts.toDF("ship2_zip", f"text_{side}", f"holder_{side}")
-        pairs = pairs.join(holders, ["ship2_zip", f"text_{side}"])
+        pairs = join_in_blocks(holders, pairs, ["ship2_zip", f"text_{side}"])
     return aggregate(
         pairs.where(F.col("holder_a") != F.col("holder_b")),
         [

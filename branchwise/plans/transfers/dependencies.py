@@ -7,39 +7,48 @@ from pyspark.sql import functions as F
 
 from branchwise.functions.amounts import TOTAL
 from branchwise.operators.components import assign_groups
-from branchwise.operators.joins import join_splittable
+from branchwise.operators.joins import join_in_blocks, join_splittable
 from branchwise.operators.summaries import aggregate
 from branchwise.plans.orders.versions import LINE_KEYS
 from branchwise.plans.transfers.report import highest_linked_orders, stuck, unfinished
 from branchwise.settings import DEFAULT_SETTINGS, Settings
 from branchwise.sources.extracts import Extracts
+from branchwise.storage import materialize
 
 
 def waiting_totals(links: DataFrame, lines: DataFrame) -> DataFrame:
     """Per ``transfer_no``, the orders, customers and value behind its distinct ``links``.
 
-    Customers travel as bits, 64 ids to a word, so that a line which comes under many customers and
-    is linked to many transfers multiplies by far fewer rows.
+    The customers of a transfer's largest line are counted without being listed, so a line that has
+    many customers and many transfers does not multiply. Those of its other lines are listed, in
+    blocks, and count if the largest line does not have them.
     """
-    packed = aggregate(
-        lines,
-        [*LINE_KEYS, F.shiftright("customer_id", 6).alias("word")],
-        bits=F.expr("bit_or(shiftleft(1L, int(customer_id & 63)))"),
-        value=F.sum("open_value"),
+    per_customer = aggregate(lines, [*LINE_KEYS, "customer_id"], value=F.sum("open_value"))
+    per_line = aggregate(
+        per_customer, LINE_KEYS, value=F.sum("value"), customers=F.count("customer_id")
     )
-    per_order_and_per_word = [["transfer_no", "order_no"], ["transfer_no", "word"]]
-    parts = (
-        join_splittable(packed, links, LINE_KEYS)
-        .groupingSets(per_order_and_per_word, "transfer_no", "order_no", "word")
-        .agg(F.sum("value").alias("value"), F.bit_count(F.bit_or("bits")).alias("customers"))
+    waiting = join_splittable(links, per_line, LINE_KEYS)
+    totals = materialize(
+        aggregate(
+            waiting,
+            ["transfer_no"],
+            order_count=F.count_distinct("order_no"),
+            waiting_value=F.sum("value").cast(TOTAL),
+            largest=F.max(F.struct("customers", F.struct(*LINE_KEYS).alias("line"))),
+        )
     )
-    is_order = F.col("order_no").isNotNull()
-    return aggregate(
-        parts,
-        ["transfer_no"],
-        order_count=F.count_if(is_order),
-        customer_count=F.sum(F.when(~is_order, F.col("customers"))),
-        waiting_value=F.sum(F.when(is_order, F.col("value"))).cast(TOTAL),
+
+    line = F.struct(*LINE_KEYS)
+    largest = totals.select("transfer_no", F.col("largest.line").alias("largest"))
+    others = join_splittable(links, largest, ["transfer_no"]).where(line != F.col("largest"))
+    customers = per_customer.select(*LINE_KEYS, "customer_id").dropna()
+    listed = join_in_blocks(others, customers, LINE_KEYS).drop(*LINE_KEYS).distinct()
+    counted = customers.select(line.alias("largest"), "customer_id")
+    further = join_splittable(listed, counted, counted.columns, "left_anti")
+    more = aggregate(further, ["transfer_no"], more=F.count("*"))
+    customer_count = F.col("largest.customers") + F.coalesce("more", F.lit(0))
+    return totals.join(more, "transfer_no", "left").select(
+        "transfer_no", "order_count", customer_count.alias("customer_count"), "waiting_value"
     )
 
 

@@ -29,7 +29,7 @@ def options(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
 
 @contextmanager
 def like_large_data(spark: SparkSession) -> Iterator[None]:
-    """Give even a few rows several tasks, joins by shuffle, salt and sliced groups."""
+    """Give even a few rows several tasks, joins by shuffle, salt, blocks and sliced groups."""
     no_shortcuts = {
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -37,6 +37,6 @@ def like_large_data(spark: SparkSession) -> Iterator[None]:
     with (
         options(spark, no_shortcuts),
         patch.multiple(hot_keys, HOT_ROWS=1, SAMPLE_SHARE=1.0),
-        patch.multiple(joins, SMALL_TABLE_BYTES=0),
+        patch.multiple(joins, SMALL_TABLE_BYTES=0, BLOCK_ROWS=3),
     ):
         yield

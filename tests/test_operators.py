@@ -8,11 +8,12 @@ from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 from fractions import Fraction
 from itertools import combinations, combinations_with_replacement, product
+from string import ascii_lowercase
 
 import pytest
 from pyspark.sql import functions as F
 
-from branchwise.operators import components, similar_text, summaries, windows
+from branchwise.operators import components, joins, similar_text, summaries, windows
 from branchwise.operators.as_of import join_as_of
 from branchwise.operators.baskets import frequent_pairs
 from branchwise.operators.ordering import sort_for_delivery
@@ -177,11 +178,15 @@ def edit_distance(one: str, other: str) -> int:
     return above[-1]
 
 
-@pytest.mark.parametrize("texts_per_segment", [8.0, 3.0, 2.0, 1.4])
+@pytest.mark.parametrize(
+    ("texts_per_segment", "crowd"),
+    [(8.0, 32), (3.0, 32), (2.0, 32), (1.4, 32), (8.0, -60), (3.0, 2)],
+)
 def test_similar_texts_finds_every_pair_with_any_number_of_segments(
-    spark, chance, monkeypatch, texts_per_segment
+    spark, chance, monkeypatch, texts_per_segment, crowd
 ):
     monkeypatch.setattr(similar_text, "TEXTS_PER_SEGMENT", texts_per_segment)
+    monkeypatch.setattr(similar_text, "CROWD", crowd)
 
     def mistype(text):
         at = chance.randint(0, len(text))
@@ -222,10 +227,31 @@ def test_crosstab_finds_its_values_and_fills_empty_cells(spark):
     assert summaries.crosstab(table.limit(0), "place", "year", None, n=F.count("*")).isEmpty()
 
 
-def test_crosstab_refuses_to_spread_too_many_values(spark):
-    table = spark.range(summaries.MAX_CROSSTAB_VALUES + 1).withColumn("place", F.lit("a"))
-    with pytest.raises(ValueError, match="list the ones to show"):
-        summaries.crosstab(table, "place", "id", None, n=F.count("*"))
+def test_crosstab_spreads_as_many_values_as_there_are(spark):
+    table = spark.range(0, 1001, 1, 1).withColumn("place", F.lit("a"))
+    found = summaries.crosstab(table, "place", "id", None, n=F.count("*"))
+    assert found.columns == ["place", *(f"n_{year}" for year in range(1001))]
+    assert rows_of(found) == [("a", *[1] * 1001)]
+
+
+def test_a_key_that_is_frequent_on_both_sides_is_joined_in_all_tasks(spark):
+    rows = spark.range(300).selectExpr("if(id < 290, 1, nullif(id, 299)) AS key", "id AS one")
+    other = rows.withColumnRenamed("one", "other")
+    joined = joins.join_in_blocks(rows, other, ["key"])
+    assert rows_of(joined) == rows_of(rows.join(other, "key"))
+    per_task = joined.groupBy(F.spark_partition_id()).count().collect()
+    assert max(task["count"] for task in per_task) < 290**2 / 4
+
+
+def test_names_with_a_long_common_start_are_not_all_compared(spark, chance):
+    start = "thenorthernplumbingandheatingsupply"
+    names = sorted(start + "".join(chance.choices(ascii_lowercase, k=8)) for _ in range(600))
+    twins = [(1, names[0], names[0] + "12", 2), (1, names[1][1:], names[1], 1)]
+    rows = [(1, name) for name in (*names, twins[0][2], twins[1][1])]
+    texts = spark.createDataFrame(rows, "zip int, text string")
+    assert similar_text.candidate_pairs(texts, "zip").count() < len(names)
+    found = similar_text.similar_texts(texts, "zip", "text").where("distance > 0")
+    assert rows_of(found) == sorted(twins)
 
 
 def test_stack_matches_columns_by_name_and_keeps_copies(spark):
