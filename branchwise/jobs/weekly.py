@@ -23,8 +23,8 @@ JOBS = {
     "sales_backlog": publish_sales,
     "logistics": publish_logistics,
 }
-# The company's weekly schedule. It also names work that other systems do.
-WEEKLY_SCHEDULE = "stock_pricing, payroll, sales_backlog, logistics"
+# An example of a caller's list. It names one job that does not exist here, which is skipped.
+SAMPLE_JOB_LIST = "stock_pricing, payroll, sales_backlog, logistics"
 
 _LISTING = "table_name string, job_name string, run_order int, row_count bigint"
 
@@ -34,9 +34,10 @@ def weekly_report_run(
     data_dir: str,
     output_dir: str | None = None,
     settings: Settings = DEFAULT_SETTINGS,
+    job_list: str = SAMPLE_JOB_LIST,
 ) -> DataFrame:
-    """Run the :data:`WEEKLY_SCHEDULE` and list the tables it published."""
-    return run_jobs(spark, WEEKLY_SCHEDULE, data_dir, output_dir or scratch_folder(spark), settings)
+    """Run the listed jobs and list the tables that they published."""
+    return run_jobs(spark, job_list, data_dir, output_dir or scratch_folder(spark), settings)
 
 
 def run_jobs(

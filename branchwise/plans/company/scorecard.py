@@ -23,7 +23,7 @@ def branch_scorecard(
     """Each branch's quote, order, RMA and stock value, stuck inbound transfers and open returns."""
     extracts = Extracts(spark, data_dir)
     inbound = stuck(extracts["transfers"], settings).selectExpr("to_location_id AS location_id")
-    with_pending_lines = pending(extracts["return_lines"]).select(HEADER_KEY).distinct()
+    with_pending_lines = pending(extracts["return_lines"], settings).select(HEADER_KEY).distinct()
     open_returns = extracts["return_headers"].join(with_pending_lines, HEADER_KEY, "left_semi")
     figures = {
         "quote_value": (extracts["quote_lines"], F.sum("open_value")),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from branchwise.operators.summaries import summarize
 from branchwise.plans.returns import customer, supplier
-from branchwise.settings import DEFAULT_SETTINGS
+from branchwise.settings import DEFAULT_SETTINGS, Settings
 from branchwise.sources.extracts import Extracts
 
 _LINE = ("return_number", "line_number", "item_id")
@@ -37,9 +37,11 @@ def rmas_by_every_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return customer.rmas_by_year(spark, data_dir, replace(DEFAULT_SETTINGS, report_years=None))
 
 
-def pending_return_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def pending_return_lines(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """The extracted supplier return lines that are not shipped, vouched or cancelled."""
-    return supplier.pending(Extracts(spark, data_dir)["return_lines"])
+    return supplier.pending(Extracts(spark, data_dir)["return_lines"], settings)
 
 
 def return_line_prices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,36 +55,46 @@ def return_line_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def return_line_headers(spark: SparkSession, data_dir: str) -> DataFrame:
+def return_line_headers(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """The pending lines that have a header, with its location, supplier and status."""
-    lines = _headed_lines(Extracts(spark, data_dir))
+    lines = _headed_lines(Extracts(spark, data_dir), settings)
     return lines.select(*_LINE, "location_id", "supplier_id", "header_status_flag")
 
 
-def return_line_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+def return_line_costs(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """The pending lines that have a stock row at their header's location, with its cost."""
-    lines = _costed_lines(Extracts(spark, data_dir))
+    lines = _costed_lines(Extracts(spark, data_dir), settings)
     return lines.select(*_LINE, "location_id", "moving_average_cost")
 
 
-def return_fallback_values(spark: SparkSession, data_dir: str) -> DataFrame:
+def return_fallback_values(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Each costed line's fallback value, next to the amounts that it is worked out from."""
     amounts = ("extended_price", "qty_returned", "qty_vouched", "moving_average_cost")
     fallback = supplier.fallback_value().alias("calc_ext_price")
-    return _costed_lines(Extracts(spark, data_dir)).select(*_LINE, *amounts, fallback)
+    return _costed_lines(Extracts(spark, data_dir), settings).select(*_LINE, *amounts, fallback)
 
 
-def return_ledger_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+def return_ledger_matches(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Each pending line once per unvouched ledger entry that it matches, or once with a null."""
     extracts = Extracts(spark, data_dir)
-    matched = supplier.with_unvouched_cost(_headed_lines(extracts), extracts["unvouched_lines"])
+    lines = _headed_lines(extracts, settings)
+    matched = supplier.with_unvouched_cost(lines, extracts["unvouched_lines"])
     return matched.select(*_LINE, "unvouch_cost")
 
 
-def _headed_lines(extracts: Extracts) -> DataFrame:
+def _headed_lines(extracts: Extracts, settings: Settings) -> DataFrame:
     lines, headers = extracts.read("return_lines", "return_headers")
-    return supplier.with_headers(supplier.pending(lines), headers)
+    return supplier.with_headers(supplier.pending(lines, settings), headers)
 
 
-def _costed_lines(extracts: Extracts) -> DataFrame:
-    return supplier.with_stock_cost(_headed_lines(extracts), extracts["item_locations"], "inner")
+def _costed_lines(extracts: Extracts, settings: Settings) -> DataFrame:
+    lines = _headed_lines(extracts, settings)
+    return supplier.with_stock_cost(lines, extracts["item_locations"], "inner")

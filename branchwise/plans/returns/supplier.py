@@ -15,10 +15,6 @@ from branchwise.plans.addresses import with_names
 from branchwise.settings import DEFAULT_SETTINGS, Settings
 from branchwise.sources.extracts import Extracts
 
-# The business system's status codes for return headers and lines.
-STATUS_NAMES = {702: "Open", 974: "Shipped", 975: "Vouched", 976: "Canceled", 977: "Held"}
-CLOSED_STATUSES = (974, 975, 976)
-
 HEADER_KEY = "inventory_return_hdr_uid"
 REPORT_ORDER = ("return_number", "line_number")
 DETAIL_TABLES = (
@@ -30,9 +26,15 @@ DETAIL_TABLES = (
 )
 
 
-def pending(lines: DataFrame) -> DataFrame:
-    """The lines that have a status and are not shipped, vouched or cancelled."""
-    return lines.where(~F.col("row_status_flag").isin(*CLOSED_STATUSES))
+def pending(lines: DataFrame, settings: Settings) -> DataFrame:
+    """The lines that have a status, and not one of those that finish them."""
+    return lines.where(F.col("row_status_flag").isNotNull() & ~_is_finished(settings))
+
+
+def status_text(code: str, settings: Settings) -> Column:
+    """The text of a status code, or null if the settings have none for it."""
+    texts = F.create_map(*map(F.lit, chain(*settings.return_statuses.items())))
+    return texts.cast("map<int, string>")[F.col(code)]
 
 
 def with_headers(lines: DataFrame, headers: DataFrame) -> DataFrame:
@@ -76,15 +78,16 @@ def return_detail(
     unvouched: DataFrame,
     stock: DataFrame,
     addresses: DataFrame,
+    settings: Settings,
 ) -> DataFrame:
     """The pending lines as the report lists them, in no particular order.
 
     A line needs a header, a known location, a stock row there and two statuses that have names.
     """
-    has_name = F.col("row_status_flag").isin(*STATUS_NAMES)
+    has_name = F.col("row_status_flag").isin(*settings.return_statuses)
     headers = with_names(headers.where(has_name), addresses, "inner", location_name="location_id")
-    rows = with_stock_cost(with_headers(pending(lines).where(has_name), headers), stock, "inner")
-    status_names = F.create_map(*map(F.lit, chain(*STATUS_NAMES.items())))
+    headed = with_headers(pending(lines, settings).where(has_name), headers)
+    rows = with_stock_cost(headed, stock, "inner")
     return with_unvouched_cost(rows, unvouched).select(
         "buyer_id",
         "date_created",
@@ -103,8 +106,8 @@ def return_detail(
         "qty_returned",
         "qty_to_return",
         "qty_vouched",
-        status_names[F.col("row_status_flag")].alias("line_status"),
-        status_names[F.col("header_status_flag")].alias("header_status"),
+        status_text("row_status_flag", settings).alias("line_status"),
+        status_text("header_status_flag", settings).alias("header_status"),
         "supplier_part_number",
         F.col("unit_price").alias("l_unit_price"),
         F.col("unit_quantity").alias("l_unit_quantity"),
@@ -121,9 +124,11 @@ def crosstab_returns(
     return crosstab(detail, "location_name", "created_year", settings.report_years, **measures)
 
 
-def unshipped_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+def unshipped_returns(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Every pending return line with its statuses and unvouched cost, by return number."""
-    detail = return_detail(*Extracts(spark, data_dir).read(*DETAIL_TABLES))
+    detail = return_detail(*Extracts(spark, data_dir).read(*DETAIL_TABLES), settings)
     return sort_for_delivery(detail, REPORT_ORDER)
 
 
@@ -134,19 +139,20 @@ def returns_by_year(
 
     The amounts add up unit prices; :func:`supplier_return_exposure` gives the full value.
     """
-    detail = return_detail(*Extracts(spark, data_dir).read(*DETAIL_TABLES))
+    detail = return_detail(*Extracts(spark, data_dir).read(*DETAIL_TABLES), settings)
     return crosstab_returns(detail, settings)
 
 
-def supplier_return_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+def supplier_return_exposure(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """The value tied up in pending returns per supplier, with zero-priced lines valued at cost."""
     lines, headers, stock, addresses = Extracts(spark, data_dir).read(
         "return_lines", "return_headers", "item_locations", "address_book"
     )
     price = F.col("extended_price")
-    valued = with_stock_cost(with_headers(pending(lines), headers), stock, "left").withColumn(
-        "value", F.when(price == 0, value_at_cost()).otherwise(price)
-    )
+    costed = with_stock_cost(with_headers(pending(lines, settings), headers), stock, "left")
+    valued = costed.withColumn("value", F.when(price == 0, value_at_cost()).otherwise(price))
     figures = {
         "return_count": F.count_distinct(HEADER_KEY),
         "row_count": F.count("*"),
@@ -159,6 +165,35 @@ def supplier_return_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     return named.select("supplier_id", "supplier_name", *figures)
 
 
+def return_status_audit(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """The return lines and value under each pair of statuses, and which pairs the report can list.
+
+    A status without a text in the settings silently keeps its lines out of ``unshipped_returns``.
+    The outcomes ``unnamed_line`` and ``unnamed_header`` show what naming it would bring back.
+    """
+    lines, headers = Extracts(spark, data_dir).read("return_lines", "return_headers")
+    figures = {
+        "row_count": F.count("*"),
+        "return_count": F.count_distinct(HEADER_KEY),
+        "line_value": exact_sum("extended_price"),
+    }
+    codes = {"header": "header_status_flag", "line": "row_status_flag"}
+    outcome = (
+        F.when(_is_finished(settings), "finished")
+        .when(status_text(codes["line"], settings).isNull(), "unnamed_line")
+        .when(status_text(codes["header"], settings).isNull(), "unnamed_header")
+        .otherwise("pending")
+    )
+    return aggregate(with_headers(lines, headers), list(codes.values()), **figures).select(
+        *(F.col(code).alias(f"{level}_code") for level, code in codes.items()),
+        *(status_text(code, settings).alias(f"{level}_status") for level, code in codes.items()),
+        outcome.alias("outcome"),
+        *figures,
+    )
+
+
 def unvouched_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return lines against the unvouched ledger, in both directions.
 
@@ -187,5 +222,9 @@ def unvouched_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return returned.join(ledger, keys, "full").withColumn("outcome", outcome)
 
 
+def _is_finished(settings: Settings) -> Column:
+    return F.col("row_status_flag").isin(*settings.finished_statuses)
+
+
 def _with_document_no(lines: DataFrame) -> DataFrame:
     return lines.withColumn("document_no", F.col("return_number").cast("string"))

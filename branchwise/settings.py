@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from datetime import date, datetime, timedelta
 from typing import Any
 
 from branchwise.functions.aging import AgeBuckets
 
+# The status codes for return headers and lines that the business system comes with.
+STANDARD_STATUSES = {702: "Open", 974: "Shipped", 975: "Vouched", 976: "Canceled", 977: "Held"}
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -22,6 +25,9 @@ class Settings:
         stuck_after_days: Age at which a shipped but unfinished transfer counts as stuck.
         report_years: Columns of the yearly cross-tabs; ``None`` takes the years in the data.
         history_start: First day that trends and backfills cover.
+        return_statuses: The text of each status of a supplier return. A line is listed only if its
+            own status and its header's have one.
+        finished_statuses: The statuses in which a return line needs no more attention.
         excluded_items: Items that are never priced.
         withheld_sites: Sites whose stock is costed but not priced.
         default_cost_share: Cost as a share of the offer price where no price rule matches.
@@ -37,8 +43,10 @@ class Settings:
     stuck_after_days: int = 7
     report_years: tuple[int, ...] | None = None
     history_start: date = date(2021, 1, 1)
-    excluded_items: tuple[str, ...] = ("QXA-W7730",)
-    withheld_sites: tuple[str, ...] = ("NURROWEN",)
+    return_statuses: Mapping[int, str] = field(default_factory=STANDARD_STATUSES.copy)
+    finished_statuses: tuple[int, ...] = (974, 975, 976)
+    excluded_items: tuple[str, ...] = ()
+    withheld_sites: tuple[str, ...] = ()
     default_cost_share: float = 0.9
     minimum_margin: float = 10.0
     idle_after_days: int = 180
@@ -55,6 +63,8 @@ class Settings:
         given = {name: tuple(v) if isinstance(v, list) else v for name, v in values.items()}
         if "history_start" in given:
             given["history_start"] = date.fromisoformat(given["history_start"])
+        if "return_statuses" in given:
+            given["return_statuses"] = {int(k): v for k, v in given["return_statuses"].items()}
         return cls(as_of, **given)
 
     @property
@@ -71,6 +81,11 @@ class Settings:
         return replace(self, as_of=self.as_of - timedelta(weeks=1))
 
 
+# For queries that are called without settings: those of the sample company. The command line starts
+# from the defaults of the class instead, and so excludes nothing unless it is told to.
 DEFAULT_SETTINGS = Settings(
-    as_of=datetime(2025, 6, 25, 12), report_years=(2021, 2022, 2023, 2024, 2025)
+    as_of=datetime(2025, 6, 25, 12),
+    report_years=(2021, 2022, 2023, 2024, 2025),
+    excluded_items=("QXA-W7730",),
+    withheld_sites=("NURROWEN",),
 )
