@@ -30,16 +30,16 @@ class BacklogTable:
         columns = columns_of("open_order_lines", VERSION_COLUMNS)
         self._table = StoredTable(spark, path, columns, LINE_KEYS)
 
-    def read(self) -> DataFrame:
-        """The open lines."""
-        return self._table.read().where(is_open())
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """The open lines, or at least those of the orders in ``near``."""
+        return self._table.read(near).where(is_open())
 
     def merge(self, edits: DataFrame, step: int | None = None) -> DataFrame:
         """Store the ``edits`` that are new or outrank the stored version, and return just those.
 
         A stream passes its batch number as ``step``.
         """
-        stored = self._table.read().select(*LINE_KEYS, precedence().alias("stored"))
+        stored = self._table.read(near=edits).select(*LINE_KEYS, precedence().alias("stored"))
         compared = current_versions(edits).join(stored, list(LINE_KEYS), "left")
         changes = compared.where(F.col("stored").isNull() | (precedence() > F.col("stored")))
         step = self._table.last_step + 1 if step is None else step

@@ -6,13 +6,17 @@ import uuid
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StructType
 
 from branchwise.operators.joins import join_splittable
+from branchwise.operators.key_ranges import in_ranges_of
+from branchwise.operators.ordering import sort_for_delivery
 from branchwise.storage import Folder, Journal, empty_table
 
+_BOOKKEEPING = "_removed boolean, _step long, _place long"
+
 
 class _Part(NamedTuple):
     """A subfolder with the changes of ``steps`` steps; ``replaces`` if it may hide older rows."""
@@ -29,6 +33,9 @@ class StoredTable:
     part. Repeating the latest step changes nothing, so a stream can replay a batch safely. Every
     ``fold_at`` parts that cover equally many steps are folded into one, so the parts stay few and a
     row is rewritten only a logarithmic number of times.
+
+    Each part is sorted across its files by the first key, or by its hash unless it is a whole
+    number. A reader that says which keys it needs therefore skips most of a large table.
     """
 
     def __init__(
@@ -44,7 +51,7 @@ class StoredTable:
         self._spark = spark
         self._folder = Folder(spark, path)
         self._journal = Journal(self._folder)
-        self._stored = StructType(list(fields)).add("_removed", "boolean").add("_step", "long")
+        self._stored = StructType([*fields, *StructType.fromDDL(_BOOKKEEPING)])
         self._fold_at = fold_at
 
     @property
@@ -52,13 +59,13 @@ class StoredTable:
         """The number of the latest step; -1 for a new table."""
         return self._journal.latest.get("step", -1)
 
-    def read(self) -> DataFrame:
-        """The current rows."""
-        return _visible(self._newest(self._parts))
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """The current rows, or at least those whose first key occurs in ``near``."""
+        return _visible(self._newest(self._parts, near))
 
-    def read_previous(self) -> DataFrame:
-        """The rows as they were before the latest step."""
-        return _visible(self._newest(self._parts[:-1]))
+    def read_previous(self, near: DataFrame | None = None) -> DataFrame:
+        """Like :meth:`read`, but as the rows were before the latest step."""
+        return _visible(self._newest(self._parts[:-1], near))
 
     def append(self, step: int, rows: DataFrame) -> DataFrame:
         """Add ``rows``, whose keys must be new, and return them as stored."""
@@ -66,7 +73,7 @@ class StoredTable:
 
     def append_new(self, step: int, rows: DataFrame) -> DataFrame:
         """Add one row for each key that the table lacks, and return the rows added."""
-        known = self.read().select(*self.keys)
+        known = self.read(near=rows).select(*self.keys)
         new = join_splittable(rows.dropDuplicates(self.keys), known, self.keys, "left_anti")
         return self.append(step, new)
 
@@ -110,21 +117,31 @@ class StoredTable:
         )
         return self._fold([*older, folded])
 
-    def _newest(self, parts: list[_Part]) -> DataFrame:
+    def _newest(self, parts: list[_Part], near: DataFrame | None = None) -> DataFrame:
         """Each key's rows and removal markers from the last of ``parts`` that has the key."""
-        rows = self._load(parts)
+        needed = F.lit(True)
+        if parts and near is not None:
+            needed = in_ranges_of(near.select(self._place().alias("_place")), "_place")
+        rows = self._load(parts).where(needed)
         replacing = [part for part in parts[1:] if part.replaces]
         if not replacing:
             return rows
-        latest = self._load(replacing).groupBy(*self.keys).agg(F.max("_step").alias("_latest"))
+        changes = self._load(replacing).where(needed)
+        latest = changes.groupBy(*self.keys).agg(F.max("_step").alias("_latest"))
         is_current = F.col("_latest").isNull() | (F.col("_step") >= F.col("_latest"))
         return join_splittable(rows, latest, self.keys, "left").where(is_current).drop("_latest")
 
     def _write(self, rows: DataFrame) -> str:
         name = f"changes-{uuid.uuid4().hex}"
-        rows.to(self._stored).write.parquet(self._folder / name)
+        placed = rows.withColumn("_place", self._place()).to(self._stored)
+        sort_for_delivery(placed, ["_place"]).write.parquet(self._folder / name)
         return name
 
+    def _place(self) -> Column:
+        key = self._stored[self.keys[0]]
+        value = F.col(key.name).cast(key.dataType)
+        return value.cast("long") if isinstance(key.dataType, IntegralType) else F.xxhash64(value)
+
     def _load(self, parts: list[_Part]) -> DataFrame:
         if not parts:
             return empty_table(self._spark, self._stored)
@@ -133,4 +150,4 @@ class StoredTable:
 
 
 def _visible(rows: DataFrame) -> DataFrame:
-    return rows.where(F.col("_removed").isNull()).drop("_removed", "_step")
+    return rows.where(F.col("_removed").isNull()).drop("_removed", "_step", "_place")

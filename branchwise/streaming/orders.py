@@ -15,7 +15,7 @@ from branchwise.plans.orders.versions import VERSION_COLUMNS
 from branchwise.settings import DEFAULT_SETTINGS, Settings
 from branchwise.sources.extracts import Extracts
 from branchwise.sources.stored_tables import StoredTable
-from branchwise.streaming.runner import CATCH_UP, Pace, run_stream, stream_folder
+from branchwise.streaming.runner import CATCH_UP, Pace, cached, run_stream, stream_folder
 
 
 def aging_table(spark: SparkSession, output_dir: str) -> StoredTable:
@@ -79,9 +79,10 @@ def stream_live_backlog(
     orders = open_orders_table(spark, folder)
 
     def apply_edits(edits: DataFrame, batch: int) -> None:
-        changed = backlog.merge(edits, batch).select("order_no").distinct()
+        with cached(edits):
+            changed = backlog.merge(edits, batch).select("order_no").distinct()
         totals = aggregate(
-            join_splittable(backlog.read(), changed, ["order_no"], "left_semi"),
+            join_splittable(backlog.read(near=changed), changed, ["order_no"], "left_semi"),
             ["order_no"],
             open_lines=F.count("*"),
             open_value=exact_sum("open_value"),

@@ -38,7 +38,7 @@ def stream_quote_intake(
     folder = stream_folder(spark, output_dir, "quote intake")
     weeks = intake_table(spark, folder)
     quote_columns = "branch_code string, week_start date, order_no bigint"
-    counted = StoredTable(spark, f"{folder}/counted_quotes", quote_columns, [*WEEK, "order_no"])
+    counted = StoredTable(spark, f"{folder}/counted_quotes", quote_columns, ["order_no", *WEEK])
 
     def add_lines(lines: DataFrame, batch: int) -> None:
         per_quote = aggregate(

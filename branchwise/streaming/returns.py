@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 from branchwise.operators.joins import join_splittable
 from branchwise.operators.stacking import stack
 from branchwise.plans.returns.supplier import HEADER_KEY, pending
+from branchwise.settings import DEFAULT_SETTINGS, Settings
 from branchwise.sources.extracts import Extracts
 from branchwise.sources.schemas import columns_of
 from branchwise.sources.stored_tables import StoredTable
@@ -29,14 +30,18 @@ def matched_table(spark: SparkSession, output_dir: str) -> StoredTable:
 
 
 def stream_return_matching(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULT_SETTINGS,
+    pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Append each distinct pending line once, as soon as both it and its header are there.
 
     The two may be any time apart, so a stream-to-stream join could never drop state and would keep
     all lines of one return in one task. Both sides are kept in tables instead.
     """
-    folder = stream_folder(spark, output_dir, "return matching")
+    folder = stream_folder(spark, output_dir, "return matching", settings.finished_statuses)
     headers = StoredTable(spark, f"{folder}/headers", _HEADER, _HEADER.names)
     lines = StoredTable(spark, f"{folder}/lines", _LINE, _LINE.names)
     matched = matched_table(spark, folder)
@@ -46,15 +51,15 @@ def stream_return_matching(
             new_headers = headers.append_new(batch, arrivals.where(F.col("kind") == "header"))
             new_lines = lines.append_new(batch, arrivals.where(F.col("kind") == "line"))
         # A pair is new if its line is, or if a line that was waiting has now got its header.
-        pairs = join_splittable(new_lines, headers.read(), [HEADER_KEY]).unionByName(
-            join_splittable(lines.read_previous(), new_headers, [HEADER_KEY])
-        )
-        matched.append(batch, pairs)
+        pairs = join_splittable(new_lines, headers.read(near=new_lines), [HEADER_KEY])
+        waiting = lines.read_previous(near=new_headers)
+        released = join_splittable(waiting, new_headers, [HEADER_KEY])
+        matched.append(batch, pairs.unionByName(released))
 
     extracts = Extracts(spark, data_dir)
     streams = {
         "header": extracts.stream("return_headers", pace.files_per_batch).to(_HEADER),
-        "line": pending(extracts.stream("return_lines", pace.files_per_batch)).to(_LINE),
+        "line": pending(extracts.stream("return_lines", pace.files_per_batch), settings).to(_LINE),
     }
     run_stream(stack(streams, "kind").writeStream.foreachBatch(match), folder, pace)
     return matched.read()

@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from branchwise.operators.joins import join_splittable
+from branchwise.operators.key_ranges import in_ranges_of
 from branchwise.plans.stock.costs import cost_basis, on_hand
 from branchwise.plans.stock.offers import is_eligible, price_stock
 from branchwise.settings import DEFAULT_SETTINGS, Settings
 from branchwise.sources.extracts import Extracts
 from branchwise.sources.schemas import SCHEMAS
 from branchwise.sources.stored_tables import StoredTable
-from branchwise.streaming.runner import CATCH_UP, Pace, run_stream, stream_folder
+from branchwise.streaming.runner import CATCH_UP, Pace, cached, run_stream, stream_folder
 
 
 def offer_table(spark: SparkSession, output_dir: str) -> StoredTable:
@@ -40,15 +41,19 @@ def stream_stock_offers(
     extracts = Extracts(spark, data_dir)
     listings, addresses, rules = extracts.read("item_suppliers", "address_book", "price_rules")
     schema = SCHEMAS["item_locations"]
-    seen = StoredTable(spark, f"{folder}/stock", schema, schema.names)
+    item_first = sorted(schema.names, key=lambda column: column != "item_id")
+    seen = StoredTable(spark, f"{folder}/stock", schema, item_first)
     offers = offer_table(spark, folder)
 
     def reprice(arrivals: DataFrame, batch: int) -> None:
-        touched = seen.append_new(batch, arrivals).select("item_id").distinct()
-        stock = join_splittable(seen.read(), touched, ["item_id"], "left_semi")
-        basis = cost_basis(stock, listings, addresses, settings)
-        priced = price_stock(basis, addresses, rules, settings)
-        offers.replace(batch, priced.where(is_eligible()), cleared=touched)
+        with cached(arrivals):
+            touched = seen.append_new(batch, arrivals).select("item_id").distinct()
+        stock = join_splittable(seen.read(near=touched), touched, ["item_id"], "left_semi")
+        with cached(stock):
+            numbers = listings.where(in_ranges_of(stock, "inv_mast_uid"))
+            basis = cost_basis(stock, numbers, addresses, settings)
+            priced = price_stock(basis, addresses, rules, settings)
+            offers.replace(batch, priced.where(is_eligible()), cleared=touched)
 
     arriving = on_hand(extracts.stream("item_locations", pace.files_per_batch))
     run_stream(arriving.writeStream.foreachBatch(reprice), folder, pace)

@@ -7,13 +7,16 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from branchwise.jobs.backlog_table import BacklogTable
 from branchwise.operators import joins
+from branchwise.operators.key_ranges import in_ranges_of
 from branchwise.plans.company.previews import branch_preview
 from branchwise.plans.orders.report import open_order_detail, order_aging, orders_by_taker
 from branchwise.plans.quotes.drilldown import branch_quote_extract
 from branchwise.plans.quotes.report import quote_aging, quote_detail, quote_summary
 from branchwise.plans.returns.customer import open_rmas
 from branchwise.plans.stock.offers import stock_offer_list
+from branchwise.plans.transfers.dependencies import waiting_totals
 from branchwise.plans.transfers.report import transfers_in_transit, transfers_partial
 from branchwise.sources.extracts import Extracts
 from tests.compare import plan_of, rows_of
@@ -116,3 +119,45 @@ def test_a_hot_key_is_split_in_a_join_with_its_own_totals(spark, set_conf):
 
     assert is_split(joins.join_splittable(rows, totals, ["key"]))
     assert not is_split(rows.join(totals, "key"))
+
+
+def bytes_read(spark):
+    """What this application has read from files so far."""
+    statistics = spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics()
+    return sum(file_system.getBytesRead() for file_system in statistics)
+
+
+def test_a_small_batch_reads_little_of_a_large_stored_table(spark, tmp_path, set_conf):
+    set_conf({"parquet.block.size": "100000", "parquet.hadoop.vectored.io.enabled": "false"})
+
+    def edits(orders, modified):
+        return orders.selectExpr(
+            "id AS order_no",
+            "1 AS line_no",
+            "cast(1 AS decimal(18,4)) AS qty_open",
+            "cast(hash(id) AS decimal(18,4)) AS open_value",
+            f"TIMESTAMP_NTZ '{modified}' AS date_last_modified",
+        )
+
+    backlog = BacklogTable(spark, str(tmp_path))
+    backlog.merge(edits(spark.range(1_000_000).repartition(4), "2025-06-01"))
+    stored = sum(file.stat().st_size for file in tmp_path.rglob("*.parquet"))
+    before = bytes_read(spark)
+    changed = backlog.merge(edits(spark.range(5, 1_000_000, 999_990), "2025-06-02"))
+    assert 0 < bytes_read(spark) - before < stored / 10
+    assert rows_of(changed.select("order_no")) == [(5,), (999_995,)]
+
+
+def test_key_ranges_cover_nulls_and_both_ends_of_the_number_line(spark):
+    keys = spark.createDataFrame([(None,), (-(2**63),), (0,), (2**63 - 1,)], "key long")
+    table = keys.union(spark.range(1, 100))
+    assert rows_of(table.where(in_ranges_of(keys, "key"))) == rows_of(keys)
+
+
+def test_a_line_with_many_customers_and_transfers_does_not_multiply(spark):
+    size = 50_000
+    line = ("1L AS order_no", "1 AS line_no")
+    links = spark.range(size).selectExpr("id AS transfer_no", *line)
+    lines = spark.range(size).selectExpr(*line, "xxhash64(id) AS customer_id", "1 AS open_value")
+    totals = waiting_totals(links, lines).groupBy("order_count", "customer_count", "waiting_value")
+    assert rows_of(totals.count()) == [(1, size, size, size)]
