@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from branchwise.functions.dates import run_label
 from branchwise.operators.joins import lookup
 from branchwise.operators.text_dates import date_status, read_dates
+from branchwise.plans.orders.report import delivered_orders
 from branchwise.settings import DEFAULT_SETTINGS, Settings
 from branchwise.sources.extracts import Extracts
 from branchwise.sources.reports import Report, Table, publish_report
@@ -37,7 +38,7 @@ def load_order_extract(
 
     A load has a folder named after its as-of date, so loading an extract again replaces it.
     """
-    lines, addresses = Extracts(spark, data_dir).read("open_order_lines", "address_book")
+    lines, addresses = delivered_orders(Extracts(spark, data_dir))
     checked = with_fault_reasons(lines, addresses)
     is_sound = F.col("reasons") == ""
     label = run_label(TITLE, settings.as_of)

@@ -59,14 +59,16 @@ def new_edition(
 ) -> AbstractContextManager[ReportDraft]:
     """Begin this week's report beside the one that readers are getting."""
     label = run_label(TITLE, settings.as_of)
-    return publish_report(spark, output_dir, label, settings.file_format, keep_readable=True)
+    return publish_report(
+        spark, output_dir, label, settings.file_format, keep_readable=True, job=TITLE
+    )
 
 
 def write_details(report: ReportDraft, extracts: Extracts, settings: Settings) -> None:
     """Write the three detail tables, each in its report order."""
     open_transfers = transfers.transfer_detail(*extracts.read(*transfers.DETAIL_TABLES), settings)
     open_rmas = customer.rma_detail(extracts["rma_lines"])
-    returns = supplier.return_detail(*extracts.read(*supplier.DETAIL_TABLES))
+    returns = supplier.return_detail(*extracts.read(*supplier.DETAIL_TABLES), settings)
     report.write(
         Table("open_transfers", open_transfers, transfers.REPORT_ORDER),
         Table("open_rmas", open_rmas, customer.REPORT_ORDER),

@@ -62,7 +62,7 @@ def _checked_quote_detail(extracts: Extracts, settings: Settings) -> DataFrame:
 
 
 def _checked_order_detail(extracts: Extracts, settings: Settings) -> DataFrame:
-    lines, addresses = extracts.read("open_order_lines", "address_book")
+    lines, addresses = orders.delivered_orders(extracts)
     if settings.strict_order_dates:
         require_readable_dates(in_report_branches(lines, addresses), "order_date")
     return orders.order_detail(lines, addresses)
@@ -102,7 +102,8 @@ def publish_sales(
     extracts = Extracts(spark, data_dir)
     details = [half.detail(extracts, settings) for half in backlogs]
     label = run_label(TITLE, settings.as_of)
-    with publish_report(spark, output_dir, label, settings.file_format) as report:
+    job = " and ".join(sorted(half.section for half in backlogs))
+    with publish_report(spark, output_dir, label, settings.file_format, job=job) as report:
         report.write(*details)
         report.write(*(table for half in backlogs for table in half.derived(report, settings)))
     _log_empty_branches(backlogs, report, extracts["address_book"])

@@ -26,7 +26,7 @@ def publish_stock(
     extracts.check(*BASIS_TABLES, "price_rules")
     addresses, rules = extracts.read("address_book", "price_rules")
     label = run_label(TITLE, settings.as_of)
-    with publish_report(spark, output_dir, label, settings.file_format) as report:
+    with publish_report(spark, output_dir, label, settings.file_format, job=TITLE) as report:
         report.write(Table("stock_cost_basis", read_cost_basis(extracts, settings), REPORT_ORDER))
         priced = price_stock(report.read("stock_cost_basis"), addresses, rules, settings)
         report.write(Table("stock_priced", priced))

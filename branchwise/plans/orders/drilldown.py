@@ -8,10 +8,15 @@ from pyspark.sql import functions as F
 from branchwise.functions.amounts import exact_sum, format_amount, round_whole, rounded_sum
 from branchwise.functions.dates import run_label
 from branchwise.operators.summaries import aggregate, summarize
-from branchwise.operators.text_dates import date_status, read_dates
+from branchwise.operators.text_dates import read_dates
 from branchwise.plans.addresses import DEFAULT_BRANCH, in_report_branches, of_branch
 from branchwise.plans.aging import AGING_KEYS, aged_lines, line_age
-from branchwise.plans.orders.report import DIGEST_TITLE, open_order_detail, read_orders
+from branchwise.plans.orders.report import (
+    DIGEST_TITLE,
+    delivered_orders,
+    open_order_detail,
+    read_orders,
+)
 from branchwise.plans.orders.versions import LINE_KEYS
 from branchwise.settings import DEFAULT_SETTINGS, Settings
 from branchwise.sources.extracts import Extracts
@@ -21,13 +26,12 @@ def branch_order_extract(
     spark: SparkSession, data_dir: str, branch_code: str = DEFAULT_BRANCH
 ) -> DataFrame:
     """One branch's order lines exactly as extracted, with whatever columns they have."""
-    lines, addresses = Extracts(spark, data_dir).read("open_order_lines", "address_book")
-    return of_branch(lines, addresses, branch_code)
+    return of_branch(*delivered_orders(Extracts(spark, data_dir)), branch_code)
 
 
 def branch_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The extracted lines that belong to a report branch, before any clean-up."""
-    return in_report_branches(*Extracts(spark, data_dir).read("open_order_lines", "address_book"))
+    return in_report_branches(*delivered_orders(Extracts(spark, data_dir)))
 
 
 def order_date_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,13 +41,6 @@ def order_date_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_dates(entered, "order_date")
 
 
-def strict_order_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lines that a strict run accepts, with their dates read strictly."""
-    lines = Extracts(spark, data_dir)["open_order_lines"].select(*LINE_KEYS, "order_date")
-    accepted = lines.where(date_status(lines, "order_date") != "bad")
-    return read_dates(accepted, "order_date", strict=True)
-
-
 def order_job_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The job names under which each order appears in the summaries."""
     return open_order_detail(spark, data_dir).select("order_no", "job_name").distinct()

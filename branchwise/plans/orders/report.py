@@ -36,6 +36,12 @@ def read_orders(extracts: Extracts) -> DataFrame:
     return read_dates(extracts["open_order_lines"], "order_date")
 
 
+def delivered_orders(extracts: Extracts) -> tuple[DataFrame, DataFrame]:
+    """The order lines with any extra columns, which the detail passes on, and the address book."""
+    extracts.check("open_order_lines", "address_book")
+    return extracts.as_delivered("open_order_lines"), extracts["address_book"]
+
+
 def order_detail(lines: DataFrame, addresses: DataFrame) -> DataFrame:
     """The report branches' lines, with dates read leniently and blank job names spelled out."""
     dated = read_dates(in_report_branches(lines, addresses), "order_date")
@@ -54,7 +60,7 @@ def summarize_by_customer(detail: DataFrame) -> DataFrame:
 
 def open_order_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every open order line of the report branches, with any extra columns of the extract."""
-    return order_detail(*Extracts(spark, data_dir).read("open_order_lines", "address_book"))
+    return order_detail(*delivered_orders(Extracts(spark, data_dir)))
 
 
 def orders_by_taker(spark: SparkSession, data_dir: str) -> DataFrame:

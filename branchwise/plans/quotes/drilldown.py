@@ -22,6 +22,11 @@ def branch_quote_extract(
     return of_branch(read_quotes(extracts), extracts["address_book"], branch_code)
 
 
+def strict_quote_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The date of every quote line; a single unreadable one fails the query."""
+    return read_quotes(Extracts(spark, data_dir)).select("order_no", "line_no", "order_date")
+
+
 def quote_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """The month and year under which each quote line is reported."""
     lines = read_quotes(Extracts(spark, data_dir))

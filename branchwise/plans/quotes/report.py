@@ -14,7 +14,6 @@ from branchwise.plans.addresses import in_report_branches
 from branchwise.plans.aging import summarize_aging
 from branchwise.settings import DEFAULT_SETTINGS, Settings
 from branchwise.sources.extracts import Extracts
-from branchwise.sources.schemas import SCHEMAS
 
 SUMMARY_KEYS = (
     "branch_code",
@@ -32,8 +31,7 @@ SUMMARY_KEYS = (
 
 def read_quotes(extracts: Extracts) -> DataFrame:
     """The declared columns of all quote lines. Dates that come as text are read strictly."""
-    lines = extracts["quote_lines"].selectExpr(*SCHEMAS["quote_lines"].names)
-    return read_dates(lines, "order_date", strict=True)
+    return read_dates(extracts["quote_lines"], "order_date", strict=True)
 
 
 def read_branch_quotes(extracts: Extracts) -> DataFrame:

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from branchwise.functions.aging import calendar_age
 from branchwise.functions.flags import is_cleared, is_set, label_blank, yes_no
-from branchwise.operators.ordering import sort_for_delivery
 from branchwise.operators.summaries import summarize
 from branchwise.operators.windows import over_slices, row_position
 from branchwise.plans.addresses import with_names
@@ -110,7 +109,8 @@ def open_transfers(
 ) -> DataFrame:
     """Every unfinished transfer with its route, carrier, linked order and age, unshipped first."""
     detail = transfer_detail(*Extracts(spark, data_dir).read(*DETAIL_TABLES), settings)
-    return sort_for_delivery(detail, REPORT_ORDER)
+    # Transfer numbers are unique, so no tie-break is needed that would hold back a caller's filter.
+    return detail.orderBy(*REPORT_ORDER)
 
 
 def transfers_in_transit(

@@ -31,7 +31,12 @@ class Extracts:
         self._opened: dict[str, DataFrame] = {}
 
     def __getitem__(self, table: str) -> DataFrame:
-        """The table with all its columns, once the required ones have passed the schema check."""
+        """The table's declared columns, so that no extra one can clash with a report's own."""
+        rows, declared = self.as_delivered(table), SCHEMAS[table].names
+        return rows if rows.columns == declared else rows.selectExpr(*declared)
+
+    def as_delivered(self, table: str) -> DataFrame:
+        """The table with all its columns, once the declared ones have passed the schema check."""
         if table not in self._opened:
             rows = _widen_ids(table, self._open(table))
             check_schema(table, rows.schema)
@@ -46,7 +51,7 @@ class Extracts:
     def check(self, *tables: str) -> None:
         """Check the tables' columns and types now, before a job writes anything."""
         unopened = [table for table in dict.fromkeys(tables) if table not in self._opened]
-        side_by_side(self._spark, self.__getitem__, unopened)
+        side_by_side(self._spark, self.as_delivered, unopened)
 
     def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
         """The table's present and future files as a stream with exactly the declared schema."""

@@ -149,6 +149,7 @@ def publish_report(
     label: str,
     file_format: str = "parquet",
     keep_readable: bool = False,
+    job: str | None = None,
 ) -> Iterator[ReportDraft]:
     """Replace the report in ``path`` with the tables written inside the ``with`` block.
 
@@ -156,6 +157,9 @@ def publish_report(
     report is unavailable until the block ends. With ``keep_readable`` runs take turns between two
     editions, and readers get the previous one until then. Either way, a run that stopped is simply
     started again. Without a ``path`` the report goes to a scratch folder.
+
+    A folder belongs to the first ``job`` that uses it, by default named like the ``label``. Another
+    job is refused, because it would leave the tables of the first behind.
     """
     if file_format not in FILE_FORMATS:
         raise ValueError(f"file format must be one of {FILE_FORMATS}, got '{file_format}'")
@@ -163,13 +167,16 @@ def publish_report(
     journal = Journal(folder)
     if set(folder.names()) - {Journal.NAME} and "report" not in journal.latest:
         raise ReportError(f"{path} holds files that are not a report; choose an empty folder")
+    job = job or label
+    if (owner := journal.latest.get("job", job)) != job:
+        raise ReportError(f"{path} belongs to the job '{owner}'; give '{job}' a folder of its own")
 
     readable = journal.latest.get("report") if keep_readable else None
-    journal.record({"report": readable, "started": label})
+    journal.record({"job": job, "report": readable, "started": label})
     edition = _spare_edition(readable) if keep_readable else ""
     contents = {"label": label, "format": file_format, "edition": edition, "tables": {}}
     yield ReportDraft(folder, contents)
-    journal.record({"report": contents})
+    journal.record({"job": job, "report": contents})
 
 
 def _spare_edition(readable: dict[str, Any] | None) -> str:

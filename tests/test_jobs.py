@@ -13,13 +13,16 @@ import pytest
 from branchwise.definitions import sql_definition
 from branchwise.jobs.backlog_table import BacklogTable
 from branchwise.jobs.ingest import load_order_extract
-from branchwise.jobs.sales import ORDERS, QUOTES, publish_sales
+from branchwise.jobs.logistics import logistics_job
+from branchwise.jobs.sales import ORDERS, QUOTES, publish_sales, sales_backlog_job
+from branchwise.jobs.stock import stock_pricing_job
 from branchwise.jobs.weekly import JOBS, run_jobs
 from branchwise.operators.text_dates import UnreadableDateError
+from branchwise.plans.returns.supplier import supplier_return_exposure
 from branchwise.settings import DEFAULT_SETTINGS
 from branchwise.sources.extracts import Extracts
-from branchwise.sources.reports import open_report
-from branchwise.sources.schemas import SchemaError
+from branchwise.sources.reports import ReportError, open_report
+from branchwise.sources.schemas import SCHEMAS, SchemaError
 from tests.builders import as_table, days_ago
 from tests.compare import assert_matches_sql, rows_of
 
@@ -164,3 +167,27 @@ def test_the_stored_backlog_writes_only_what_changed(spark, extracts, tmp_path):
     assert merge((2, 9, 6), (3, 9, 6)) == []
     stored = BacklogTable(spark, str(tmp_path)).read()
     assert rows_of(stored.select("line_no", "qty_open")) == [(1, 5), (2, 4), (4, 1)]
+
+
+def test_a_job_does_not_publish_into_the_folder_of_another(spark, extracts, tmp_path):
+    folder, output = extracts(quote_lines=[{}], open_order_lines=[{}]), str(tmp_path)
+    publish_sales(spark, folder, output, DEFAULT_SETTINGS, [QUOTES])
+    before = sorted(tmp_path.rglob("*"))
+    with pytest.raises(ReportError, match="belongs to the job 'quotes'"):
+        publish_sales(spark, folder, output, DEFAULT_SETTINGS, [ORDERS])
+    assert sorted(tmp_path.rglob("*")) == before
+    assert open_report(spark, output).read("quote_aging").count() == 1
+
+
+def test_extra_columns_with_clashing_names_change_no_result(spark, odd_dir, extracts):
+    derived = {"day_range", "document_no", "highest_mac", "from_name", "value", "_salt"}
+    names = derived.union(*(schema.names for schema in SCHEMAS.values()))
+    tables = {}
+    for table, schema in SCHEMAS.items():
+        rows = pq.read_table(f"{odd_dir}/{table}.parquet")
+        for name in sorted(names.difference(schema.names)):
+            rows = rows.append_column(name, pa.repeat("extra", len(rows)))
+        tables[table] = rows
+    folder = extracts(**tables)
+    for query in (logistics_job, sales_backlog_job, stock_pricing_job, supplier_return_exposure):
+        assert_matches_sql(query(spark, folder), sql_definition(query.__name__), odd_dir)

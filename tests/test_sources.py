@@ -30,7 +30,7 @@ AWKWARD_TEXTS += ["\N{BYTE ORDER MARK}a", "x" * 50_000]
 
 def publish_branches(spark, folder, codes, label="week", **options):
     rows = spark.createDataFrame(list(enumerate(codes)), "line int, branch_code string")
-    with publish_report(spark, str(folder), label, **options) as report:
+    with publish_report(spark, str(folder), label, job="weekly", **options) as report:
         report.write(Table("lines", rows, per_branch=True))
 
 
@@ -40,9 +40,11 @@ def test_every_schema_fault_is_named(spark, tmp_path):
         Extracts(spark, str(tmp_path)).check("order_po_links")
 
 
-def test_extra_columns_are_kept(spark, tmp_path):
+def test_extra_columns_are_kept_for_those_who_ask(spark, tmp_path):
     deliver(tmp_path, "transfers", as_table("transfers", [{}]).append_column("note", [["hi"]]))
-    assert Extracts(spark, str(tmp_path))["transfers"].first().note == "hi"
+    extracts = Extracts(spark, str(tmp_path))
+    assert extracts.as_delivered("transfers").first().note == "hi"
+    assert "note" not in extracts["transfers"].columns
 
 
 @pytest.mark.parametrize("location", ["catalog:", "catalog:global_temp"])
@@ -125,7 +127,8 @@ def test_a_folder_that_is_not_a_report_is_left_alone(spark, tmp_path):
 
 def test_a_half_replaced_report_cannot_be_opened_until_a_rerun(spark, tmp_path):
     publish_branches(spark, tmp_path, ["BRL"])
-    with pytest.raises(InterruptedError), publish_report(spark, str(tmp_path), "next week"):
+    next_week = publish_report(spark, str(tmp_path), "next week", job="weekly")
+    with pytest.raises(InterruptedError), next_week:
         raise InterruptedError
     with pytest.raises(ReportError, match="no finished report"):
         open_report(spark, str(tmp_path))
