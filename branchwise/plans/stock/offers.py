@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from branchwise.functions.flags import is_not_listed, yes_no
 from branchwise.operators.joins import lookup
-from branchwise.plans.stock.costs import read_cost_basis
+from branchwise.operators.summaries import aggregate
+from branchwise.plans.stock.costs import BASIS_TABLES, read_cost_basis
 from branchwise.plans.stock.rules import offer_price, with_winning_rule
 from branchwise.settings import DEFAULT_SETTINGS, Settings
 from branchwise.sources.extracts import Extracts
@@ -92,6 +93,44 @@ def stock_offer_list(
     return offer_list(stock_priced(spark, data_dir, settings))
 
 
+def offer_list_reconciliation(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """For every stock row, the first rule that keeps it off the offer list, and its value at cost.
+
+    An offered row is on the list once per number under which its supplier lists the item, so
+    ``offer_rows`` adds up to the length of the list.
+    """
+    stock, listings, addresses = Extracts(spark, data_dir).read(*BASIS_TABLES)
+    keys = ["inv_mast_uid", "primary_supplier_id"]
+    numbers = aggregate(listings, ["inv_mast_uid", "supplier_id"], listed=F.count("*"))
+    rows = with_sites(stock.join(numbers.toDF(*keys, "listed"), keys, "left"), addresses)
+    for role, key in (("location", "location_id"), ("supplier", "primary_supplier_id")):
+        exclusions = addresses.select("address_id", "stock_excluded").toDF(key, f"{role}_excluded")
+        rows = lookup(rows, exclusions, key)
+
+    obstacles = {
+        "no_stock": F.coalesce("qty_on_hand", F.lit(0)) == 0,
+        "excluded_item": F.col("item_id").isin(*settings.excluded_items),
+        "excluded_location": F.col("location_excluded"),
+        "unknown_supplier": F.col("supplier_excluded").isNull(),
+        "excluded_supplier": F.col("supplier_excluded"),
+        "not_listed": F.col("listed").isNull(),
+        "withheld_site": F.col("location_name").isin(*settings.withheld_sites),
+        "not_sellable": F.col("sellable_class") != SELLABLE,
+        "stocked": ~F.col("stockable").eqNullSafe("N"),
+    }
+    obstacle = F.coalesce(*(F.when(applies, name) for name, applies in obstacles.items()))
+    return rows.withColumn("outcome", F.coalesce(obstacle, F.lit("offered"))).select(
+        "inv_mast_uid",
+        "location_id",
+        "item_id",
+        "outcome",
+        F.when(F.col("outcome") == "offered", F.col("listed")).otherwise(0).alias("offer_rows"),
+        (F.col("qty_on_hand") * F.col("moving_average_cost")).alias("stock_value"),
+    )
+
+
 def margin_gate(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
