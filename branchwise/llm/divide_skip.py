@@ -45,7 +45,8 @@ class InvertedLists:
             return nothing
         places = np.minimum(np.searchsorted(self._tokens, query), len(self._tokens) - 1)
         bases = places[self._tokens[places] == query] * self._stride
-        starts, ends = np.searchsorted(self._entries, [bases + first, bases + first + len(required)])
+        starts = np.searchsorted(self._entries, bases + first)
+        ends = np.searchsorted(self._entries, bases + first + len(required))
         lengths, occurrences = ends - starts, int(required.min())
         if np.count_nonzero(lengths) < occurrences:
             return nothing

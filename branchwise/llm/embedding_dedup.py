@@ -184,7 +184,7 @@ class _Shard:
         return beam, 1.0
 
     def matches(self, queries: np.ndarray, beam: int | None) -> Iterator[np.ndarray]:
-        """Each query's verified matches. No beam, or one as wide as the shard, means brute force."""
+        """Each query's verified matches. No beam, or one as wide as the shard, is a scan."""
         nearly = self._threshold - _ROUNDING
         if beam is None or beam >= self._size:
             proposed = self._scan(queries, nearly)

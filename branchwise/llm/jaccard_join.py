@@ -75,7 +75,9 @@ def group_similar_documents(docs: DataFrame, settings: JoinSettings = JoinSettin
     texts = docs.select(row_key(docs), text_or_empty().alias("text"))
     rows = materialize(summarize_sets(texts, settings.shingle_words))
     first = F.min(F.struct(F.isnull("key.doc_id").alias("anonymous"), "key"))
-    distinct_sets = aggregate(rows.where("size > 0"), ["digest", "size"], first=first, copies=F.count("*"))
+    distinct_sets = aggregate(
+        rows.where("size > 0"), ["digest", "size"], first=first, copies=F.count("*")
+    )
     nodes = materialize(distinct_sets.withColumn("node", F.monotonically_increasing_id()))
     sets = _sets_that_may_link(texts, nodes, settings)
     findings = _search(sets, _plan_searches(_rare_shingles(sets, settings), settings), settings)
@@ -95,6 +97,10 @@ def _reaches(count: Column | str, share: Fraction, whole: Column | str) -> Colum
     return count.cast("long") * share.denominator >= whole * share.numerator
 
 
+def _share_rounded_up(share: Fraction, whole: np.ndarray | int) -> np.ndarray | int:
+    return -(-whole * share.numerator // share.denominator)
+
+
 def _sets_that_may_link(texts: DataFrame, nodes: DataFrame, settings: JoinSettings) -> DataFrame:
     """The ``shingles`` of the nodes that share enough of them with the rest of the corpus."""
     all_shingles = nodes.agg(F.sum("size")).first()[0] or 0
@@ -112,7 +118,7 @@ def _rare_shingles(sets: DataFrame, settings: JoinSettings) -> DataFrame:
     """The shingles of each set that can be the rarest one it has in common with a partner.
 
     All sets order their shingles alike: by ``level``, the magnitude of their frequency, and then by
-    hash. The overlap of two sets cannot exceed what is ``remaining`` from their first common one on.
+    hash. Two sets cannot overlap by more than is ``remaining`` from their first common one on.
     """
     postings = sets.select("node", "size", F.explode("shingles").alias("shingle"))
     frequencies = aggregate(postings, ["shingle"], sets=F.count("*")).where("sets > 1")
@@ -126,7 +132,7 @@ def _rare_shingles(sets: DataFrame, settings: JoinSettings) -> DataFrame:
 def _plan_searches(rare: DataFrame, settings: JoinSettings) -> DataFrame:
     """The ``shard`` and ``block`` of every search in which a node ``is_member`` or ``is_query``.
 
-    A pair is found by the query of its larger set, so the smaller needs fewer of its shingles listed.
+    A pair is found by the query of its larger set, so the smaller needs fewer shingles listed.
     """
     listed = rare.where(_reaches("remaining", 2 * settings.overlap_share, "size"))
     homes = _home_shards(listed, settings)
@@ -181,9 +187,9 @@ def _search(sets: DataFrame, searches: DataFrame, settings: JoinSettings) -> Dat
         member_sizes = np.diff(offsets)[members]
         for query in np.flatnonzero(rows["is_query"]):
             own = shingles[offsets[query] : offsets[query + 1]]
-            smallest = -(-len(own) * threshold.numerator // threshold.denominator)
-            first, end = np.searchsorted(member_sizes, smallest), np.searchsorted(members, query)
-            required = -(-(len(own) + member_sizes[first:end]) * share.numerator // share.denominator)
+            first = np.searchsorted(member_sizes, _share_rounded_up(threshold, len(own)))
+            smaller = member_sizes[first : np.searchsorted(members, query)]
+            required = _share_rounded_up(share, len(own) + smaller)
             tally.add(query, members[lists.search(own, first, required)])
         return tally.findings()
 

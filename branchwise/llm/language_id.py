@@ -203,7 +203,7 @@ def _floors(
     model: LanguageIdentifier, labelled: DataFrame, settings: LanguageSettings
 ) -> dict[str, np.ndarray]:
     """Rejection limits by length, because a short text is far from any centroid."""
-    scored = labelled.select("lang", model.identify("text").alias("found")).select("lang", "found.*")
+    scored = labelled.withColumn("found", model.identify("text")).select("lang", "found.*")
     usual, spread = F.avg("score"), F.stddev_pop("score")
     floor = F.least(settings.reject_share * usual, usual - settings.reject_deviations * spread)
     cells = aggregate(scored, ["lang", "length_class"], floor=F.greatest(floor, F.lit(0.0)))

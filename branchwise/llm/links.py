@@ -38,7 +38,7 @@ class LinkTally:
         self._parents[roots] = self._parents[ends] = roots.min()
 
     def findings(self) -> pa.Table:
-        """Each linked ``node``, an ``other`` one of its group, and the rows that it ``links`` to."""
+        """Each linked ``node``, an ``other`` one of its group, and its number of ``links``."""
         linked = np.flatnonzero(self._links)
         other = self._nodes[self._parents[linked]]
         return pa.table({"node": self._nodes[linked], "other": other, "links": self._links[linked]})

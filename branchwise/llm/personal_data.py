@@ -24,8 +24,8 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
 _SPANS = "array<struct<kind: string, start: long, end: long, disguised: boolean>>"
-_ARROW_SPANS = pa.list_(
-    pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "disguised": pa.bool_()})
+_ARROW_SPAN = pa.struct(
+    {"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "disguised": pa.bool_()}
 )
 
 
@@ -40,7 +40,8 @@ def personal_data_spans(text: Column | str) -> Column:
 
     @F.arrow_udf(_SPANS)
     def find_personal_data(texts: pa.Array) -> pa.Array:
-        return pa.array([find_identifiers(text.as_py() or "") for text in texts], _ARROW_SPANS)
+        spans = [find_identifiers(text.as_py() or "") for text in texts]
+        return pa.array(spans, pa.list_(_ARROW_SPAN))
 
     return find_personal_data(text)
 

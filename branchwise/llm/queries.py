@@ -104,7 +104,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, held_out = read_table(spark, data_dir), in_fold(2, folds=4)
     found = fit_languages(docs.where(~held_out)).identify("text")
     identified = docs.select("doc_id", held_out.alias("held_out"), found.alias("found"))
-    return identified.select("doc_id", "held_out", "found.lang_pred", "found.score", "found.rejected")
+    return identified.select("doc_id", "held_out", "found.*").drop("length_class")
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:

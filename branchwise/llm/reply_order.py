@@ -31,8 +31,8 @@ def reply_positions(replies: DataFrame) -> DataFrame:
     starts = steps.where("weight > 0").select(
         F.expr("step div 2").alias("run"), (F.col("distance") - F.col("weight")).alias("start")
     )
-    position = F.col("start") + F.col("message_no") - F.col("run")
-    return join_splittable(messages, starts, ["run"]).select("message_no", position.alias("position"))
+    position = (F.col("start") + F.col("message_no") - F.col("run")).alias("position")
+    return join_splittable(messages, starts, ["run"]).select("message_no", position)
 
 
 def _walk(messages: DataFrame) -> DataFrame:

@@ -59,8 +59,8 @@ def summarize_sets(texts: DataFrame, width: int) -> DataFrame:
         for rows in text_slices(batches):
             sets = shingle_sets(rows["text"], width)
             digests = pa.StructArray.from_arrays(list(_digests(sets).T), ["high", "low"])
-            sizes = pa.array(_sizes(sets))
-            yield rows.drop_columns("text").append_column("size", sizes).append_column("digest", digests)
+            sized = rows.drop_columns("text").append_column("size", pa.array(_sizes(sets)))
+            yield sized.append_column("digest", digests)
 
     added = "size long, digest struct<high: long, low: long>"
     return texts.mapInArrow(summarize, f"{texts.drop('text').schema.toDDL()}, {added}")

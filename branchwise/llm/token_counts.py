@@ -81,12 +81,12 @@ class TokenCounter:
             results = [None] * len(texts)
             for row in np.flatnonzero(texts.is_valid()):
                 old = SegmentTree(np.array(sums[row].values).reshape(-1, 2))
-                asked = [Edit(*map(edit.get, Edit._fields)) for edit in changes[row].as_py() if edit]
+                asked = [Edit(*map(e.get, Edit._fields)) for e in changes[row].as_py() if e]
                 new_text, new, reencoded = trees.edit(texts[row].as_py(), old, asked)
                 results[row] = (new_text, new.sums.ravel(), reencoded)
             return pa.array(results, _ARROW_EDITED)
 
-        # Rows without edits pass their texts and trees by Python, not through it.
+        # Only the texts and trees of rows with edits are sent to Python.
         is_edited = F.size(edits) > 0
         sent = (F.when(is_edited, value) for value in (F.coalesce(text, F.lit("")), F.col(tree)))
         unchanged = F.struct(F.col(text), F.col(tree), F.lit(0)).cast(f"struct<{_EDITED}>")
