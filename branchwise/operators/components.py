@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from branchwise.operators.joins import join_splittable
 from branchwise.operators.summaries import aggregate
-from branchwise.storage import materialize
+from branchwise.storage import materialize, release
 
 # Bounds a task's memory: five million links at Arrow's default batch size.
 BATCHES_PER_MERGE = 500
@@ -49,20 +49,22 @@ def assign_groups(rows: DataFrame, member: str, shared: Sequence[str]) -> DataFr
 def component_roots(links: DataFrame) -> DataFrame:
     """Each ``node`` that is linked to an ``other``, with a ``root`` that its component shares."""
     levels: list[DataFrame] = []
-    while not levels or not links.isEmpty():
+    root = F.array_min("claims").alias("root")
+    while not levels or not levels[-1].where(F.size("claims") > 1).isEmpty():
         claims = _merge_within_tasks(links, seed=len(levels))
         # A node gets one claim from each merge that saw it, however many links it has.
-        level = materialize(aggregate(claims, ["node"], claims=F.collect_set("claimed")))
-        level = level.withColumn("root", F.array_min("claims"))
-        levels.append(level.select("node", "root"))
-        rivals = level.select(F.explode("claims").alias("node"), F.col("root").alias("other"))
+        levels.append(materialize(aggregate(claims, ["node"], claims=F.collect_set("claimed"))))
+        rivals = levels[-1].select(F.explode("claims"), root).toDF("node", "other")
         links = rivals.where(F.col("node") != F.col("other")).distinct()
 
-    roots = levels.pop()
-    for parents in reversed(levels):
-        above = roots.select(F.col("node").alias("root"), F.col("root").alias("top"))
-        lifted = join_splittable(parents, above, ["root"], "left")
+    stored = levels.pop()
+    roots = stored.select("node", root)
+    for level in reversed(levels):
+        above = roots.toDF("root", "top")
+        lifted = join_splittable(level.select("node", root), above, ["root"], "left")
         roots = materialize(lifted.select("node", F.coalesce("top", "root").alias("root")))
+        release(stored, level)
+        stored = roots
     return roots
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from branchwise.operators.summaries import aggregate
-from branchwise.storage import materialize
+from branchwise.storage import materialize, release
 
 
 def cheapest_routes(lanes: DataFrame, origin: str, destination: str, cost: str) -> DataFrame:
@@ -32,6 +32,8 @@ def cheapest_routes(lanes: DataFrame, origin: str, destination: str, cost: str)
         best = aggregate(
             routes.unionByName(extended), [origin, destination], best=F.min(F.struct(cost, "legs"))
         )
-        routes = materialize(best.select(origin, destination, "best.*"))
+        shorter, routes = routes, materialize(best.select(origin, destination, "best.*"))
+        if reach > 1:
+            release(shorter)
         reach *= 2
     return routes

@@ -6,10 +6,14 @@ import json
 import tempfile
 import uuid
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+# The scratch folder behind each result of materialize.
+_MATERIALIZED: WeakKeyDictionary[DataFrame, Folder] = WeakKeyDictionary()
+
 
 class Folder:
     """A folder, reached with the session's Hadoop configuration."""
@@ -97,9 +101,18 @@ def scratch_folder(spark: SparkSession) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into shared storage, so that no lost executor can change them."""
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = Folder(spark, scratch_folder(spark))
+    rows.write.parquet(folder / "rows")
+    stored = spark.read.schema(rows.schema).parquet(folder / "rows")
+    _MATERIALIZED[stored] = folder
+    return stored
+
+
+def release(*stored: DataFrame) -> None:
+    """Remove results of :func:`materialize` that nothing will read again. Others are refused."""
+    for rows in stored:
+        folder = _MATERIALIZED.pop(rows)
+        folder._files.delete(folder._location, True)
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -114,5 +127,5 @@ def _checkpoint_root(spark: SparkSession) -> str:
         return root.rstrip("/")
     if context.master.split("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="branchwise-"))
-    return context.getCheckpointDir()
+    # All tasks of a local session run on this machine.
+    return f"file:{tempfile.gettempdir()}"

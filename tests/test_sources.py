@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import tempfile
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
 from unittest.mock import Mock
+from urllib.parse import urlparse
 
 import pyarrow as pa
 import pytest
@@ -18,7 +20,7 @@ from branchwise.sources.extracts import Extracts
 from branchwise.sources.reports import ReportError, Table, open_report, publish_report
 from branchwise.sources.schemas import SchemaError
 from branchwise.sources.stored_tables import StoredTable
-from branchwise.storage import Folder, Journal, materialize, scratch_folder
+from branchwise.storage import Folder, Journal, materialize, release, scratch_folder
 from tests.builders import as_table, deliver
 from tests.compare import rows_of
 
@@ -60,11 +62,21 @@ def test_queries_run_on_catalog_tables(spark, odd_dir, location):
 
 def test_intermediate_results_go_to_the_checkpoint_folder(spark):
     stored = materialize(spark.range(3))
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or tempfile.gettempdir()
     assert all(root.removeprefix("file:") in file for file in stored.inputFiles())
     assert rows_of(stored) == [(0,), (1,), (2,)]
 
 
+def test_only_an_intermediate_result_can_be_released(spark):
+    stored = materialize(spark.range(3))
+    folder = Path(urlparse(stored.inputFiles()[0]).path).parent
+    with pytest.raises(KeyError):
+        release(spark.read.parquet(str(folder)))
+    assert folder.exists()
+    release(stored)
+    assert not folder.exists()
+
+
 def test_a_cluster_without_a_checkpoint_folder_is_refused():
     cluster = Mock()
     cluster.sparkContext.master = "yarn"
