@@ -57,19 +57,19 @@ def candidate_pairs(texts: DataFrame, block: str) -> DataFrame:
     )
     shared = materialize(join_splittable(signed, groups.where("is_useful"), ["signature"]))
     few = shared.where(~F.col("is_crowd"))
-    pairs = _pair_up(few.where("is_shorter"), few, block)
+    pairs = _pair_up(few.where("is_shorter"), few, block, "text != other")
 
     crowds = shared.where("is_crowd").select(block, "text").distinct()
     if crowds.isEmpty():
         return pairs
     variants = _shared_deletions(crowds, block)
-    return pairs.union(_pair_up(variants, variants, block))
+    return pairs.union(_pair_up(variants, variants, block, "text < other"))
 
 
-def _pair_up(texts: DataFrame, others: DataFrame, block: str) -> DataFrame:
+def _pair_up(texts: DataFrame, others: DataFrame, block: str, wanted: str) -> DataFrame:
     keys = ["signature", block]
     others = others.select(*keys, F.col("text").alias("other"))
-    pairs = join_in_blocks(texts.select(*keys, "text"), others, keys).where("text != other")
+    pairs = join_in_blocks(texts.select(*keys, "text"), others, keys).where(wanted)
     return pairs.select(
         block, F.least("text", "other").alias("text_a"), F.greatest("text", "other").alias("text_b")
     )
