@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from branchwise.functions.dates import run_label
 from branchwise.jobs.figures import branch_figures
 from branchwise.operators.stacking import stack
-from branchwise.operators.text_dates import require_readable_dates
+from branchwise.operators.text_dates import read_dates, require_readable_dates
 from branchwise.plans.addresses import branch_codes, in_report_branches
 from branchwise.plans.aging import aging_order, summarize_aging
 from branchwise.plans.orders import report as orders
@@ -56,9 +56,9 @@ class Backlog:
 
 
 def _checked_quote_detail(extracts: Extracts, settings: Settings) -> DataFrame:
-    lines, addresses = extracts.read("quote_lines", "address_book")
-    require_readable_dates(in_report_branches(lines, addresses), "order_date")
-    return quotes.with_order_period(quotes.read_branch_quotes(extracts))
+    lines = in_report_branches(*extracts.read("quote_lines", "address_book"))
+    require_readable_dates(lines, "order_date")
+    return quotes.with_order_period(read_dates(lines, "order_date", strict=True))
 
 
 def _checked_order_detail(extracts: Extracts, settings: Settings) -> DataFrame:
@@ -96,8 +96,8 @@ def publish_sales(
 ) -> Report:
     """Replace the previous delivery, for all branches at once.
 
-    Each extract is read once and its detail written without a shuffle. Summaries and aging are
-    then computed from the written detail, so they always agree with it.
+    Each extract is read once. Summaries and aging are then computed from the written detail, so
+    they always agree with it.
     """
     extracts = Extracts(spark, data_dir)
     details = [half.detail(extracts, settings) for half in backlogs]

@@ -5,21 +5,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from branchwise.operators.joins import lookup
+from branchwise.operators.joins import is_small, lookup
 
 # The branch that single-branch queries show unless they are asked for another.
 DEFAULT_BRANCH = "BRL"
+LISTED_BRANCHES = 100
 
 
-def in_report_branches(
-    rows: DataFrame, addresses: DataFrame, location: str = "location_id"
-) -> DataFrame:
-    """The rows whose location is a report branch, led by its ``branch_code``."""
-    branches = addresses.select(F.col("address_id").alias(location), "branch_code")
-    branches = branches.where(F.col("branch_code").isNotNull())
+def in_report_branches(rows: DataFrame, addresses: DataFrame) -> DataFrame:
+    """The rows whose location is a report branch, led by its ``branch_code``.
+
+    A short branch list goes into the plan as literals, so that it reaches the scan as a filter and
+    prunes partition folders. A longer one is joined.
+    """
+    branches = addresses.selectExpr("address_id AS location_id", "branch_code")
+    branches = branches.where("branch_code IS NOT NULL")
     own_columns = [f"`{column}`" for column in rows.columns if column != "branch_code"]
-    joined = lookup(rows.drop("branch_code"), branches, location, "inner")
-    return joined.selectExpr("branch_code", *own_columns)
+    codes = dict(branches.take(LISTED_BRANCHES + 1)) if is_small(addresses) else {}
+    if 0 < len(codes) <= LISTED_BRANCHES:
+        code_of = F.map_from_arrays(F.lit([*codes]).cast("array<long>"), F.lit([*codes.values()]))
+        listed = rows.where(f"location_id IN ({', '.join(map(str, codes))})")
+        coded = listed.withColumn("branch_code", code_of[F.col("location_id")])
+    else:
+        coded = lookup(rows.drop("branch_code"), branches, "location_id", "inner")
+    return coded.selectExpr("branch_code", *own_columns)
 
 
 def of_branch(rows: DataFrame, addresses: DataFrame, branch_code: str) -> DataFrame:

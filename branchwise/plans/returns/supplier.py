@@ -72,6 +72,16 @@ def fallback_value() -> Column:
     return F.when(F.col("extended_price") == 0, value_at_cost()).otherwise(0).cast("decimal(32,2)")
 
 
+def reportable_lines(
+    lines: DataFrame, headers: DataFrame, stock: DataFrame, addresses: DataFrame, settings: Settings
+) -> DataFrame:
+    """The pending lines with a header, a known location, a stock row there and named statuses."""
+    has_name = F.col("row_status_flag").isin(*settings.return_statuses)
+    headers = with_names(headers.where(has_name), addresses, "inner", location_name="location_id")
+    headed = with_headers(pending(lines, settings).where(has_name), headers)
+    return with_stock_cost(headed, stock, "inner")
+
+
 def return_detail(
     lines: DataFrame,
     headers: DataFrame,
@@ -80,14 +90,8 @@ def return_detail(
     addresses: DataFrame,
     settings: Settings,
 ) -> DataFrame:
-    """The pending lines as the report lists them, in no particular order.
-
-    A line needs a header, a known location, a stock row there and two statuses that have names.
-    """
-    has_name = F.col("row_status_flag").isin(*settings.return_statuses)
-    headers = with_names(headers.where(has_name), addresses, "inner", location_name="location_id")
-    headed = with_headers(pending(lines, settings).where(has_name), headers)
-    rows = with_stock_cost(headed, stock, "inner")
+    """The :func:`reportable_lines` as the report lists them, in no particular order."""
+    rows = reportable_lines(lines, headers, stock, addresses, settings)
     return with_unvouched_cost(rows, unvouched).select(
         "buyer_id",
         "date_created",
@@ -139,8 +143,15 @@ def returns_by_year(
 
     The amounts add up unit prices; :func:`supplier_return_exposure` gives the full value.
     """
-    detail = return_detail(*Extracts(spark, data_dir).read(*DETAIL_TABLES), settings)
-    return crosstab_returns(detail, settings)
+    lines, headers, unvouched, stock, addresses = Extracts(spark, data_dir).read(*DETAIL_TABLES)
+    rows = _with_document_no(reportable_lines(lines, headers, stock, addresses, settings))
+    # The detail repeats a line for each of its ledger entries; here their number is enough.
+    keys = ["document_no", "line_number"]
+    ledger = unvouched.withColumnRenamed("unvouched_document_no", "document_no")
+    counted = join_splittable(rows, summarize(ledger, keys, entries=F.count("*")), keys, "left")
+    times = F.coalesce("entries", F.lit(1)).cast("decimal(14,0)")
+    figures = {"l_unit_price": F.col("unit_price") * times, "created_year": F.year("date_created")}
+    return crosstab_returns(counted.withColumns(figures), settings)
 
 
 def supplier_return_exposure(

@@ -33,7 +33,7 @@ class Table:
     """A table to publish.
 
     Attributes:
-        order_by: The order of its rows across all files; without one the rows are not shuffled.
+        order_by: The order of its rows across all files.
         section: A subfolder of the report to put it in.
         per_branch: Whether each ``branch_code`` gets a folder of its own.
     """
@@ -117,6 +117,9 @@ class ReportDraft(Report):
 
     def _write_table(self, table: Table) -> None:
         rows = sort_for_delivery(table.rows, table.order_by) if table.order_by else table.rows
+        if table.per_branch and not table.order_by:
+            # Otherwise every input task writes a file for every branch. Large branches are split.
+            rows = rows.hint("rebalance", BRANCH)
         # Dynamic overwrite would keep the folder of a branch that has no rows any more.
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
         if table.per_branch:

@@ -17,7 +17,11 @@ from branchwise.plans.quotes.report import quote_aging, quote_detail, quote_summ
 from branchwise.plans.returns.customer import open_rmas
 from branchwise.plans.stock.offers import stock_offer_list
 from branchwise.plans.transfers.dependencies import waiting_totals
-from branchwise.plans.transfers.report import transfers_in_transit, transfers_partial
+from branchwise.plans.transfers.report import (
+    open_transfers,
+    transfers_in_transit,
+    transfers_partial,
+)
 from branchwise.sources.extracts import Extracts
 from tests.compare import plan_of, rows_of
 
@@ -59,6 +63,7 @@ def test_aging_reads_four_of_the_quote_columns(spark, sample_dir):
     ("query", "condition"),
     [
         (branch_quote_extract, "EqualTo(location_id,"),
+        (quote_aging, "In(location_id,"),
         (open_rmas, "GreaterThan(qty_open,"),
         (transfers_in_transit, "EqualTo(shipped_flag,Y)"),
         (quote_summary, "IsNotNull(po_no)"),
@@ -69,6 +74,11 @@ def test_filters_reach_the_scan(spark, sample_dir, query, condition):
     assert condition in plan_of(query(spark, sample_dir))
 
 
+def test_a_callers_filter_reaches_the_scan_through_the_sort(spark, sample_dir):
+    one_transfer = open_transfers(spark, sample_dir).where("transfer_no = 5")
+    assert "EqualTo(transfer_no,5)" in plan_of(one_transfer)
+
+
 def test_an_extract_partitioned_by_location_is_pruned(spark, sample_dir, tmp_path):
     quotes, addresses = Extracts(spark, sample_dir).read("quote_lines", "address_book")
     quotes.write.partitionBy("location_id").parquet(str(tmp_path / "quote_lines.parquet"))
@@ -85,6 +95,7 @@ def test_a_top_list_is_cut_before_the_shuffle(spark, sample_dir):
 @pytest.mark.parametrize(("limit", "is_broadcast"), [(10**6, True), (10, False)])
 def test_only_a_small_table_is_broadcast(spark, sample_dir, monkeypatch, limit, is_broadcast):
     monkeypatch.setattr(joins, "SMALL_TABLE_BYTES", limit)
+    monkeypatch.setattr("branchwise.plans.addresses.LISTED_BRANCHES", 3)
     assert ("BroadcastHashJoin" in plan_of(quote_detail(spark, sample_dir))) == is_broadcast
 
 
