@@ -22,7 +22,7 @@ from branchwise.llm.links import FINDINGS, LinkTally, linked_groups
 from branchwise.operators.hot_keys import shuffle_tasks
 from branchwise.operators.joins import join_splittable
 from branchwise.operators.summaries import aggregate
-from branchwise.storage import materialize
+from branchwise.storage import materialize, release
 
 # Graphs measure in single precision, so they are asked for a little more than is wanted.
 _ROUNDING = 1e-4
@@ -74,7 +74,9 @@ def group_similar_vectors(
         copies=F.count("*"),
     )
     nodes = materialize(distinct_vectors.withColumn("node", F.monotonically_increasing_id()))
-    findings = _search_all_shards(_build_graphs(nodes, settings), settings)
+    graphs = _build_graphs(nodes, settings)
+    findings = _search_all_shards(graphs, settings)
+    release(graphs)
     recall, beam = findings.agg(F.min("recall"), F.max("beam")).first()
 
     groups = linked_groups(nodes, findings.where(F.col("node").isNotNull()))

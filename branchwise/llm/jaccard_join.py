@@ -29,7 +29,7 @@ from branchwise.operators.hot_keys import shuffle_tasks
 from branchwise.operators.joins import join_splittable, lookup
 from branchwise.operators.summaries import aggregate
 from branchwise.operators.windows import over_slices, running_sum
-from branchwise.storage import materialize
+from branchwise.storage import materialize, release
 
 # A set costs a task as much as this many shingles besides its own.
 _SET_OVERHEAD = 50
@@ -80,7 +80,9 @@ def group_similar_documents(docs: DataFrame, settings: JoinSettings = JoinSettin
     )
     nodes = materialize(distinct_sets.withColumn("node", F.monotonically_increasing_id()))
     sets = _sets_that_may_link(texts, nodes, settings)
-    findings = _search(sets, _plan_searches(_rare_shingles(sets, settings), settings), settings)
+    rare = _rare_shingles(sets, settings)
+    findings = _search(sets, _plan_searches(rare, settings), settings)
+    release(sets, rare)
     return join_splittable(rows, linked_groups(nodes, findings), ["digest"], "left").select(
         "key.doc_id",
         F.col("size").alias("n_shingles"),

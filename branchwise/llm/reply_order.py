@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from branchwise.operators.joins import join_splittable
 from branchwise.operators.summaries import aggregate
 from branchwise.operators.windows import latest_value, over_slices, previous_value
-from branchwise.storage import materialize
+from branchwise.storage import materialize, release
 
 _JUMPS_PER_PASS = 5
 
@@ -86,5 +86,7 @@ def _distances(steps: DataFrame) -> DataFrame:
             unfinished = spread.join(earlier, "before", "left").select(
                 "step", F.col("further").alias("before"), "weight", distance.alias("distance")
             )
-        steps = materialize(unfinished.unionByName(steps.where(F.col("before").isNull())))
+        advanced = materialize(unfinished.unionByName(steps.where(F.col("before").isNull())))
+        release(steps)
+        steps = advanced
     return steps
