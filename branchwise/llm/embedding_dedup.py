@@ -58,7 +58,7 @@ def group_similar_vectors(
     A vector links with nothing if its label is null, or if it is null, empty, zero or has a null or
     non-finite component. Vectors of different lengths never link. Equal vectors always do, repeated
     rows included, and rows with the same id share their verdict. A null id is passed over when a
-    group is named. An empty table gives no rows.
+    group is named. An empty table gives no rows, and other columns are ignored.
 
     Returns:
         For every row: ``vec_id``, ``n_links`` (the other rows that it links with directly),

@@ -65,7 +65,8 @@ def group_similar_documents(docs: DataFrame, settings: JoinSettings = JoinSettin
     Words are split at ASCII white space, with A-Z in lower case. A text with too few words for a
     shingle is one shingle. A null or blank text has none and links with nothing. A similarity of
     exactly the threshold links. Repeated rows link with each other, and a null id is passed over
-    when a group is named. An empty table gives no rows.
+    when a group is named. A text of any length is compared whole. An empty table gives no rows, and
+    other columns are ignored.
 
     Returns:
         For every row: ``doc_id``, ``n_shingles``, ``component_id`` (the lowest id that links lead

@@ -15,10 +15,11 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from branchwise.llm.batches import list_array, list_values, offsets_of, owners_of
+from branchwise.operators.ordering import top_per_group
 from branchwise.operators.summaries import aggregate
 
 UNDETERMINED = "und"
@@ -83,7 +84,7 @@ class LanguageIdentifier:
 
         A text that is null or has no letter is ``und``, scores 0 and is rejected, and so is every
         text if no language was learned. A tie goes to the first language by name. Only the text is
-        looked at, so repeated rows get the same answer.
+        looked at, all of it however long, so repeated rows get the same answer.
         """
         shared = SparkSession.active().sparkContext.broadcast(vars(self))
 
@@ -134,9 +135,8 @@ def fit_languages(
 def _sample(labelled: DataFrame, settings: LanguageSettings) -> DataFrame:
     """Each language's distinct texts with the lowest hashes, found without shuffling the others."""
     drawn = labelled.withColumn("draw", F.xxhash64("text"))
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    lowest = drawn.select("lang", "draw").distinct().withColumn("place", place)
-    lowest = lowest.where(F.col("place") <= settings.sample_texts)
+    draws = drawn.select("lang", "draw").distinct()
+    lowest = top_per_group(draws, ["lang"], ["draw"], settings.sample_texts, "place")
     limits = aggregate(lowest, ["lang"], draw=F.max("draw")).take(settings.max_languages + 1)
     if len(limits) > settings.max_languages:
         raise ValueError("the labels name more languages than max_languages allows")

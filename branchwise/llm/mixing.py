@@ -64,11 +64,14 @@ class Mix:
         taken = aggregate(self.draws, ["row_no"], taken=F.sum("size"))
         return self.documents.join(taken, "row_no", "left").fillna(0, ["taken"]).drop("row_no")
 
+    def shards(self, docs: DataFrame) -> DataFrame:
+        """Each draw's ``shard``, ``position`` and whole ``document``, shard by shard in order."""
+        placed = with_documents(self.draws.select("key", "shard", "position"), docs).drop("key")
+        return placed.repartition("shard").sortWithinPartitions("shard", "position")
+
     def rows(self, docs: DataFrame) -> DataFrame:
-        """The mixed rows of ``docs``, one per draw, with each shard together and in its order."""
-        placed = with_documents(self.draws.select("key", "shard", "position"), docs)
-        in_order = placed.repartition("shard").sortWithinPartitions("shard", "position")
-        return in_order.select("document.*")
+        """The :meth:`shards` with just the columns of ``docs``."""
+        return self.shards(docs).select("document.*")
 
 
 def named_weights(weights: Mapping[str | None, float]) -> Column:
@@ -91,6 +94,7 @@ def mix_sources(docs: DataFrame, weight: Column, settings: MixSettings = MixSett
     A null source is a source like any other. A null or blank text has no words and is never taken.
     Repeated rows and rows without an id count as documents of their own. An empty table gives an
     empty mix. The result depends on the rows and the seed, not on their order or partitioning.
+    A very long document is still taken whole or not at all. Other columns are ignored.
     """
     sized = materialize(
         docs.select(

@@ -32,9 +32,12 @@ def pack_documents(
 ) -> DataFrame:
     """Cut every document, followed by ``end_id``, into sequences whose lengths are powers of two.
 
-    A null or empty text is the end token alone. Every row is packed, repeated rows and rows without
-    an id included, and an empty table gives no sequences. Each task fills buckets of its own, so no
-    token is shuffled; the price is that each task's last batch of a length can be short.
+    A null or empty text is the end token alone, and a very long one is as many sequences as it
+    needs. Every row is packed, repeated rows and rows without an id included. An empty table gives
+    no sequences, and other columns are ignored.
+
+    Each task fills buckets of its own, so no token is shuffled. The price is that each task's last
+    batch of a length can be short.
 
     Returns:
         One row per sequence: ``doc_id``, ``start`` (the document's tokens before it), ``length``,

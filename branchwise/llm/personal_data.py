@@ -34,8 +34,8 @@ def personal_data_spans(text: Column | str) -> Column:
 
     Each has its ``kind``, its ``start`` and exclusive ``end`` in code points of the original, and
     whether it was ``disguised``. The plain ones of a kind are leftmost and do not overlap; a
-    disguised one may enclose a plain one. A null or empty text has none. The result depends on
-    nothing but the text, so repeated rows get the same.
+    disguised one may enclose a plain one. A null or empty text has none, and time is linear in the
+    length of a long one. No other column or row is looked at, so repeated rows get the same spans.
     """
 
     @F.arrow_udf(_SPANS)

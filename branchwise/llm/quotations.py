@@ -40,7 +40,7 @@ def link_quotations(messages: DataFrame) -> DataFrame:
 
     A null text is empty. Messages with a null ``conv_id`` form one conversation. A null ``turn``
     comes last, and equal turns are ordered by role and a hash of the text. Every row stays,
-    repeated ones too, and an empty table gives no rows.
+    repeated ones too, with its whole text. An empty table gives no rows. Other columns are ignored.
 
     Returns:
         ``conv_id``, ``turn``, ``role``, ``text`` without its quotes, ``position`` in reply order

@@ -41,7 +41,8 @@ class Edit(NamedTuple):
 class TokenCounter:
     """Column functions that build and maintain trees with about ``leaf_size`` pre-tokens a leaf.
 
-    A null text is empty and has no tokens. Every row is handled on its own, whatever its id.
+    A null text is empty and has no tokens. A longer text only has a deeper tree. Every row is
+    handled on its own, repeated or not, and only the columns named are read.
     """
 
     def __init__(
