@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,12 +43,12 @@ def describe_quotes(lines: DataFrame) -> DataFrame:
 
 
 def predict_wins(
-    past: DataFrame, current: DataFrame, category_slots: int = 512, tolerance: float = 1e-4
+    past: DataFrame, current: DataFrame, category_slots: int = 1 << 16, tolerance: float = 1e-4
 ) -> DataFrame:
     """``current`` with a ``win_probability`` from a logistic regression on the decided ``past``.
 
-    Locations and other categories are hashed to ``category_slots``, at most 4,000, and two that
-    meet in a slot share its weight. The fit ends once no weight moves by more than ``tolerance``.
+    Locations and other categories are hashed to ``category_slots``, and two that meet in a slot
+    share its weight. The fit ends once its loss falls by less than the share ``tolerance``.
     """
     win_rate, usual_markup = past.agg(F.avg("outcome"), F.avg("markup")).first()
     if win_rate in (None, 0.0, 1.0):
@@ -69,19 +70,14 @@ def predict_wins(
         complete = known.withColumn("customer_lean", lean).fillna(defaults)
         return assembler.transform(hasher.transform(complete))
 
-    # With this few features, reweighted least squares settles in a handful of passes.
-    learner = GeneralizedLinearRegression(
-        family="binomial",
-        labelCol="outcome",
-        predictionCol="win_probability",
-        regParam=0.001,
-        tol=tolerance,
-        maxIter=ITERATION_LIMIT,
+    learner = LogisticRegression(
+        labelCol="outcome", regParam=0.001, tol=tolerance, maxIter=ITERATION_LIMIT
     )
     model = learner.fit(materialize(features(past, in_records=True).select("outcome", "features")))
-    warn_unless_settled("quote win model", model.summary.numIterations)
+    warn_unless_settled("quote win model", model.summary.totalIterations)
     scored = model.transform(features(current, in_records=False))
-    return scored.select(*current.columns, "win_probability")
+    chance = vector_to_array(F.col("probability"))[1]
+    return scored.select(*current.columns, chance.alias("win_probability"))
 
 
 def score_quotes(lines: DataFrame, wanted: Column, settings: Settings) -> DataFrame:
