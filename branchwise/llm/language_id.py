@@ -19,8 +19,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from branchwise.llm.batches import list_array, list_values, offsets_of, owners_of
-from branchwise.operators.ordering import top_per_group
 from branchwise.operators.summaries import aggregate
+from branchwise.operators.windows import over_small_groups, running_sum
 
 UNDETERMINED = "und"
 
@@ -117,7 +117,7 @@ def fit_languages(
     idf = _inverse_document_frequencies(labelled)
 
     def cluster(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by("draw")
+        rows = rows.sort_by("draw")[: settings.sample_texts]
         features, offsets = list_values(rows["features"])
         weights, _ = list_values(rows["weights"])
         found = _spherical_k_means(features, weights, offsets, settings.centroids)
@@ -133,16 +133,23 @@ def fit_languages(
 
 
 def _sample(labelled: DataFrame, settings: LanguageSettings) -> DataFrame:
-    """Each language's distinct texts with the lowest hashes, found without shuffling the others."""
-    drawn = labelled.withColumn("draw", F.xxhash64("text"))
+    """Each language's distinct texts with the lowest hashes, found without shuffling the others.
+
+    The hashes are only counted, in eight bands per doubling, and whole bands are taken until there
+    are enough. So no task sees a large language's rows, and up to a tenth too many are returned.
+    """
+    drawn = labelled.withColumn("draw", F.shiftrightunsigned(F.xxhash64("text"), 1))
+    band = F.floor(8 * F.log2(F.col("draw") + 1.0))
     draws = drawn.select("lang", "draw").distinct()
-    lowest = top_per_group(draws, ["lang"], ["draw"], settings.sample_texts, "place")
-    limits = aggregate(lowest, ["lang"], draw=F.max("draw")).take(settings.max_languages + 1)
+    bands = aggregate(draws, ["lang", band.alias("band")], texts=F.count("*"))
+    counted = over_small_groups(bands, ["lang"], ["band"], reached=running_sum("texts"))
+    needed = counted.where(F.col("reached") - F.col("texts") < settings.sample_texts)
+    limits = aggregate(needed, ["lang"], band=F.max("band")).take(settings.max_languages + 1)
     if len(limits) > settings.max_languages:
         raise ValueError("the labels name more languages than max_languages allows")
     limit_of = F.create_map(*(F.lit(value) for limit in limits for value in limit))
     limit = limit_of.cast("map<string, long>")[F.col("lang")]
-    return drawn.where(F.col("draw") <= limit).dropDuplicates(["lang", "draw"])
+    return drawn.where(band <= limit).dropDuplicates(["lang", "draw"])
 
 
 def _inverse_document_frequencies(labelled: DataFrame) -> np.ndarray:
