@@ -61,12 +61,14 @@ class DigestIndex:
             this batch), ``kept``, ``digest`` and the row's ``key``.
         """
         rows = materialize(_fingerprints(docs))
-        groups = aggregate(rows, ["digest"], best=F.min("rank"), group_size=F.count("*"))
+        # Stored, or Spark would join first and bring all copies of a hot text to one task.
+        groups = materialize(
+            aggregate(rows, ["digest"], best=F.min("rank"), group_size=F.count("*"))
+        )
         with self._as_table() as table:
+            # The join has one task per bucket, so a batch adds at most one file to each.
             new = groups.join(self._entries(table), "digest", "left_anti")
-            entries = new.select("digest", "best.doc_id", F.lit(batch))
-            # One task per bucket, so that a batch adds at most one file to each.
-            entries.repartition(self.buckets, "digest").write.insertInto(table)
+            new.select("digest", "best.doc_id", F.lit(batch)).write.insertInto(table)
             decided = groups.join(self._entries(table), "digest")
         return join_splittable(rows, decided, ["digest"]).select(
             "key.doc_id",
@@ -82,7 +84,7 @@ class DigestIndex:
 
     @contextmanager
     def _as_table(self) -> Iterator[str]:
-        """Spark knows about buckets only through its catalog, so the files are listed there briefly.
+        """Spark knows of buckets only through its catalog, so the files are listed there briefly.
 
         The table is external: dropping it leaves the files alone.
         """
