@@ -43,7 +43,9 @@ def deal_blocks(quotas: DataFrame, shards: int, seed: int) -> DataFrame:
     ranks = F.sequence("first", F.col("first") + F.col("count") - 1)
     leaves = nodes.select("shard", F.inline("holdings")).withColumn("rank", F.explode(ranks))
     stepped = F.col("rank").cast("decimal(18,0)") * _STRIDE + F.xxhash64("source_no", F.lit(seed))
-    return leaves.select("source_no", F.pmod(stepped, "quota").cast("long").alias("block"), "shard")
+    block = F.pmod(stepped, "quota").cast("long").alias("block")
+    # Spark judges the tree by its one root row, and would broadcast all the blocks it grows into.
+    return leaves.select("source_no", block, "shard").hint("merge")
 
 
 def hypergeometric(population: Column, marked: Column, draws: Column, seed: Column) -> Column:
