@@ -53,7 +53,7 @@ def candidate_pairs(texts: DataFrame, block: str) -> DataFrame:
         signed,
         ["signature"],
         is_useful=F.bool_or("is_shorter") & (F.min(F.xxhash64("text")) < F.max(F.xxhash64("text"))),
-        is_crowd=F.count_if("is_shorter") > CROWD + deletions / DELETIONS_PER_COMPARISON,
+        is_crowd=F.count("*") > CROWD + deletions / DELETIONS_PER_COMPARISON,
     )
     shared = materialize(join_splittable(signed, groups.where("is_useful"), ["signature"]))
     few = shared.where(~F.col("is_crowd"))
