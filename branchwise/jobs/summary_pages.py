@@ -12,7 +12,7 @@ from branchwise.functions.dates import run_label
 from branchwise.jobs import logistics, sales
 from branchwise.operators.stacking import stack
 from branchwise.operators.widths import column_widths
-from branchwise.operators.windows import over_slices, row_position
+from branchwise.operators.windows import over_summary, row_position
 from branchwise.parallel import side_by_side
 from branchwise.plans.addresses import branch_codes
 from branchwise.plans.aging import aging_order
@@ -49,7 +49,7 @@ class _Section:
             return F.struct(*place, text.alias("cell_text"))
 
         row = F.array(*(cell(*column) for column in enumerate(self.rows.columns, start=1)))
-        numbered = over_slices(self.rows, [], self.order_by, row_no=row_position())
+        numbered = over_summary(self.rows, self.order_by, row_no=row_position())
         return numbered.select("row_no", F.inline(row))
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from branchwise.operators.hot_keys import hot_key_test, shuffle_tasks
-from branchwise.operators.joins import join_splittable
+from branchwise.operators.joins import is_small, join_splittable
 from branchwise.operators.summaries import named
 from branchwise.storage import materialize
 
@@ -165,6 +165,14 @@ def over_slices(
     return completed.select(*rows.columns, *named(merged))
 
 
+def over_summary(
+    rows: DataFrame, order_by: Sequence[Column | str], **measures: WindowMeasure
+) -> DataFrame:
+    """Add ``measures`` over all rows: in one task if they are known to be few, else in slices."""
+    over = over_small_groups if is_small(rows) else over_slices
+    return over(rows.withColumn(_WHOLE, F.lit(True)), [_WHOLE], order_by, **measures).drop(_WHOLE)
+
+
 def over_small_groups(
     rows: DataFrame,
     keys: Sequence[str],

@@ -10,7 +10,7 @@ from branchwise.functions.dates import run_label
 from branchwise.functions.flags import label_blank
 from branchwise.operators.summaries import summarize
 from branchwise.operators.text_dates import read_dates
-from branchwise.operators.windows import over_slices, row_position
+from branchwise.operators.windows import over_summary, row_position
 from branchwise.plans.addresses import in_report_branches
 from branchwise.plans.aging import AGING_KEYS, aging_order, summarize_aging
 from branchwise.settings import DEFAULT_SETTINGS, Settings
@@ -85,7 +85,7 @@ def aging_digest(
 ) -> DataFrame:
     """Order aging as the weekly message shows it: numbered, formatted and dated."""
     aging = order_aging(spark, data_dir, settings)
-    return over_slices(aging, [], aging_order(settings), row_no=row_position()).select(
+    return over_summary(aging, aging_order(settings), row_no=row_position()).select(
         F.col("row_no").cast("int"),
         *AGING_KEYS,
         format_amount("open_value").alias("amount_text"),
