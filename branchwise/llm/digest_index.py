@@ -51,7 +51,8 @@ class DigestIndex:
         Texts are equal if they differ only in ASCII white space, and null equals empty. A text
         from an earlier batch is never displaced. Of a new text, the row with the most code points
         stays, then the one with the lowest id, a null id last. Of repeated rows exactly one stays.
-        An empty batch changes nothing and has no verdicts.
+        A text of any length is hashed whole. An empty batch changes nothing and has no verdicts.
+        Other columns are ignored.
 
         Adding a batch again under the same name gives the same verdicts and completes whatever an
         interrupted run left unwritten.

@@ -25,8 +25,8 @@ ODD_TEXTS = [
     "",
     " \t\r\n\x0b\x0c",
     "one",
-    "\x00nul\x1f and other spaces 　 ",
-    "İstanbul ǅ ß ﬁ 漢字かな 🙂🙂 é",
+    "\x00nul\x1f and\xa0other\u2003spaces \u3000 ",
+    "İstanbul ǅ ß ﬁ 漢字かな 🙂🙂 e\u0301",
     "<|endoftext|> don't  I'LL\n\n  'quote' 12,5%",
 ]
 

@@ -26,7 +26,7 @@ def test_the_sample_equals_the_definition(spark, sample_dir):
 def test_odd_rows_equal_the_definition(spark, tmp_path, many_tasks):
     long = "ab " * 500_000
     rows = [*enumerate(ODD_TEXTS * 2), (3, "one"), (None, "o ne"), (20, long), (21, long + "c")]
-    docs = documents(spark, [*rows, (22, "a b"), (23, "ab"), (None, "x"), (24, "x")])
+    docs = documents(spark, [*rows, (22, "a\xa0b"), (23, "ab"), (None, "x"), (24, "x")])
     docs.write.parquet(str(tmp_path / "documents.parquet"))
     found = exact_duplicates(spark, str(tmp_path)).toArrow()
     assert_same_table(found, by_definition("exact_duplicates", docs))

@@ -64,13 +64,13 @@ def test_neighbouring_identifiers_are_taken_from_the_left(text):
         ("email", "jo @ example.com"),
         ("email", "jo arroba example punto es"),
         ("email", "ｊｏ＠ｅｘａｍｐｌｅ．ｃｏｍ"),
-        ("email", "jo@еxаmple.c​om"),
+        ("email", "jo@еxаmple.c\u200bom"),
         ("email", "oﬃce＠example.com"),
         ("ip", "192[.]0[.]2[.]1"),
         ("ip", "one nine two dot zero dot two dot 17"),
         ("card", "four one one one 1111 1111 one-one-one-one"),
         ("card", "٤١١١ ١١١١ ١١١١ ١١١١"),
-        ("card", "4111–1111 1111‍1111"),
+        ("card", "4111–1111\xa01111\u200d1111"),
         ("phone", "plus one 202 five five five 0143"),
         ("phone", "+vier neun null drei null eins zwei drei fünf"),
         ("phone", "＋𝟏 (202) 555-0143"),
@@ -78,7 +78,7 @@ def test_neighbouring_identifiers_are_taken_from_the_left(text):
 )
 def test_a_disguised_identifier_is_mapped_to_exactly_its_characters(kind, disguise):
     # What comes before it grows and shrinks under every transducer.
-    before = "İ ﬁ​ 🙂 seven, a [dot] b: "
+    before = "İ ﬁ\u200b 🙂 seven, a [dot] b: "
     found = find_identifiers(f"{before}{disguise}, and so on")
     assert found == [(kind, len(before), len(before) + len(disguise), True)]
 

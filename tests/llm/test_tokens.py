@@ -24,7 +24,7 @@ from branchwise.llm.tokenizing import Encoder, share_tokenizer
 from tests.compare import plan_of, rows_of
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns
 
-PIECES = [*" \n\t\x1c\x85  '.-7é漢🙂", "  ", "'s", "'ll", "the", " of", "Ab", "<|endoftext|>"]
+PIECES = [*" \n\t\x1c\x85\xa0\u2003'.-7é漢🙂", "  ", "'s", "'ll", "the", " of", "Ab", "<|endoftext|>"]
 TEXTS = st.lists(st.sampled_from(PIECES), max_size=40).map("".join) | st.text(max_size=20)
 
 
