@@ -7,6 +7,8 @@ An empty table passes through every stage as an empty table.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from branchwise.llm.digest_index import DigestIndex
@@ -14,9 +16,10 @@ from branchwise.llm.documents import kept_documents, read_table
 from branchwise.llm.jaccard_join import group_similar_documents
 from branchwise.llm.language_id import fit_languages
 from branchwise.llm.mixing import cycling_weights, mix_sources
-from branchwise.llm.packing import pack_documents
+from branchwise.llm.packing import pack_documents, write_buckets
 from branchwise.llm.queries import END_OF_DOCUMENT, SOURCE_WEIGHTS, with_checksums
-from branchwise.storage import materialize, scratch_folder
+from branchwise.session import build_session
+from branchwise.storage import materialize, release, scratch_folder
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -71,6 +74,21 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The packed sequences of the cleaned and mixed ``documents`` in a folder."""
     docs = read_table(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for number, (_, stage) in enumerate(STAGES):
+        given, docs = docs, materialize(stage(spark, docs, sf_dir))
+        if number:
+            release(given)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line and write the sequences, a folder per length."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--input", required=True, help="folder that holds documents.parquet")
+    parser.add_argument("--output", required=True, help="new folder for the sequences")
+    arguments = parser.parse_args()
+    write_buckets(run(build_session(), arguments.input), arguments.output)
+
+
+if __name__ == "__main__":
+    main()
