@@ -33,7 +33,9 @@ def row_key(docs: DataFrame) -> Column:
     """
     content = [column for column in ("text", "lang", "source") if column in docs.columns]
     nulls = [F.isnull(column) for column in content]
-    return F.struct("doc_id", F.xxhash64(*content, *nulls).alias("content")).alias("key")
+    key = F.struct("doc_id", F.xxhash64(*content, *nulls))
+    # A stored key has nullable fields. Were this one to differ, joining them would cost a shuffle.
+    return key.cast("struct<doc_id: long, content: long>").alias("key")
 
 
 def with_documents(decisions: DataFrame, docs: DataFrame) -> DataFrame:

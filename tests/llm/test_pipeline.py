@@ -7,8 +7,9 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
+from branchwise.llm.documents import kept_documents, read_table, row_key
 from branchwise.storage import materialize
-from tests.compare import rows_of
+from tests.compare import plan_of, rows_of
 from tests.llm.corpus import documents, prose
 
 ODD_ROWS = [
@@ -71,3 +72,11 @@ def test_an_empty_table_passes_through_every_stage(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     packed = corpus_pipeline.run(spark, str(tmp_path))
     assert packed.isEmpty() and "token_ids" in packed.columns
+
+
+def test_applying_decisions_moves_the_texts_once(spark, sample_dir, many_tasks):
+    docs = read_table(spark, sample_dir)
+    verdicts = materialize(docs.select(row_key(docs), (docs.doc_id < 3).alias("kept")))
+    kept = kept_documents(verdicts, docs)
+    assert plan_of(kept).count("Exchange") == 2
+    assert rows_of(kept) == rows_of(docs.where("doc_id < 3"))
