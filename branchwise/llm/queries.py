@@ -15,7 +15,7 @@ from branchwise.llm.mixing import cycling_weights, mix_sources
 from branchwise.llm.packing import pack_documents
 from branchwise.llm.personal_data import KINDS, personal_data_spans, redactions
 from branchwise.llm.token_counts import TokenCounter
-from branchwise.storage import scratch_folder
+from branchwise.storage import materialize, scratch_folder
 
 SOURCE_WEIGHTS = (5, 2, 1)
 END_OF_DOCUMENT = 1
@@ -90,6 +90,9 @@ def redacted_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         counter.tree("text").alias("tree"),
         redactions(personal_data_spans("text")).alias("edits"),
     )
+    # Stored, so that building and editing trees do not hold a task's memory at the same time.
+    # Only the texts that have edits are needed again.
+    indexed = materialize(indexed.withColumn("text", F.when(F.size("edits") > 0, F.col("text"))))
     return indexed.withColumn("redacted", counter.edited("text", "tree", "edits")).select(
         "doc_id",
         counter.tokens("tree").alias("n_tokens"),
