@@ -50,7 +50,7 @@ class ModelSettings:
 
     Attributes:
         context: How many tokens a prediction looks back.
-        dimensions: The length of an embedding.
+        dimensions: The length of an embedding, an even number.
         own_units: The most words that get a unit of their own,
         min_count: and how often such a word must have occurred.
         noise_samples: Noise drawn per token, both for its class and within the class.
@@ -99,7 +99,8 @@ class LanguageModel:
     def score(self, docs: DataFrame) -> DataFrame:
         """Score every row of ``docs``, repeated rows and rows without an id included.
 
-        A null or blank text is the end token alone, and an empty table gives no rows.
+        A null or blank text is the end token alone, and a very long one is scored to its end. An
+        empty table gives no rows. Other columns are ignored.
 
         Returns:
             ``doc_id``, ``n_tokens``, ``n_known`` (those seen in training), and the text's log10
@@ -299,7 +300,7 @@ def _train_round(
             np.random.default_rng([settings.seed, number, TaskContext.get().partitionId()]),
         )
         moved = np.flatnonzero(evidence)
-        learned = dict(zip(coordinates, network.weights.take(moved, axis=1)))
+        learned = dict(zip(coordinates, network.weights[moved].T.copy()))
         yield pa.record_batch({"vector": moved, "evidence": evidence[moved], **learned})
 
     schema = ", ".join(["vector long", "evidence float", *(f"{x} float" for x in coordinates)])
@@ -308,5 +309,5 @@ def _train_round(
     averaged = aggregate(trained, ["vector"], **means).toArrow()
     start.unpersist()
     updated = weights.copy()
-    updated[:, averaged["vector"].to_numpy()] = [averaged[x].to_numpy() for x in coordinates]
+    updated[averaged["vector"].to_numpy()] = np.column_stack([averaged[x] for x in coordinates])
     return updated

@@ -4,8 +4,6 @@ The embeddings of the preceding units, each multiplied by the matrix of its posi
 prediction. A unit's score is its log prior plus the product of the prediction with its own output
 vector (Mnih and Teh, 2012). Units are arranged in classes, and the class is predicted first, so
 that normalising a probability exactly takes two small matrix products instead of one huge one.
-
-All tables have one column per vector, which keeps NumPy's inner loops long.
 """
 
 from __future__ import annotations
@@ -27,47 +25,42 @@ _FIRST_BATCH, _LARGEST_BATCH, _BATCH_GROWTH = 256, 8192, 1.03
 class LogBilinear:
     """The model over units with the given prior ``counts``, which must be positive.
 
-    ``weights`` holds, side by side, the output vectors of the units and of the classes, the
-    embeddings, and the position matrices. The last row of an output vector is its bias.
+    The rows of ``weights`` are the output vectors of the units and of the classes, the embeddings,
+    and the position matrices. The last coordinate of an output vector is its bias.
     """
 
     def __init__(self, counts: np.ndarray, context: int, weights: np.ndarray) -> None:
         self.context, self.weights = context, weights
-        self._counts = np.pad(counts, (0, -len(counts) % CLASS_SIZE)).reshape(-1, CLASS_SIZE)
-        self._classes, self._units = len(self._counts), self._counts.size
-        self._outputs, self._embeddings, self._positions = np.hsplit(
-            weights, [self._units + self._classes, 2 * self._units + self._classes]
-        )
+        members = np.pad(counts, (0, -len(counts) % CLASS_SIZE)).reshape(-1, CLASS_SIZE)
+        self._classes, self._units = len(members), members.size
+        # Within each class, and last among the classes.
+        self._priors = [choice / choice.sum() for choice in (*members, members.sum(axis=1))]
+        self._borders = [self._units + self._classes, 2 * self._units + self._classes]
+        self._outputs, self._embeddings, self._positions = np.split(weights, self._borders)
 
     @staticmethod
     def initial_weights(units: int, context: int, dimensions: int, seed: int) -> np.ndarray:
         """Weights under which every unit has exactly its prior probability."""
+        if dimensions % 2:
+            raise ValueError("the number of dimensions must be even")
         classes = -(-units // CLASS_SIZE)
-        outputs = np.zeros((dimensions, classes * CLASS_SIZE + classes))
-        embeddings = np.random.default_rng(seed).normal(0, 0.1, (dimensions, classes * CLASS_SIZE))
-        positions = np.tile(np.eye(dimensions), context) / np.sqrt(context)
-        return np.hstack([outputs, embeddings, positions], dtype=np.float32)
+        outputs = np.zeros((classes * CLASS_SIZE + classes, dimensions))
+        embeddings = np.random.default_rng(seed).normal(0, 0.1, (classes * CLASS_SIZE, dimensions))
+        positions = np.tile(np.eye(dimensions), (context, 1)) / np.sqrt(context)
+        return np.vstack([outputs, embeddings, positions], dtype=np.float32)
 
     def log_probabilities(self, stream: np.ndarray, places: np.ndarray) -> np.ndarray:
         """The natural log-probability of the unit at each of ``places``, given those before it."""
         classes, members = np.divmod(stream[places], CLASS_SIZE)
-        with np.errstate(divide="ignore"):
-            member_priors = np.log(self._counts, dtype=np.float32)
-        class_priors = np.log(self._counts.sum(axis=1), dtype=np.float32)
-        class_vectors = self._outputs[:, self._units :]
-
-        result = np.empty(len(places))
         by_class = np.argsort(classes.astype(np.min_scalar_type(self._classes)), kind="stable")
         bounds = offsets_of(np.bincount(classes, minlength=self._classes))
-        for number, member_prior in enumerate(member_priors):
-            member_vectors = self._outputs[:, number * CLASS_SIZE : (number + 1) * CLASS_SIZE]
+        result = np.empty(len(places))
+        for number in range(self._classes):
             for start in range(bounds[number], bounds[number + 1], _SCORING_BATCH):
                 batch = by_class[start : min(start + _SCORING_BATCH, bounds[number + 1])]
-                predicted = self._predict(self._embed(self._histories(stream, places[batch])))
-                result[batch] = _log_softmax(class_vectors, class_priors, predicted, number)
-                result[batch] += _log_softmax(
-                    member_vectors, member_prior, predicted, members[batch]
-                )
+                predicted = self._predict(self._embed_histories(stream, places[batch]))
+                of_class = self._log_softmax(self._classes, predicted, number)
+                result[batch] = of_class + self._log_softmax(number, predicted, members[batch])
         return result
 
     def train(
@@ -77,90 +70,96 @@ class LogBilinear:
         learning_rate: float,
         random: np.random.Generator,
     ) -> np.ndarray:
-        """Make one pass of AdaGrad over the ``places`` of each stream, changing ``weights``.
+        """Make one pass of AdaGrad over the rising ``places`` of each stream, changing ``weights``.
 
         Returns:
-            For each column of the weights, the sum of its squared gradients: a measure of how much
+            For each row of the weights, the sum of its squared gradients: a measure of how much
             these streams have to say about it.
         """
         pools = self._noise_pools(random)
-        evidence = np.zeros(self.weights.shape[1], np.float32)
+        evidence = np.zeros(len(self.weights), np.float32)
+        gradient = np.zeros_like(self.weights)
         size = float(_FIRST_BATCH)
         for stream, places in streams:
             while places.size:
                 batch, places = places[: int(size)], places[int(size) :]
                 size = min(size * _BATCH_GROWTH, _LARGEST_BATCH)
                 candidates = self._candidates(stream[batch], pools, noise_samples, random)
-                gradient = self._gradient(self._histories(stream, batch), candidates)
-                evidence += np.einsum("dc,dc->c", gradient, gradient)
-                gradient *= learning_rate / np.sqrt(1 + evidence)
+                self._find_gradient(stream, batch, candidates, out=gradient)
+                evidence += np.einsum("vd,vd->v", gradient, gradient)
+                gradient *= (learning_rate / np.sqrt(1 + evidence))[:, None]
                 self.weights += gradient
         return evidence
 
-    def _histories(self, stream: np.ndarray, places: np.ndarray) -> np.ndarray:
-        return stream[places - np.arange(1, self.context + 1)[:, None]]
-
-    def _embed(self, histories: np.ndarray) -> np.ndarray:
-        return np.vstack([self._embeddings.take(units, axis=1) for units in histories])
+    def _embed_histories(self, stream: np.ndarray, places: np.ndarray) -> np.ndarray:
+        histories = stream[places - np.arange(1, self.context + 1)[:, None]].T
+        return self._embeddings.take(histories, axis=0).reshape(len(places), -1)
 
     def _predict(self, embedded: np.ndarray) -> np.ndarray:
-        predicted = self._positions @ embedded
-        predicted[-1] = 1
+        predicted = embedded @ self._positions
+        predicted[:, -1] = 1
         return predicted
 
+    def _log_softmax(self, choice: int, predicted: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+        """For each prediction, the log-probability of its ``chosen`` option within one choice."""
+        prior = self._priors[choice]
+        scores = self._outputs[choice * CLASS_SIZE :][: len(prior)] @ predicted.T
+        scores -= scores.max(axis=0)
+        own = scores[chosen, np.arange(len(predicted))] + np.log(prior[chosen])
+        return own - np.log(prior.astype(np.float32) @ np.exp(scores, out=scores))
+
     def _noise_pools(self, random: np.random.Generator) -> np.ndarray:
-        """Output columns in proportion to the prior: a row per class, and a last one of classes."""
+        """For each choice, rows of the output vectors in proportion to its prior."""
         levels = (np.arange(_NOISE_POOL) + random.random()) / _NOISE_POOL
-        tables = [*self._counts, self._counts.sum(axis=1)]
-        drawn = [np.searchsorted(np.cumsum(t), levels * t.sum(), side="right") for t in tables]
-        return np.array(drawn) + CLASS_SIZE * np.arange(len(tables))[:, None]
+        totals = map(np.cumsum, self._priors)
+        drawn = [np.searchsorted(total, levels * total[-1], side="right") for total in totals]
+        return np.array(drawn) + CLASS_SIZE * np.arange(len(drawn))[:, None]
 
     def _candidates(
         self, targets: np.ndarray, pools: np.ndarray, samples: int, random: np.random.Generator
     ) -> np.ndarray:
-        """Output columns to judge: the true unit, the true class, and then noise for both."""
+        """Output vectors to judge: the true unit, the true class, and then noise for both."""
         classes = targets // CLASS_SIZE
         for_unit, for_class = random.integers(_NOISE_POOL, size=(2, samples, len(targets)))
-        return np.vstack(
-            [targets, self._units + classes, pools[classes, for_unit], pools[-1, for_class]]
-        )
+        noise = pools.take(classes * _NOISE_POOL + for_unit), pools[-1].take(for_class)
+        return np.vstack([targets, self._units + classes, *noise])
 
-    def _gradient(self, histories: np.ndarray, candidates: np.ndarray) -> np.ndarray:
+    def _find_gradient(
+        self, stream: np.ndarray, places: np.ndarray, candidates: np.ndarray, out: np.ndarray
+    ) -> None:
         """The gradient of the log-likelihood of telling the true candidates from the noise."""
-        embedded = self._embed(histories)
+        out.fill(0)
+        of_outputs, of_embeddings, of_positions = np.split(out, self._borders)
+        embedded = self._embed_histories(stream, places)
         predicted = self._predict(embedded)
-        vectors = self._outputs.take(candidates, axis=1)
-        # The noise is drawn from the prior, which therefore cancels out of the odds.
-        log_odds = np.einsum("dkb,db->kb", vectors, predicted)
-        log_odds -= np.log(len(candidates) / 2 - 1)
-        errors = -0.5 - 0.5 * np.tanh(0.5 * log_odds)
-        errors[:2] += 1
-
-        by_prediction = np.einsum("dkb,kb->db", vectors, errors)
-        by_prediction[-1] = 0
-        by_embedding = (self._positions.T @ by_prediction).reshape(self.context, *predicted.shape)
-        gradient = np.empty_like(self.weights)
-        outputs = self._outputs.shape[1]
-        for row, coordinate in enumerate(predicted):
-            gradient[row, :outputs] = _totals(candidates, errors * coordinate, outputs)
-            gradient[row, outputs : outputs + self._units] = _totals(
-                histories, by_embedding[:, row], self._units
-            )
-        # Every token bears on the position matrices, so they follow the mean and not the sum.
-        gradient[:, outputs + self._units :] = by_prediction @ embedded.T / histories.shape[1]
-        return gradient
+        log_noise = np.log(len(candidates) / 2 - 1, dtype=np.float32)
+
+        of_prediction = np.zeros_like(predicted)
+        for number, rows in enumerate(candidates):
+            vectors = self._outputs.take(rows, axis=0)
+            # The noise is drawn from the prior, which therefore cancels out of the odds.
+            log_odds = np.einsum("bd,bd->b", vectors, predicted) - log_noise
+            errors = (0.5 if number < 2 else -0.5) - 0.5 * np.tanh(0.5 * log_odds)
+            errors = np.repeat(errors, predicted.shape[1]).reshape(predicted.shape)
+            of_prediction += np.multiply(vectors, errors, out=vectors)
+            _add_rows(of_outputs, rows, np.multiply(errors, predicted, out=errors))
+        of_prediction[:, -1] = 0
 
+        # Every token bears on the position matrices, so they follow the mean and not the sum.
+        of_positions[:] = embedded.T @ of_prediction / len(places)
+        # A unit is in the history of several places; it collects from them all before it is moved.
+        first, span = places[0] - self.context, places[-1] - places[0] + self.context
+        by_place = np.zeros((span + self.context, predicted.shape[1]), np.float32)
+        by_place[places - first] = of_prediction
+        matrices = enumerate(np.split(self._positions, self.context), start=1)
+        collected = sum(by_place[back : back + span] @ matrix.T for back, matrix in matrices)
+        _add_rows(of_embeddings, stream[first : first + span], collected)
 
-def _totals(columns: np.ndarray, values: np.ndarray, width: int) -> np.ndarray:
-    return np.bincount(columns.ravel(), values.ravel(), width)
 
+def _add_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
+    """Add each row of ``values`` to its row of ``table``, also where ``rows`` repeat.
 
-def _log_softmax(
-    vectors: np.ndarray, log_priors: np.ndarray, predicted: np.ndarray, chosen: np.ndarray | int
-) -> np.ndarray:
-    """For each prediction, the log-probability of its ``chosen`` vector among all ``vectors``."""
-    scores = vectors.T @ predicted
-    scores += log_priors[:, None]
-    scores -= scores.max(axis=0)
-    own = scores[chosen, np.arange(scores.shape[1])]
-    return own - np.log(np.exp(scores, out=scores).sum(axis=0))
+    NumPy does this quickly only for single numbers, so coordinates go in pairs as complex ones.
+    """
+    for totals, pairs in zip(table.view(np.complex64).T, values.view(np.complex64).T):
+        np.add.at(totals, rows, pairs)

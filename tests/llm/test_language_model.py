@@ -46,8 +46,10 @@ def test_a_trained_network_gives_a_distribution_and_has_learned_a_rule():
     network.train(iter([(stream, places)]), 2, 0.8, chance)
     assert np.exp(network.log_probabilities(stream, places[1::2])).mean() > 0.8
     every_next = np.array([[7, 8, unit] for unit in range(units)]).ravel()
-    chances = np.exp(network.log_probabilities(every_next, np.arange(2, len(every_next), 3)))
-    assert chances.sum() == pytest.approx(1, abs=1e-4)
+    for exaggeration in (1, 2.5):
+        weights *= exaggeration
+        chances = np.exp(network.log_probabilities(every_next, np.arange(2, len(every_next), 3)))
+        assert chances.sum() == pytest.approx(1, abs=1e-4)
 
 
 def test_the_sample_is_counted_exactly_and_held_out_texts_beat_the_unigrams(spark, sample_dir):
