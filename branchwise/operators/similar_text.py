@@ -93,9 +93,10 @@ def _shared_deletions(texts: DataFrame, block: str) -> DataFrame:
     def without(text: Column, place: Column) -> Column:
         return F.concat(F.left(text, place - 1), F.substr(text, place + 1))
 
-    # Deleting at place 0 deletes nothing.
+    # Dealt by a hash: Spark would skip a shuffle on the keys that made the texts distinct, and then
+    # multiply them in one task. Deleting at place 0 deletes nothing.
     variants = (
-        texts.repartition(shuffle_tasks(texts), block, "text")
+        texts.repartition(shuffle_tasks(texts), F.xxhash64(block, "text"))
         .withColumn("second", F.explode(F.sequence(F.lit(0), F.length("text"))))
         .withColumn("shortened", without(F.col("text"), F.col("second")))
         .withColumn("owner", F.xxhash64("text"))
