@@ -23,9 +23,10 @@ def in_report_branches(rows: DataFrame, addresses: DataFrame) -> DataFrame:
     own_columns = [f"`{column}`" for column in rows.columns if column != "branch_code"]
     codes = dict(branches.take(LISTED_BRANCHES + 1)) if is_small(addresses) else {}
     if 0 < len(codes) <= LISTED_BRANCHES:
-        code_of = F.map_from_arrays(F.lit([*codes]).cast("array<long>"), F.lit([*codes.values()]))
+        # Written in hexadecimal, a code needs no quoting.
+        entries = (f"{key}L, string(X'{code.encode().hex()}')" for key, code in codes.items())
         listed = rows.where(f"location_id IN ({', '.join(map(str, codes))})")
-        coded = listed.withColumn("branch_code", code_of[F.col("location_id")])
+        coded = listed.withColumn("branch_code", F.expr(f"map({', '.join(entries)})[location_id]"))
     else:
         coded = lookup(rows.drop("branch_code"), branches, "location_id", "inner")
     return coded.selectExpr("branch_code", *own_columns)
