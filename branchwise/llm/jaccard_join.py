@@ -8,6 +8,10 @@
 
 No step can lose a link. A large group of near copies spans many shards, and a busy shard takes its
 visitors in blocks, so a task's work has a bound however skewed the corpus is.
+
+Counting the links within such a group takes the square of its size. Where only the groups are
+wanted, a first search against a few scouts gathers most of it into a crowd that is known to be
+connected. The full search then leaves out just the pairs within a crowd, which can change no group.
 """
 
 from __future__ import annotations
@@ -25,6 +29,7 @@ from branchwise.llm.divide_skip import InvertedLists
 from branchwise.llm.documents import row_key, text_or_empty
 from branchwise.llm.links import FINDINGS, LinkTally, linked_groups
 from branchwise.llm.shingles import count_private_shingles, list_sets, summarize_sets
+from branchwise.operators.components import component_roots
 from branchwise.operators.hot_keys import shuffle_tasks
 from branchwise.operators.joins import join_splittable, lookup
 from branchwise.operators.summaries import aggregate
@@ -33,6 +38,7 @@ from branchwise.storage import materialize, release
 
 # A set costs a task as much as this many shingles besides its own.
 _SET_OVERHEAD = 50
+_NO_CROWD = -1
 
 
 @dataclass(frozen=True)
@@ -43,11 +49,16 @@ class JoinSettings:
         shingle_words: The words in a shingle.
         threshold: The lowest similarity that links two documents; above 0 and at most 1.
         shard_shingles: The shingles of a shard's members, and of one block of its visitors.
+        count_links: Whether each document's links are counted. The groups are the same without.
+        scouts: About how many of the sets with a common shingle the others are tried against first
+            when links are not counted. This changes the work but no result.
     """
 
     shingle_words: int = 5
     threshold: Fraction = Fraction(3, 4)
     shard_shingles: int = 250_000
+    count_links: bool = True
+    scouts: int = 32
 
     def __post_init__(self) -> None:
         if not 0 < self.threshold <= 1:
@@ -70,8 +81,8 @@ def group_similar_documents(docs: DataFrame, settings: JoinSettings = JoinSettin
 
     Returns:
         For every row: ``doc_id``, ``n_shingles``, ``component_id`` (the lowest id that links lead
-        to), ``n_links`` (the other rows that it links with directly), its ``key``, and
-        ``kept``, which holds for one key of each group.
+        to), ``n_links`` (the other rows that it links with directly, if they are counted), its
+        ``key``, and ``kept``, which holds for one key of each group.
     """
     texts = docs.select(row_key(docs), text_or_empty().alias("text"))
     rows = materialize(summarize_sets(texts, settings.shingle_words))
@@ -82,9 +93,10 @@ def group_similar_documents(docs: DataFrame, settings: JoinSettings = JoinSettin
     nodes = materialize(distinct_sets.withColumn("node", F.monotonically_increasing_id()))
     sets = _sets_that_may_link(texts, nodes, settings)
     rare = _rare_shingles(sets, settings)
-    findings = _search(sets, _plan_searches(rare, settings), settings)
+    find_links = _all_links if settings.count_links else _connecting_links
+    findings = find_links(sets, rare, settings)
     release(sets, rare)
-    return join_splittable(rows, linked_groups(nodes, findings), ["digest"], "left").select(
+    grouped = join_splittable(rows, linked_groups(nodes, findings), ["digest"], "left").select(
         "key.doc_id",
         F.col("size").alias("n_shingles"),
         F.coalesce("leader.key.doc_id", "key.doc_id").alias("component_id"),
@@ -92,6 +104,7 @@ def group_similar_documents(docs: DataFrame, settings: JoinSettings = JoinSettin
         (F.coalesce("leader.key", "key") == F.col("key")).alias("kept"),
         "key",
     )
+    return grouped if settings.count_links else grouped.drop("n_links")
 
 
 def _reaches(count: Column | str, share: Fraction, whole: Column | str) -> Column:
@@ -132,25 +145,64 @@ def _rare_shingles(sets: DataFrame, settings: JoinSettings) -> DataFrame:
     return materialize(ordered.where(_reaches("remaining", settings.threshold, "size")))
 
 
-def _plan_searches(rare: DataFrame, settings: JoinSettings) -> DataFrame:
-    """The ``shard`` and ``block`` of every search in which a node ``is_member`` or ``is_query``.
+def _all_links(sets: DataFrame, rare: DataFrame, settings: JoinSettings) -> DataFrame:
+    """Findings in which every link is counted once."""
+    apart = rare.withColumn("crowd", F.lit(_NO_CROWD))
+    return _search(sets, _plan_searches(apart, apart, settings), settings)
+
+
+def _connecting_links(sets: DataFrame, rare: DataFrame, settings: JoinSettings) -> DataFrame:
+    """Findings that connect the same groups as all links do. Their counts mean nothing."""
+    load = F.pow(2, "level") * (F.col("size") + _SET_OVERHEAD)
+    common = rare.where(load > settings.shard_shingles).withColumn("crowd", F.lit(_NO_CROWD))
+    if common.isEmpty():
+        return _all_links(sets, rare, settings)
+    scouted = _search(sets, _plan_scouting(common, settings), settings, larger_too=True)
+    crowds = component_roots(scouted.select("node", "other").where("node != other"))
+
+    members = rare.join(crowds.toDF("node", "crowd"), "node", "left").fillna(_NO_CROWD, ["crowd"])
+    members = materialize(members)
+    hosts = members.select("shingle", "crowd").distinct()
+    queries = join_splittable(members.withColumnRenamed("crowd", "own_crowd"), hosts, ["shingle"])
+    queries = queries.where((F.col("crowd") != F.col("own_crowd")) | (F.col("crowd") == _NO_CROWD))
+    rest = _search(sets, _plan_searches(members, queries, settings), settings)
+    release(members)
+    return scouted.unionByName(rest)
+
+
+def _plan_scouting(common: DataFrame, settings: JoinSettings) -> DataFrame:
+    """Searches in which all sets with a common shingle meet a few of their number."""
+    is_scout = F.pmod(F.xxhash64("node"), F.pow(2, "level").cast("long")) < settings.scouts
+    scouts = common.where(is_scout)
+    homes = _home_shards(scouts, settings)
+    directory = scouts.join(homes, "node").select("shingle", "shard").distinct()
+    return _in_blocks(join_splittable(common, directory, ["shingle"]), homes, settings)
 
-    A pair is found by the query of its larger set, so the smaller needs fewer shingles listed.
+
+def _plan_searches(members: DataFrame, queries: DataFrame, settings: JoinSettings) -> DataFrame:
+    """Searches that find every partner of the ``queries`` among the ``members`` of a ``crowd``.
+
+    Both are rare shingles: a member's under its own crowd, and a query's under each that it is to
+    search. A pair is found by the query of its larger set, so the smaller needs fewer listed.
     """
-    listed = rare.where(_reaches("remaining", 2 * settings.overlap_share, "size"))
+    listed = members.where(_reaches("remaining", 2 * settings.overlap_share, "size"))
     homes = _home_shards(listed, settings)
-    own = F.struct("size", "node")
+    own, entry = F.struct("size", "node"), ["shingle", "crowd"]
     directory = aggregate(
-        listed.join(homes, "node"), ["shingle", "shard"], least=F.min(own), most=F.max("size")
+        listed.join(homes, "node"), [*entry, "shard"], least=F.min(own), most=F.max("size")
     )
     may_have_partner = (
         (own > F.col("least"))
         & _reaches("most", settings.threshold, "size")
         & _reaches("remaining", settings.overlap_share, F.col("size") + F.col("least.size"))
     )
-    visits = join_splittable(rare, directory, ["shingle"]).where(may_have_partner)
-    visits = materialize(visits.select("node", "size", "shard").distinct())
+    visits = join_splittable(queries, directory, entry).where(may_have_partner)
+    return _in_blocks(visits, homes, settings)
 
+
+def _in_blocks(visits: DataFrame, homes: DataFrame, settings: JoinSettings) -> DataFrame:
+    """The ``shard`` and ``block`` of every search in which a node ``is_member`` or ``is_query``."""
+    visits = materialize(visits.select("node", "size", "shard").distinct())
     load = F.sum(F.col("size") + _SET_OVERHEAD)
     blocks = aggregate(visits, ["shard"], blocks=F.ceil(load / settings.shard_shingles))
     one_block = F.pmod(F.xxhash64("node"), "blocks")
@@ -172,13 +224,16 @@ def _plan_searches(rare: DataFrame, settings: JoinSettings) -> DataFrame:
 def _home_shards(listed: DataFrame, settings: JoinSettings) -> DataFrame:
     """Each node's ``shard``. Near copies mostly agree in the first shingle of their last level."""
     anchor = F.max(F.struct("level", F.bitwise_not("shingle")))
-    anchored = aggregate(listed, ["node", "size"], anchor=anchor)
+    anchored = aggregate(listed, ["node", "size", "crowd"], anchor=anchor)
     load = running_sum(F.col("size") + _SET_OVERHEAD)
-    lined_up = over_slices(anchored, [], ["anchor", "size", "node"], load=load)
+    lined_up = over_slices(anchored, [], ["crowd", "anchor", "size", "node"], load=load)
     return lined_up.select("node", F.expr(f"load div {settings.shard_shingles}").alias("shard"))
 
 
-def _search(sets: DataFrame, searches: DataFrame, settings: JoinSettings) -> DataFrame:
+def _search(
+    sets: DataFrame, searches: DataFrame, settings: JoinSettings, larger_too: bool = False
+) -> DataFrame:
+    """Match each query with the smaller members of its shard, or with those of any size."""
     threshold, share = settings.threshold, settings.overlap_share
 
     def search(rows: pa.Table) -> pa.Table:
@@ -191,8 +246,11 @@ def _search(sets: DataFrame, searches: DataFrame, settings: JoinSettings) -> Dat
         for query in np.flatnonzero(rows["is_query"]):
             own = shingles[offsets[query] : offsets[query + 1]]
             first = np.searchsorted(member_sizes, _share_rounded_up(threshold, len(own)))
-            smaller = member_sizes[first : np.searchsorted(members, query)]
-            required = _share_rounded_up(share, len(own) + smaller)
+            if larger_too:
+                end = np.searchsorted(member_sizes, len(own) // threshold, side="right")
+            else:
+                end = np.searchsorted(members, query)
+            required = _share_rounded_up(share, len(own) + member_sizes[first:end])
             tally.add(query, members[lists.search(own, first, required)])
         return tally.findings()
 

@@ -8,7 +8,7 @@ from fractions import Fraction
 import numpy as np
 import pytest
 
-from branchwise.llm import divide_skip, shingles
+from branchwise.llm import divide_skip, jaccard_join, shingles
 from branchwise.llm.batches import offsets_of
 from branchwise.llm.divide_skip import InvertedLists
 from branchwise.llm.documents import read_table
@@ -38,7 +38,10 @@ def test_the_sample_equals_the_definition(spark, sample_dir):
     assert_same_table(similar_documents(spark, sample_dir).toArrow(), expected)
 
 
-def test_hot_groups_chains_and_odd_rows_across_tiny_shards(spark, many_tasks, monkeypatch):
+@pytest.mark.parametrize("count_links", [True, False])
+def test_hot_groups_chains_and_odd_rows_across_tiny_shards(
+    spark, many_tasks, monkeypatch, count_links
+):
     monkeypatch.setattr(shingles, "BUCKET_SHINGLES", 1000)
     chance, base, chain = random.Random(5), prose(1, 70).split(), prose(2, 400).split()
     texts = [*ODD_TEXTS, *ODD_TEXTS, "ONE", "Écho", "écho", "a a a a a", "a a a a a a a"]
@@ -53,8 +56,36 @@ def test_hot_groups_chains_and_odd_rows_across_tiny_shards(spark, many_tasks, mo
     odd_ids = [(30, texts[30]), (None, texts[-1]), (None, "alone")]
     docs = documents(spark, [*enumerate(texts), *odd_ids])
 
-    found = group_similar_documents(docs, JoinSettings(shard_shingles=1500)).drop("kept", "key")
-    assert_same_table(found.toArrow(), by_definition("similar_documents", docs))
+    # So few scouts leave groups in pieces, which the full search has to join.
+    settings = JoinSettings(shard_shingles=1500, count_links=count_links, scouts=2)
+    found = group_similar_documents(docs, settings).drop("kept", "key")
+    expected = by_definition("similar_documents", docs)
+    assert_same_table(found.toArrow(), expected.drop_columns([] if count_links else ["n_links"]))
+
+
+def test_a_crowd_of_near_copies_is_grouped_without_visiting_all_its_shards(spark, monkeypatch):
+    def edited(name, *edits):
+        words = [f"{name}{place}" for place in range(100)]
+        for place, word in edits:
+            words[place] = word
+        return " ".join(words)
+
+    # Two crowds of some 40 shards each, and a trail that leads away from one text of the first.
+    texts = [edited("ab"[n % 2], (n // 2 % 100, f"own{n}")) for n in range(1200)]
+    trail = [(50, "own100"), (10, "p"), (20, "q"), (30, "r"), (40, "s"), (60, "t"), (70, "u")]
+    texts += [edited("a", *trail[:length]) for length in (3, 5, 7)]
+    visits, search = [], jaccard_join._search
+
+    def counted(sets, searches, *arguments, **options):
+        visits.append(searches.where("is_query").count())
+        return search(sets, searches, *arguments, **options)
+
+    monkeypatch.setattr(jaccard_join, "_search", counted)
+    settings = JoinSettings(shard_shingles=2200, count_links=False, scouts=8)
+    found = group_similar_documents(documents(spark, enumerate(texts)), settings)
+    groups = [group for _, group in rows_of(found.select("doc_id", "component_id"))]
+    assert groups == [0, 1] * 600 + [0] * 3
+    assert sum(visits) < 3 * len(texts)
 
 
 def test_exactly_the_threshold_links_and_the_end_of_a_long_text_counts(spark):
