@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from branchwise.llm.digest_index import DigestIndex
 from branchwise.llm.documents import kept_documents, read_table
-from branchwise.llm.jaccard_join import group_similar_documents
+from branchwise.llm.jaccard_join import JoinSettings, group_similar_documents
 from branchwise.llm.language_id import fit_languages
 from branchwise.llm.mixing import cycling_weights, mix_sources
 from branchwise.llm.packing import pack_documents, write_buckets
@@ -45,7 +45,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     A text without words is similar to nothing and stays. One of several identical rows stays.
     """
-    return kept_documents(group_similar_documents(docs), docs)
+    return kept_documents(group_similar_documents(docs, JoinSettings(count_links=False)), docs)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
