@@ -15,7 +15,8 @@ from branchwise.operators.summaries import named
 
 # A prime near 2^62 / golden ratio. It shares no factor with any quota, so stepping by it permutes.
 _STRIDE = 2850178704830800027
-_LEVELS_PER_SHUFFLE = 8
+_LEVELS_PER_SHUFFLE = 4
+_POOL_SOURCES = 128
 
 
 def deal_blocks(quotas: DataFrame, shards: int, seed: int) -> DataFrame:
@@ -32,11 +33,10 @@ def deal_blocks(quotas: DataFrame, shards: int, seed: int) -> DataFrame:
     root = quotas.where("quota > 0").agg(F.sort_array(F.collect_list(held)).alias("holdings"))
     nodes = root.select(_long(0).alias("shard"), _long(shards).alias("shards"), "holdings")
 
-    blocks = F.aggregate("holdings", _long(0), lambda total, holding: total + holding["count"])
-    drawn, children = _left_draws(seed), _children()
+    blocks, drawn, children = _blocks(F.col("holdings")), _left_draws(seed), _children()
     for level in range(1, (shards - 1).bit_length() + 1):
-        nodes = nodes.withColumn("blocks", blocks).withColumn("drawn", drawn)
-        nodes = nodes.select(F.inline(children)).where("shards > 0")
+        nodes = nodes.where(F.size("holdings") > 0).withColumn("blocks", blocks)
+        nodes = nodes.withColumn("drawn", drawn).select(F.inline(children))
         if level % _LEVELS_PER_SHUFFLE == 0:
             nodes = nodes.repartition(shuffle_tasks(nodes), "shard")
 
@@ -74,7 +74,28 @@ def hypergeometric(population: Column, marked: Column, draws: Column, seed: Colu
 
 
 def _left_draws(seed: int) -> Column:
-    """The blocks of each holding that go left: a multivariate draw, as a chain of plain ones."""
+    """The blocks of each holding that go left.
+
+    A chain of draws copies its results at every step, so it must stay short. Drawing among pools of
+    sources first, and then within each pool, has the same distribution as one long chain.
+    """
+    last = F.size("holdings") - 1
+
+    def pool_from(first: Column) -> Column:
+        places = F.sequence(first, F.least(first + _POOL_SOURCES - 1, last))
+        return F.transform(places, lambda place: F.col("holdings")[place])
+
+    def as_one_holding(pool: Column, number: Column) -> Column:
+        return _struct(source_no=-1 - number, count=_blocks(pool))
+
+    pools = F.transform(F.sequence(F.lit(0), last, F.lit(_POOL_SOURCES)), pool_from)
+    wanted = F.expr("blocks * ((shards + 1) div 2) div shards")
+    of_pools = _draw_among(F.transform(pools, as_one_holding), wanted, seed)
+    return F.flatten(F.zip_with(pools, of_pools, lambda pool, n: _draw_among(pool, n, seed)))
+
+
+def _draw_among(holdings: Column, wanted: Column, seed: int) -> Column:
+    """How many of the ``wanted`` blocks each holding gives, as a chain of plain draws."""
 
     def draw(state: Column, holding: Column) -> Column:
         node_seed = F.xxhash64("shard", "shards", holding["source_no"], F.lit(seed))
@@ -90,12 +111,12 @@ def _left_draws(seed: int) -> Column:
         # Passing the draw through a lambda has it evaluated once, however often it is used.
         return F.transform(F.array(taken), advance)[0]
 
-    start = _struct(
-        unseen=F.col("blocks"),
-        wanted=F.expr("blocks * ((shards + 1) div 2) div shards"),
-        drawn=F.array().cast("array<long>"),
-    )
-    return F.aggregate("holdings", start, draw, lambda state: state["drawn"])
+    start = _struct(unseen=_blocks(holdings), wanted=wanted, drawn=F.array().cast("array<long>"))
+    return F.aggregate(holdings, start, draw, lambda state: state["drawn"])
+
+
+def _blocks(holdings: Column) -> Column:
+    return F.aggregate(holdings, _long(0), lambda total, holding: total + holding["count"])
 
 
 def _children() -> Column:

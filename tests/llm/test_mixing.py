@@ -42,6 +42,21 @@ def test_the_tree_deals_every_block_once_and_as_evenly_as_a_shuffle(spark):
     assert pvariance(of_first.values()) == pytest.approx(40 * 0.75 * 0.25, rel=0.25)
 
 
+def test_sources_in_several_pools_are_dealt_as_if_drawn_together(spark):
+    quotas, shards = [1 + source % 59 for source in range(300)], 200
+    table = spark.createDataFrame(enumerate(quotas), "source_no int, quota long")
+    dealt = deal_blocks(table, shards, seed=2).collect()
+    blocks = [(source, block) for source, quota in enumerate(quotas) for block in range(quota)]
+    assert sorted((row.source_no, row.block) for row in dealt) == blocks
+    assert set(Counter(row.shard for row in dealt).values()) == {44, 45}
+    # One whole pool, and a part of every pool.
+    for chosen in (range(128), range(0, 300, 3)):
+        share = sum(quotas[source] for source in chosen) / len(blocks)
+        counts = Counter(row.shard for row in dealt if row.source_no in chosen)
+        variance = len(blocks) / shards * share * (1 - share)
+        assert pvariance(counts.values()) == pytest.approx(variance, rel=0.25)
+
+
 def test_a_full_source_passes_its_excess_on_until_none_is_above(spark):
     # By weight, 1,000 words would be 385, 154, 77 and 385. "Z" is full at once, and then "a".
     rows = [sized(1, 10, "Z"), sized(2, 70, "a"), sized(3, 600, "é"), sized(4, 320, None)]
