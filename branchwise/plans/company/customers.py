@@ -12,7 +12,7 @@ from branchwise.functions.flags import is_set
 from branchwise.operators.joins import join_in_blocks
 from branchwise.operators.similar_text import similar_texts
 from branchwise.operators.stacking import stack
-from branchwise.operators.summaries import aggregate, summarize
+from branchwise.operators.summaries import aggregate
 from branchwise.plans.returns.customer import awaited
 from branchwise.sources.extracts import Extracts
 from branchwise.storage import materialize
@@ -34,18 +34,20 @@ def customer_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     columns = ["customer_id", "customer_name", "order_no", "open_value"]
     lines = stack({kind: rows.select(*columns) for kind, rows in sources.items()}, "kind")
 
-    figures = {}
+    # One pass totals the documents, which have a kind, and the spellings, which have a name.
+    document, spelling = ["customer_id", "kind", "order_no"], ["customer_id", "customer_name"]
+    totals = (
+        lines.where(F.col("customer_id").isNotNull())
+        .groupingSets([document, spelling], *document, "customer_name")
+        .agg(F.sum("open_value").alias("value"), (-F.count("*")).alias("rarity"))
+    )
+    candidate = F.when(F.col("customer_name").isNotNull(), F.struct("rarity", "customer_name"))
+    figures = {"customer_name": F.min(candidate)["customer_name"]}
     for kind in sources:
         is_kind = F.col("kind") == kind
         figures[f"{kind}_count"] = F.count_if(is_kind)
         figures[f"{kind}_value"] = exact_sum(F.when(is_kind, F.col("value"))).cast(TOTAL)
-    documents = summarize(lines, ["customer_id", "kind", "order_no"], value=F.sum("open_value"))
-    totals = aggregate(documents, ["customer_id"], **figures)
-
-    spellings = summarize(lines, ["customer_id", "customer_name"], rarity=-F.count("*"))
-    usual = F.min(F.struct("rarity", "customer_name"))["customer_name"]
-    names = aggregate(spellings, ["customer_id"], customer_name=usual)
-    return totals.join(names, "customer_id", "left").select(*names.columns, *figures)
+    return aggregate(totals, ["customer_id"], **figures)
 
 
 def duplicate_customer_accounts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from branchwise.jobs.backlog_table import BacklogTable
 from branchwise.operators import joins
 from branchwise.operators.key_ranges import in_ranges_of
+from branchwise.plans.company.customers import customer_exposure
 from branchwise.plans.company.previews import branch_preview
 from branchwise.plans.orders.report import open_order_detail, order_aging, orders_by_taker
 from branchwise.plans.quotes.drilldown import branch_quote_extract
@@ -53,6 +54,11 @@ def test_weekly_tables_shuffle_no_more_than_they_must(spark, sample_dir, query,
     assert len(re.findall(r"\bExchange ", plan_of(query(spark, sample_dir)))) == shuffles
 
 
+def test_customer_exposure_reads_each_table_once_and_joins_nothing(spark, sample_dir):
+    plan = plan_of(customer_exposure(spark, sample_dir))
+    assert plan.count("FileScan") == 3 and "Join" not in plan
+
+
 def test_aging_reads_four_of_the_quote_columns(spark, sample_dir):
     read = re.search(r"ReadSchema: struct<(.*)>", plan_of(quote_aging(spark, sample_dir)))[1]
     columns = re.findall(r"(\w+):", read)
