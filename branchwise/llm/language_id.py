@@ -3,7 +3,8 @@
 A text is a unit vector of TF-IDF weights over its hashed letter bigrams and trigrams. A language
 has several centroids, found by spherical k-means, so that its scripts and registers need not blur
 into one. A text gets the language of the centroid nearest by cosine, and is rejected if it lies
-much further away than that language's texts of a similar length do.
+much further away than that language's texts of a similar length do. Codes that mix letters with
+digits, such as keys and checksums, say nothing about the language and are passed over.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from branchwise.llm.batches import list_array, list_values, offsets_of, owners_of
+from branchwise.llm.batches import list_array, list_values, offsets_of, owners_of, ranges
 from branchwise.operators.summaries import aggregate
 from branchwise.operators.windows import over_small_groups, running_sum
 
@@ -31,6 +32,7 @@ _WINDOW_CHARACTERS = 1 << 20
 # Texts are compared with those whose number of n-grams has as many binary digits.
 _LENGTH_CLASSES = 40
 _LETTER = r"\p{L}"
+_SPACE, _DIGIT = ord(" "), ord("0")
 
 _PREDICTION = "lang_pred string, score double, rejected boolean, length_class int"
 _ARROW_PREDICTION = pa.struct(
@@ -232,10 +234,10 @@ def _count_ngrams(text: str) -> tuple[np.ndarray, np.ndarray]:
     """The features of a text and their counts: each letter with one neighbour, and with both."""
     padded, counts = f" {text} ", 0
     for start in range(0, len(text), _WINDOW_CHARACTERS):
-        symbols = _SYMBOLS.of(padded[start : start + _WINDOW_CHARACTERS + 2])
+        symbols = _without_codes(_SYMBOLS.of(padded[start : start + _WINDOW_CHARACTERS + 2]))
         bigrams = (symbols[:-2] * _HASH_MULTIPLIER + symbols[1:-1]) * _HASH_MULTIPLIER
         trigrams = (bigrams + symbols[2:]) * _HASH_MULTIPLIER
-        letters = np.flatnonzero(symbols[1:-1] != ord(" "))
+        letters = np.flatnonzero(symbols[1:-1] != _SPACE)
         hashed = np.concatenate([bigrams.take(letters), trigrams.take(letters)])
         in_window = np.bincount(hashed >> (32 - _FEATURE_BITS), minlength=_FEATURES)
         counts = in_window + counts if start else in_window
@@ -243,8 +245,25 @@ def _count_ngrams(text: str) -> tuple[np.ndarray, np.ndarray]:
     return features, counts.take(features)
 
 
+def _without_codes(symbols: np.ndarray) -> np.ndarray:
+    """Blank the runs of a-z and digits that hold a digit; only the digits if no letter would stay.
+
+    Other letters end a run, because in a script without spaces a whole sentence touches a number.
+    """
+    digits = np.flatnonzero(symbols == _DIGIT)
+    if not digits.size:
+        return symbols
+    is_space = symbols == _SPACE
+    gaps = np.concatenate([[-1], np.flatnonzero(is_space | (symbols > ord("z"))), [len(symbols)]])
+    following = np.unique(np.searchsorted(gaps, digits))
+    codes = ranges(gaps[following - 1] + 1, gaps[following])
+    has_other_letters = len(codes) + np.count_nonzero(is_space) < len(symbols)
+    symbols[codes if has_other_letters else digits] = _SPACE
+    return symbols
+
+
 class _Symbols:
-    """Maps letters and their marks to lower case and all else to a space, learning as it goes."""
+    """Maps letters and their marks to lower case, digits to 0 and all else to a space."""
 
     def __init__(self) -> None:
         self._table = np.zeros(0, np.uint32)
@@ -258,7 +277,8 @@ class _Symbols:
             return symbols
         for code in np.unique(codes[symbols == 0]).tolist():
             is_letter = unicodedata.category(chr(code))[0] in "LM"
-            self._table[code] = ord(chr(code).lower()[0] if is_letter else " ")
+            other = _DIGIT if chr(code).isdecimal() else _SPACE
+            self._table[code] = ord(chr(code).lower()[0]) if is_letter else other
         return self._table.take(codes)
 
 

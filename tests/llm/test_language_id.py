@@ -49,6 +49,15 @@ def test_an_unknown_language_is_named_after_the_nearest_but_rejected(spark, mode
     assert all(r.lang_pred in ("aa", "bb") and r.rejected for r in identified(spark, model, texts))
 
 
+def test_codes_do_not_outweigh_the_words_of_a_short_text(spark, model):
+    # The checksum is made up for the test.
+    code, latin, cyrillic = "3fd9bc04ce7ab15ffe62dacb8", prose(5, 6, LATIN), prose(5, 6, CYRILLIC)
+    texts = [latin, f"{code} {latin} x{code}", cyrillic, cyrillic.replace(" ", "7"), code]
+    found = identified(spark, model, texts)
+    assert found[0] == found[1] and found[2] == found[3] and not found[1].rejected
+    assert found[4].lang_pred in ("aa", "bb")
+
+
 def test_odd_texts_and_the_end_of_a_long_one(spark, model):
     texts = [*ODD_TEXTS, "12 + 3 = 15 🙂", "." * 3_000_000 + prose(1, 50, OTHER)]
     found = identified(spark, model, texts)
