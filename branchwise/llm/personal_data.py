@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import re
 import string
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -34,8 +35,9 @@ def personal_data_spans(text: Column | str) -> Column:
 
     Each has its ``kind``, its ``start`` and exclusive ``end`` in code points of the original, and
     whether it was ``disguised``. The plain ones of a kind are leftmost and do not overlap; a
-    disguised one may enclose a plain one. A null or empty text has none, and time is linear in the
-    length of a long one. No other column or row is looked at, so repeated rows get the same spans.
+    disguised one may enclose a plain one, but never lies within one. A null or empty text has none,
+    and time is linear in the length of a long one. No other column or row is looked at, so repeated
+    rows get the same spans.
     """
 
     @F.arrow_udf(_SPANS)
@@ -62,15 +64,23 @@ def find_identifiers(text: str) -> list[tuple[str, int, int, bool]]:
     plain = PlainText(text)
     found = []
     for kind, detect in _DETECTORS.items():
-        spans = dict.fromkeys(detect(text), False)
+        as_written = list(detect(text))
+        spans = dict.fromkeys(as_written, False)
         for start, end in detect(plain.text) if plain.was_disguised else ():
             # "3 @ 4.50" is a price: a disguised address must end in letters.
-            if kind != "email" or plain.text[end - 2 : end].isalpha():
-                spans.setdefault(plain.source_span((start, end)), True)
+            is_plausible = kind != "email" or plain.text[end - 2 : end].isalpha()
+            span = plain.source_span((start, end))
+            if is_plausible and not _lies_within(span, as_written):
+                spans[span] = True
         found += [(kind, *span, disguised) for span, disguised in sorted(spans.items())]
     return found
 
 
+def _lies_within(span: Span, ordered: list[Span]) -> bool:
+    begun = bisect_right(ordered, span[0], key=lambda other: other[0])
+    return begun > 0 and span[1] <= ordered[begun - 1][1]
+
+
 def _emails(text: str) -> Iterator[Span]:
     """Addresses, each found by its domain and then extended to the left."""
     taken = 0

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import html
 import re
 import unicodedata
 from bisect import bisect_right
@@ -9,6 +10,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 from typing import NamedTuple
+from urllib.parse import unquote
 
 Span = tuple[int, int]
 
@@ -33,6 +35,9 @@ DIGIT_NAMES = (
 AT_NAMES = "at|ät|arobase|arroba"
 DOT_NAMES = "dot|punkt|point|punto"
 
+# How often a digit is meant when a number is read out in English.
+REPEATS = {"double": 2, "triple": 3}
+
 
 class _Rewrite(NamedTuple):
     start: int
@@ -83,7 +88,7 @@ class Transducer:
 
 
 class PlainText:
-    """A text in lower case, with lookalike characters, named marks and spelled digits made plain.
+    """A text in lower case, with escapes, lookalikes, named marks and spelled digits made plain.
 
     Attributes:
         text: The normalised text.
@@ -91,13 +96,14 @@ class PlainText:
     """
 
     def __init__(self, source: str) -> None:
-        folded, glyphs = _GLYPHS(source)
+        unescaped, escapes = _ESCAPES(source)
+        folded, glyphs = _GLYPHS(unescaped)
         # Lower-casing moves nothing: the one letter that would grow is among the lookalikes.
         lowered = folded.lower()
         marked, marks = _MARKS(lowered)
         self.text, digits = _DIGITS(marked)
         self.was_disguised = folded != source or self.text != lowered
-        self._way_back = (digits, marks, glyphs)
+        self._way_back = (digits, marks, glyphs, escapes)
 
     def source_span(self, span: Span) -> Span:
         """The characters of the source that a stretch of the normalised text stands for."""
@@ -120,31 +126,46 @@ class _AsciiForms(dict):
         return form
 
 
+# Character references of HTML, and the marks of an address as a URL spells them.
+_ESCAPES = Transducer(
+    re.compile(r"&(?:#[0-9]{1,7}|#[xX][0-9a-fA-F]{1,6}|commat|period|plus|nbsp);|%(?:40|2[BbEe])"),
+    lambda match: unquote(html.unescape(match[0])),
+)
+
 _ASCII_FORMS = _AsciiForms(LOOKALIKES)
 # ASCII and the accented letters of Latin-1 stand for themselves.
 _GLYPHS = Transducer(re.compile(r"[^\x00-\x7f\xc0-\xff]"), lambda match: _ASCII_FORMS[match[0]])
 
 
 def _bracketed(names: str) -> str:
-    return rf"[\[({{<] ?(?:{names}) ?[\])}}>] ?"
+    return rf"\s{{0,3}}+[\[({{<] ?(?:{names}) ?[\])}}>]\s{{0,3}}| -(?:{names})- "
 
 
-_BRACKETED_AT, _BRACKETED_DOT = _bracketed(f"{AT_NAMES}|@"), _bracketed(rf"{DOT_NAMES}|\.")
-_NAMED_DOT = rf" ?{_BRACKETED_DOT}| (?:{DOT_NAMES}) (?=\w)"
-# A bare "at" is ordinary prose unless the domain after it is disguised as well.
-_NAMED_AT = rf" ?{_BRACKETED_AT}| @ |_at_| (?:{AT_NAMES}) (?=[a-z0-9.-]++(?:{_NAMED_DOT}))"
-_MARKS = Transducer(
-    re.compile(rf"(?=[ \[({{<_])(?:(?P<at>{_NAMED_AT})|{_NAMED_DOT}|_dot_|(?<=\d) \. (?=\d))"),
-    lambda match: "@" if match["at"] else ".",
-)
+def _numerals(match: re.Match) -> str:
+    spoken = re.findall(rf"(?:({_REPEAT}) )?(\w+)", match[0])
+    return "".join(_SIGNS[name] * REPEATS.get(repeat, 1) for repeat, name in spoken)
+
 
 _DIGIT_OF = {name: str(digit) for names in DIGIT_NAMES for digit, name in enumerate(names.split())}
-_DIGIT = rf"(?:{'|'.join(_DIGIT_OF)})\b"
-_SIGNS = _DIGIT_OF | {"plus": "+"}
-# On its own, "un" is the article.
+_SIGNS = _DIGIT_OF | {"plus": "+", "oh": "0"}
+_DIGIT_NAME, _REPEAT = "|".join(_DIGIT_OF), "|".join(REPEATS)
+_DIGIT = rf"(?:{_DIGIT_NAME}|(?:{_REPEAT}) (?:{_DIGIT_NAME}|oh))\b"
+# "oh" is a digit only after another one, and on its own "un" is the article.
+_NEXT_DIGIT = rf"(?:,?\s|-)(?:{_DIGIT}|oh\b)"
 _DIGITS = Transducer(
-    re.compile(
-        rf"\b(?:plus (?=\d|{_DIGIT})|(?!un\b(?![ -]{_DIGIT})){_DIGIT}(?:[ -]{_DIGIT})*+)"
-    ),
-    lambda match: "".join(_SIGNS[name] for name in re.findall(r"\w+", match[0])),
+    re.compile(rf"\b(?:plus (?=\d|{_DIGIT})|(?!un\b(?!{_NEXT_DIGIT})){_DIGIT}(?:{_NEXT_DIGIT})*+)"),
+    _numerals,
+)
+
+_BRACKETED_AT, _BRACKETED_DOT = _bracketed(f"{AT_NAMES}|@"), _bracketed(rf"{DOT_NAMES}|\.")
+_NAMED_DOT = rf"{_BRACKETED_DOT}|\s(?:{DOT_NAMES})\s(?=\w)"
+# A bare "at" is ordinary prose unless the domain after it is disguised as well.
+_AT = rf"{_BRACKETED_AT}| @ |_at_|\s(?:{AT_NAMES})\s(?=[a-z0-9.-]++(?:{_NAMED_DOT}))"
+_DOT = rf"{_NAMED_DOT}|_dot_|(?<=\d) \. (?=\d)"
+_DASH = rf" (?:dash|hyphen) (?=\d|{_DIGIT})"
+# Nearly every space is followed by an ordinary word, and is passed over at once.
+_MAY_BE_MARK = rf"(?=[\[({{<_]|\s(?:\W|{AT_NAMES}|{DOT_NAMES}|dash|hyphen))"
+_MARKS = Transducer(
+    re.compile(rf"{_MAY_BE_MARK}(?:(?P<at>{_AT})|(?P<dot>{_DOT})|(?P<dash>{_DASH}))"),
+    lambda match: {"at": "@", "dot": ".", "dash": "-"}[match.lastgroup],
 )

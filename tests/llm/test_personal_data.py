@@ -66,19 +66,26 @@ def test_neighbouring_identifiers_are_taken_from_the_left(text):
         ("email", "ｊｏ＠ｅｘａｍｐｌｅ．ｃｏｍ"),
         ("email", "jo@еxаmple.c\u200bom"),
         ("email", "oﬃce＠example.com"),
+        ("email", "&#106;o&#x40;example&period;co&#109;"),
+        ("email", "jo%40example%2Ecom"),
+        ("email", "jo -at- example -dot- com"),
+        ("email", "jo  [at]\nexample  [dot]  com"),
+        ("email", "jo at\nexample dot com"),
         ("ip", "192[.]0[.]2[.]1"),
         ("ip", "one nine two dot zero dot two dot 17"),
         ("card", "four one one one 1111 1111 one-one-one-one"),
         ("card", "٤١١١ ١١١١ ١١١١ ١١١١"),
         ("card", "4111–1111\xa01111\u200d1111"),
+        ("card", "4111 dash 1111 hyphen one, one, one, one dash 1111"),
         ("phone", "plus one 202 five five five 0143"),
+        ("phone", "plus one two oh two triple five oh one double four"),
         ("phone", "+vier neun null drei null eins zwei drei fünf"),
         ("phone", "＋𝟏 (202) 555-0143"),
     ],
 )
 def test_a_disguised_identifier_is_mapped_to_exactly_its_characters(kind, disguise):
     # What comes before it grows and shrinks under every transducer.
-    before = "İ ﬁ\u200b 🙂 seven, a [dot] b: "
+    before = "&#304;&#1; İ ﬁ\u200b 🙂 seven, a [dot] b: "
     found = find_identifiers(f"{before}{disguise}, and so on")
     assert found == [(kind, len(before), len(before) + len(disguise), True)]
 
@@ -88,6 +95,7 @@ def test_a_disguised_identifier_is_mapped_to_exactly_its_characters(kind, disgui
     [
         "Meet me at example.com at one or two.",
         "We sold 3 @ 4.50 each, at some point later.",
+        "Oh, stay-at-home.com is up 5%40.5 plus oh so much: double or nothing &#9999999;",
         "un 4111111111111112 and four one one two 1111 1111 1111",
     ],
 )
@@ -95,8 +103,13 @@ def test_ordinary_prose_is_left_alone(text):
     assert find_identifiers(text) == []
 
 
+def test_a_plain_address_is_not_found_again_in_part():
+    assert find_identifiers("a%40b@example.com") == [("email", 0, 17, False)]
+
+
 def test_long_runs_take_linear_time():
     runs = ["a" * 300_000, "1" * 300_000, "@a.b " * 60_000, "one " * 75_000, " at a" * 60_000]
+    runs += [" " * 300_000, "&#1" * 100_000, "double " * 40_000]
     started = time.process_time()
     assert find_identifiers("\n".join(runs)) == []
     assert find_identifiers("0" * 9000 + ".0.0.1") == [("ip", 0, 9006, False)]
