@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
 
@@ -25,10 +27,22 @@ def text_slices(
 ) -> Iterator[pa.RecordBatch]:
     """The same rows in batches whose ``text`` column holds about ``size`` bytes."""
     for batch in batches:
+        return_freed_memory()
         for bounds in slice_bounds(batch["text"], size):
             yield batch[bounds]
 
 
+def return_freed_memory() -> None:
+    """Hand back what earlier work has freed.
+
+    Spark reuses its Python workers, and Arrow and the C library each hold on to their own peak. A
+    worker that runs different kernels in turn would otherwise grow to the sum of those peaks.
+    """
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(library := ctypes.CDLL(None), "malloc_trim"):
+        library.malloc_trim(0)
+
+
 def raw_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of non-null strings, end to end, and the offsets that separate them."""
     values = values.cast(pa.large_binary())

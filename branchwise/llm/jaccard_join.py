@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from branchwise.llm.batches import list_values
+from branchwise.llm.batches import list_values, return_freed_memory
 from branchwise.llm.divide_skip import InvertedLists
 from branchwise.llm.documents import row_key, text_or_empty
 from branchwise.llm.links import FINDINGS, LinkTally, linked_groups
@@ -237,6 +237,7 @@ def _search(
     threshold, share = settings.threshold, settings.overlap_share
 
     def search(rows: pa.Table) -> pa.Table:
+        return_freed_memory()
         rows = rows.sort_by([("size", "ascending"), ("node", "ascending")])
         tally = LinkTally(rows["node"].to_numpy(), rows["copies"].to_numpy())
         shingles, offsets = list_values(rows["shingles"])

@@ -21,6 +21,7 @@ from branchwise.llm.batches import (
     lower_words,
     offsets_of,
     raw_bytes,
+    return_freed_memory,
     run_starts,
     text_slices,
 )
@@ -95,6 +96,7 @@ def count_private_shingles(texts: DataFrame, width: int, all_shingles: int) -> D
             yield _blocks((hashes >> 32) % buckets, owners, hashes.astype(np.uint32))
 
     def meet(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return_freed_memory()
         held: list[tuple[np.ndarray, np.ndarray]] = []
         waiting = 0
         for block in blocks:

@@ -15,6 +15,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
@@ -26,8 +27,10 @@ ID_TYPE = np.dtype("<u4")
 # Whether a place is a cut depends on at most this many characters to either side of it.
 CUT_CONTEXT = 2
 
-_CACHED_CHUNKS = 500_000
-_LONGEST_CACHED_CHUNK = 64
+_CACHE = pa.schema({"chunk": pa.binary(), "ids": pa.large_binary()})
+_CACHE_BYTES = 20 * 1024 * 1024
+# Looking through this many cached chunks takes less time than encoding one.
+_LOOKS_PER_CHUNK = 200
 
 _BYTES = np.arange(256)
 _IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
@@ -80,25 +83,39 @@ class Encoder:
         data, text_bytes = raw_bytes(texts)
         chunk_bytes = _cuts(data, text_bytes)
         chunks = binary_array(data, chunk_bytes).dictionary_encode()
-        distinct = chunks.dictionary.to_numpy(zero_copy_only=False)
-        packed = pa.array([self._chunk_ids[chunk] for chunk in distinct], pa.large_binary())
-        ids, id_bytes = raw_bytes(packed.take(chunks.indices))
+        ids, id_bytes = raw_bytes(self._chunk_ids.of(chunks.dictionary).take(chunks.indices))
         text_chunks = np.searchsorted(chunk_bytes, text_bytes)
         return Encoded(ids.view(ID_TYPE), text_chunks, chunk_bytes, id_bytes // ID_TYPE.itemsize)
 
 
-class _ChunkIds(dict):
-    """The packed ids of a chunk of UTF-8, worked out on first use."""
+class _ChunkIds:
+    """The packed ids of chunks of UTF-8, cached in columns, which are smaller than a dict."""
 
     def __init__(self, definition: str) -> None:
-        super().__init__()
+        self._cache = pa.record_batch([[], []], _CACHE)
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._merge = self._tokenizer.model.tokenize
 
-    def __missing__(self, chunk: bytes) -> bytes:
+    def of(self, chunks: pa.Array) -> pa.Array:
+        """The ids of distinct chunks. A few are sought only among the earliest, common ones."""
+        known = self._cache[: _LOOKS_PER_CHUNK * len(chunks)]
+        places = pc.index_in(known["chunk"], chunks)
+        rows = np.full(len(chunks), -1)
+        rows[places.drop_null().to_numpy()] = np.flatnonzero(places.is_valid())
+
+        missing = np.flatnonzero(rows < 0)
+        rows[missing] = len(known) + np.arange(len(missing))
+        new = chunks.take(missing)
+        encoded = pa.record_batch([new, [self._encode(chunk.as_py()) for chunk in new]], _CACHE)
+        extended = pa.concat_batches([known, encoded])
+        if len(known) == len(self._cache):
+            self._cache = extended if extended.nbytes <= _CACHE_BYTES else encoded[:0]
+        return extended["ids"].take(rows)
+
+    def _encode(self, chunk: bytes) -> bytes:
         text = chunk.decode(errors="replace")
         if text.removeprefix(" ").isalpha():
             # One word is one pre-token, so it can go straight to the merges.
@@ -106,12 +123,7 @@ class _ChunkIds(dict):
             ids = [token.id for token in self._merge(symbols)]
         else:
             ids = self._tokenizer.encode(text, add_special_tokens=False).ids
-        packed = struct.pack(f"<{len(ids)}I", *ids)
-        if len(self) == _CACHED_CHUNKS:
-            self.clear()
-        if len(chunk) <= _LONGEST_CACHED_CHUNK:
-            self[chunk] = packed
-        return packed
+        return struct.pack(f"<{len(ids)}I", *ids)
 
 
 def _cuts(data: np.ndarray, text_bytes: np.ndarray) -> np.ndarray:

@@ -14,6 +14,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from branchwise.llm import tokenizing
 from branchwise.llm.documents import read_table
 from branchwise.llm.packing import pack_documents, write_buckets
 from branchwise.llm.personal_data import find_identifiers
@@ -59,6 +60,15 @@ def test_chunks_give_the_ids_of_the_whole_text(encoder, ids_of, texts):
     assert found == [ids_of(text) for text in texts]
 
 
+@pytest.mark.parametrize(("limit", "value"), [("_CACHE_BYTES", 3000), ("_LOOKS_PER_CHUNK", 2)])
+def test_a_full_or_partly_searched_cache_changes_no_id(shared, ids_of, monkeypatch, limit, value):
+    monkeypatch.setattr(tokenizing, limit, value)
+    encoder = Encoder(shared.value)
+    for seed, words in enumerate([60, 3, 60, 0, 400, 5, 60]):
+        text = prose(seed, words)
+        assert encoder.encode(pa.array([text])).ids.tolist() == ids_of(text)
+
+
 def test_a_tokenizer_that_splits_differently_is_refused(spark):
     with pytest.raises(ValueError, match="not a plain byte-level"):
         share_tokenizer(spark, str(Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")))
