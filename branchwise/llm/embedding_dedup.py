@@ -3,7 +3,8 @@
 The distinct vectors of a label are hashed to shards of bounded size, and each shard gets a graph.
 Every vector queries the graph of its own shard and of each one before it, so that every two shards
 meet once. A search first audits itself against brute force and widens its beam until it passes.
-What it finds is verified in double precision.
+If the audit holds too few links to judge the graph by, the search scans the shard instead. What it
+finds is verified in double precision.
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ from branchwise.storage import materialize, release
 
 # Graphs measure in single precision, so they are asked for a little more than is wanted.
 _ROUNDING = 1e-4
+# A sample in which three misses are to be expected shows at least one, 19 times out of 20.
+_EXPECTED_MISSES = 3
 
 
 @dataclass(frozen=True)
@@ -34,7 +37,8 @@ class DedupSettings:
 
     Attributes:
         threshold: The lowest cosine that links two vectors.
-        recall: The share of the true links that an audit must find.
+        recall: The share of the true links that an audit must find. It takes 3 / (1 - recall)
+            separate links to show that; a search whose audit holds fewer is an exact scan.
         audit_queries: The most queries of a search that its audit compares with brute force.
         shard_vectors: The vectors in a shard. A task holds two shards, and the number of searches
             grows with the square of a label's shards, so use the largest that fits in memory.
@@ -64,6 +68,7 @@ def group_similar_vectors(
         For every row: ``vec_id``, ``n_links`` (the other rows that it links with directly),
         ``component_id`` (the lowest id that links lead to) and ``kept`` (whether that is its own).
         ``audit_recall`` and ``beam`` are the lowest and the widest that any search settled on.
+        A scan has a recall of 1 and a beam as wide as its shard.
     """
     rows = embeddings.select("vec_id", "label", "embedding", _digest().alias("digest"))
     distinct_vectors = aggregate(
@@ -174,16 +179,24 @@ class _Shard:
 
         Recall is the lower of that over all links and that of the average query with any, so a few
         large groups cannot hide missed pairs, nor the other way round.
+
+        Too few links prove nothing, so then the beam is as wide as the shard. Queries with the same
+        first match count once, because one group of near copies tests only one spot of the graph.
         """
-        true = np.array([len(found) for found in self.matches(queries, beam=None)])
+        true, spots = np.zeros(len(queries), np.int64), set()
+        for number, found in enumerate(self.matches(queries, beam=None)):
+            true[number] = len(found)
+            spots.update(found[:1])
+        if len(spots) * (1 - target) < _EXPECTED_MISSES:
+            return self._size, 1.0
         queries, true = queries[true > 0], true[true > 0]
-        while queries.size:
+        while beam < self._size:
             found = np.array([len(found) for found in self.matches(queries, beam)])
             recall = min(found.sum() / true.sum(), (found / true).mean())
-            if recall >= target or beam >= self._size:
+            if recall >= target:
                 return beam, float(recall)
             beam *= 2
-        return beam, 1.0
+        return self._size, 1.0
 
     def matches(self, queries: np.ndarray, beam: int | None) -> Iterator[np.ndarray]:
         """Each query's verified matches. No beam, or one as wide as the shard, is a scan."""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from branchwise.llm.embedding_dedup import DedupSettings, group_similar_vectors
 from branchwise.llm.hnsw import Graph
@@ -63,6 +64,26 @@ def test_a_hot_label_over_several_shards_is_close_to_brute_force(spark, many_tas
     assert found["audit_recall"][0] >= 0.99 and found["beam"][0] > 1
 
 
+@pytest.mark.parametrize(("near_copies", "audit_queries"), [(0, 2), (2000, 8)])
+def test_rare_pairs_are_found_though_the_audit_hardly_sees_them(spark, near_copies, audit_queries):
+    vectors = clustered(3, [near_copies] + [2] * 60 + [1] * 3000, noise=0.2, dimensions=128)
+    labels = np.zeros(len(vectors), int)
+    table = embeddings(spark, zip(range(len(vectors)), vectors, labels))
+    settings = DedupSettings(shard_vectors=2000, audit_queries=audit_queries, first_beam=1)
+    found = group_similar_vectors(table, settings).orderBy("vec_id").toPandas()
+    assert (found["n_links"] == 1).sum() == 120
+    assert (found["n_links"] == true_links(vectors, labels, 0.93).sum(axis=1)).all()
+
+
+def test_an_audit_that_sees_many_pairs_widens_the_beam_without_a_scan(spark):
+    vectors = clustered(4, [2] * 4000, noise=0.15)
+    table = embeddings(spark, ((number, vector, 0) for number, vector in enumerate(vectors)))
+    settings = DedupSettings(shard_vectors=4000, audit_queries=4000, first_beam=1)
+    found = group_similar_vectors(table, settings).toPandas()
+    assert (found["n_links"] == 1).mean() >= 0.99
+    assert 1 < found["beam"][0] < 1000
+
+
 def test_odd_vectors_link_with_nothing_and_equal_ones_always(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0]]
     rows = [(10 + number, vector, 1) for number, vector in enumerate(unusable * 2)]
