@@ -16,7 +16,7 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from branchwise.llm.batches import list_array, list_values, offsets_of, owners_of, ranges
@@ -31,6 +31,10 @@ _HASH_MULTIPLIER = np.uint32(2654435761)
 _WINDOW_CHARACTERS = 1 << 20
 # Texts are compared with those whose number of n-grams has as many binary digits.
 _LENGTH_CLASSES = 40
+# Scores are counted in this many steps, which bounds the histogram behind a rejection limit.
+_SCORE_STEPS = 10_000
+# The standard deviation of a normal distribution, in median absolute deviations.
+_DEVIATION_IN_MADS = 1.4826
 _LETTER = r"\p{L}"
 _SPACE, _DIGIT = ord(" "), ord("0")
 
@@ -52,9 +56,10 @@ class LanguageSettings:
     Attributes:
         centroids: The number of centroids per language.
         sample_texts: The most texts per language that its centroids are fitted to. Document
-            frequencies and rejection limits always come from all labelled texts.
-        reject_share: A text is rejected only below this share of the usual cosine,
-        reject_deviations: and only this many standard deviations below it.
+            frequencies come from all labelled texts, and rejection limits from all distinct ones.
+        reject_share: A text is rejected only below this share of the median cosine,
+        reject_deviations: and only this many standard deviations below it, as estimated from the
+            median absolute deviation.
         max_languages: The centroids are broadcast, so more labels than these are refused.
     """
 
@@ -211,11 +216,24 @@ def _spherical_k_means(
 def _floors(
     model: LanguageIdentifier, labelled: DataFrame, settings: LanguageSettings
 ) -> dict[str, np.ndarray]:
-    """Rejection limits by length, because a short text is far from any centroid."""
-    scored = labelled.withColumn("found", model.identify("text")).select("lang", "found.*")
-    usual, spread = F.avg("score"), F.stddev_pop("score")
+    """Rejection limits by length, because a short text is far from any centroid.
+
+    Copies count once, and the usual score and its spread are medians, so that junk among the
+    labelled texts does not pull the limit below itself.
+    """
+    cell = ["lang", "length_class"]
+    scored = labelled.select(
+        "lang", F.xxhash64("text").alias("digest"), model.identify("text").alias("found")
+    )
+    score = (F.round(F.col("found.score") * _SCORE_STEPS) / _SCORE_STEPS).alias("score")
+    distinct = scored.select("lang", "found.length_class", "digest", score).distinct()
+    histogram = aggregate(distinct, [*cell, "score"], texts=F.count("*"))
+    median = F.percentile("score", 0.5, F.col("texts")).over(Window.partitionBy(*cell))
+    centred = histogram.withColumn("median", median)
+    usual, distance = F.first("median"), F.abs(F.col("score") - F.col("median"))
+    spread = _DEVIATION_IN_MADS * F.percentile(distance, 0.5, F.col("texts"))
     floor = F.least(settings.reject_share * usual, usual - settings.reject_deviations * spread)
-    cells = aggregate(scored, ["lang", "length_class"], floor=F.greatest(floor, F.lit(0.0)))
+    cells = aggregate(centred, cell, floor=F.greatest(floor, F.lit(0.0)))
     measured = {language: {0: 0.0} for language in model.languages}
     for language, length_class, limit in sorted(cells.collect()):
         measured[language][length_class] = limit

@@ -49,6 +49,18 @@ def test_an_unknown_language_is_named_after_the_nearest_but_rejected(spark, mode
     assert all(r.lang_pred in ("aa", "bb") and r.rejected for r in identified(spark, model, texts))
 
 
+@pytest.mark.parametrize(("copies", "variants"), [(1, 1), (60, 1), (600, 1), (1, 60)])
+def test_labelled_junk_is_rejected_however_often_it_is_repeated(spark, copies, variants):
+    # The junk is made up for the test. Its variants differ only in white space.
+    junk, other_junk = (prose(seed, 70, "qx jb dg fq ka") for seed in (1, 2))
+    clean = [prose(n, 70, LATIN) for n in range(200)]
+    texts = clean + [junk + " " * n for n in range(variants)] * copies
+    docs = documents(spark, [(n, text, "aa") for n, text in enumerate(texts)])
+    fitted = fit_languages(docs, LanguageSettings(centroids=1))
+    found = identified(spark, fitted, [junk, other_junk, *clean])
+    assert [row.rejected for row in found] == [True, True] + [False] * len(clean)
+
+
 def test_codes_do_not_outweigh_the_words_of_a_short_text(spark, model):
     # The checksum is made up for the test.
     code, latin, cyrillic = "3fd9bc04ce7ab15ffe62dacb8", prose(5, 6, LATIN), prose(5, 6, CYRILLIC)
