@@ -147,26 +147,18 @@ def _rare_shingles(sets: DataFrame, settings: JoinSettings) -> DataFrame:
 
 def _all_links(sets: DataFrame, rare: DataFrame, settings: JoinSettings) -> DataFrame:
     """Findings in which every link is counted once."""
-    apart = rare.withColumn("crowd", F.lit(_NO_CROWD))
-    return _search(sets, _plan_searches(apart, apart, settings), settings)
+    return _search(sets, _plan_searches(rare, settings), settings)
 
 
 def _connecting_links(sets: DataFrame, rare: DataFrame, settings: JoinSettings) -> DataFrame:
     """Findings that connect the same groups as all links do. Their counts mean nothing."""
     load = F.pow(2, "level") * (F.col("size") + _SET_OVERHEAD)
-    common = rare.where(load > settings.shard_shingles).withColumn("crowd", F.lit(_NO_CROWD))
+    common = rare.where(load > settings.shard_shingles)
     if common.isEmpty():
         return _all_links(sets, rare, settings)
     scouted = _search(sets, _plan_scouting(common, settings), settings, larger_too=True)
     crowds = component_roots(scouted.select("node", "other").where("node != other"))
-
-    members = rare.join(crowds.toDF("node", "crowd"), "node", "left").fillna(_NO_CROWD, ["crowd"])
-    members = materialize(members)
-    hosts = members.select("shingle", "crowd").distinct()
-    queries = join_splittable(members.withColumnRenamed("crowd", "own_crowd"), hosts, ["shingle"])
-    queries = queries.where((F.col("crowd") != F.col("own_crowd")) | (F.col("crowd") == _NO_CROWD))
-    rest = _search(sets, _plan_searches(members, queries, settings), settings)
-    release(members)
+    rest = _search(sets, _plan_searches(rare, settings, crowds.toDF("node", "crowd")), settings)
     return scouted.unionByName(rest)
 
 
@@ -179,14 +171,22 @@ def _plan_scouting(common: DataFrame, settings: JoinSettings) -> DataFrame:
     return _in_blocks(join_splittable(common, directory, ["shingle"]), homes, settings)
 
 
-def _plan_searches(members: DataFrame, queries: DataFrame, settings: JoinSettings) -> DataFrame:
-    """Searches that find every partner of the ``queries`` among the ``members`` of a ``crowd``.
+def _plan_searches(
+    rare: DataFrame, settings: JoinSettings, crowds: DataFrame | None = None
+) -> DataFrame:
+    """Searches that find every partner of each ``node``, except those in its own ``crowd``.
 
-    Both are rare shingles: a member's under its own crowd, and a query's under each that it is to
-    search. A pair is found by the query of its larger set, so the smaller needs fewer listed.
+    A pair is found by the query of its larger set, so the smaller needs fewer shingles listed.
+    Every set searches among those outside all ``crowds``, and in each other crowd that lists one of
+    its rare shingles. A crowd thus adds rows only for the shingles that it holds.
     """
-    listed = members.where(_reaches("remaining", 2 * settings.overlap_share, "size"))
-    homes = _home_shards(listed, settings)
+    listed = rare.where(_reaches("remaining", 2 * settings.overlap_share, "size"))
+    queries = rare.withColumn("crowd", F.lit(_NO_CROWD))
+    if crowds is not None:
+        hosts = listed.join(crowds, "node").select("shingle", "crowd").distinct()
+        guests = join_splittable(rare, hosts, ["shingle"]).join(crowds, ["node", "crowd"], "anti")
+        queries = queries.unionByName(guests)
+    homes = _home_shards(listed, settings, crowds)
     own, entry = F.struct("size", "node"), ["shingle", "crowd"]
     directory = aggregate(
         listed.join(homes, "node"), [*entry, "shard"], least=F.min(own), most=F.max("size")
@@ -221,13 +221,23 @@ def _in_blocks(visits: DataFrame, homes: DataFrame, settings: JoinSettings) -> D
     )
 
 
-def _home_shards(listed: DataFrame, settings: JoinSettings) -> DataFrame:
-    """Each node's ``shard``. Near copies mostly agree in the first shingle of their last level."""
+def _home_shards(
+    listed: DataFrame, settings: JoinSettings, crowds: DataFrame | None = None
+) -> DataFrame:
+    """Each node's ``crowd`` and ``shard``.
+
+    A crowd stays together. Other near copies mostly agree in the first shingle of their last level.
+    """
     anchor = F.max(F.struct("level", F.bitwise_not("shingle")))
-    anchored = aggregate(listed, ["node", "size", "crowd"], anchor=anchor)
+    anchored = aggregate(listed, ["node", "size"], anchor=anchor)
+    if crowds is None:
+        anchored = anchored.withColumn("crowd", F.lit(_NO_CROWD))
+    else:
+        anchored = anchored.join(crowds, "node", "left").fillna(_NO_CROWD, ["crowd"])
     load = running_sum(F.col("size") + _SET_OVERHEAD)
     lined_up = over_slices(anchored, [], ["crowd", "anchor", "size", "node"], load=load)
-    return lined_up.select("node", F.expr(f"load div {settings.shard_shingles}").alias("shard"))
+    shard = F.expr(f"load div {settings.shard_shingles}")
+    return lined_up.select("node", "crowd", shard.alias("shard"))
 
 
 def _search(

@@ -88,6 +88,28 @@ def test_a_crowd_of_near_copies_is_grouped_without_visiting_all_its_shards(spark
     assert sum(visits) < 3 * len(texts)
 
 
+def test_a_crowd_does_not_have_the_shingles_of_unrelated_texts_copied(spark, monkeypatch):
+    def near_copy(name, length, number):
+        return " ".join([*(f"{name}_{place}" for place in range(length)), f"own{number}"])
+
+    pairs = [near_copy(f"pair{n // 2}", 1000, n) for n in range(20)]
+    crowd = [near_copy("crowd", 20, n) for n in range(70)]
+    stored, materialize = [], jaccard_join.materialize
+
+    def counted(rows):
+        result = materialize(rows)
+        stored.append(result.count())
+        return result
+
+    monkeypatch.setattr(jaccard_join, "materialize", counted)
+    settings = JoinSettings(shard_shingles=2200, count_links=False)
+    found = group_similar_documents(documents(spark, enumerate(pairs + crowd)), settings)
+    groups = [group for _, group in rows_of(found.select("doc_id", "component_id"))]
+    assert groups == [n - n % 2 for n in range(20)] + [20] * 70
+    # A set looks for partners by a quarter of its shingles, which need to be stored only once.
+    assert sum(stored) < 2 * len(pairs) * 1000 / 4
+
+
 def test_exactly_the_threshold_links_and_the_end_of_a_long_text_counts(spark):
     long = " ".join(f"w{number}" for number in range(100_000))
     other_end = long + "".join(f" v{number}" for number in range(60_000))
