sales_backlog_job: publish the branch details without a shuffle

Symptom: The sales run shuffled five times as many bytes as it read.
Evidence: On 0.07 GB of input, 241 of 353 MB written to shuffle were whole quote and order lines, moved only to group them by branch before writing.
Fix: With up to 32 branches, the tasks that read the lines keep a file open per branch and write them directly. Small Parquet buffers, with zstd in place of dictionaries, bound their memory. Longer branch lists are gathered as before.
Effect: at 1 GB of input CPU 917 -> 739 s, shuffle 3.65 -> 1.27 GB, spill 0.00 -> 0.00 GB, read 1.12 -> 1.24 GB, longest task 24 -> 26 s, peak JVM execution memory of a task 243 -> 201 MB; at 6 GB of input CPU 3096 -> 2465 s, shuffle 21.91 -> 7.65 GB, spill 0.00 -> 0.00 GB, read 6.82 -> 7.19 GB, longest task 27 -> 38 s, peak JVM execution memory of a task 336 -> 268 MB; with hot keys, at 1 GB of input CPU 782 -> 801 s, shuffle 3.68 -> 1.27 GB, spill 0.00 -> 0.00 GB, read 1.13 -> 1.24 GB, longest task 19 -> 29 s, peak JVM execution memory of a task 243 -> 201 MB.

@@ -43,9 +43,14 @@ class Backlog:
     read_detail: Callable[[Extracts, Settings], DataFrame]
     summaries: Mapping[str, tuple[Callable[[DataFrame], DataFrame], Sequence[str]]]
 
-    def detail(self, extracts: Extracts, settings: Settings) -> Table:
-        rows = self.read_detail(extracts, settings)
-        return Table(self.detail_table, rows, section=self.section, per_branch=True)
+    def detail(self, extracts: Extracts, settings: Settings, branch_count: int) -> Table:
+        return Table(
+            self.detail_table,
+            self.read_detail(extracts, settings),
+            section=self.section,
+            per_branch=True,
+            branch_count=branch_count,
+        )
 
     def derived(self, report: Report, settings: Settings) -> Iterator[Table]:
         """The aging and the summaries of the detail that ``report`` holds."""
@@ -100,13 +105,15 @@ def publish_sales(
     they always agree with it.
     """
     extracts = Extracts(spark, data_dir)
-    details = [half.detail(extracts, settings) for half in backlogs]
+    # The branch list is a setting, so its size does not grow with the extracts.
+    listed = {branch.branch_code for branch in branch_codes(extracts["address_book"]).collect()}
+    details = [half.detail(extracts, settings, len(listed)) for half in backlogs]
     label = run_label(TITLE, settings.as_of)
     job = " and ".join(sorted(half.section for half in backlogs))
     with publish_report(spark, output_dir, label, settings.file_format, job=job) as report:
         report.write(*details)
         report.write(*(table for half in backlogs for table in half.derived(report, settings)))
-    _log_empty_branches(backlogs, report, extracts["address_book"])
+    _log_empty_branches(backlogs, report, listed)
     return report
 
 
@@ -150,9 +157,7 @@ def sales_backlog_job(
     return stack(aging, "report").withColumn("run_label", F.lit(report.label))
 
 
-def _log_empty_branches(backlogs: Sequence[Backlog], report: Report, addresses: DataFrame) -> None:
-    # The branch list is a setting, so its size does not grow with the extracts.
-    listed = {branch.branch_code for branch in branch_codes(addresses).collect()}
+def _log_empty_branches(backlogs: Sequence[Backlog], report: Report, listed: set[str]) -> None:
     for half in backlogs:
         for code in sorted(listed.difference(report.branches(half.detail_table))):
             log.warning("branch %s has no %s", code, half.section)

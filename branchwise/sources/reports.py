@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from typing import Any
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -19,6 +19,17 @@ from branchwise.storage import Folder, Journal, empty_table, scratch_folder
 
 BRANCH = "branch_code"
 FILE_FORMATS = ("parquet", "csv")
+# How many files a task may fill at once.
+OPEN_FILES = 32
+
+# Open files share the room of one usual row group. Each also holds a page and a dictionary for
+# every column, so pages are small and a stronger codec does the dictionaries' work.
+_SMALL_BUFFERS = {
+    "parquet.block.size": 128 * 1024 * 1024 // OPEN_FILES,
+    "parquet.page.size": 16 * 1024,
+    "parquet.enable.dictionary": False,
+    "parquet.compression": "zstd",
+}
 
 # Spark's name for the partition of an empty value.
 _EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -36,6 +47,8 @@ class Table:
         order_by: The order of its rows across all files.
         section: A subfolder of the report to put it in.
         per_branch: Whether each ``branch_code`` gets a folder of its own.
+        branch_count: How many branches it can hold, if known. With up to :data:`OPEN_FILES`, a
+            table without an order is written without a shuffle.
     """
 
     name: str
@@ -43,6 +56,7 @@ class Table:
     order_by: Sequence[Column | str] = ()
     section: str = ""
     per_branch: bool = False
+    branch_count: int | None = None
 
 
 class Report:
@@ -116,12 +130,8 @@ class ReportDraft(Report):
         side_by_side(self.spark, self._write_table, tables)
 
     def _write_table(self, table: Table) -> None:
-        rows = sort_for_delivery(table.rows, table.order_by) if table.order_by else table.rows
-        if table.per_branch and not table.order_by:
-            # Otherwise every input task writes a file for every branch. Large branches are split.
-            rows = rows.hint("rebalance", BRANCH)
         # Dynamic overwrite would keep the folder of a branch that has no rows any more.
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer = _writer(table).mode("overwrite").option("partitionOverwriteMode", "static")
         if table.per_branch:
             writer = writer.partitionBy(BRANCH)
         path = "/".join(filter(None, (self._contents["edition"], table.section, table.name)))
@@ -132,7 +142,7 @@ class ReportDraft(Report):
         self._contents["tables"][table.name] = {
             "path": path,
             "per_branch": table.per_branch,
-            "schema": rows.schema.toNullable().jsonValue(),
+            "schema": table.rows.schema.toNullable().jsonValue(),
         }
 
 
@@ -182,5 +192,30 @@ def publish_report(
     journal.record({"job": job, "report": contents})
 
 
+def _writer(table: Table) -> DataFrameWriter:
+    if table.order_by:
+        return sort_for_delivery(table.rows, table.order_by).write
+    if not table.per_branch:
+        return table.rows.write
+    if table.branch_count is not None and table.branch_count <= OPEN_FILES:
+        return _writer_with_open_files(table.rows)
+    # Otherwise every input task writes a file for every branch. Large branches are split.
+    return table.rows.hint("rebalance", BRANCH).write
+
+
+def _writer_with_open_files(rows: DataFrame) -> DataFrameWriter:
+    """A writer whose tasks keep a file open per branch, and so neither shuffle nor sort.
+
+    Spark offers this only as a session option. It is set on a copy of the session, since a change
+    between the planning and the start of another thread's write would break that write.
+    """
+    spark = rows.sparkSession
+    session = spark._jsparkSession.cloneSession()
+    # A task that reaches this number goes back to sorting.
+    session.conf().set("spark.sql.maxConcurrentOutputFileWriters", str(OPEN_FILES + 1))
+    copy = spark._jvm.org.apache.spark.sql.classic.Dataset.ofRows(session, rows._jdf.logicalPlan())
+    return DataFrame(copy, spark).write.options(**_SMALL_BUFFERS)
+
+
 def _spare_edition(readable: dict[str, Any] | None) -> str:
     return "edition-b" if readable and readable["edition"] == "edition-a" else "edition-a"

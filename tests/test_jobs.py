@@ -21,7 +21,7 @@ from branchwise.operators.text_dates import UnreadableDateError
 from branchwise.plans.returns.supplier import supplier_return_exposure
 from branchwise.settings import DEFAULT_SETTINGS
 from branchwise.sources.extracts import Extracts
-from branchwise.sources.reports import ReportError, open_report
+from branchwise.sources.reports import OPEN_FILES, ReportError, open_report
 from branchwise.sources.schemas import SCHEMAS, SchemaError
 from tests.builders import as_table, days_ago
 from tests.compare import assert_matches_sql, rows_of
@@ -114,6 +114,24 @@ def test_each_branch_gets_its_folders_and_empty_ones_are_logged(spark, extracts,
     assert [line for line in caplog.messages if "branch" in line] == ["branch QWK has no quotes"]
 
 
+@pytest.mark.parametrize("file_format", ["parquet", "csv"])
+@pytest.mark.parametrize("branch_count", [OPEN_FILES, OPEN_FILES + 1])
+def test_interleaved_and_repeated_lines_reach_their_branches(
+    spark, extracts, tmp_path, file_format, branch_count
+):
+    distinct = ["", "007", "a/b=c %", "é", *map(str, range(branch_count - 4))]
+    codes = dict(enumerate([*distinct, "007", None]))
+    places = [*codes, None, -1] * 2
+    folder = extracts(
+        address_book=[{"address_id": place, "branch_code": code} for place, code in codes.items()],
+        open_order_lines=[{"location_id": p, "po_no": None, "job_name": ""} for p in places],
+    )
+    settings = replace(DEFAULT_SETTINGS, file_format=file_format)
+    detail = publish_sales(spark, folder, str(tmp_path), settings).read("open_order_detail")
+    expected = sorted((codes[p], p, None, "") for p in places if codes.get(p) is not None)
+    assert rows_of(detail.select("branch_code", "location_id", "po_no", "job_name")) == expected
+
+
 def test_extra_order_columns_reach_the_published_detail(spark, extracts, tmp_path):
     folder = extracts(open_order_lines=with_column("open_order_lines", "No. of boxes", [3]))
     report = publish_sales(spark, folder, str(tmp_path), DEFAULT_SETTINGS, [ORDERS])

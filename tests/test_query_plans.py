@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import re
+from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from branchwise.jobs.backlog_table import BacklogTable
+from branchwise.jobs.sales import sales_backlog_job
 from branchwise.operators import joins
 from branchwise.operators.key_ranges import in_ranges_of
 from branchwise.plans.company.customers import customer_exposure
@@ -54,6 +57,35 @@ def test_weekly_tables_shuffle_no_more_than_they_must(spark, sample_dir, query,
     assert len(re.findall(r"\bExchange ", plan_of(query(spark, sample_dir)))) == shuffles
 
 
+@pytest.fixture
+def published(monkeypatch):
+    """The rows that were handed to the Parquet writer, by table name."""
+    tables, write = {}, DataFrameWriter.parquet
+
+    def record(writer, path):
+        tables[Path(path).name] = writer._df
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    return tables
+
+
+def test_the_sales_run_neither_shuffles_nor_sorts_its_details(spark, sample_dir, published):
+    sorts_from = "spark.sql.maxConcurrentOutputFileWriters"
+    sales_backlog_job(spark, sample_dir)
+    for detail in (published["quote_detail"], published["open_order_detail"]):
+        assert "Exchange" not in plan_of(detail)
+        branches = detail.select("branch_code").distinct().count()
+        assert int(detail._jdf.sparkSession().conf().get(sorts_from)) > branches
+    assert spark.conf.get(sorts_from) == "0"
+
+
+def test_more_branches_than_open_files_are_gathered_first(spark, extracts, published, monkeypatch):
+    monkeypatch.setattr("branchwise.sources.reports.OPEN_FILES", 1)
+    sales_backlog_job(spark, extracts(quote_lines=[{}]))
+    assert "REBALANCE" in plan_of(published["quote_detail"])
+
+
 def test_customer_exposure_reads_each_table_once_and_joins_nothing(spark, sample_dir):
     plan = plan_of(customer_exposure(spark, sample_dir))
     assert plan.count("FileScan") == 3 and "Join" not in plan
