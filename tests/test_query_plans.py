@@ -10,7 +10,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from branchwise.jobs.backlog_table import BacklogTable
-from branchwise.jobs.sales import sales_backlog_job
+from branchwise.jobs.sales import quote_backlog_job, sales_backlog_job
 from branchwise.operators import joins
 from branchwise.operators.key_ranges import in_ranges_of
 from branchwise.plans.company.customers import customer_exposure
@@ -80,6 +80,14 @@ def test_the_sales_run_neither_shuffles_nor_sorts_its_details(spark, sample_dir,
     assert spark.conf.get(sorts_from) == "0"
 
 
+def test_the_quote_run_publishes_odd_lines_without_shuffling_them(spark, extracts, published):
+    blanks = ("location_id", "po_no", "order_date", "open_value")
+    lines = [{}, {}, {"job_name": ""}, *({column: None} for column in blanks)]
+    figures = quote_backlog_job(spark, extracts(quote_lines=lines))
+    assert rows_of(figures) == [("BRL", 6, 5, 2, 3), ("QWK", 0, 0, 0, 0)]
+    assert "Exchange" not in plan_of(published["quote_detail"])
+
+
 def test_more_branches_than_open_files_are_gathered_first(spark, extracts, published, monkeypatch):
     monkeypatch.setattr("branchwise.sources.reports.OPEN_FILES", 1)
     sales_backlog_job(spark, extracts(quote_lines=[{}]))
