@@ -16,6 +16,9 @@ from branchwise.sources.extracts import Extracts
 BASIS_TABLES = ("item_locations", "item_suppliers", "address_book")
 REPORT_ORDER = ("item_id", "location_id")
 
+# What the rows of one item tend to share. Side by side, these compress well in a shuffle.
+_ITEM_COLUMNS = ("item_id", "inv_mast_uid", "item_desc", "primary_supplier_id")
+
 
 def available_quantity() -> Column:
     """Stock that is not promised to anyone; negative where more is promised than is there."""
@@ -46,13 +49,13 @@ def item_costs(stock: DataFrame) -> DataFrame:
 
 def with_item_costs(rows: DataFrame, stock: DataFrame) -> DataFrame:
     """Add the highest costs that each row's item has anywhere in ``stock``."""
-    costed = join_splittable(rows, item_costs(stock), ["item_id"])
-    return costed.withColumn("highest_cost", higher_cost())
+    return join_splittable(rows, item_costs(stock), ["item_id"])
 
 
 def with_part_numbers(rows: DataFrame, listings: DataFrame) -> DataFrame:
     """One row per stock row and number under which its primary supplier lists the item."""
-    keys = ["inv_mast_uid", "primary_supplier_id"]
+    # The join leaves its rows in key order, and a supplier's rows compress well together.
+    keys = ["primary_supplier_id", "inv_mast_uid"]
     numbers = listings.selectExpr(
         "inv_mast_uid", "supplier_id AS primary_supplier_id", "supplier_part_no"
     )
@@ -64,16 +67,29 @@ def priceable(stock: DataFrame, addresses: DataFrame, settings: Settings) -> Dat
     excluded_locations = addresses.where("stock_excluded").selectExpr("address_id AS location_id")
     rows = on_hand(stock).where(~F.col("item_id").isin(*settings.excluded_items))
     rows = lookup(rows, excluded_locations, "location_id", "left_anti")
-    suppliers = addresses.where(~F.col("stock_excluded"))
-    return with_names(rows, suppliers, "inner", supplier_name="primary_supplier_id")
+    suppliers = _not_excluded(addresses).selectExpr("address_id AS primary_supplier_id")
+    return lookup(rows, suppliers, "primary_supplier_id", "left_semi")
 
 
 def cost_basis(
-    stock: DataFrame, listings: DataFrame, addresses: DataFrame, settings: Settings
+    stock: DataFrame,
+    listings: DataFrame,
+    addresses: DataFrame,
+    settings: Settings,
+    ordered: bool = False,
 ) -> DataFrame:
-    """The rows to price. Excluded stock still counts towards its item's highest costs."""
-    costed = with_item_costs(priceable(stock, addresses, settings), stock)
-    return with_part_numbers(costed, listings).select(
+    """The rows to price. Excluded stock still counts towards its item's highest costs.
+
+    Each join shuffles the rows, and so does the sort by :data:`REPORT_ORDER` if they are to be
+    ``ordered``. To keep them narrow, supplier names come after the joins and derived figures last.
+    """
+    rows = priceable(stock, addresses, settings)
+    rows = rows.select(*rows.drop(*_ITEM_COLUMNS).columns, *_ITEM_COLUMNS)
+    rows = with_part_numbers(with_item_costs(rows, stock), listings)
+    rows = with_names(rows, _not_excluded(addresses), "inner", supplier_name="primary_supplier_id")
+    if ordered:
+        rows = sort_for_delivery(rows, REPORT_ORDER)
+    return rows.select(
         "item_id",
         "location_id",
         available_quantity().alias("qty_available"),
@@ -86,13 +102,13 @@ def cost_basis(
         "stockable",
         "highest_std_cost",
         "highest_mac",
-        "highest_cost",
+        higher_cost().alias("highest_cost"),
     )
 
 
-def read_cost_basis(extracts: Extracts, settings: Settings) -> DataFrame:
-    """The cost basis of a folder of extracts, in no particular order."""
-    return cost_basis(*extracts.read(*BASIS_TABLES), settings)
+def read_cost_basis(extracts: Extracts, settings: Settings, ordered: bool = False) -> DataFrame:
+    """The :func:`cost_basis` of a folder of extracts."""
+    return cost_basis(*extracts.read(*BASIS_TABLES), settings, ordered)
 
 
 def item_cost_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,4 +120,8 @@ def stock_cost_basis(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """Stock on hand with supplier, part number and highest costs, by item and location."""
-    return sort_for_delivery(read_cost_basis(Extracts(spark, data_dir), settings), REPORT_ORDER)
+    return read_cost_basis(Extracts(spark, data_dir), settings, ordered=True)
+
+
+def _not_excluded(addresses: DataFrame) -> DataFrame:
+    return addresses.where(~F.col("stock_excluded"))

@@ -19,6 +19,7 @@ from branchwise.plans.orders.report import open_order_detail, order_aging, order
 from branchwise.plans.quotes.drilldown import branch_quote_extract
 from branchwise.plans.quotes.report import quote_aging, quote_detail, quote_summary
 from branchwise.plans.returns.customer import open_rmas
+from branchwise.plans.stock.costs import stock_cost_basis
 from branchwise.plans.stock.offers import stock_offer_list
 from branchwise.plans.transfers.dependencies import waiting_totals
 from branchwise.plans.transfers.report import (
@@ -94,6 +95,13 @@ def test_more_branches_than_open_files_are_gathered_first(spark, extracts, publi
     assert "REBALANCE" in plan_of(published["quote_detail"])
 
 
+def test_the_cost_basis_shuffles_no_column_before_it_must(spark, sample_dir, capsys):
+    stock_cost_basis(spark, sample_dir).explain("formatted")
+    shuffles = re.findall(r"\) Exchange\nInput (.*)\nArguments: (\w+)", capsys.readouterr().out)
+    assert [kind for columns, kind in shuffles if "_name" in columns] == ["rangepartitioning"]
+    assert not any("highest_cost" in columns for columns, _ in shuffles)
+
+
 def test_customer_exposure_reads_each_table_once_and_joins_nothing(spark, sample_dir):
     plan = plan_of(customer_exposure(spark, sample_dir))
     assert plan.count("FileScan") == 3 and "Join" not in plan

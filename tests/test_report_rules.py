@@ -117,6 +117,28 @@ def test_excluded_stock_still_sets_the_highest_cost(spark, extracts):
     assert rows_of(basis.select("location_id", "highest_cost")) == [(made.NORTH, 20)]
 
 
+def test_the_cost_basis_drops_unusable_suppliers_and_multiplies_repeats(spark, extracts):
+    suppliers = (made.SUPPLIER, made.OTHER_SUPPLIER, made.EXCLUDED_SUPPLIER, made.UNKNOWN, None)
+    same_id = [
+        {"address_id": made.SUPPLIER, "address_name": name, "stock_excluded": excluded}
+        for name, excluded in (("", False), ("Barred", True), ("Undecided", None))
+    ]
+    stock = [{"primary_supplier_id": s, "moving_average_cost": n} for n, s in enumerate(suppliers)]
+    folder = extracts(
+        address_book=[*made.ADDRESS_BOOK, *same_id],
+        item_locations=[*stock, {"item_id": None}],
+        item_suppliers=[*({"supplier_id": s} for s in suppliers), {"supplier_part_no": None}],
+    )
+    basis = costs.stock_cost_basis(spark, folder)
+    assert rows_of(basis.select("supplier_name", "supplier_part_no", "highest_cost")) == [
+        (None, "P-1", 4),
+        ("", None, 4),
+        ("", "P-1", 4),
+        ("Valves Ltd", None, 4),
+        ("Valves Ltd", "P-1", 4),
+    ]
+
+
 def test_a_standard_cost_alone_gives_no_price(spark, extracts):
     folder = extracts(item_locations=[{"standard_cost": 5}], item_suppliers=[{}])
     assert rows_of(offers.stock_offer_list(spark, folder).select("offer_price")) == [(None,)]
